@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxtally.errors import MissingInputError, VerificationError
 from rxtally.explore import rankings, rows, storage, totals
 from rxtally.models import queries as models
 from rxtally.plans import analysis, loading, phases
@@ -17,7 +18,7 @@ from rxtally.reports import queries as reports
 from rxtally.rules import queries as rules
 from rxtally.session import build_session
 from rxtally.sources import queries as sources
-from rxtally.sources.warehouse import MissingInputError, VerificationError, Warehouse
+from rxtally.sources.warehouse import Warehouse
 from rxtally.streaming import queries as streaming
 
 _QUERY_MODULES = (plans, reports, quality, sources, rules, models, streaming, rows, totals, rankings, storage)
@@ -90,7 +91,7 @@ def _clean_deliveries(options: argparse.Namespace) -> None:
 def _headlines(options: argparse.Namespace) -> None:
     """Run the SQL reports against the stored clean table and print the headline figures."""
     warehouse = _warehouse(build_session(options.master), options)
-    phases.restore(warehouse, loading.CLEAN_TABLE)
+    warehouse.reopen(loading.CLEAN_TABLE)
     analysis.run_sql_reports(warehouse).show(truncate=False)
 
 

@@ -53,13 +53,10 @@ class Distribution:
         """One row per group with a column for each named probability, the `lowest` and `highest` value and the
         `value_count`. Null values are skipped, so a group without values has nulls and a count of 0."""
         wanted = list(probabilities.values())
-        distribution = self
-        for resolution in _RESOLUTIONS:
-            if distribution._groups_are_small():
-                break
-            distribution = distribution._merge_stretches([0.0, *wanted, 1.0], resolution)
-        # Shuffling the entries is cheaper than shuffling the partial states of `percentile`.
-        counts = distribution.counts.repartition(*self.by) if self.by else distribution.counts
+        counts = self.condensed(wanted).counts
+        if self.by:
+            # Shuffling the entries is cheaper than shuffling the partial states of `percentile`.
+            counts = counts.repartition(*self.by)
         found = F.percentile("value", wanted, F.col("weight"))
         return counts.groupBy(*self.by).agg(
             *(found[index].alias(name) for index, name in enumerate(probabilities)),
@@ -76,6 +73,15 @@ class Distribution:
             {"iqr": iqr, "lower_fence": q1 - k * iqr, "upper_fence": q3 + k * iqr}
         )
 
+    def condensed(self, probabilities: Sequence[float]) -> "Distribution":
+        """A distribution whose groups each fit a task, with the same ends and the same quantiles at `probabilities`."""
+        distribution = self
+        for resolution in _RESOLUTIONS:
+            if distribution._groups_are_small():
+                break
+            distribution = distribution._merge_stretches([*probabilities, 1.0], resolution)
+        return distribution
+
     def _groups_are_small(self) -> bool:
         limit = GROUP_VALUES.of(self.counts.sparkSession)
         if self.entries <= limit:
@@ -83,7 +89,7 @@ class Distribution:
         return bool(self.by) and self.counts.groupBy(*self.by).count().where(F.col("count") > limit).isEmpty()
 
     def _merge_stretches(self, probabilities: Sequence[float], resolution: float) -> "Distribution":
-        """A distribution with fewer entries and the same quantiles at `probabilities`."""
+        """Keep the stretches that hold a rank of `probabilities`, and merge each run of others into its lowest value."""
         keys = [*self.by, "_stretch"]
         counts = self.counts.withColumn("_stretch", _stretch(F.col("value"), resolution))
         group = Window.partitionBy(*self.by)
@@ -96,10 +102,16 @@ class Distribution:
         stretches = checkpoint(
             counts.groupBy(*keys)
             .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
-            .withColumn("_kept", F.coalesce(holds_rank, F.lit(False)))
+            .withColumn("_kept", F.isnull("value") | holds_rank)
+            .withColumn("_run", F.count_if("_kept").over(group.orderBy("_stretch")))
         )
         kept = join_null_safe(counts, broadcast_if_small(stretches.where("_kept").select(*keys)), keys, "semi")
-        return self.from_counts(kept.unionByName(stretches.where("NOT _kept").drop("_kept")), self.by)
+        merged = (
+            stretches.where("NOT _kept")
+            .groupBy(*self.by, "_run")
+            .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+        )
+        return self.from_counts(kept.drop("_stretch").unionByName(merged.drop("_run")), self.by)
 
 
 def weight_where(condition: Column) -> Column:

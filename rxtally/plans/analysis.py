@@ -8,11 +8,12 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.errors import MissingInputError
 from rxtally.functions.bands import MET_FROM, NEAR_FROM
 from rxtally.plans.loading import CLEAN_TABLE
 from rxtally.reports import drugs, periods, regions, reps
 from rxtally.sources.sql_files import run_sql_file
-from rxtally.sources.warehouse import MissingInputError, Warehouse
+from rxtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,8 @@ def run_sql_reports(warehouse: Warehouse) -> DataFrame:
     """Store the five reports and their three summaries as tables, and return the headlines."""
     tables = warehouse.list_tables()
     log.info("tables in %s: %s", warehouse.namespace, ", ".join(tables))
-    if CLEAN_TABLE not in tables:
-        raise MissingInputError(f"'{warehouse.namespace}' has no table '{CLEAN_TABLE}'; clean the sales first")
+    if CLEAN_TABLE not in tables or warehouse.receipt(CLEAN_TABLE) is None:
+        raise MissingInputError(f"'{warehouse.namespace}' has no finished table '{CLEAN_TABLE}'; clean the sales first")
     warehouse.save_all({name: sql_report(warehouse, name) for name in REPORTS})
     warehouse.save_all(
         {

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxtally.errors import VerificationError
 from rxtally.operators.sizing import broadcast_if_small, checkpoint, store_columnar
 from rxtally.schema import SALES, SALES_COLUMNS
 from rxtally.session import concurrently
 from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
-from rxtally.sources.warehouse import VerificationError
 
 log = logging.getLogger(__name__)
 

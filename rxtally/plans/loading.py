@@ -50,6 +50,16 @@ def load_raw_sales(warehouse: Warehouse, sales: DataFrame) -> int:
     return rows
 
 
+def publish_clean_sales(warehouse: Warehouse, clean: DataFrame) -> int:
+    """Replace the clean table and its CSV copy, and return the verified row count."""
+    rows, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.save(CLEAN_TABLE, clean),
+        lambda: write_csv(clean, csv_folder(warehouse, CLEAN_TABLE)),
+    )
+    return rows
+
+
 def clean_deliveries(warehouse: Warehouse, landing: str) -> DataFrame:
     """Clean the CSV files in `landing`, replace the clean table and its CSV copy, and return the table as read back.
 
@@ -62,11 +72,10 @@ def clean_deliveries(warehouse: Warehouse, landing: str) -> DataFrame:
 
     def clean_and_check() -> None:
         run = Cleaning.of(raw)
-        warehouse.save(CLEAN_TABLE, run.clean)
+        publish_clean_sales(warehouse, run.clean)
         clean = warehouse.table(CLEAN_TABLE)
         concurrently(
             spark,
-            lambda: write_csv(clean, csv_folder(warehouse, CLEAN_TABLE)),
             lambda: warehouse.save("clean_validation", audits.validate_clean(raw, clean)),
             lambda: warehouse.save("clean_nulls", profiling.null_profile(clean)),
             lambda: warehouse.save("cleaning_audit", audits.cleaning_audit(raw, clean, run.repairs.unit_fences)),

@@ -1,30 +1,27 @@
 """Load, clean, report and chart in order, and resume after a stop.
 
-An output is finished once it has a receipt, which is written after its row count was verified. The receipt names the
-version of the input that the output was made from, so redoing a phase also makes the later ones due again.
+When an output is complete, a marker records which version of it was made from which version of its input. It counts
+as finished while both versions stand, so a changed source or a redone phase makes the later outputs due again.
 """
 
-import json
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from rxtally.errors import MissingInputError
 from rxtally.functions.money import money_sum
 from rxtally.plans.analysis import REPORTS, sql_report
 from rxtally.plans.charts import CHARTS
-from rxtally.plans.loading import CLEAN_TABLE, RAW_TABLE, csv_folder, load_raw_sales
+from rxtally.plans.loading import CLEAN_TABLE, RAW_TABLE, load_raw_sales, publish_clean_sales
 from rxtally.quality.cleaning import clean_sales
 from rxtally.session import concurrently
 from rxtally.sources import files
-from rxtally.sources.csv_files import write_csv
 from rxtally.sources.datasets import read_sales, table_path
-from rxtally.sources.warehouse import MissingInputError, Warehouse
+from rxtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,27 +34,23 @@ class Phase(NamedTuple):
 
     reads: str | None
     outputs: Sequence[str]
-    store: Callable[[Warehouse, str, str], int]
+    store: Callable[[Warehouse, str, str], None]
 
 
-def _store_raw(warehouse: Warehouse, data_dir: str, name: str) -> int:
-    return load_raw_sales(warehouse, read_sales(warehouse.spark, data_dir))
+def _store_raw(warehouse: Warehouse, data_dir: str, name: str) -> None:
+    load_raw_sales(warehouse, read_sales(warehouse.spark, data_dir))
 
 
-def _store_clean(warehouse: Warehouse, data_dir: str, name: str) -> int:
-    clean = clean_sales(warehouse.table(RAW_TABLE))
-    rows, _ = concurrently(
-        warehouse.spark, lambda: warehouse.save(name, clean), lambda: write_csv(clean, csv_folder(warehouse, name))
-    )
-    return rows
+def _store_clean(warehouse: Warehouse, data_dir: str, name: str) -> None:
+    publish_clean_sales(warehouse, clean_sales(warehouse.table(RAW_TABLE)))
 
 
-def _store_report(warehouse: Warehouse, data_dir: str, name: str) -> int:
-    return warehouse.save(name, sql_report(warehouse, name))
+def _store_report(warehouse: Warehouse, data_dir: str, name: str) -> None:
+    warehouse.save(name, sql_report(warehouse, name))
 
 
-def _store_chart(warehouse: Warehouse, data_dir: str, name: str) -> int:
-    return warehouse.save(name, CHARTS[name](warehouse.table(CLEAN_TABLE)))
+def _store_chart(warehouse: Warehouse, data_dir: str, name: str) -> None:
+    warehouse.save(name, CHARTS[name](warehouse.table(CLEAN_TABLE)))
 
 
 PHASES = {
@@ -68,16 +61,6 @@ PHASES = {
 }
 
 
-class Receipt(NamedTuple):
-    """Proof that an output was written in full, with what is needed to put it back into a fresh catalog."""
-
-    version: str
-    made_from: str
-    rows: int
-    schema: str
-    partition_by: list[str]
-
-
 def run_phases(warehouse: Warehouse, data_dir: str, phases: Sequence[str] = tuple(PHASES), redo: bool = False) -> None:
     """Store those outputs of `phases` that are missing or out of date, or all of them if `redo`.
 
@@ -94,35 +77,15 @@ def run_phases(warehouse: Warehouse, data_dir: str, phases: Sequence[str] = tupl
 
 def output_summary(warehouse: Warehouse, phases: Sequence[str] = tuple(PHASES)) -> DataFrame:
     """One row per output of `phases`, with its row count and control total as read back."""
+    figures = F.count("*").alias("row_count"), money_sum("control").cast("double").alias("control_total")
     summaries = []
     for phase in phases:
         for output in PHASES[phase].outputs:
-            table = warehouse.table(output)
-            control = next(name for name in CONTROL_COLUMNS if name in table.columns)
-            summaries.append(
-                table.agg(
-                    F.lit(phase).alias("phase"),
-                    F.lit(output).alias("output_name"),
-                    F.count("*").alias("row_count"),
-                    money_sum(control).cast("double").alias("control_total"),
-                )
-            )
+            table = warehouse.table(output).withColumnsRenamed(dict.fromkeys(CONTROL_COLUMNS, "control"))
+            summaries.append(table.agg(F.lit(phase).alias("phase"), F.lit(output).alias("output_name"), *figures))
     return reduce(DataFrame.union, summaries)
 
 
-def restore(warehouse: Warehouse, output: str) -> Receipt | None:
-    """Put a finished output into the catalog and return its receipt; None if it is missing or half-written."""
-    path = _receipt_path(warehouse, output)
-    if not (files.exists(warehouse.spark, path) and files.exists(warehouse.spark, warehouse.path(output))):
-        return None
-    try:
-        receipt = Receipt(**json.loads(files.read_text(warehouse.spark, path)))
-    except json.JSONDecodeError:
-        return None
-    warehouse.register(output, StructType.fromDDL(receipt.schema), receipt.partition_by)
-    return receipt if warehouse.table(output).count() == receipt.rows else None
-
-
 def _input_version(warehouse: Warehouse, data_dir: str, phase: str) -> str:
     needed = PHASES[phase].reads
     if needed is None:
@@ -130,24 +93,18 @@ def _input_version(warehouse: Warehouse, data_dir: str, phase: str) -> str:
         if not files.exists(warehouse.spark, source):
             raise MissingInputError(f"phase '{phase}' needs {source}")
         return files.fingerprint(warehouse.spark, source)
-    receipt = restore(warehouse, needed)
+    receipt = warehouse.reopen(needed)
     if receipt is None:
         raise MissingInputError(f"phase '{phase}' needs the finished table '{needed}' in {warehouse.root}")
     return receipt.version
 
 
 def _ensure(warehouse: Warehouse, data_dir: str, phase: Phase, output: str, input_version: str, redo: bool) -> None:
-    receipt = None if redo else restore(warehouse, output)
-    if receipt and receipt.made_from == input_version:
+    marker = warehouse.path(f"_finished/{output}")
+    receipt = None if redo else warehouse.reopen(output)
+    if receipt and files.read_text(warehouse.spark, marker) == f"{receipt.version} from {input_version}":
         log.info("%s is finished already", output)
         return
-    spark, path = warehouse.spark, _receipt_path(warehouse, output)
-    # An earlier receipt is voided first, so that it cannot vouch for a rewrite that stops halfway.
-    files.write_text(spark, path, "")
-    rows = phase.store(warehouse, data_dir, output)
-    layout = warehouse.table(output).schema.toDDL(), warehouse.partition_columns(output)
-    files.write_text(spark, path, json.dumps(Receipt(uuid.uuid4().hex, input_version, rows, *layout)._asdict()))
-
-
-def _receipt_path(warehouse: Warehouse, output: str) -> str:
-    return warehouse.path(f"receipts/{output}.json")
+    files.write_text(warehouse.spark, marker, "")
+    phase.store(warehouse, data_dir, output)
+    files.write_text(warehouse.spark, marker, f"{warehouse.receipt(output).version} from {input_version}")

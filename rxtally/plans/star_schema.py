@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.errors import VerificationError
 from rxtally.operators.joins import join_null_safe
 from rxtally.operators.ordered import row_numbers
 from rxtally.schema import SALES_COLUMNS
 from rxtally.session import concurrently
-from rxtally.sources.warehouse import VerificationError, Warehouse
+from rxtally.sources.warehouse import Warehouse
 
 FACT_TABLE = "sales_facts"
 # Each dimension's table, its key, and the columns that the key stands for.

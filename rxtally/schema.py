@@ -1,5 +1,6 @@
 """Declared schemas of the sales tables, and the column groups that jobs refer to."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 SALES = (
@@ -74,3 +75,9 @@ TABLES = {
     "season_factors": SEASON_FACTORS,
     "growth_factors": GROWTH_FACTORS,
 }
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A frame with the columns of `schema` that the optimizer knows to have no rows."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)

@@ -10,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from rxtally.errors import MissingInputError
 from rxtally.functions.dates import parse_date
 from rxtally.functions.numbers import parse_number, parse_whole_number
 from rxtally.schema import MEASURE_COLUMNS, SALES_COLUMNS
@@ -50,6 +51,8 @@ def read_lines(spark: SparkSession, folder: str, reader: DataFrameReader | DataS
 
     The folder holds either plain files, or one subfolder of parts per delivery as `unpack_archive` writes them.
     """
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"there is no landing folder {folder}")
     reader = reader or spark.read
     if files.any_match(spark, folder, "file_name=*"):
         lines = reader.schema("value string, file_name string").text(folder)

@@ -6,10 +6,16 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` from the root of its file system, with that system's scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -44,8 +50,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+    """The content of a small UTF-8 file; empty if there is no such file."""
     system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,34 +1,39 @@
-"""Catalog tables: a namespace whose Parquet tables lie in one folder."""
+"""Catalog tables: a namespace whose Parquet tables lie in one folder.
 
+Beside each table lies a receipt, which is written only after the table's row count was verified. It tells a finished
+table from a half-written one, and lets a session without a metastore put the table back into its catalog.
+"""
+
+import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxtally.errors import MissingInputError, VerificationError
+from rxtally.schema import empty_frame
 from rxtally.session import concurrently, scratch_folder
+from rxtally.sources import files
 
 log = logging.getLogger(__name__)
 
 
-class MissingInputError(RuntimeError):
-    """A job was started before the namespace, table or folder that it reads was made."""
-
-
-class VerificationError(RuntimeError):
-    """What was read back after a write is not what was written."""
-
+class Receipt(NamedTuple):
+    """What was saved. `version` is new with every save."""
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame with the columns of `schema` and no rows."""
-    return spark.range(0).select(F.from_json(F.lit(None).cast("string"), schema).alias("row")).select("row.*")
+    version: str
+    rows: int
+    schema: dict
+    partition_by: list[str]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """The tables of `namespace`, each stored in a subfolder of `root` that has the table's name."""
 
@@ -36,15 +41,21 @@ class Warehouse:
     root: str
     namespace: str
 
+    def __post_init__(self) -> None:
+        # The catalog would resolve a relative path against its own folder, and a writer against the working one.
+        self.root = files.absolute(self.spark, self.root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A warehouse of its own in the shared scratch space, for a run that should touch nothing else."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"rxtally_{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
+        """The folder of a table, or of any other output kept in the warehouse."""
         return f"{self.root}/{name}"
 
     def qualified(self, name: str) -> str:
+        """A table's name for use in SQL."""
         return f"`{self.namespace}`.`{name}`"
 
     def list_tables(self) -> list[str]:
@@ -55,16 +66,14 @@ class Warehouse:
         return sorted(table.tableName for table in tables if not table.isTemporary)
 
     def table(self, name: str) -> DataFrame:
-        """Read a table, with its columns in the order in which they were saved."""
+        """Read a finished table from the catalog, with its columns in the order in which they were saved."""
+        receipt = self.receipt(name)
+        if receipt is None:
+            raise MissingInputError(f"{self.root} has no finished table '{name}'")
         if not self.spark.catalog.tableExists(self.qualified(name)):
-            raise MissingInputError(f"the catalog has no table '{self.namespace}.{name}'")
+            self._register(name, receipt)
         stored = self.spark.table(self.qualified(name))
-        # Spark lists partition columns last, so the saved order is kept as a property of the table.
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
-        return stored.select(*properties.get("column_order", "*").split(","))
-
-    def partition_columns(self, name: str) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self.qualified(name)) if column.isPartition]
+        return stored.select(*StructType.fromJson(receipt.schema).names) if receipt.partition_by else stored
 
     def create(self, name: str, schema: StructType) -> None:
         """Create or replace an empty table."""
@@ -81,41 +90,60 @@ class Warehouse:
             # The input partition breaks ties, so that even copies of a single row can be spread over several files.
             rows = rows.withColumn("_source", F.spark_partition_id())
             rows = rows.repartitionByRange(*layout, "_source").drop("_source")
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        incoming = Observation()
+        rows = rows.observe(incoming, F.count("*").alias("rows"))
         if layout:
             rows = rows.sortWithinPartitions(*layout)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path(name), partitionBy=list(partition_by)
-        )
-        self.register(name, rows.schema, partition_by)
-        return self.verify(name, written.get["rows"])
-
-    def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Save several tables side by side and return their row counts."""
-        counts = concurrently(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
-        return dict(zip(tables, counts))
-
-    def register(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Point the catalog at a table's files, as a session without a metastore must do after a restart."""
-        table = self.qualified(name)
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_sql_text(self.root)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_sql_text(self.path(name))} TBLPROPERTIES (column_order = {_sql_text(','.join(schema.names))})"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
 
-    def verify(self, name: str, expected_rows: int) -> int:
+        # An earlier receipt is voided first, so that it cannot vouch for a rewrite that stops halfway.
+        files.write_text(self.spark, self._receipt_path(name), "")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy=list(partition_by))
+        receipt = Receipt(uuid.uuid4().hex, incoming.get["rows"], rows.schema.jsonValue(), list(partition_by))
+        self._register(name, receipt)
+        self.verify(name, receipt.rows)
+        files.write_text(self.spark, self._receipt_path(name), json.dumps(receipt._asdict()))
+        return receipt.rows
+
+    def save_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Save several tables side by side."""
+        concurrently(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
+
+    def verify(self, name: str, expected_rows: int) -> None:
         """Read back a table's row count and fail unless it is `expected_rows`."""
         found = self.spark.table(self.qualified(name)).count()
         if found != expected_rows:
             raise VerificationError(f"table '{name}' holds {found} rows instead of {expected_rows}")
         log.info("table %s.%s holds %d rows", self.namespace, name, found)
-        return found
+
+    def receipt(self, name: str) -> Receipt | None:
+        """The receipt of a table's last save, or None unless that save finished."""
+        try:
+            return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(name))))
+        except json.JSONDecodeError:
+            return None
+
+    def reopen(self, name: str) -> Receipt | None:
+        """Put a table of an earlier run into the catalog and return its receipt; None unless it is there in full."""
+        receipt = self.receipt(name)
+        if receipt is None or not files.exists(self.spark, self.path(name)):
+            return None
+        self._register(name, receipt)
+        return receipt if self.table(name).count() == receipt.rows else None
+
+    def _receipt_path(self, name: str) -> str:
+        return self.path(f"_receipts/{name}.json")
+
+    def _register(self, name: str, receipt: Receipt) -> None:
+        """Create or replace the catalog's entry. It points at the files, so dropping it leaves them alone."""
+        table, columns = self.qualified(name), StructType.fromJson(receipt.schema).toNullable().toDDL()
+        partitioning = f"PARTITIONED BY ({', '.join(receipt.partition_by)})" if receipt.partition_by else ""
+        location = _sql_text(self.path(name))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_sql_text(self.root)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
+        if receipt.partition_by:
+            self.spark.catalog.recoverPartitions(table)
 
 
 def _sql_text(text: str) -> str:

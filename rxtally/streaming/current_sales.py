@@ -27,3 +27,7 @@ class CurrentSales:
         """Follow a stream of feed messages."""
         merge = partial(self.sales.commit, removed=F.col("voided"))
         return runner.start(deciding_messages(feed), f"{self.folder}/checkpoint", merge, every)
+
+    def read(self) -> DataFrame:
+        """The sales as they currently stand."""
+        return self.sales.read()

@@ -38,3 +38,7 @@ class CsvIngest:
             runner.start(new_sales, f"{self.folder}/checkpoints/sales", self.sales.commit, every),
             runner.start(rejected, f"{self.folder}/checkpoints/quarantine", self.quarantine.commit, every),
         ]
+
+    def read(self) -> DataFrame:
+        """The records stored so far."""
+        return self.sales.read()

@@ -51,6 +51,10 @@ class FeedCleaner:
         standing = feed.where("NOT voided").select(*MESSAGE_SALES.names)
         return runner.start(standing, f"{self.folder}/checkpoint", self.apply_batch, every)
 
+    def read(self) -> DataFrame:
+        """The messages cleaned so far."""
+        return self.messages.read()
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the messages of one micro-batch that the table does not hold yet."""
         new = flag_new_messages(batch, self.messages, batch_id).where("is_new")
@@ -71,6 +75,10 @@ class QualityMonitor:
         watched = feed.selectExpr("message_id", "date(sent_at) AS sent_date", "units_sold", "unit_price")
         return runner.start(watched, f"{self.folder}/checkpoint", self.apply_batch, every)
 
+    def read(self) -> DataFrame:
+        """The current daily counts."""
+        return self.daily.read()
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one micro-batch to the daily counts."""
         messages = flag_new_messages(batch, self.seen, batch_id)

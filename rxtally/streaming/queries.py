@@ -32,14 +32,14 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = deliveries.read_lines(spark, restore_deliveries(spark, data_dir), runner.file_reader(spark))
     for query in job.start(lines):
         query.awaitTermination()
-    return job.sales.read()
+    return job.read()
 
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the feed into a table of each sale's current version."""
     job = CurrentSales(spark, _folder(spark, warehouse, "current_sales"))
     job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.sales.read()
+    return job.read()
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_clean_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         repairs.save(f"{folder}/repairs")
     job = FeedCleaner(spark, folder, repairs)
     job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.messages.read()
+    return job.read()
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -73,4 +73,4 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse: Wareho
     fences = Fences.of(Distribution.of(read_sales(spark, data_dir), "units_sold"))
     job = QualityMonitor(spark, _folder(spark, warehouse, "quality_monitor"), fences)
     job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.daily.read()
+    return job.read()

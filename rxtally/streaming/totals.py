@@ -12,10 +12,9 @@ from rxtally.functions.bands import achievement
 from rxtally.functions.money import as_doubles, money_sum_or_zero
 from rxtally.operators.sizing import checkpoint
 from rxtally.plans.merging import VERSION_COLUMNS, deciding_messages
-from rxtally.schema import FEED
+from rxtally.schema import FEED, empty_frame
 from rxtally.session import concurrently
 from rxtally.sources.commit_table import CommitTable
-from rxtally.sources.warehouse import empty_frame
 from rxtally.streaming import runner
 
 

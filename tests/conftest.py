@@ -46,6 +46,11 @@ def empty_dir(tmp_path_factory):
     return odd_dataset.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")

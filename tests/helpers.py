@@ -1,8 +1,10 @@
 """Builders of small tables, and comparisons of results."""
 
 import datetime as dt
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,10 @@ from rxtally import schema
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
 def sale(sale_id="S1", date="2024-01-15", **changes):
     """A made-up sale as a dictionary, booked in the period of its date unless `changes` say otherwise."""
     day = dt.date.fromisoformat(date)
@@ -91,7 +97,15 @@ def duck(data_dir, statement):
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result, data_dir, statement):
+    """`result` has the statement's columns, types and rows, and gets them without Python workers or a cross join."""
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan_of(result))
     columns, rows = duck(data_dir, statement)
     assert result.dtypes == columns
     assert_same_rows(result, rows)

@@ -32,10 +32,8 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("dataset", ["odd_dir", "medium_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_sql(STATED[name](spark, data_dir), data_dir, statement_for(STATED[name]))
 
 
