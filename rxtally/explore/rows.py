@@ -12,7 +12,7 @@ from rxtally.operators.joins import attach_group_stat, enrich, global_stat
 from rxtally.rules.volumes import MIN_BASE_UNITS
 from rxtally.schema import MEASURE_COLUMNS
 from rxtally.sources import deliveries
-from rxtally.sources.datasets import read_sales, read_table
+from rxtally.sources.datasets import read_delivered_lines, read_sales, read_table
 
 
 def _with_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _with_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.split_fields(read_table(spark, data_dir, "sales_csv_lines")).where("is_record")
+    return deliveries.split_fields(read_delivered_lines(spark, data_dir)).where("is_record")
 
 
 def target_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def sales_with_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_and_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked sales and the accepted CSV records as one list, repeats included. Nothing is stored."""
-    delivered = deliveries.accepted_sales(deliveries.judge_lines(read_table(spark, data_dir, "sales_csv_lines")))
+    delivered = deliveries.accepted_sales(deliveries.judge_lines(read_delivered_lines(spark, data_dir)))
     return read_sales(spark, data_dir).unionByName(delivered.drop("file_name"))
 
 

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from rxtally.operators.sizing import broadcast_if_small, checkpoint
 
 # The effects in the order in which they are fitted, each with the number of sales at which it is half believed.
-EFFECTS = {
-    ("drug_class",): 1,
-    ("drug_class", "month"): 10,
-    ("region",): 5,
-    ("drug_name",): 10,
-    ("rep_name",): 3,
-}
-# Logarithms are added as whole millionths, so that sums do not depend on the order of the rows.
-_SCALE = 1_000_000
+MARKET_EFFECTS = {("drug_class",): 1, ("drug_class", "month"): 10, ("region",): 5, ("drug_name",): 10}
+REP_HALF_BELIEVED = 3
+# Logarithms are added as whole ten-thousandths, so that sums do not depend on the order of the rows.
+_SCALE = 10_000
 # The exponential of anything greater is not a finite double.
 _HIGHEST_LOG = 709.0
 
@@ -30,45 +25,49 @@ class UnitsModel:
     few sales back them. A null or unseen key has no effect. Logarithms keep mistyped thousands from dominating.
     """
 
-    first_year: int
-    level: int
+    intercept: int
     yearly_growth: int
     effects: tuple[tuple[Sequence[str], DataFrame], ...] = ()
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "UnitsModel":
-        """Learn from the sales with units above zero."""
-        features = dict.fromkeys(name for keys in EFFECTS for name in keys)
-        log_units = F.rint(F.log("units_sold") * _SCALE).cast("long").alias("log_units")
-        examples = checkpoint(sales.where("units_sold > 0").select("year", *features, log_units))
-        model = cls(*_trend(examples))
-        residual = (F.col("log_units") - F.col("_log_estimate")).cast("decimal(20,0)")
-        for keys, half_believed in EFFECTS.items():
-            effect = (F.sum(residual) / (F.count("*") + half_believed)).cast("long").alias("_effect")
-            table = broadcast_if_small(model._with_log_estimate(examples).groupBy(*keys).agg(effect))
-            model = replace(model, effects=(*model.effects, (keys, table)))
-        return model
+        """Learn from the sales with units above zero, in two passes: one for the market's totals, one for the reps."""
+        log_units = F.rint(F.log("units_sold") * _SCALE).cast("long")
+        examples = sales.where("units_sold > 0").withColumns({"log_units": log_units, "sales": F.lit(1)})
+        market = dict.fromkeys(name for keys in MARKET_EFFECTS for name in keys)
+        totals = (F.sum(name).alias(name) for name in ("log_units", "sales"))
+        cells = checkpoint(examples.groupBy("year", *market).agg(*totals))
+        model = cls(*_trend(cells))
+        for keys, half_believed in MARKET_EFFECTS.items():
+            model = model._with_effect(cells, keys, half_believed)
+        return model._with_effect(examples, ["rep_name"], REP_HALF_BELIEVED)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Append `predicted_units`, which is never null."""
-        predicted = F.exp(F.least(F.col("_log_estimate") / _SCALE, F.lit(_HIGHEST_LOG)))
-        return self._with_log_estimate(sales).select(*sales.columns, predicted.alias("predicted_units"))
+        predicted = F.exp(F.least(F.col("_estimate") / _SCALE, F.lit(_HIGHEST_LOG)))
+        return self._with_estimate(sales).select(*sales.columns, predicted.alias("predicted_units"))
 
-    def _with_log_estimate(self, sales: DataFrame) -> DataFrame:
-        years = F.col("year").cast("long") - self.first_year
-        sales = sales.withColumn("_log_estimate", years * self.yearly_growth + self.level)
-        estimate = F.col("_log_estimate") + F.zeroifnull("_effect")
+    def _with_effect(self, examples: DataFrame, keys: Sequence[str], half_believed: int) -> "UnitsModel":
+        effect = F.expr(f"bigint(sum(log_units - sales * _estimate) / (sum(sales) + {half_believed})) AS _effect")
+        table = broadcast_if_small(self._with_estimate(examples).groupBy(*keys).agg(effect))
+        return replace(self, effects=(*self.effects, (keys, table)))
+
+    def _with_estimate(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_estimate", F.col("year").cast("long") * self.yearly_growth + self.intercept)
+        estimate = F.col("_estimate") + F.zeroifnull("_effect")
         for keys, table in self.effects:
-            sales = sales.join(table, list(keys), "left").withColumn("_log_estimate", estimate).drop("_effect")
-        return sales
+            rows = rows.join(table, list(keys), "left").withColumn("_estimate", estimate).drop("_effect")
+        return rows
 
 
-def _trend(examples: DataFrame) -> tuple[int, int, int]:
-    """The first year, the level of log units in it, and their growth per year."""
-    slope = F.zeroifnull(F.regr_slope("log_units", "year"))
-    level = F.avg("log_units") - slope * (F.avg("year") - F.min("year"))
-    figures = (F.zeroifnull(F.rint(figure).cast("long")) for figure in (F.min("year"), level, slope))
-    return tuple(examples.agg(*figures).first())
+def _trend(cells: DataFrame) -> tuple[int, int]:
+    """Intercept and slope of the least-squares line of log units over the years, in exact integer arithmetic."""
+    years = cells.groupBy("year").sum("sales", "log_units").collect()
+    count, total = sum(sales for _, sales, _ in years), sum(logs for _, _, logs in years)
+    year_sum = sum(year * sales for year, sales, _ in years)
+    spread = count * sum(year * year * sales for year, sales, _ in years) - year_sum**2
+    slope = (count * sum(year * logs for year, _, logs in years) - year_sum * total) // spread if spread else 0
+    return (total - slope * year_sum) // max(count, 1), slope
 
 
 def predict_missing_units(sales: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtally.functions.draws import uniform
 from rxtally.operators.ordered import row_numbers
 from rxtally.operators.sizing import measure
+from rxtally.session import GROUP_VALUES
 
 
 def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, population: int) -> Column:
@@ -22,7 +23,7 @@ def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, p
     `key` must be unique and filled, and `population` is the number of rows. Samples fill in order while rows last.
     Only the last key of each sample is looked up, so applying the expression needs no join, however large they are.
     """
-    draw = uniform(F.col(key), seed, "sample")
+    draw = _draw(key, seed)
     ends = [min(end, population) for end in accumulate(sizes)]
     unsampled = F.lit(None).cast("int")
     if not any(ends):
@@ -37,9 +38,18 @@ def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, p
 
 def sample_disjoint(frame: DataFrame, key: str, sizes: Sequence[int], seed: int) -> DataFrame:
     """Draw from the different non-null values of `key`, all equally likely: one row per value, with `sample_no`."""
-    keys = measure(frame.select(key).dropna().distinct())
-    number = sample_number(keys.frame, key, sizes, seed, keys.rows)
-    return keys.frame.select(number.alias("sample_no"), key).dropna()
+    keys = frame.select(key).dropna().distinct()
+    if sum(sizes) > GROUP_VALUES.of(frame.sparkSession):
+        keys, population, _ = measure(keys)
+        return keys.select(sample_number(keys, key, sizes, seed, population).alias("sample_no"), key).dropna()
+    order = [_draw(key, seed), key]
+    place = F.row_number().over(Window.orderBy(*order))
+    number = F.coalesce(*(F.when(place <= end, number) for number, end in enumerate(accumulate(sizes), 1)))
+    return keys.orderBy(*order).limit(sum(sizes)).select(number.alias("sample_no"), key)
+
+
+def _draw(key: str, seed: int) -> Column:
+    return uniform(F.col(key), seed, "sample")
 
 
 def _lowest_draws(draws: DataFrame, needed: int, population: int) -> DataFrame:

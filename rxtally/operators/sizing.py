@@ -51,3 +51,9 @@ def store_columnar(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among all cores ahead of costly work per row. One with plenty of splits is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)

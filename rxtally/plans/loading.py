@@ -19,8 +19,8 @@ from rxtally.sources.warehouse import Warehouse
 RAW_TABLE = "fact_sales"
 CLEAN_TABLE = "clean_sales"
 
-# Within a year, the columns that filters should be able to skip on, the most used first.
-FILTER_COLUMNS = ("region", "drug_name", "channel", "rep_name")
+# Within a year, the columns that filters can skip on. Those with few values go first and leave long runs to the rest.
+FILTER_COLUMNS = ("region", "quarter", "channel", "drug_class", "drug_name", "rep_name")
 
 
 def csv_folder(warehouse: Warehouse, table: str) -> str:
@@ -29,8 +29,14 @@ def csv_folder(warehouse: Warehouse, table: str) -> str:
 
 
 def lay_out(warehouse: Warehouse, name: str, sales: DataFrame, favour: Sequence[str] = FILTER_COLUMNS) -> int:
-    """Store sales with one folder per year, clustered by the `favour` columns, and return the verified row count."""
-    return warehouse.save(name, sales.to(SALES), partition_by=["year"], sort_by=favour)
+    """Copy stored sales to a table with one folder per year, clustered by the `favour` columns, the first best.
+
+    Returns the table's row count, and fails unless it is that of `sales`.
+    """
+    # A row's place in its source breaks ties, so that even the copies of a single row are spread over several files.
+    placed = sales.to(SALES).withColumn("_place", F.monotonically_increasing_id())
+    clustered = placed.repartitionByRange("year", *favour, "_place").drop("_place")
+    return warehouse.save(name, clustered, partition_by=["year"], sort_by=favour, expected_rows=sales.count())
 
 
 def control_totals(sales: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def clean_deliveries(warehouse: Warehouse, landing: str) -> DataFrame:
     """Clean the CSV files in `landing`, replace the clean table and its CSV copy, and return the table as read back.
 
     Rejected lines go to the quarantine folder. The profile of the accepted records is stored in the tables `raw_*`,
-    and the checks of the result in `clean_validation`, `clean_nulls` and `cleaning_audit`.
+    and the checks of the result in `clean_validation`, `remaining_nulls` and `cleaning_audit`.
     """
     spark = warehouse.spark
     judged = store_columnar(deliveries.judge_lines(deliveries.read_lines(spark, landing)))
@@ -77,7 +83,7 @@ def clean_deliveries(warehouse: Warehouse, landing: str) -> DataFrame:
         concurrently(
             spark,
             lambda: warehouse.save("clean_validation", audits.validate_clean(raw, clean)),
-            lambda: warehouse.save("clean_nulls", profiling.null_profile(clean)),
+            lambda: audits.report_remaining_nulls(clean, warehouse),
             lambda: warehouse.save("cleaning_audit", audits.cleaning_audit(raw, clean, run.repairs.unit_fences)),
         )
 

@@ -12,7 +12,7 @@ from rxtally.quality.profiling import dataset_summary
 from rxtally.quality.queries import clean_sales
 from rxtally.session import concurrently
 from rxtally.sources import deliveries
-from rxtally.sources.datasets import read_sales, read_table, restore_deliveries
+from rxtally.sources.datasets import read_delivered_lines, read_sales, read_table, restore_deliveries
 from rxtally.sources.warehouse import Warehouse
 
 
@@ -82,7 +82,7 @@ def append_deliveries(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered sales are new, already booked, or booked with other values."""
-    judged = deliveries.judge_lines(read_table(spark, data_dir, "sales_csv_lines"))
+    judged = deliveries.judge_lines(read_delivered_lines(spark, data_dir))
     return appending.reconcile_deliveries(deliveries.accepted_sales(judged), read_sales(spark, data_dir))
 
 

@@ -1,13 +1,17 @@
 """What cleaning changed and what it left. These report findings and never fail a job."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.functions.money import as_doubles, money_sum_or_zero
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.quality.cleaning import Cleaning, Fences
-from rxtally.quality.profiling import row_count, surplus_rows
-from rxtally.session import concurrently
+from rxtally.quality.profiling import null_profile, row_count, surplus_rows
+from rxtally.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 # From here on a double has no paise, and a few such amounts would overflow an exact total.
 _ABSURD_AMOUNT = 1e15
@@ -24,6 +28,13 @@ def _tolerant_total(column: str) -> Column:
     return money_sum_or_zero(F.when(~absurd, amount)).cast("double") + F.sum(amount * absurd.cast("int"))
 
 
+def report_remaining_nulls(clean: DataFrame, warehouse: Warehouse) -> None:
+    """Store the columns that still have nulls as the table `remaining_nulls`, and log a warning for each."""
+    warehouse.save("remaining_nulls", null_profile(clean))
+    for column in warehouse.table("remaining_nulls").take(len(clean.columns)):
+        log.warning("%s still has %d nulls (%.2f %%)", *column)
+
+
 def validate_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row on the clean table: its size, remaining nulls, repeated ids, totals and ranges."""
     ids = clean.where(F.isnotnull("sale_id")).groupBy("sale_id").count()
@@ -55,18 +66,17 @@ def validate_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame, clean: DataFrame, unit_fences: Fences) -> DataFrame:
     """Rows, missing cells, duplicates and unit outliers before and after cleaning, all of them measured."""
 
-    def issues(sales: DataFrame, name: str) -> DataFrame:
+    def issues(sales: DataFrame, duplicates: Column, name: str) -> DataFrame:
         counts = sales.agg(
             F.count("*").alias("total_rows"),
             _missing_cells(sales).alias("missing_values"),
             F.count_if(unit_fences.excludes("units_sold")).alias("unit_outliers"),
-        ).withColumn("duplicate_rows", surplus_rows(sales))
+        ).withColumn("duplicate_rows", duplicates)
         return counts.unpivot([], counts.columns, "issue", name)
 
-    before, after = concurrently(
-        raw.sparkSession, lambda: issues(raw, "before_count"), lambda: issues(clean, "after_count")
-    )
-    return before.join(after, "issue")
+    # Cleaning keeps one row per different raw row. Its repairs can make such rows equal, so those are counted anew.
+    before = issues(raw, F.col("total_rows") - row_count(clean), "before_count")
+    return before.join(issues(clean, surplus_rows(clean), "after_count"), "issue")
 
 
 def cleaning_impact(cleaning: Cleaning) -> DataFrame:

@@ -107,9 +107,9 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Totals, ranges and leftover faults of the clean rows. Nulls per column go to the table `remaining_nulls`."""
+    """Totals, ranges and leftover faults of the clean rows. Nulls per column are logged and stored."""
     run = cleaning.Cleaning.of(read_sales(spark, data_dir))
-    (warehouse or Warehouse.scratch(spark)).save("remaining_nulls", profiling.null_profile(run.clean))
+    audits.report_remaining_nulls(run.clean, warehouse or Warehouse.scratch(spark))
     return audits.validate_clean(run.raw, run.clean)
 
 

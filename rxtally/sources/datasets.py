@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtally import schema
+from rxtally.operators.sizing import spread
 from rxtally.session import scratch_folder
 from rxtally.sources.deliveries import unpack_archive
 
@@ -22,6 +23,11 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_sales")
 
 
+def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`file_name` and `line_text` of the delivered CSV files, straight from their archive."""
+    return spread(read_table(spark, data_dir, "sales_csv_lines").drop("line_id"))
+
+
 def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
     """Unpack the dataset's archive of delivered CSV files into a new landing folder, and return its path."""
     landing = scratch_folder(spark, "landing")

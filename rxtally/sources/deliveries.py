@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from rxtally.errors import MissingInputError
 from rxtally.functions.dates import parse_date
 from rxtally.functions.numbers import parse_number, parse_whole_number
+from rxtally.operators.sizing import spread
 from rxtally.schema import MEASURE_COLUMNS, SALES_COLUMNS
 from rxtally.sources import files
 from rxtally.sources.csv_files import DIALECT
@@ -58,7 +59,7 @@ def read_lines(spark: SparkSession, folder: str, reader: DataFrameReader | DataS
         lines = reader.schema("value string, file_name string").text(folder)
     else:
         lines = reader.text(folder).withColumn("file_name", _decode_uri(F.col("_metadata.file_name")))
-    return lines.select("file_name", F.col("value").alias("line_text"))
+    return spread(lines.select("file_name", F.col("value").alias("line_text")))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -68,24 +69,19 @@ def split_fields(lines: DataFrame) -> DataFrame:
     parsable = (F.octet_length(line) < _PARSER_FIELD_LIMIT) | (unquoted_commas < _PARSER_FIELD_LIMIT)
     layout = ", ".join(f"{name} string" for name in (*SALES_COLUMNS, "_malformed"))
     fields = F.from_csv(F.when(parsable, line), layout, {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
-    return lines.select("file_name", "line_text", _once(fields)).select(
-        "file_name",
-        "line_text",
-        (parsable & F.col("_malformed").isNull() & ~line.isin("", HEADER)).alias("is_record"),
-        *SALES_COLUMNS,
-    ).replace(list(NULL_TOKENS), None, list(SALES_COLUMNS))
+    is_record = parsable & F.isnull("_malformed") & ~line.isin("", HEADER)
+    # `replace` or `isin` would unroll into more generated code than the JVM compiles, and run several times slower.
+    null_tokens = F.lit(list(NULL_TOKENS))
+    texts = (F.when(~F.array_contains(null_tokens, F.col(name)), F.col(name)).alias(name) for name in SALES_COLUMNS)
+    split = lines.select("file_name", "line_text", _once(fields))
+    return split.select("file_name", "line_text", is_record.alias("is_record"), *texts)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each line's `verdict`, typed sales columns and count of `unreadable_numbers`; its text unless it is accepted."""
-    typed = {name: F.col(name) for name in SALES_COLUMNS}
-    written = _count_present([typed[name] for name in MEASURE_COLUMNS])
-    typed["date"] = parse_date(typed["date"])
-    for name in ("year", "month"):
-        typed[name] = F.when(typed[name].rlike(PERIOD_PATTERN), typed[name].try_cast("int"))
-    for name in MEASURE_COLUMNS:
-        typed[name] = parse_number(typed[name])
-    sale = F.struct(*(value.alias(name) for name, value in typed.items()))
+    parsers = {"date": parse_date, "year": _parse_period, "month": _parse_period}
+    parsers |= dict.fromkeys(MEASURE_COLUMNS, parse_number)
+    typed = F.struct(*(parse(F.col(f"{name}_text")).alias(name) for name, parse in parsers.items()))
     verdict = (
         F.when(F.col("line_text").isin("", HEADER), SKIPPED)
         .when(~F.col("is_record"), BAD_FIELD_COUNT)
@@ -93,11 +89,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("year") | F.isnull("month"), BAD_PERIOD)
         .otherwise(ACCEPTED)
     )
-    unreadable = F.col("_written") - _count_present([F.col(name) for name in MEASURE_COLUMNS])
+    unreadable = F.expr(" + ".join(f"int({name}_text IS NOT NULL AND {name} IS NULL)" for name in MEASURE_COLUMNS))
     return (
         split_fields(lines)
-        .select("file_name", "line_text", "is_record", written.alias("_written"), sale.alias("_sale"))
-        .select("*", _once(F.col("_sale")))
+        .withColumnsRenamed({name: f"{name}_text" for name in parsers})
+        .select("*", _once(typed))
         .withColumns({"verdict": verdict, "unreadable_numbers": unreadable})
         .withColumn("line_text", F.when(F.col("verdict") != ACCEPTED, F.col("line_text")))
         .select("file_name", "verdict", "line_text", *SALES_COLUMNS, "unreadable_numbers")
@@ -157,8 +153,8 @@ def _once(fields: Column) -> Column:
     return F.inline_outer(F.array(fields))
 
 
-def _count_present(values: list[Column]) -> Column:
-    return sum(value.isNotNull().cast("int") for value in values)
+def _parse_period(text: Column) -> Column:
+    return F.when(text.rlike(PERIOD_PATTERN), text.try_cast("int"))
 
 
 def _decode_uri(text: Column) -> Column:

@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtally.operators.sizing import store_columnar
 from rxtally.schema import SALES
 from rxtally.sources import csv_files, deliveries
-from rxtally.sources.datasets import read_sales, read_table, restore_deliveries
+from rxtally.sources.datasets import read_delivered_lines, read_sales, restore_deliveries
 from rxtally.sources.master_data import MasterData
 from rxtally.sources.warehouse import Warehouse
 
 
-def _judge_and_quarantine(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    judged = store_columnar(deliveries.judge_lines(lines))
-    deliveries.quarantine(judged, warehouse.path(deliveries.QUARANTINE))
-    return judged
+def _after_quarantine(judged: DataFrame, warehouse: Warehouse | None) -> DataFrame:
+    """Quarantine the rejected lines and return all of them, having parsed each only once."""
+    stored = store_columnar(judged)
+    deliveries.quarantine(stored, (warehouse or Warehouse.scratch(judged.sparkSession)).path(deliveries.QUARANTINE))
+    return stored
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The delivered CSV files as typed sales rows. Unusable lines go to the quarantine folder."""
-    lines = deliveries.read_lines(spark, restore_deliveries(spark, data_dir))
-    return deliveries.accepted_sales(_judge_and_quarantine(lines, warehouse or Warehouse.scratch(spark)))
+    judged = deliveries.judge_lines(deliveries.read_lines(spark, restore_deliveries(spark, data_dir)))
+    return deliveries.accepted_sales(_after_quarantine(judged, warehouse))
 
 
 def csv_delivery_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """What became of every line of each delivered file. Unusable lines go to the quarantine folder."""
-    lines = read_table(spark, data_dir, "sales_csv_lines")
-    return deliveries.delivery_report(_judge_and_quarantine(lines, warehouse or Warehouse.scratch(spark)))
+    judged = deliveries.judge_lines(read_delivered_lines(spark, data_dir))
+    return deliveries.delivery_report(_after_quarantine(judged.drop(*SALES.names), warehouse))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each delivered file's values suggest, which shows drift from the declared schema."""
-    return deliveries.infer_types(read_table(spark, data_dir, "sales_csv_lines"))
+    return deliveries.infer_types(read_delivered_lines(spark, data_dir))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -79,17 +79,21 @@ class Warehouse:
         """Create or replace an empty table."""
         self.save(name, empty_frame(self.spark, schema))
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
-        """Create or replace a table, check its row count by reading it back, and return the count.
-
-        A filter on a `partition_by` column opens only the matching folders. Within them, rows are clustered by
-        `sort_by`, so that Parquet's statistics let filters on those columns skip files and pages, the first best.
+    def save(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        expected_rows: int | None = None,
+    ) -> int:
+        """Create or replace a table and return its row count. Fails unless reading it back gives `expected_rows`,
+        by default as many as went into the write.
+
+        A filter on a `partition_by` column opens only the matching folders. Each file is sorted by `sort_by`, so that
+        Parquet's statistics let filters on those columns skip data.
         """
         layout = [*partition_by, *sort_by]
-        if layout:
-            # The input partition breaks ties, so that even copies of a single row can be spread over several files.
-            rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange(*layout, "_source").drop("_source")
         incoming = Observation()
         rows = rows.observe(incoming, F.count("*").alias("rows"))
         if layout:
@@ -99,7 +103,9 @@ class Warehouse:
         files.write_text(self.spark, self._receipt_path(name), "")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by))
-        receipt = Receipt(uuid.uuid4().hex, incoming.get["rows"], rows.schema.jsonValue(), list(partition_by))
+        if expected_rows is None:
+            expected_rows = incoming.get["rows"]
+        receipt = Receipt(uuid.uuid4().hex, expected_rows, rows.schema.jsonValue(), list(partition_by))
         self._register(name, receipt)
         self.verify(name, receipt.rows)
         files.write_text(self.spark, self._receipt_path(name), json.dumps(receipt._asdict()))

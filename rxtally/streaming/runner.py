@@ -44,6 +44,10 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None) is None:
-        settings.set(_STATE_STORE, _ON_DISK)
-    return writer.foreachBatch(write_batch).start()
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ON_DISK)
+    try:
+        return writer.foreachBatch(write_batch).start()
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)

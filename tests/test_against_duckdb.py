@@ -1,20 +1,14 @@
-"""Every query that has a DuckDB statement of the same name returns what that statement returns."""
+"""Every query runs on odd, ordinary and empty tables, and returns what the DuckDB statement of its name returns."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rxtally.cli import named_queries
 from tests.helpers import assert_matches_sql
 
-
-def statement_for(query):
-    package = query.__module__.rpartition(".")[0]
-    return getattr(importlib.import_module(f"{package}.duckdb_sql"), query.__name__.upper(), None)
-
-
-STATED = {name: query for name, query in named_queries().items() if statement_for(query)}
-UNSTATED = {name: query for name, query in named_queries().items() if name not in STATED}
+QUERIES = named_queries()
 # Between them, these take every way that depends on the size of the data.
 SIZE_DEPENDENT = [
     "apply_factors",
@@ -32,21 +26,30 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, statement_for(STATED[name]))
+def check(spark, data_dir, name):
+    query = QUERIES[name]
+    statements = importlib.import_module(query.__module__.rpartition(".")[0] + ".duckdb_sql")
+    if statement := getattr(statements, name.upper(), None):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    else:
+        query(spark, data_dir).collect()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(STATED[name](spark, empty_dir), empty_dir, statement_for(STATED[name]))
+@pytest.fixture(scope="module", params=["odd_dir", "medium_dir", "empty_dir"])
+def outcomes(spark, request):
+    """The selected queries' checks on one dataset. They run side by side, since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [params["name"] for params in selected if params["outcomes"] == request.param]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_query_without_a_statement_runs_on_empty_tables(spark, empty_dir, name):
-    UNSTATED[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_ways_for_large_data_give_the_same_result(spark, odd_dir, at_scale, name):
-    assert_matches_sql(STATED[name](spark, odd_dir), odd_dir, statement_for(STATED[name]))
+    check(spark, odd_dir, name)

@@ -137,3 +137,9 @@ def test_samples_have_exact_sizes_whatever_the_order_and_repeats(spark, either_w
 def test_samples_fill_in_order_while_keys_last(spark):
     drawn = sampling.sample_disjoint(spark.range(23), "id", [20, 15, 5, 10], seed=99)
     assert Counter(number for number, _ in values(drawn)) == {1: 20, 2: 3}
+
+
+def test_small_and_large_samples_are_drawn_alike(spark):
+    drawn = values(sampling.sample_disjoint(spark.range(500), "id", [20, 15], seed=99))
+    with settings(spark, {GROUP_VALUES.key: "1"}):
+        assert_same_rows(sampling.sample_disjoint(spark.range(500), "id", [20, 15], seed=99), drawn)
