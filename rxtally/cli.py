@@ -20,6 +20,7 @@ from rxtally.session import build_session
 from rxtally.sources import queries as sources
 from rxtally.sources.warehouse import Warehouse
 from rxtally.streaming import queries as streaming
+from rxtally.streaming.ingest import CsvIngest
 
 _QUERY_MODULES = (plans, reports, quality, sources, rules, models, streaming, rows, totals, rankings, storage)
 
@@ -35,13 +36,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 1 if an input is missing or an output fails its check."""
+    """Run one command and return the exit code: 1 if an input is missing or an output cannot be stored."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rxtally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingInputError, VerificationError) as error:
+    except (MissingInputError, VerificationError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -65,10 +66,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--phase", choices=[*phases.PHASES, "all"], default="all")
     run.add_argument("--redo", action="store_true", help="rebuild outputs that are finished already")
     add("clean-deliveries", _clean_deliveries, "folder of CSV files")
+    ingest = add("ingest", _ingest, "folder that CSV files land in")
     add("headlines", _headlines, None)
     query = add("query", _query, "dataset folder", needs_output=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the command 'list'")
     query.add_argument("--show", type=int, default=20, help="number of rows to print")
+    for streams in (ingest, query):
+        streams.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
     return parser
 
@@ -88,6 +92,14 @@ def _clean_deliveries(options: argparse.Namespace) -> None:
     warehouse.table("cleaning_audit").show(truncate=False)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Stream the CSV files that have landed since the last run into a table without duplicates."""
+    spark = build_session(options.master)
+    job = CsvIngest(spark, _warehouse(spark, options).path("csv_ingest"))
+    job.follow(options.input, options.every)
+    print(f"{job.read().count()} records stored, {job.quarantine.read().count()} lines in quarantine")
+
+
 def _headlines(options: argparse.Namespace) -> None:
     """Run the SQL reports against the stored clean table and print the headline figures."""
     warehouse = _warehouse(build_session(options.master), options)
@@ -98,14 +110,13 @@ def _headlines(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run one query and print its first rows. With --output, store all of them as the table NAME_result."""
     spark, query = build_session(options.master), named_queries()[options.name]
-    if not options.output:
-        query(spark, options.input).show(options.show, truncate=False)
-        return
-    warehouse = _warehouse(spark, options)
-    keeps_tables = "warehouse" in inspect.signature(query).parameters
-    result = query(spark, options.input, warehouse) if keeps_tables else query(spark, options.input)
-    warehouse.save(f"{options.name}_result", result)
-    warehouse.table(f"{options.name}_result").show(options.show, truncate=False)
+    warehouse = _warehouse(spark, options) if options.output else None
+    offered, accepted = {"warehouse": warehouse, "every": options.every}, inspect.signature(query).parameters
+    result = query(spark, options.input, **{name: value for name, value in offered.items() if name in accepted})
+    if warehouse:
+        warehouse.save(f"{options.name}_result", result)
+        result = warehouse.table(f"{options.name}_result")
+    result.show(options.show, truncate=False)
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -50,12 +50,12 @@ def selling_reps(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the revenue of a sale."""
     wanted = {f"p{percent}": percent / 100 for percent in (1, 10, 25, 50, 75, 90, 99)}
-    return Distribution.of(read_sales(spark, data_dir), "revenue").quantiles(wanted)
+    return Distribution.scanning(read_sales(spark, data_dir), "revenue").quantiles(wanted)
 
 
 def median_deal_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median revenue of a sale in each region."""
-    return Distribution.of(read_sales(spark, data_dir), "revenue", ["region"]).quantiles({"median": 0.5})
+    return Distribution.scanning(read_sales(spark, data_dir), "revenue", ["region"]).quantiles({"median": 0.5})
 
 
 def daily_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,5 +36,5 @@ def learn_rep_tiers(sales: DataFrame, starting_centres: Mapping[str, float] = ST
 
 def _nearest(centres: Mapping[str, float]) -> Column:
     """The name of the centre nearest to `volume_index`; the lower one on a tie."""
-    distances = F.transform(F.lit(list(centres.values())), lambda centre: F.abs(F.col("volume_index") - centre))
+    distances = F.array(*(F.abs(F.col("volume_index") - centre) for centre in centres.values()))
     return F.element_at(F.lit(list(centres)), F.array_position(distances, F.array_min(distances)).cast("int"))

@@ -5,9 +5,10 @@ finds the ids that occur again, and only their rows have to be compared in full.
 which keeps column pruning and filter pushdown working for whatever comes next.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.operators.joins import global_stat
 from rxtally.operators.sizing import checkpoint, measure, store_columnar
 from rxtally.session import PROBE_ROWS
 
@@ -37,8 +38,9 @@ def distinct_rows(frame: DataFrame, id_column: str, reused: bool = False) -> Dat
     return single.unionByName(checkpoint(suspect.distinct()) if reused else suspect.distinct())
 
 
-def versions_of_repeated_ids(frame: DataFrame, id_column: str) -> DataFrame:
-    """The different rows, each with its number of `copies`, of at least those ids that occur more than once."""
+def surplus_rows(frame: DataFrame, id_column: str) -> Column:
+    """The number of rows that `distinct_rows` would drop, as a scalar subquery."""
     parts = _split_on_repeats(frame, id_column)
     suspect = frame if parts is None else parts[1]
-    return suspect.groupBy(*frame.columns).agg(F.count("*").alias("copies"))
+    copies = suspect.groupBy(*frame.columns).agg((F.count("*") - 1).alias("_surplus"))
+    return global_stat(copies, F.zeroifnull(F.sum("_surplus")))

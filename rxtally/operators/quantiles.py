@@ -25,14 +25,14 @@ _LOWEST_LOG = -746
 
 @dataclass(frozen=True)
 class Distribution:
-    """How often each value occurs in each group: a checkpoint with the columns `by`, `value` and `weight`.
+    """How often each value occurs in each group: `counts` has the columns `by`, `value` and `weight`.
 
-    Null values are counted too, and null keys form groups of their own.
+    Null values are counted too, and null keys form groups of their own. `entries` is the size of `counts`, if known.
     """
 
     counts: DataFrame
     by: tuple[str, ...]
-    entries: int
+    entries: int | None
 
     @classmethod
     def of(
@@ -43,9 +43,14 @@ class Distribution:
         value = F.col(value) if isinstance(value, str) else value
         return cls.from_counts(frame.groupBy(*by, value.alias("value")).agg(occurrences.alias("weight")), by)
 
+    @classmethod
+    def scanning(cls, frame: DataFrame, value: str, by: Sequence[str] = ()) -> "Distribution":
+        """For a stored column whose values may nearly all differ. It is scanned twice instead of being shuffled."""
+        return cls(frame.select(*by, F.col(value).alias("value"), F.lit(1).alias("weight")), tuple(by), None)
+
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str]) -> "Distribution":
-        """Wrap counts that already have one row per group and value."""
+        """Checkpoint counts that already have one row per group and value."""
         stored = measure(counts.select(*by, "value", "weight"))
         return cls(stored.frame, tuple(by), stored.rows)
 
@@ -84,12 +89,14 @@ class Distribution:
 
     def _groups_are_small(self) -> bool:
         limit = GROUP_VALUES.of(self.counts.sparkSession)
+        if self.entries is None:
+            return False
         if self.entries <= limit:
             return True
         return bool(self.by) and self.counts.groupBy(*self.by).count().where(F.col("count") > limit).isEmpty()
 
     def _merge_stretches(self, probabilities: Sequence[float], resolution: float) -> "Distribution":
-        """Keep the stretches that hold a rank of `probabilities`, and merge each run of others into its lowest value."""
+        """Keep the stretches that hold a rank of `probabilities`, and merge each run of the others into one."""
         keys = [*self.by, "_stretch"]
         counts = self.counts.withColumn("_stretch", _stretch(F.col("value"), resolution))
         group = Window.partitionBy(*self.by)
@@ -99,19 +106,20 @@ class Distribution:
         holds_rank = reduce(
             or_, ((end > F.floor(last_rank * p)) & (end - size <= F.ceil(last_rank * p)) for p in probabilities)
         )
+        lowest, weight = F.min("value").alias("value"), F.sum("weight").alias("weight")
         stretches = checkpoint(
             counts.groupBy(*keys)
-            .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+            .agg(lowest, weight)
             .withColumn("_kept", F.isnull("value") | holds_rank)
             .withColumn("_run", F.count_if("_kept").over(group.orderBy("_stretch")))
         )
-        kept = join_null_safe(counts, broadcast_if_small(stretches.where("_kept").select(*keys)), keys, "semi")
-        merged = (
-            stretches.where("NOT _kept")
-            .groupBy(*self.by, "_run")
-            .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+        kept = (
+            join_null_safe(counts, broadcast_if_small(stretches.where("_kept").select(*keys)), keys, "semi")
+            .groupBy(*self.by, "value")
+            .agg(weight)
         )
-        return self.from_counts(kept.drop("_stretch").unionByName(merged.drop("_run")), self.by)
+        merged = stretches.where("NOT _kept").groupBy(*self.by, "_run").agg(lowest, weight).drop("_run")
+        return self.from_counts(kept.unionByName(merged), self.by)
 
 
 def weight_where(condition: Column) -> Column:

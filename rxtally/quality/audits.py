@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.functions.money import as_doubles, money_sum_or_zero
+from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.quality.cleaning import Cleaning, Fences
-from rxtally.quality.profiling import null_profile, row_count, surplus_rows
+from rxtally.quality.profiling import null_profile, row_count
 from rxtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,7 +77,7 @@ def cleaning_audit(raw: DataFrame, clean: DataFrame, unit_fences: Fences) -> Dat
 
     # Cleaning keeps one row per different raw row. Its repairs can make such rows equal, so those are counted anew.
     before = issues(raw, F.col("total_rows") - row_count(clean), "before_count")
-    return before.join(issues(clean, surplus_rows(clean), "after_count"), "issue")
+    return before.join(issues(clean, surplus_rows(clean, "sale_id"), "after_count"), "issue")
 
 
 def cleaning_impact(cleaning: Cleaning) -> DataFrame:

@@ -79,7 +79,7 @@ def winsorize_iqr(frame: DataFrame, columns: Sequence[str], k: float = 1.5) -> D
     """Clamp each column to its own table-wide fences. Every row is kept."""
 
     def clamped(column: str) -> Column:
-        return clip(F.col(column), *Fences.of(Distribution.of(frame, column), k))
+        return clip(F.col(column), *Fences.of(Distribution.scanning(frame, column), k))
 
     values = concurrently(frame.sparkSession, *(partial(clamped, column) for column in columns))
     return frame.withColumns(dict(zip(columns, values)))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rxtally.functions.dates import calendar_parts
 from rxtally.functions.labels import names_where
 from rxtally.functions.numbers import outside_range
-from rxtally.operators.distinct import versions_of_repeated_ids
 from rxtally.operators.joins import enrich
+from rxtally.operators.sizing import broadcast_if_small
 from rxtally.sources.master_data import MasterData
 
 
@@ -18,15 +18,14 @@ def sale_id_conflicts(sales: DataFrame) -> DataFrame:
     def differs(column: str) -> Column:
         return (F.min(column) != F.max(column)) | F.count(column).between(1, versions - 1)
 
+    repeated = sales.where(F.isnotnull("sale_id")).groupBy("sale_id").count().where("count > 1").select("sale_id")
+    differing = names_where({name: differs(name) for name in sales.columns if name != "sale_id"})
     return (
-        versions_of_repeated_ids(sales, "sale_id")
-        .where(F.isnotnull("sale_id"))
+        sales.join(broadcast_if_small(repeated), "sale_id", "semi")
+        .groupBy(*sales.columns)
+        .count()
         .groupBy("sale_id")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            versions.alias("versions"),
-            names_where({name: differs(name) for name in sales.columns if name != "sale_id"}).alias("differing_columns"),
-        )
+        .agg(F.sum("count").alias("row_count"), versions.alias("versions"), differing.alias("differing_columns"))
         .where("versions > 1")
     )
 
@@ -57,5 +56,5 @@ def master_data_violations(sales: DataFrame, master: MasterData) -> DataFrame:
         "unknown_rep": F.isnotnull("rep_name") & F.isnull("listed_region"),
         "other_region": F.col("region") != F.col("listed_region"),
     }
-    broken = F.explode(F.array(*(F.when(condition, name) for name, condition in rules.items())))
-    return listed.select("sale_id", "date", "drug_name", "region", "rep_name", broken.alias("rule")).dropna(subset="rule")
+    broken = F.explode(F.array(*(F.when(condition, name) for name, condition in rules.items()))).alias("rule")
+    return listed.select("sale_id", "date", "drug_name", "region", "rep_name", broken).dropna(subset="rule")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxtally.functions.labels import join_values
 from rxtally.functions.money import as_doubles, money_mean, money_sum
 from rxtally.functions.numbers import clip, outside_range, percent_of, round_half_even
-from rxtally.operators.distinct import versions_of_repeated_ids
+from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.operators.quantiles import Distribution, weight_where
 from rxtally.quality.cleaning import Fences
@@ -61,14 +61,9 @@ def null_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def surplus_rows(sales: DataFrame) -> Column:
-    """The number of rows beyond the first of each set of equal rows, as a scalar subquery."""
-    return global_stat(versions_of_repeated_ids(sales, "sale_id"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)))
-
-
 def duplicate_count(sales: DataFrame) -> DataFrame:
     """One row: all rows, the different ones, and the surplus copies that would inflate revenue."""
-    counts = sales.agg(F.count("*").alias("total_rows")).withColumn("duplicate_rows", surplus_rows(sales))
+    counts = sales.agg(F.count("*").alias("total_rows")).withColumn("duplicate_rows", surplus_rows(sales, "sale_id"))
     return counts.selectExpr("total_rows", "total_rows - duplicate_rows AS distinct_rows", "duplicate_rows")
 
 
@@ -87,7 +82,7 @@ def iqr_profile(frame: DataFrame, columns: Sequence[str], k: float = 1.5) -> Dat
     """Per column, its exact quartiles, its fences and the number of rows strictly outside them."""
 
     def profile(column: str) -> DataFrame:
-        values = Distribution.of(frame, column)
+        values = Distribution.scanning(frame, column)
         figures = values.fences(k).select("q1", "q3", "iqr", "lower_fence", "upper_fence").first()
         return values.counts.agg(
             F.lit(column).alias("column_name"),

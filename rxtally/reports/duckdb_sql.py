@@ -21,7 +21,8 @@ def _ends(source: str, columns: str, order: str, first: str, last: str) -> str:
 
 
 _REVENUE = rupees("amount")
-_ACHIEVEMENT = f"""{percent("amount", "goal", 1)} AS achievement_pct, {status("achievement_pct")} AS performance_status"""
+_ACHIEVEMENT = f"""
+    {percent("amount", "goal", 1)} AS achievement_pct, {status("achievement_pct")} AS performance_status"""
 
 REGION_SALES = f"""
     SELECT region, ids AS total_transactions, units AS total_units, {_REVENUE} AS total_revenue,
@@ -195,7 +196,8 @@ REP_SELLING_GAPS = """
     GROUP BY rep_name"""
 
 DASHBOARD_CUBE = f"""
-    SELECT coalesce(nullif(concat_ws(',', if(grouping(year) = 0, 'year', NULL), if(grouping(region) = 0, 'region', NULL),
+    SELECT coalesce(nullif(concat_ws(',', if(grouping(year) = 0, 'year', NULL),
+            if(grouping(region) = 0, 'region', NULL),
             if(grouping(drug_class) = 0, 'drug_class', NULL)), ''), 'all') AS sliced_by,
         year, region, drug_class, count(sale_id) AS transactions, count(DISTINCT rep_name) AS active_reps,
         sum(units_sold) AS total_units, {rupees(total("revenue"))} AS total_revenue,

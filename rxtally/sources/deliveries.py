@@ -113,6 +113,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def quarantine(judged: DataFrame, folder: str) -> None:
     """Replace the quarantine table in `folder` with the rejected lines."""
+    files.check_replaceable(judged.sparkSession, folder)
     rejected_lines(judged).hint("rebalance").write.mode("overwrite").parquet(folder)
 
 

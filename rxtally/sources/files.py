@@ -36,6 +36,12 @@ def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_statuses(spark, folder, pattern)) > 0
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if `folder` holds anything but an earlier Spark output, so that a mistyped path is not overwritten."""
+    if len(_statuses(spark, folder, "*")) > len(_statuses(spark, folder, "{part-*,_*,.*,*=*}")):
+        raise FileExistsError(f"{folder} holds files that no job wrote; choose another output folder")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _resolve(spark, path)

@@ -99,8 +99,10 @@ class Warehouse:
         if layout:
             rows = rows.sortWithinPartitions(*layout)
 
-        # An earlier receipt is voided first, so that it cannot vouch for a rewrite that stops halfway.
+        files.check_replaceable(self.spark, self.path(name))
+        # An earlier table is withdrawn first, so that nothing vouches for a rewrite that stops halfway.
         files.write_text(self.spark, self._receipt_path(name), "")
+        self._unregister(name)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by))
         if expected_rows is None:
@@ -134,19 +136,22 @@ class Warehouse:
         receipt = self.receipt(name)
         if receipt is None or not files.exists(self.spark, self.path(name)):
             return None
+        self._unregister(name)
         self._register(name, receipt)
         return receipt if self.table(name).count() == receipt.rows else None
 
     def _receipt_path(self, name: str) -> str:
         return self.path(f"_receipts/{name}.json")
 
+    def _unregister(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def _register(self, name: str, receipt: Receipt) -> None:
-        """Create or replace the catalog's entry. It points at the files, so dropping it leaves them alone."""
+        """Create the catalog's entry. It only points at the files, so dropping it leaves them alone."""
         table, columns = self.qualified(name), StructType.fromJson(receipt.schema).toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(receipt.partition_by)})" if receipt.partition_by else ""
         location = _sql_text(self.path(name))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_sql_text(self.root)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
         if receipt.partition_by:
             self.spark.catalog.recoverPartitions(table)

@@ -39,6 +39,11 @@ class CsvIngest:
             runner.start(rejected, f"{self.folder}/checkpoints/quarantine", self.quarantine.commit, every),
         ]
 
+    def follow(self, landing: str, every: str | None = None) -> None:
+        """Load a landing folder until caught up or, with `every`, until a query is stopped or fails."""
+        spark = self.sales.spark
+        runner.await_all(self.start(deliveries.read_lines(spark, landing, runner.file_reader(spark)), every))
+
     def read(self) -> DataFrame:
         """The records stored so far."""
         return self.sales.read()

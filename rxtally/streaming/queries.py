@@ -1,14 +1,15 @@
-"""The streaming jobs, run until they have caught up with a dataset folder.
+"""The streaming jobs on the tables of a dataset folder.
 
-Checkpoints and tables go to `warehouse`, or to a new one in the shared scratch space if none is given. Given the same
-warehouse again, a job carries on with the files that have landed since.
+A job runs until it has caught up, or at the interval `every` until it is stopped. Its checkpoint and tables go to
+`warehouse`, or to a new one in the shared scratch space if none is given. Given the same warehouse again, it carries
+on with the files that have landed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.operators.quantiles import Distribution
 from rxtally.quality.cleaning import Cleaning, Fences, Repairs
-from rxtally.sources import deliveries
+from rxtally.session import scratch_folder
 from rxtally.sources.datasets import read_sales, restore_deliveries, table_path
 from rxtally.sources.warehouse import Warehouse
 from rxtally.streaming import runner
@@ -17,60 +18,64 @@ from rxtally.streaming.ingest import CsvIngest
 from rxtally.streaming.quality import FeedCleaner, QualityMonitor
 from rxtally.streaming.totals import MONTHLY_REVENUE, REP_STATUS, RunningTotals
 
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runner.read_feed(spark, table_path(data_dir, "sales_feed"))
+FeedJob = CurrentSales | FeedCleaner | QualityMonitor | RunningTotals
 
 
 def _folder(spark: SparkSession, warehouse: Warehouse | None, name: str) -> str:
-    return (warehouse or Warehouse.scratch(spark)).path(name)
+    return warehouse.path(name) if warehouse else scratch_folder(spark, name)
+
+
+def _follow_feed(spark: SparkSession, data_dir: str, job: FeedJob, every: str | None) -> DataFrame:
+    runner.await_all([job.start(runner.read_feed(spark, table_path(data_dir, "sales_feed")), every)])
+    return job.read()
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered CSV files into a table with one row per different record."""
-    job = CsvIngest(spark, _folder(spark, None, "csv_ingest"))
-    lines = deliveries.read_lines(spark, restore_deliveries(spark, data_dir), runner.file_reader(spark))
-    for query in job.start(lines):
-        query.awaitTermination()
+    """Stream the archived CSV deliveries into a new table with one row per different record."""
+    job = CsvIngest(spark, scratch_folder(spark, "csv_ingest"))
+    job.follow(restore_deliveries(spark, data_dir))
     return job.read()
 
 
-def stream_upsert_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_upsert_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the feed into a table of each sale's current version."""
-    job = CurrentSales(spark, _folder(spark, warehouse, "current_sales"))
-    job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.read()
+    return _follow_feed(spark, data_dir, CurrentSales(spark, _folder(spark, warehouse, "current_sales")), every)
 
 
-def stream_clean_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_clean_feed(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Clean the feed's messages with the medians and fences of the booked sales, which are stored on first use."""
     folder = _folder(spark, warehouse, "clean_feed")
     repairs = Repairs.load(spark, f"{folder}/repairs")
     if repairs is None:
         repairs = Cleaning.of(read_sales(spark, data_dir)).repairs
         repairs.save(f"{folder}/repairs")
-    job = FeedCleaner(spark, folder, repairs)
-    job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.read()
+    return _follow_feed(spark, data_dir, FeedCleaner(spark, folder, repairs), every)
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Keep monthly revenue per region current from the feed."""
     job = RunningTotals(spark, _folder(spark, warehouse, "monthly_revenue"), MONTHLY_REVENUE)
-    job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.read()
+    return _follow_feed(spark, data_dir, job, every)
 
 
-def stream_rep_status(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_rep_status(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each rep's achievement and status current from the feed."""
     job = RunningTotals(spark, _folder(spark, warehouse, "rep_status"), REP_STATUS)
-    job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.read().drop("transactions")
+    return _follow_feed(spark, data_dir, job, every).drop("transactions")
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Count the feed's redeliveries, missing values and unit outliers day by day."""
     fences = Fences.of(Distribution.of(read_sales(spark, data_dir), "units_sold"))
     job = QualityMonitor(spark, _folder(spark, warehouse, "quality_monitor"), fences)
-    job.start(_feed(spark, data_dir)).awaitTermination()
-    return job.read()
+    return _follow_feed(spark, data_dir, job, every)

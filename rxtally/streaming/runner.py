@@ -1,6 +1,6 @@
 """What the streaming jobs share: their sources and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -51,3 +51,14 @@ def start(
     finally:
         if not chosen:
             settings.unset(_STATE_STORE)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all queries to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -15,7 +15,7 @@ from tests.helpers import arrow_table, message, sale
 
 DRUGS = {"a": "A", "A": "A", "b, 5 mg": "A", 'c "forte"': "B", "d\\": "B", "µ": "Ç", "no price": "B", "x": "no units"}
 REGIONS = ["N", "N ", "S", "É", "\U0001f30d", "Ｗ", "", None]
-REPS = ["r1", "R1", " r2", "o'r3", "r4, jr", "NA", "r" * 400, "é", "é", None]
+REPS = ["r1", "R1", " r2", "o'r3", "r4, jr", "NA", "r" * 400, "e\u0301", "é", None]
 UNITS = [0.0, -3.0, 0.5, 1.5, 2.5, 7.0, 8.0, 9.0, 10.0, 10.5, 11.0, 12.0, 14.0, 17.0, 29.0, 8000.0, None]
 PRICES = [0.0, 0.125, 0.545, 1.005, 1.015, 2.0, 2.5, 5.0, 12345678.9, None]
 AMOUNTS = [0.0, 0.0, 0.01, -10.0, 10.0, 10.0, 19.99, 20.0, 84.95, 100.0, 1250000.5, None]
@@ -71,6 +71,7 @@ def tables(seed=7):
     sales += rng.choices(sales, k=40) + [sales[0]] * 150 + [sales[1] | {"revenue": 77.0}]
 
     lines = [_delivered_line(rng, rng.choice([random_sale(rng), rng.choice(sales)])) for _ in range(500)]
+    lines += [csv_line(sale(text, region=text).values()) for text in ("#1", " ", "\0", "\t", "\\N")]
     lines += rng.choices(lines, k=50) + [",x" * 30_000, csv_line(sale(drug_name=",x" * 30_000).values())]
     names = ["001", "b b+%41.csv", "é=[1].csv"]
     archive = [(name, HEADER) for name in [*names, "_only header.csv"]] + [(rng.choice(names), line) for line in lines]
@@ -93,7 +94,7 @@ def tables(seed=7):
         "sales_csv_lines": [(number, *line) for number, line in enumerate(archive)],
         "sales_feed": feed,
         "base_volumes": orders,
-        "products": [("a", "A", 1.0, 2.5), ("b, 5 mg", "A", 0.0, 2.0), ('c "forte"', "B", 2.0, 5.0), ("µ", "Z", 1.0, 1.0)],
+        "products": [("a", "A", 1, 2.5), ("b, 5 mg", "A", 0, 2), ('c "forte"', "B", 2, 5), ("µ", "Z", 1, 1)],
         "territories": [("N", "m1", 1.2), ("S", "#m2", 0.3), ("É", "m3", 1.1), ("unserved", "m4", 1.0)],
         "roster": [("r1", "N", 5), (" r2", "N", 9), ("o'r3", "N", -2), ("NA", "S", 4), ("é", "closed", 1)],
         "season_factors": [(kind, month, 0.7 + month / 20) for kind in "AB" for month in range(1, 12)],

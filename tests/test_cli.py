@@ -41,3 +41,12 @@ def test_a_query_result_can_be_stored(small_dir, warehouse, output):
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert "Which regions drive revenue." in capsys.readouterr().out
+
+
+def test_ingest_carries_on_with_the_files_that_landed_since(tmp_path, output, capsys):
+    (tmp_path / "landing").mkdir()
+    for name, ids in (("first.csv", "12"), ("second.csv", "23")):
+        lines = [csv_line(sale(sale_id).values()) for sale_id in ids]
+        (tmp_path / "landing" / name).write_text("\n".join([*lines, "broken"]))
+        assert main(["ingest", "--input", str(tmp_path / "landing"), *output]) == 0
+    assert capsys.readouterr().out.splitlines()[-1] == "3 records stored, 2 lines in quarantine"

@@ -86,7 +86,7 @@ def test_truncate_at_least(spark):
 
 def test_parse_number_takes_only_finite_decimals(spark):
     readable = {"12": 12.0, " 12.0 ": 12.0, "1.2e+01": 12.0, "-.5": -0.5, "+3.": 3.0}
-    unreadable = ["12 packs", "12d", "1f", "inf", "NaN", "1e999", "1,200.50", "0x10", "", "12 ", "\t1", None]
+    unreadable = ["12 packs", "12d", "1f", "inf", "NaN", "1e999", "1,200.50", "0x10", "", "12\u2028", "\t1", None]
     parsed = evaluate(spark, "string", [*readable, *unreadable], numbers.parse_number)
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 

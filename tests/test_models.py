@@ -1,5 +1,6 @@
 """The models against brute-force versions, their defining equations, and held-out accuracy."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -79,9 +80,9 @@ def test_demand_factors_balance_when_levels_are_barely_linked(spark, seed):
     rng = random.Random(seed)
     rows = [sale(drug_class="alone", region="island", year=2030)]
     for link in range(6):
-        cell = {"drug_class": str(link), "year": 2020 + link % 3}
-        rows += [sale(**cell, region=str(link), units_sold=10 ** rng.uniform(0, 4))] * 200
-        rows.append(sale(**cell | {"year": rng.randrange(2020, 2023)}, region=str(link + 1), units_sold=10 ** rng.uniform(0, 4)))
+        usual = sale(drug_class=str(link), region=str(link), year=2020 + link % 3, units_sold=10 ** rng.uniform(0, 4))
+        stray = {"year": rng.randrange(2020, 2023), "region": str(link + 1), "units_sold": 10 ** rng.uniform(0, 4)}
+        rows += [usual] * 200 + [usual | stray]
     assert_factors_balance(demand.fit_demand_factors(frame(spark, rows)), pd.DataFrame(rows))
 
 
@@ -122,7 +123,8 @@ def test_seasonal_forecast_has_twelve_months_per_class_with_their_actuals(spark,
     latest = sales.year.max()
     actual = sales[sales.year == latest].groupby(["drug_class", "month"]).revenue.sum().round(2)
     classes = sales[sales.year < latest].drug_class.dropna().unique()
-    expected = [(name, latest, month, float(actual.get((name, month), 0))) for name in classes for month in range(1, 13)]
+    cells = itertools.product(classes, range(1, 13))
+    expected = [(name, latest, month, float(actual.get((name, month), 0))) for name, month in cells]
     forecast = values(queries.seasonal_revenue_forecast(spark, data_dir))
     assert_same_rows([row[:4] for row in forecast], expected)
     assert all(0 <= row[4] < float("inf") for row in forecast)
@@ -154,8 +156,9 @@ def test_predicted_units_beat_the_class_median(spark, medium_dir):
     sales = in_pandas(medium_dir, DEDUPLICATE)
     history = sales[sales.year < sales.year.max()]
     tested = queries.predict_missing_units(spark, medium_dir).dropna(subset="units_sold").toPandas()
-    medians = tested.drug_class.map(history.groupby("drug_class").units_sold.median()).fillna(history.units_sold.median())
-    assert (tested.units_sold - tested.predicted_units).abs().median() <= 0.8 * (tested.units_sold - medians).abs().median()
+    medians = tested.drug_class.map(history.groupby("drug_class").units_sold.median())
+    naive = (tested.units_sold - medians.fillna(history.units_sold.median())).abs().median()
+    assert (tested.units_sold - tested.predicted_units).abs().median() <= 0.8 * naive
 
 
 def quarterly_misses(data_dir):

@@ -1,7 +1,7 @@
 """The general operators against plain Python, each on its way for small and for large data."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -34,11 +34,12 @@ def either_way(request):
 
 
 @pytest.mark.parametrize("limit", ["100000", "20"])
-def test_quantiles_agree_with_numpy(spark, limit):
+@pytest.mark.parametrize("count", [Distribution.of, Distribution.scanning])
+def test_quantiles_agree_with_numpy(spark, count, limit):
     rows = [(group, value) for group, column in AWKWARD_COLUMNS.items() for value in column] + [("no values", None)]
     wanted = {"p0": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75}
     with settings(spark, {GROUP_VALUES.key: limit}):
-        result = Distribution.of(frame(spark, rows, "g string, x double"), "x", ["g"]).quantiles(wanted)
+        result = count(frame(spark, rows, "g string, x double"), "x", ["g"]).quantiles(wanted)
     found = {group: figures for group, *figures in values(result)}
     assert found.pop("no values") == [None] * 7 + [0]
     for group, column in AWKWARD_COLUMNS.items():
@@ -73,10 +74,8 @@ def test_distinct_rows_compares_whole_rows(spark, limits, reused):
 
 def test_running_totals_agree_with_a_window(spark, either_way):
     rng = random.Random(5)
-    rows = [
-        (rng.choice(["hot", "hot", "cold", None]), rng.choice([0, 0, None, rng.randrange(99)]), rng.choice([None, 2, 7]))
-        for _ in range(600)
-    ]
+    groups, amounts = ["hot", "hot", "cold", None], [None, 2, 7]
+    rows = [(rng.choice(groups), rng.choice([0, 0, None, rng.randrange(99)]), rng.choice(amounts)) for _ in range(600)]
     table = frame(spark, [*rows, ("lone", 1, None)], "g string, v int, x long")
     window = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     expected = table.select("*", F.rank().over(window), F.sum("x").over(window))

@@ -33,7 +33,8 @@ def test_top_ranks_are_cut_before_the_shuffle(spark, small_dir):
 
 
 def test_ranks_of_reps_are_taken_within_blocks(spark, small_dir):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(reps.rep_performance(read_sales(spark, small_dir))))
+    plan = plan_of(reps.rep_performance(read_sales(spark, small_dir)))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_block" in window for window in windows)
 
 

@@ -5,7 +5,6 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rxtally.errors import MissingInputError, VerificationError
 from rxtally.plans import analysis, appending, duckdb_sql, loading, merging, phases, queries, star_schema
@@ -160,6 +159,6 @@ def test_refresh_moves_a_sale_and_writes_only_touched_months(spark, tmp_path):
     feed = frame(spark, [message(1, "2026-01-01", "moves", date="2024-03-01", revenue=7.0)], FEED)
     totals = merging.monthly_totals_table(spark, str(tmp_path), booked)
     merging.refresh_monthly_totals(totals, booked, feed)
-    assert_same_rows(totals.read().select("month", "rows", F.col("revenue").cast("double")), [(1, 1, 10.0), (3, 1, 7.0)])
+    assert_same_rows(totals.read().select("month", "rows", "revenue"), [(1, 1, 10), (3, 1, 7)])
     written = pq.read_table(next(tmp_path.glob("*-changes-*")))
     assert sorted(written["month"].to_pylist()) == [2, 3]

@@ -75,7 +75,8 @@ def test_an_absurd_amount_shows_in_the_validation_instead_of_failing_it(spark):
 
 
 def test_null_differs_from_a_value_in_a_conflict(spark):
-    rows = [sale("1"), sale("1"), sale("1", region=None, revenue=5.0), sale("2"), sale("2"), sale(None), sale(None, year=1)]
+    rows = [sale("1"), sale("1"), sale("1", region=None, revenue=5.0)]
+    rows += [sale("2"), sale("2"), sale(None), sale(None, year=1)]
     assert values(consistency.sale_id_conflicts(frame(spark, rows))) == [("1", 3, 2, "region,revenue")]
 
 

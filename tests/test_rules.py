@@ -21,7 +21,8 @@ def test_a_lone_rep_is_a_star_and_positions_may_have_gaps(spark):
 
 def test_strict_enrichment_fails_only_on_an_unknown_key(spark, small_dir):
     orders, master = read_table(spark, small_dir, "base_volumes"), MasterData.read(spark, small_dir)
-    known = frame(spark, values(volumes.enrich_volumes(orders, master).where("missing_lookups = ''"), *orders.columns), orders.schema)
+    matched = volumes.enrich_volumes(orders, master).where("missing_lookups = ''")
+    known = frame(spark, values(matched, *orders.columns), orders.schema)
     assert volumes.enrich_volumes(known, master, strict=True).count() == known.count() > 0
     with pytest.raises(PySparkException, match='unknown key {"rep_name":"nobody"}'):
         volumes.enrich_volumes(known.withColumn("rep_name", F.lit("nobody")), master, strict=True).count()
@@ -44,7 +45,8 @@ def test_an_orders_channel_does_not_depend_on_other_orders(spark):
 
 def test_reps_come_from_the_orders_region_and_existing_ones_stay(spark, data_dir):
     listed = set(values(read_table(spark, data_dir, "roster"), "region", "rep_name"))
-    before = {row[0]: row[1:] for row in values(read_table(spark, data_dir, "base_volumes"), "volume_id", "region", "rep_name")}
+    orders = read_table(spark, data_dir, "base_volumes")
+    before = {row[0]: row[1:] for row in values(orders, "volume_id", "region", "rep_name")}
     for volume_id, region, rep, is_new in values(queries.assign_reps(spark, data_dir)):
         old_region, old_rep = before.pop(volume_id)
         assert region == old_region

@@ -20,7 +20,8 @@ from tests.helpers import assert_same_rows, frame, plan_of, sale, values
 from tests.odd_dataset import csv_line
 
 # Made-up names with everything that tends to break a CSV file.
-AWKWARD_TEXTS = [" a ", "a,b", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#a", "NA", "null", "é😀"]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n"]
+AWKWARD_TEXTS = [*LINE_BREAKS, " a ", "a,b", 'say "hi"', '"', '""', "\\", '\\"', "#a", "NA", "null", "é😀"]
 PAIRS = StructType().add("k", "string").add("x", "integer")
 
 
@@ -42,6 +43,13 @@ def test_other_tools_can_read_the_export(spark, tmp_path):
     assert {(record["date"], record["region"]) for record in records} == {("2024-01-15", "")}
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(frame(spark, [sale()]), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_types_inferred_from_an_export_are_the_declared_ones(spark, small_dir):
     described = values(describe_csv_export(spark, small_dir).orderBy("column_position"), "column_name", "data_type")
     assert described == [(field.name, field.dataType.simpleString()) for field in SALES]
@@ -49,17 +57,18 @@ def test_types_inferred_from_an_export_are_the_declared_ones(spark, small_dir):
 
 def test_plain_files_are_read_under_their_own_names(spark, tmp_path):
     good = csv_line(sale(units_sold="12 packs", region="NA").values())
-    (tmp_path / "a b+c%20.csv").write_bytes(f"﻿{deliveries.HEADER}\r\n{good}\r\n\r\nshort,line".encode())
+    (tmp_path / "a b+c%20.csv").write_bytes(f"\ufeff{deliveries.HEADER}\r\n{good}\r\n\r\nshort,line".encode())
     judged = deliveries.judge_lines(deliveries.read_lines(spark, str(tmp_path)))
     assert values(deliveries.accepted_sales(judged)) == [("a b+c%20.csv", *sale(units_sold=None, region=None).values())]
     assert values(deliveries.delivery_report(judged)) == [("a b+c%20.csv", 4, 2, 1, 0, 0, 1, 1)]
 
 
 def test_rejected_lines_are_quarantined_unchanged(spark, odd_dir, warehouse):
-    report = queries.csv_delivery_report(spark, odd_dir).unpivot("file_name", list(deliveries.REJECTIONS), "why", "lines")
+    report = queries.csv_delivery_report(spark, odd_dir)
+    reported = report.unpivot("file_name", list(deliveries.REJECTIONS), "reason", "lines").where("lines > 0")
     queries.read_sales_csv(spark, odd_dir, warehouse)
     quarantined = spark.read.parquet(warehouse.path(deliveries.QUARANTINE))
-    assert_same_rows(quarantined.groupBy("file_name", "reason").count(), report.where("lines > 0"))
+    assert_same_rows(quarantined.groupBy("file_name", "reason").count(), reported)
     archive = spark.read.parquet(f"{odd_dir}/sales_csv_lines.parquet").drop("line_id")
     assert quarantined.drop("reason").exceptAll(archive).isEmpty()
 
@@ -91,7 +100,7 @@ def test_missing_namespaces_tables_and_rows_are_reported(spark, warehouse):
 
 def test_sql_file_may_have_comments_parameters_and_a_semicolon(spark, tmp_path):
     path = tmp_path / "report.sql"
-    path.write_text("-- a; comment\nSELECT /* {another} */ 'é' AS text, :n + 1 AS number;\n-- the end\n", encoding="utf-8")
+    path.write_text("-- a; comment\nSELECT /* {another} */ 'é', :n + 1;\n-- the end\n", encoding="utf-8")
     assert values(run_sql_file(spark, str(path), n=2)) == [("é", 3)]
 
 
@@ -128,7 +137,8 @@ def test_keyed_commits_insert_replace_and_remove(spark, tmp_path):
     table.commit(frame(spark, [("c", 12), ("d", 0), (None, 13)], PAIRS), removed=F.col("x") == 0)
     assert_same_rows(table.read(), [("a", 10), ("b", 3), ("b", 3), ("c", 12), (None, 13)])
     assert_same_rows(table.read(before=1), snapshot)
-    assert_same_rows(table.read(before=2, keys=frame(spark, [("c",), ("d",), (None,)], "k string")), [("d", 11), (None, 5)])
+    keys = frame(spark, zip(["c", "d", None]), "k string")
+    assert_same_rows(table.read(before=2, keys=keys), [("d", 11), (None, 5)])
 
 
 def test_compaction_changes_no_row_and_a_replayed_commit_is_ignored(spark, tmp_path):
@@ -144,9 +154,9 @@ def test_compaction_changes_no_row_and_a_replayed_commit_is_ignored(spark, tmp_p
 def test_a_failed_commit_leaves_the_old_table(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), SALES)
     table.replace(frame(spark, [sale("old")]))
-    poisoned = frame(spark, [sale("new"), sale("bad")]).repartition(2).where(F.assert_true(F.col("sale_id") != "bad").isNull())
+    fails_midway = F.when(F.col("id") < 7, "new").otherwise(F.raise_error("lost"))
     with pytest.raises(PySparkException):
-        table.commit(poisoned)
+        table.commit(spark.range(8).withColumn("sale_id", fails_midway).to(SALES))
     # A write that stopped after moving its files into place, but before its marker.
     unmarked = frame(spark, [sale("half")]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(str(tmp_path / "0000000001-changes-stopped"))
