@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxtally.errors import MissingInputError, VerificationError
 from rxtally.explore import rankings, rows, storage, totals
@@ -82,14 +83,14 @@ def _run(options: argparse.Namespace) -> None:
     warehouse = _warehouse(build_session(options.master), options)
     chosen = list(phases.PHASES) if options.phase == "all" else [options.phase]
     phases.run_phases(warehouse, options.input, chosen, options.redo)
-    phases.output_summary(warehouse, chosen).show(truncate=False)
+    _show(phases.output_summary(warehouse, chosen))
 
 
 def _clean_deliveries(options: argparse.Namespace) -> None:
     """Profile and clean a folder of CSV files, and publish the clean table."""
     warehouse = _warehouse(build_session(options.master), options)
     loading.clean_deliveries(warehouse, options.input)
-    warehouse.table("cleaning_audit").show(truncate=False)
+    _show(warehouse.table("cleaning_audit"))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -103,8 +104,8 @@ def _ingest(options: argparse.Namespace) -> None:
 def _headlines(options: argparse.Namespace) -> None:
     """Run the SQL reports against the stored clean table and print the headline figures."""
     warehouse = _warehouse(build_session(options.master), options)
-    warehouse.reopen(loading.CLEAN_TABLE)
-    analysis.run_sql_reports(warehouse).show(truncate=False)
+    warehouse.reopen_all()
+    _show(analysis.run_sql_reports(warehouse))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -116,7 +117,7 @@ def _query(options: argparse.Namespace) -> None:
     if warehouse:
         warehouse.save(f"{options.name}_result", result)
         result = warehouse.table(f"{options.name}_result")
-    result.show(options.show, truncate=False)
+    _show(result, options.show)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -125,5 +126,11 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _show(result: DataFrame, limit: int = 20) -> None:
+    """Print the first rows, with thousands separators where Spark would use an exponent."""
+    numbers = {name: F.expr(f"format_number({name}, '#,##0.00##')") for name, kind in result.dtypes if kind == "double"}
+    result.withColumns(numbers).show(limit, truncate=False)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.output, options.namespace)

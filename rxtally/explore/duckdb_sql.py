@@ -3,6 +3,7 @@
 from rxtally.functions.duckdb_sql import half_even, paise, percent, quotient, rupees, status, total, union_all
 from rxtally.quality.duckdb_sql import CLEAN_SALES
 from rxtally.reports.duckdb_sql import REP_PERFORMANCE
+from rxtally.rules.duckdb_sql import ASSIGN_TIERS
 from rxtally.schema import MEASURE_COLUMNS, TABLES
 from rxtally.sources.duckdb_sql import DELIVERED_SALES, JUDGED_LINES, as_exported, number
 
@@ -56,7 +57,7 @@ SALES_AGAINST_AVERAGE = f"""
 LATE_BOOKINGS = """
     SELECT sale_id, date, make_date(year, month, 1) - 1 AS missed_close, (missed_close - date + 1)::INT AS days_late
     FROM fact_sales WHERE missed_close >= date"""
-SALES_LEDGER = "SELECT * FROM fact_sales ORDER BY region, revenue DESC, sale_id"
+SALES_LEDGER = "SELECT * FROM fact_sales ORDER BY region, revenue DESC"
 SALES_WITH_TEXT_DATES = "SELECT * REPLACE (date::VARCHAR AS date) FROM fact_sales"
 BOOKED_AND_DELIVERED = f"SELECT * FROM fact_sales UNION ALL {DELIVERED_SALES}"
 UNREADABLE_DATES = f"""
@@ -71,6 +72,7 @@ ORDER_PERIODS = """
 ORDER_QUANTITIES = """
     SELECT volume_id, base_units, if(base_units < 10, 10, trunc(base_units))::BIGINT AS quantity FROM base_volumes"""
 ORDER_LABELS = "SELECT volume_id, printf('ORD-%05d', volume_id) AS order_label FROM base_volumes"
+REP_DIRECTORY = f"SELECT * FROM ({ASSIGN_TIERS}) LEFT JOIN territories USING (region)"
 
 MANAGER_TOTALS = f"""
     SELECT manager, year, {rupees(total("revenue"))} AS revenue, {rupees(total("target_revenue"))} AS target_revenue

@@ -1,4 +1,4 @@
-"""Questions whose answer is a list of sales or orders."""
+"""Questions whose answer is a list of sales, orders or reps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from rxtally.functions.labels import format_id
 from rxtally.functions.money import money_mean, money_percent
 from rxtally.functions.numbers import clip, outside_range, parse_number, percent_of, round_half_even, truncate_at_least
 from rxtally.operators.joins import attach_group_stat, enrich, global_stat
+from rxtally.rules.tiers import assign_tiers
 from rxtally.rules.volumes import MIN_BASE_UNITS
 from rxtally.schema import MEASURE_COLUMNS
 from rxtally.sources import deliveries
@@ -118,7 +119,9 @@ def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales by region, the largest first."""
-    return read_sales(spark, data_dir).orderBy(F.asc_nulls_last("region"), F.desc_nulls_last("revenue"), "sale_id")
+    # A row's place in the table breaks ties, so that many copies of one sale are not sorted by a single task.
+    order = F.asc_nulls_last("region"), F.desc_nulls_last("revenue"), F.monotonically_increasing_id()
+    return read_sales(spark, data_dir).orderBy(*order)
 
 
 def sales_with_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +164,9 @@ def order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A printable id for each planned order."""
     label = format_id(F.col("volume_id"), prefix="ORD-")
     return read_table(spark, data_dir, "base_volumes").select("volume_id", label.alias("order_label"))
+
+
+def rep_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master data on each rep in one flat table: region, tier, manager and the region's demand factor."""
+    reps = assign_tiers(read_table(spark, data_dir, "roster"))
+    return enrich(reps, read_table(spark, data_dir, "territories"), ["region"])

@@ -31,9 +31,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def measure(frame: DataFrame) -> Sized:
-    """Checkpoint a frame of atomic columns, counting its rows and bytes in the same pass."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 + 8 * len(frame.columns)))
+    """Checkpoint a frame, counting its rows and bytes in the same pass."""
+    row_bytes = F.lit(8 + 8 * len(frame.columns))
+    for name, kind in frame.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
     size = Observation()
     stored = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
     figures = size.get

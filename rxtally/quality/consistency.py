@@ -1,6 +1,8 @@
-"""Faults that cleaning leaves in place: conflicting ids, misbooked periods and disagreements with master data."""
+"""Faults that cleaning leaves in place: conflicting ids, wrong or missing periods, misspellings, unknown keys."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtally.functions.dates import calendar_parts
@@ -8,6 +10,8 @@ from rxtally.functions.labels import names_where
 from rxtally.functions.numbers import outside_range
 from rxtally.operators.joins import enrich
 from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.windows import previous_value
+from rxtally.quality.profiling import cells
 from rxtally.sources.master_data import MasterData
 
 
@@ -58,3 +62,32 @@ def master_data_violations(sales: DataFrame, master: MasterData) -> DataFrame:
     }
     broken = F.explode(F.array(*(F.when(condition, name) for name, condition in rules.items()))).alias("rule")
     return listed.select("sale_id", "date", "drug_name", "region", "rep_name", broken).dropna(subset="rule")
+
+
+def spelling_variants(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that differ from a more frequent one only in case or spacing, and so split its totals in every report.
+
+    Each comes with its `row_count` and the `usual_value` that it probably stands for.
+    """
+    plain = F.lower(F.trim(F.regexp_replace("value", " +", " ")))
+    spellings = Window.partitionBy("column_name", plain).orderBy(F.desc("row_count"), "value")
+    return (
+        cells(sales, columns)
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("usual_value", F.first("value").over(spellings))
+        .where("value != usual_value")
+    )
+
+
+def missing_months(sales: DataFrame) -> DataFrame:
+    """The months without any sale between each region's first and last, which growth reports step over silently."""
+    previous = previous_value("month_no", ["month_no"], ["region"])
+    return (
+        sales.selectExpr("region", "year * 12 + month - 1 AS month_no")
+        .distinct()
+        .withColumn("previous", previous)
+        .where("month_no > previous + 1")
+        .selectExpr("region", "explode(sequence(previous + 1, month_no - 1)) AS missing")
+        .selectExpr("region", "int(missing DIV 12) AS year", "missing % 12 + 1 AS month")
+    )

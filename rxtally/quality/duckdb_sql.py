@@ -121,6 +121,18 @@ MASTER_DATA_VIOLATIONS = union_all(
     }.items()
 )
 
+SPELLING_VARIANTS = f"""
+    SELECT column_name, value, row_count,
+        first(value) OVER (PARTITION BY column_name, [word FOR word IN split(lower(value), ' ') IF word != '']
+            ORDER BY row_count DESC, value) AS usual_value
+    FROM ({VALUE_COUNTS}) QUALIFY value != usual_value"""
+
+MISSING_MONTHS = """
+    SELECT region, year(day)::INT AS year, month(day)::INT AS month
+    FROM (SELECT region, unnest(range(min(opened), max(opened), INTERVAL 1 MONTH)) AS day
+          FROM (SELECT region, make_date(year, month, 1) AS opened FROM fact_sales) GROUP BY region)
+    EXCEPT SELECT region, year, month FROM fact_sales"""
+
 IMPUTE_GROUP_MEDIAN = """
     SELECT * EXCLUDE (units, price) REPLACE (coalesce(units_sold, units) AS units_sold,
             coalesce(unit_price, price) AS unit_price),

@@ -81,6 +81,16 @@ def master_data_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.master_data_violations(read_sales(spark, data_dir), MasterData.read(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ from a more frequent one only in case or spacing, with that usual spelling."""
+    return consistency.spelling_variants(read_sales(spark, data_dir), CATEGORY_COLUMNS)
+
+
+def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a region has no sales at all, which points to a lost delivery."""
+    return consistency.missing_months(read_sales(spark, data_dir))
+
+
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales without exact copies."""
     return cleaning.deduplicate(read_sales(spark, data_dir))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtally.functions.money import as_doubles, in_millions, money_growth, money_percent, money_sum, money_sum_or_zero
-from rxtally.functions.numbers import percent_of
-from rxtally.operators.joins import join_null_safe
+from rxtally.functions.numbers import percent_of, round_half_even
+from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.operators.selection import top_k, top_ranks_per_group
-from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.sizing import broadcast_if_small, checkpoint
 from rxtally.operators.windows import category_ordinal, dense_rank_within, group_total, previous_value, total_to_date
 
 
@@ -106,6 +106,41 @@ def drug_region_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_bridge(sales: DataFrame) -> DataFrame:
+    """Why each class's revenue changed on the year before: more units, other prices, or drugs that came and went.
+
+    For a drug with units above zero in both years, `volume_effect` is its change in units at its old average price
+    and `price_effect` the rest. Any other drug's change is `portfolio_effect`. The three add up to the change exactly.
+    """
+    drug = ["drug_class", "drug_name"]
+    yearly = checkpoint(
+        sales.where(F.isnotnull("revenue"))
+        .groupBy(*drug, "year")
+        .agg(F.sum("units_sold").alias("units"), money_sum("revenue").alias("revenue"))
+    )
+    year_before = yearly.selectExpr(*drug, "year + 1 AS year", "units AS prior_units", "revenue AS prior_revenue")
+    figures = (F.zeroifnull(F.sum(name)).alias(name) for name in ("units", "revenue", "prior_units", "prior_revenue"))
+    comparable = F.expr("units > 0 AND prior_units > 0")
+    change = F.col("revenue") - F.col("prior_revenue")
+    at_old_price = round_half_even(F.expr("(units - prior_units) * double(prior_revenue) / prior_units"), 2)
+    volume = money_sum_or_zero(F.when(comparable, at_old_price))
+    bridge = {
+        "prior_revenue": F.sum("prior_revenue"),
+        "volume_effect": volume,
+        "price_effect": F.sum(F.when(comparable, change).otherwise(0)) - volume,
+        "portfolio_effect": F.sum(F.when(comparable, 0).otherwise(change)),
+        "revenue": F.sum("revenue"),
+    }
+    return (
+        yearly.unionByName(year_before, allowMissingColumns=True)
+        .where(F.col("year").between(global_stat(yearly, F.min("year") + 1), global_stat(yearly, F.max("year"))))
+        .groupBy(*drug, "year")
+        .agg(*figures)
+        .groupBy("drug_class", "year")
+        .agg(*(amount.cast("double").alias(name) for name, amount in bridge.items()))
+    )
+
+
 def running_drug_revenue(sales: DataFrame) -> DataFrame:
     """Every sale with its drug's revenue from New Year through that day, and its own share of the drug's year.
 

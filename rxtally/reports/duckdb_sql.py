@@ -98,6 +98,22 @@ DRUG_REGION_GROWTH = f"""
     FROM months m LEFT JOIN months y ON y.year = m.year - 1 AND y.month = m.month
         AND y.drug_name IS NOT DISTINCT FROM m.drug_name AND y.region IS NOT DISTINCT FROM m.region"""
 
+PRICE_VOLUME_BRIDGE = f"""
+    WITH yearly AS MATERIALIZED {_per("drug_class, drug_name, year", "revenue IS NOT NULL")},
+    compared AS (
+        SELECT coalesce(n.drug_class, o.drug_class) AS drug_class, coalesce(n.year, o.year + 1) AS year,
+            coalesce(o.amount, 0) AS earlier, coalesce(n.amount, 0) AS later,
+            CASE WHEN n.units > 0 AND o.units > 0
+                THEN round_even((n.units - o.units) * {rupees("o.amount")} / o.units * 100, 0)::HUGEINT END AS volume
+        FROM yearly n FULL JOIN yearly o ON n.year = o.year + 1
+            AND n.drug_class IS NOT DISTINCT FROM o.drug_class AND n.drug_name IS NOT DISTINCT FROM o.drug_name)
+    SELECT drug_class, year, {rupees("sum(earlier)")} AS prior_revenue,
+        {rupees("coalesce(sum(volume), 0)")} AS volume_effect,
+        {rupees("coalesce(sum(later - earlier - volume), 0)")} AS price_effect,
+        {rupees("sum(if(volume IS NULL, later - earlier, 0))")} AS portfolio_effect, {rupees("sum(later)")} AS revenue
+    FROM compared WHERE year > (SELECT min(year) FROM yearly) AND year <= (SELECT max(year) FROM yearly)
+    GROUP BY ALL"""
+
 RUNNING_DRUG_REVENUE = f"""
     SELECT sale_id, date, drug_name, revenue, {rupees(total("revenue") + " OVER (w ORDER BY date)")} AS ytd_revenue,
         {percent("revenue", rupees(total("revenue") + " OVER w"))} AS share_of_year_pct
@@ -195,6 +211,19 @@ REP_SELLING_GAPS = """
           FROM (SELECT DISTINCT rep_name, date FROM fact_sales WHERE rep_name IS NOT NULL))
     GROUP BY rep_name"""
 
+REP_TERRITORY_HISTORY = f"""
+    WITH homes AS (
+        SELECT rep_name, date_trunc('month', date)::DATE AS opened, region, sum(count(*)) OVER w AS sales
+        FROM ({DEDUPLICATE}) WHERE rep_name IS NOT NULL AND region IS NOT NULL GROUP BY rep_name, opened, region
+        WINDOW w AS (PARTITION BY rep_name, opened) QUALIFY row_number() OVER (w ORDER BY count(*) DESC, region) = 1),
+    islands AS (
+        SELECT *, row_number() OVER (PARTITION BY rep_name ORDER BY opened)
+            - row_number() OVER (PARTITION BY rep_name, region ORDER BY opened) AS island
+        FROM homes)
+    SELECT rep_name, row_number() OVER (PARTITION BY rep_name ORDER BY min(opened)) AS stint, region,
+        min(opened) AS first_month, max(opened) AS last_month, sum(sales)::BIGINT AS sales
+    FROM islands GROUP BY rep_name, region, island"""
+
 DASHBOARD_CUBE = f"""
     SELECT coalesce(nullif(concat_ws(',', if(grouping(year) = 0, 'year', NULL),
             if(grouping(region) = 0, 'region', NULL),

@@ -72,6 +72,11 @@ def drug_region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.drug_region_growth(deduplicate(spark, data_dir))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each class's yearly growth came from volume, from price and from drugs that came or went."""
+    return drugs.price_volume_bridge(clean_sales(spark, data_dir))
+
+
 def running_drug_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its drug's booked revenue for the year to date."""
     return drugs.running_drug_revenue(cleaning.deduplicate(read_sales(spark, data_dir), reused=True))
@@ -157,6 +162,11 @@ def rep_selling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reps.rep_selling_gaps(read_sales(spark, data_dir))
 
 
+def rep_territory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each rep worked in which region, as the sales show it."""
+    return reps.rep_territory_history(deduplicate(spark, data_dir))
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store totals for every setting of the dashboard's filters as `dashboard_cube`, and return them as read back."""
     warehouse = warehouse or Warehouse.scratch(spark)

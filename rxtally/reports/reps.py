@@ -8,7 +8,7 @@ from rxtally.functions.money import as_doubles, money_sum, money_sum_or_zero
 from rxtally.functions.numbers import percent_of, round_half_even
 from rxtally.operators.joins import global_stat
 from rxtally.operators.ordered import rank_within, running_totals
-from rxtally.operators.selection import first_and_last
+from rxtally.operators.selection import arg_extreme, first_and_last
 from rxtally.operators.sizing import checkpoint
 from rxtally.operators.windows import group_total, previous_value, total_to_date
 
@@ -137,3 +137,24 @@ def rep_selling_gaps(sales: DataFrame) -> DataFrame:
         )
         .drop("gap")
     )
+
+
+def rep_territory_history(sales: DataFrame) -> DataFrame:
+    """Each rep's successive stints in a region, which the roster forgets.
+
+    A rep's region in a month is the one with most of their sales, so a stray booking elsewhere does not end a stint.
+    """
+    home = arg_extreme(F.col("region"), "sales", ["region"])
+    moved = ~F.col("region").eqNullSafe(previous_value("region", ["month"], ["rep_name"]))
+    return (
+        sales.dropna(subset=["rep_name", "region"])
+        .groupBy("rep_name", F.trunc("date", "month").alias("month"), "region")
+        .agg(F.count("*").alias("sales"))
+        .repartition("rep_name")
+        .groupBy("rep_name", "month")
+        .agg(home.alias("region"), F.sum("sales").alias("sales"))
+        .withColumn("moved", moved.cast("int"))
+        .withColumn("stint", total_to_date("moved", ["month"], ["rep_name"]))
+        .groupBy("rep_name", "stint", "region")
+        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.sum("sales").alias("sales"))
+    )

@@ -1,14 +1,15 @@
 """Random but repeatable assignment of planned orders. An order's draw depends only on its id and the seed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.functions.draws import uniform_index, weighted_choice
+from rxtally.functions.draws import uniform, uniform_index, weighted_choice
 from rxtally.operators.joins import enrich
 from rxtally.operators.ordered import row_numbers
 from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.windows import total_to_date
 
 ASSIGNMENT_SEED = 42
 # The share of orders that goes through each channel.
@@ -22,6 +23,25 @@ def assign_channels(
     return orders.withColumn("channel", weighted_choice(F.col("volume_id"), seed, "channel", shares))
 
 
+def assign_weighted(
+    orders: DataFrame, choices: DataFrame, by: Sequence[str], column: str, seed: int = ASSIGNMENT_SEED
+) -> DataFrame:
+    """Append `column`, drawn from the `choices` for the order's group with chances in proportion to their `weight`.
+
+    It is null where the group has no choices. This suits a few choices per group; `assign_reps` handles any number.
+    """
+    option = F.struct(total_to_date("weight", [column], by).alias("end"), column)
+    menus = (
+        choices.where("weight > 0")
+        .withColumn("option", option)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("option")).alias("_options"), F.max("option.end").alias("_total"))
+    )
+    draw = uniform(F.col("volume_id"), seed, column) * F.col("_total")
+    chosen = F.get(F.filter("_options", lambda candidate: candidate["end"] > draw), 0)[column]
+    return enrich(orders, broadcast_if_small(menus), by).select(*orders.columns, chosen.alias(column))
+
+
 def assign_reps(orders: DataFrame, roster: DataFrame, seed: int = ASSIGNMENT_SEED) -> DataFrame:
     """Give each order without a rep one of its region's reps, all equally likely, and flag it `newly_assigned`.
 

@@ -1,6 +1,7 @@
 """The planning rules, applied to the tables of a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxtally.operators import sampling
 from rxtally.rules import assignment, defects, tiers, volumes
@@ -41,6 +42,14 @@ def assign_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.assign_channels(_orders(spark, data_dir).select("volume_id", "drug_name", "region"))
 
 
+def assign_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned orders split between hospitals and pharmacies as their region's booked sales are."""
+    booked = read_sales(spark, data_dir).where(F.col("channel").isin(*assignment.CHANNEL_SHARES))
+    mix = booked.groupBy("region", "channel").agg(F.count("*").alias("weight"))
+    orders = _orders(spark, data_dir).select("volume_id", "region")
+    return assignment.assign_weighted(orders, mix, ["region"], "channel")
+
+
 def assign_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unassigned orders spread evenly over the reps of their region."""
     orders = _orders(spark, data_dir).select("volume_id", "region", "rep_name")

@@ -138,7 +138,15 @@ class Warehouse:
             return None
         self._unregister(name)
         self._register(name, receipt)
-        return receipt if self.table(name).count() == receipt.rows else None
+        if self.table(name).count() != receipt.rows:
+            self._unregister(name)
+            return None
+        return receipt
+
+    def reopen_all(self) -> None:
+        """Put every finished table in the folder into the catalog."""
+        for path in files.glob(self.spark, self.root, "_receipts/*.json"):
+            self.reopen(path.rpartition("/")[2].removesuffix(".json"))
 
     def _receipt_path(self, name: str) -> str:
         return self.path(f"_receipts/{name}.json")

@@ -43,6 +43,14 @@ def test_an_orders_channel_does_not_depend_on_other_orders(spark):
     assert assign(spark.range(500, 0, -3, 1)) <= assign(spark.range(1000).repartition(16))
 
 
+def test_weighted_assignment_follows_each_groups_own_weights(spark):
+    orders = spark.range(12_000).selectExpr("id AS volume_id", "array('N', 'S', 'unknown')[id % 3] AS region")
+    weights = [("N", "a", 1.0), ("N", "b", 3.0), ("S", "a", 0.0), ("S", "c", 0.1)]
+    choices = frame(spark, weights, "region string, channel string, weight double")
+    counts = Counter(values(assignment.assign_weighted(orders, choices, ["region"], "channel"), "region", "channel"))
+    assert counts == pytest.approx({("N", "a"): 1000, ("N", "b"): 3000, ("S", "c"): 4000, ("unknown", None): 4000}, 0.1)
+
+
 def test_reps_come_from_the_orders_region_and_existing_ones_stay(spark, data_dir):
     listed = set(values(read_table(spark, data_dir, "roster"), "region", "rep_name"))
     orders = read_table(spark, data_dir, "base_volumes")
