@@ -4,7 +4,7 @@ A sale's expected units are the product of a factor for its class and month, one
 The fit makes expected and actual units add up to the same on every level, which is the Poisson regression estimate.
 
 Given the region and year factors, each season factor is a plain ratio of sums. Spark works those out, and reports
-how far the region and year totals are off; Newton's method then corrects these few factors.
+how far the region and year totals are off; these few factors are then corrected for the next pass.
 """
 
 from typing import NamedTuple
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from rxtally.operators.sizing import checkpoint
 
 SEASON = ("drug_class", "month")
-# A Newton step that changes a factor by more than this many powers of e is shortened.
-_LONGEST_STEP = 4.0
+# Newton's method needs a column per region and year, and is not used for more of them than this.
+_NEWTON_LEVELS = 64
+# The most and the least by which one of its steps changes the logarithm of a factor.
+_LONGEST_STEP, _SHORTEST_STEP = 4.0, 1e-12
 
 
 class _Levels(NamedTuple):
@@ -60,7 +62,7 @@ class _Fit(NamedTuple):
         return step / max(1.0, np.abs(step).max() / _LONGEST_STEP)
 
 
-def fit_demand_factors(sales: DataFrame, tolerance: float = 1e-8, max_passes: int = 200) -> DataFrame:
+def fit_demand_factors(sales: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """One row per season, region and year with its `factor`. Season factors are in units per sale."""
     cells = checkpoint(
         sales.where("units_sold > 0")
@@ -70,7 +72,7 @@ def fit_demand_factors(sales: DataFrame, tolerance: float = 1e-8, max_passes: in
     )
     levels = _Levels(*cells.agg(*(F.sort_array(F.collect_set(name)) for name in ("region", "year"))).first())
     cells = cells.withColumns(levels.indexes())
-    logs = levels.normalised(_solve(cells, levels.size, tolerance, max_passes)) if levels.size else np.zeros(1)
+    logs = _solve(cells, levels, tolerance) if levels.size else np.zeros(1)
 
     def by_level(season: Column | str, region: Column | str, growth: Column | str) -> Column:
         return F.when(F.grouping("month") == 0, season).when(F.grouping("region") == 0, region).otherwise(growth)
@@ -87,20 +89,31 @@ def fit_demand_factors(sales: DataFrame, tolerance: float = 1e-8, max_passes: in
     )
 
 
-def _solve(cells: DataFrame, size: int, tolerance: float, max_passes: int) -> np.ndarray:
-    """Newton's method, halving any step that does not bring the totals closer."""
-    logs = np.zeros(size)
-    fit = _evaluate(cells, logs)
+def _solve(cells: DataFrame, levels: _Levels, tolerance: float) -> np.ndarray:
+    """Scale the regions and the years to their totals in turn, from as close a start as Newton's method can give.
+
+    Scaling in turn always converges, but it crawls where a class sells in hardly more than one region.
+    """
+    logs = np.zeros(levels.size)
+    logs, fit = _newton(cells, logs, tolerance) if levels.size <= _NEWTON_LEVELS else (logs, _evaluate(cells, logs))
+    in_turn = np.arange(levels.size) < len(levels.regions)
+    while fit.error > tolerance:
+        logs = logs + in_turn * np.log(fit.actual / fit.expected)
+        fit, in_turn = _evaluate(cells, logs), ~in_turn
+    return levels.normalised(logs)
+
+
+def _newton(cells: DataFrame, logs: np.ndarray, tolerance: float) -> tuple[np.ndarray, _Fit]:
+    """Take Newton steps, halving any that does not bring the totals closer, until they fit or no step is left."""
+    fit = _evaluate(cells, logs, with_slopes=True)
     step = fit.newton_step()
-    for _ in range(max_passes):
-        if fit.error <= tolerance:
-            return logs
-        trial = _evaluate(cells, logs + step)
+    while fit.error > tolerance and np.abs(step).max() > _SHORTEST_STEP:
+        trial = _evaluate(cells, logs + step, with_slopes=True)
         if trial.error < fit.error:
             logs, fit, step = logs + step, trial, trial.newton_step()
         else:
             step = step / 2
-    raise ArithmeticError(f"the demand factors are still off by {fit.error:.1e} after {max_passes} passes")
+    return logs, fit
 
 
 def _with_factors(cells: DataFrame, logs: np.ndarray) -> DataFrame:
@@ -112,12 +125,12 @@ def _with_factors(cells: DataFrame, logs: np.ndarray) -> DataFrame:
     return cells.withColumns({"region_factor": region, "growth_factor": growth, "season_factor": season_factor})
 
 
-def _evaluate(cells: DataFrame, logs: np.ndarray) -> _Fit:
+def _evaluate(cells: DataFrame, logs: np.ndarray, with_slopes: bool = False) -> _Fit:
     """One pass over the cells, which returns one row per region and one per year."""
     expected = F.expr("row_count * region_factor * growth_factor * season_factor")
     season = f"OVER (PARTITION BY {', '.join(SEASON)})"
     slopes = {}
-    for level in range(len(logs)):
+    for level in range(len(logs) if with_slopes else 0):
         # Raising a factor raises its own cells, and lowers every cell by that level's share of the cell's season.
         own = f"int({level} IN (region_index, year_index))"
         slopes[f"slope_{level}"] = F.expr(f"expected * ({own} - sum(expected * {own}) {season} / sum(units) {season})")

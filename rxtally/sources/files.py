@@ -1,6 +1,7 @@
 """Listings and small marker files, on whichever file system Spark itself uses for a path."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +27,10 @@ def _statuses(spark: SparkSession, folder: str, pattern: str):
     return system.globStatus(location) or []
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under `folder` that match `pattern`; none if the folder is missing."""
-    return [status.getPath().toString() for status in _statuses(spark, folder, pattern)]
+def glob(spark: SparkSession, folder: str, pattern: str, reverse: bool = False) -> Iterator[str]:
+    """The paths under `folder` that match `pattern`, in order of their names; none if the folder is missing."""
+    statuses = _statuses(spark, folder, pattern)
+    return (status.getPath().toString() for status in (reversed(statuses) if reverse else statuses))
 
 
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:

@@ -86,6 +86,16 @@ def test_demand_factors_balance_when_levels_are_barely_linked(spark, seed):
     assert_factors_balance(demand.fit_demand_factors(frame(spark, rows)), pd.DataFrame(rows))
 
 
+def test_demand_factors_balance_over_hundreds_of_regions(spark):
+    rng = random.Random(1)
+    levels = {"drug_class": "ABC", "region": list(map(str, range(300))), "year": range(2020, 2024)}
+    rows = [
+        sale(units_sold=rng.uniform(1, 99), **{name: rng.choice(choices) for name, choices in levels.items()})
+        for _ in range(6000)
+    ]
+    assert_factors_balance(demand.fit_demand_factors(frame(spark, rows)), pd.DataFrame(rows))
+
+
 def test_demand_factors_of_a_single_sale(spark):
     assert_factors_balance(demand.fit_demand_factors(frame(spark, [sale()])), pd.DataFrame([sale()]))
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from rxtally.operators.quantiles import Distribution
 from rxtally.quality.cleaning import Cleaning, Fences
-from rxtally.schema import FEED
+from rxtally.schema import FEED, SALES
 from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
 from rxtally.sources.datasets import read_sales, read_table
@@ -19,7 +19,7 @@ from rxtally.streaming.ingest import CsvIngest
 from rxtally.streaming.quality import FeedCleaner, QualityMonitor
 from rxtally.streaming.totals import MONTHLY_REVENUE, REP_STATUS, RunningTotals
 from tests import odd_dataset
-from tests.helpers import Stop, arrow_table, assert_matches_sql, assert_same_rows, message, settings, values
+from tests.helpers import Stop, arrow_table, assert_matches_sql, assert_same_rows, message, sale, settings, values
 
 FEED_JOBS = {
     "STREAM_UPSERT_SALES": lambda spark, folder, booked: CurrentSales(spark, folder),
@@ -56,7 +56,9 @@ def crash_once(monkeypatch):
 
 
 def land(landing, name, messages):
-    pq.write_table(arrow_table(messages, FEED), landing / f"{name}.parquet")
+    """Let a file appear in one step, as a running stream needs it to."""
+    pq.write_table(arrow_table(messages, FEED), landing / "_incoming")
+    (landing / "_incoming").rename(landing / f"{name}.parquet")
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
@@ -120,6 +122,28 @@ def test_ingest_drops_repeats_across_batches_and_restarts(spark, odd_dir, tmp_pa
     assert_same_rows(job.quarantine.read().drop("file_name"), rejected.drop("file_name"))
 
 
+def test_a_job_with_an_interval_keeps_picking_up_files(spark, tmp_path, landing):
+    job = CurrentSales(spark, str(tmp_path / "job"))
+    query = job.start(runner.read_feed(spark, str(landing)), every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            land(landing, count, [message(count, "2026-01-01", f"S{count}")])
+            query.processAllAvailable()
+            assert job.read().count() == count
+    finally:
+        query.stop()
+
+
+def test_a_query_carries_on_in_its_warehouse_with_the_stored_repairs(spark, tmp_path, warehouse):
+    feed = tmp_path / "sales_feed.parquet"
+    feed.mkdir()
+    for number, booked_units in enumerate([4.0, 9.0]):
+        pq.write_table(arrow_table([sale(units_sold=booked_units)], SALES), tmp_path / "fact_sales.parquet")
+        land(feed, number, [message(number, "2026-01-01", "S", units_sold=None)])
+        cleaned = queries.stream_clean_feed(spark, str(tmp_path), warehouse)
+    assert_same_rows(cleaned.select("message_id", "units_sold"), [(0, 4.0), (1, 4.0)])
+
+
 def test_the_day_of_a_message_ignores_the_session_time_zone(spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_sql(queries.stream_quality_monitor(spark, odd_dir), odd_dir, duckdb_sql.STREAM_QUALITY_MONITOR)
