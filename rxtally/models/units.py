@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.operators.sizing import broadcast_if_small, checkpoint
+from rxtally.operators.joins import join_lookup
+from rxtally.operators.sizing import Sized, checkpoint, measure
 
 # The effects in the order in which they are fitted, each with the number of sales at which it is half believed.
 MARKET_EFFECTS = {("drug_class",): 1, ("drug_class", "month"): 10, ("region",): 5, ("drug_name",): 10}
-REP_HALF_BELIEVED = 3
+REP, REP_HALF_BELIEVED = ("rep_name",), 3
 # Logarithms are added as whole ten-thousandths, so that sums do not depend on the order of the rows.
 _SCALE = 10_000
 # The exponential of anything greater is not a finite double.
@@ -27,7 +28,7 @@ class UnitsModel:
 
     intercept: int
     yearly_growth: int
-    effects: tuple[tuple[Sequence[str], DataFrame], ...] = ()
+    effects: tuple[tuple[Sequence[str], Sized], ...] = ()
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "UnitsModel":
@@ -40,7 +41,7 @@ class UnitsModel:
         model = cls(*_trend(cells))
         for keys, half_believed in MARKET_EFFECTS.items():
             model = model._with_effect(cells, keys, half_believed)
-        return model._with_effect(examples, ["rep_name"], REP_HALF_BELIEVED)
+        return model._with_effect(examples, REP, REP_HALF_BELIEVED)
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Append `predicted_units`, which is never null."""
@@ -49,14 +50,16 @@ class UnitsModel:
 
     def _with_effect(self, examples: DataFrame, keys: Sequence[str], half_believed: int) -> "UnitsModel":
         effect = F.expr(f"bigint(sum(log_units - sales * _estimate) / (sum(sales) + {half_believed})) AS _effect")
-        table = broadcast_if_small(self._with_estimate(examples).groupBy(*keys).agg(effect))
+        table = measure(self._with_estimate(examples).groupBy(*keys).agg(effect).dropna())
         return replace(self, effects=(*self.effects, (keys, table)))
 
     def _with_estimate(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("_estimate", F.col("year").cast("long") * self.yearly_growth + self.intercept)
         estimate = F.col("_estimate") + F.zeroifnull("_effect")
         for keys, table in self.effects:
-            rows = rows.join(table, list(keys), "left").withColumn("_estimate", estimate).drop("_effect")
+            # Only the reps grow with the data.
+            rows = join_lookup(rows, table, keys) if keys == REP else rows.join(table.for_join(), list(keys), "left")
+            rows = rows.withColumn("_estimate", estimate).drop("_effect")
         return rows
 
 

@@ -1,11 +1,15 @@
-"""Many-to-one lookups, and joins in which null is a key like any other."""
+"""Many-to-one joins that survive hot keys, and joins in which null is a key like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.sizing import Sized, measure
+from rxtally.session import GROUP_ROWS
+
+# How many hot keys can bypass a shuffle. One that does not make the list holds under a thousandth of the rows.
+_HOT_KEYS = 1000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,24 +19,52 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def enrich(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
-    """Append the other columns of `lookup`, which has one row per key.
+def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Null-safe left, inner, semi or anti join to a table that has one row per key and grows with the data.
+
+    A small lookup is broadcast. With a large one, the rows of hot keys stay where they are and meet just their own
+    lookup rows, and only the rest is shuffled. That reads `frame` up to three times, so it should be cheap to read.
+    Adaptive execution alone can miss a hot key: it goes by compressed bytes, and copies compress to almost nothing.
+    """
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = [] if lookup.is_small else _most_frequent(frame, key_hash)
+    if not hot_hashes:
+        return join_null_safe(frame, lookup.for_join(), keys, how)
+    is_hot = key_hash.isin(hot_hashes)
+    # Hashes agree only between equal types.
+    hot_lookup = lookup.frame.withColumns({key: F.col(key).cast(frame.schema[key].dataType) for key in keys})
+    hot = join_null_safe(frame.where(is_hot), F.broadcast(hot_lookup.where(is_hot)), keys, how)
+    return join_null_safe(frame.where(~is_hot), lookup.for_join(), keys, how).unionByName(hot)
+
+
+def enrich(frame: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], strict: bool = False) -> DataFrame:
+    """Append the other columns of `lookup`, which has one row per key and no null key.
 
     A null or unknown key gives nulls. With `strict` it fails the job instead, and the error names the key.
+    Pass a lookup that grows with the data through `measure`; Spark decides about a plain one by its file size.
     """
-    columns = [*frame.columns, *(name for name in lookup.columns if name not in keys)]
-    if not strict:
-        return frame.join(lookup, list(keys), "left").select(*columns)
-    message = F.concat(F.lit("unknown key "), F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}))
-    joined = frame.join(lookup.withColumn("_found", F.lit(True)), list(keys), "left")
-    return joined.where(F.assert_true(F.col("_found").isNotNull(), message).isNull()).select(*columns)
+    table = lookup.frame if isinstance(lookup, Sized) else lookup
+    marked = table.withColumn("_found", F.lit(True))
+    if isinstance(lookup, Sized):
+        joined = join_lookup(frame, lookup._replace(frame=marked), keys)
+    else:
+        joined = frame.join(marked, list(keys), "left")
+    if strict:
+        message = F.concat(F.lit("unknown key "), F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}))
+        joined = joined.where(F.assert_true(F.isnotnull("_found"), message).isNull())
+    return joined.select(*frame.columns, *(name for name in table.columns if name not in keys))
 
 
 def attach_group_stat(frame: DataFrame, by: Sequence[str], *stats: Column) -> DataFrame:
     """Put each group's aggregates on all of its rows. A window would send a whole group to one task."""
-    return join_null_safe(frame, broadcast_if_small(frame.groupBy(*by).agg(*stats)), by, "left")
+    return join_lookup(frame, measure(frame.groupBy(*by).agg(*stats)), by)
 
 
 def global_stat(frame: DataFrame, stat: Column) -> Column:
     """An aggregate over all of `frame`, as a scalar subquery that any row can use."""
     return frame.agg(stat).scalar()
+
+
+def _most_frequent(frame: DataFrame, key_hash: Column) -> list[int]:
+    counts = frame.groupBy(key_hash.alias("hash")).count().where(F.col("count") > GROUP_ROWS.of(frame.sparkSession))
+    return [row.hash for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtally.operators.joins import join_null_safe
-from rxtally.operators.sizing import checkpoint
+from rxtally.operators.joins import join_lookup, join_null_safe
+from rxtally.operators.sizing import checkpoint, measure
 
 
 def prefix_sums(
@@ -55,7 +55,7 @@ def running_totals(
     """Add `rank` and the running total of each amount, in order of the column `value` with nulls last.
 
     Tied rows share their rank and their totals, and ranks skip after a tie. Ties are aggregated before anything is
-    sorted, so a value that many rows share does not make a large block. `frame` is read twice.
+    sorted, so a value that many rows share does not make a large block. `frame` is read more than once.
     """
     ties = frame.groupBy(*by, value).agg(
         F.count("*").alias("_tied"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
@@ -63,7 +63,7 @@ def running_totals(
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
     totals = prefix_sums(ties, by, [order], {"_reached": F.col("_tied"), **{name: F.col(name) for name in amounts}})
     ranked = totals.select(*by, value, (F.col("_reached") - F.col("_tied") + 1).alias("rank"), *amounts)
-    return join_null_safe(frame, ranked, [*by, value], "left")
+    return join_lookup(frame, measure(ranked), [*by, value])
 
 
 def rank_within(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:

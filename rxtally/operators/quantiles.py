@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxtally.operators.joins import join_null_safe
 from rxtally.operators.sizing import broadcast_if_small, checkpoint, measure
-from rxtally.session import GROUP_VALUES
+from rxtally.session import GROUP_ROWS
 
 # Stretches per factor of e, in each pass of merging. A stretch of the last pass holds a few thousand doubles at most.
 _RESOLUTIONS = (2.0**6, 2.0**18, 2.0**30, 2.0**42)
@@ -88,7 +88,7 @@ class Distribution:
         return distribution
 
     def _groups_are_small(self) -> bool:
-        limit = GROUP_VALUES.of(self.counts.sparkSession)
+        limit = GROUP_ROWS.of(self.counts.sparkSession)
         if self.entries is None:
             return False
         if self.entries <= limit:

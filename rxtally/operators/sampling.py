@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxtally.functions.draws import uniform
 from rxtally.operators.ordered import row_numbers
 from rxtally.operators.sizing import measure
-from rxtally.session import GROUP_VALUES
+from rxtally.session import GROUP_ROWS
 
 
 def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, population: int) -> Column:
@@ -39,7 +39,7 @@ def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, p
 def sample_disjoint(frame: DataFrame, key: str, sizes: Sequence[int], seed: int) -> DataFrame:
     """Draw from the different non-null values of `key`, all equally likely: one row per value, with `sample_no`."""
     keys = frame.select(key).dropna().distinct()
-    if sum(sizes) > GROUP_VALUES.of(frame.sparkSession):
+    if sum(sizes) > GROUP_ROWS.of(frame.sparkSession):
         keys, population, _ = measure(keys)
         return keys.select(sample_number(keys, key, sizes, seed, population).alias("sample_no"), key).dropna()
     order = [_draw(key, seed), key]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxtally.errors import VerificationError
-from rxtally.operators.sizing import broadcast_if_small, checkpoint, store_columnar
+from rxtally.operators.joins import join_lookup
+from rxtally.operators.sizing import checkpoint, measure, store_columnar
 from rxtally.schema import SALES, SALES_COLUMNS
 from rxtally.session import concurrently
 from rxtally.sources import deliveries
@@ -54,7 +55,7 @@ def append_deliveries(table: CommitTable, landing: str, quarantine_folder: str)
 def reconcile_deliveries(delivered: DataFrame, booked: DataFrame) -> DataFrame:
     """Per delivered sale id, whether it is 'new', the 'same' as booked or 'changed' in some version."""
     arrived = checkpoint(delivered.where(F.isnotnull("sale_id")).select(*SALES_COLUMNS))
-    known = booked.join(broadcast_if_small(arrived.select("sale_id").distinct()), "sale_id", "semi")
+    known = join_lookup(booked, measure(arrived.select("sale_id").distinct()), ["sale_id"], "semi")
     versions = (
         arrived.withColumn("is_delivery", F.lit(True))
         .unionByName(known.withColumn("is_delivery", F.lit(False)))
@@ -71,4 +72,4 @@ def reconcile_deliveries(delivered: DataFrame, booked: DataFrame) -> DataFrame:
 
 def _without_files(lines: DataFrame, recorded: DataFrame) -> DataFrame:
     names = recorded.select("file_name").where(F.isnotnull("file_name")).distinct()
-    return lines.join(broadcast_if_small(names), "file_name", "anti")
+    return join_lookup(lines, measure(names), ["file_name"], "anti")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.errors import VerificationError
-from rxtally.operators.joins import join_null_safe
+from rxtally.operators.joins import join_lookup
 from rxtally.operators.ordered import row_numbers
+from rxtally.operators.sizing import measure
 from rxtally.schema import SALES_COLUMNS
 from rxtally.session import concurrently
 from rxtally.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def build_star_schema(warehouse: Warehouse, sales: DataFrame) -> None:
     concurrently(warehouse.spark, *(partial(_save_dimension, warehouse, sales, *spec) for spec in DIMENSIONS))
     facts = sales
     for table, _, columns in DIMENSIONS:
-        facts = join_null_safe(facts, warehouse.table(table), columns, "left").drop(*columns)
+        facts = join_lookup(facts, measure(warehouse.table(table)), columns).drop(*columns)
     warehouse.save(FACT_TABLE, facts)
     concurrently(warehouse.spark, *(partial(check_keys, warehouse, table, key) for table, key, _ in DIMENSIONS))
 
@@ -47,7 +48,7 @@ def flat_sales(warehouse: Warehouse) -> DataFrame:
     """The star joined back together: the sales columns, followed by the keys."""
     sales = warehouse.table(FACT_TABLE)
     for table, key, _ in DIMENSIONS:
-        sales = sales.join(warehouse.table(table), key, "left")
+        sales = join_lookup(sales, measure(warehouse.table(table)), [key])
     return sales.select(*SALES_COLUMNS, *(key for _, key, _ in DIMENSIONS))
 
 

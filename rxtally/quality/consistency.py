@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rxtally.functions.dates import calendar_parts
 from rxtally.functions.labels import names_where
 from rxtally.functions.numbers import outside_range
-from rxtally.operators.joins import enrich
-from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.joins import enrich, join_lookup
+from rxtally.operators.sizing import measure
 from rxtally.operators.windows import previous_value
 from rxtally.quality.profiling import cells
 from rxtally.sources.master_data import MasterData
@@ -25,7 +25,7 @@ def sale_id_conflicts(sales: DataFrame) -> DataFrame:
     repeated = sales.where(F.isnotnull("sale_id")).groupBy("sale_id").count().where("count > 1").select("sale_id")
     differing = names_where({name: differs(name) for name in sales.columns if name != "sale_id"})
     return (
-        sales.join(broadcast_if_small(repeated), "sale_id", "semi")
+        join_lookup(sales, measure(repeated), ["sale_id"], "semi")
         .groupBy(*sales.columns)
         .count()
         .groupBy("sale_id")
@@ -49,7 +49,7 @@ def master_data_violations(sales: DataFrame, master: MasterData) -> DataFrame:
     listed = (
         sales.transform(enrich, master.products.withColumnRenamed("drug_class", "listed_class"), ["drug_name"])
         .transform(enrich, master.territories.withColumnRenamed("manager", "listed_manager"), ["region"])
-        .transform(enrich, master.roster.withColumnRenamed("region", "listed_region"), ["rep_name"])
+        .transform(enrich, measure(master.roster.selectExpr("rep_name", "region AS listed_region")), ["rep_name"])
     )
     rules = {
         "unknown_drug": F.isnotnull("drug_name") & F.isnull("listed_class"),

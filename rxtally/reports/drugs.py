@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.money import as_doubles, in_millions, money_growth, money_percent, money_sum, money_sum_or_zero
 from rxtally.functions.numbers import percent_of, round_half_even
-from rxtally.operators.joins import global_stat, join_null_safe
+from rxtally.operators.joins import global_stat, join_lookup
 from rxtally.operators.selection import top_k, top_ranks_per_group
-from rxtally.operators.sizing import broadcast_if_small, checkpoint
+from rxtally.operators.sizing import checkpoint, measure
 from rxtally.operators.windows import category_ordinal, dense_rank_within, group_total, previous_value, total_to_date
 
 
@@ -159,6 +159,6 @@ def running_drug_revenue(sales: DataFrame) -> DataFrame:
         )
     )
     share = percent_of(F.col("revenue"), F.col("year_revenue"))
-    return join_null_safe(sales, broadcast_if_small(days), ["drug_name", "date"], "left").select(
+    return join_lookup(sales, measure(days), ["drug_name", "date"]).select(
         "sale_id", "date", "drug_name", "revenue", "ytd_revenue", share.alias("share_of_year_pct")
     )

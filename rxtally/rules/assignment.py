@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxtally.functions.draws import uniform, uniform_index, weighted_choice
 from rxtally.operators.joins import enrich
 from rxtally.operators.ordered import row_numbers
-from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.sizing import measure
 from rxtally.operators.windows import total_to_date
 
 ASSIGNMENT_SEED = 42
@@ -39,24 +39,22 @@ def assign_weighted(
     )
     draw = uniform(F.col("volume_id"), seed, column) * F.col("_total")
     chosen = F.get(F.filter("_options", lambda candidate: candidate["end"] > draw), 0)[column]
-    return enrich(orders, broadcast_if_small(menus), by).select(*orders.columns, chosen.alias(column))
+    return enrich(orders, measure(menus), by).select(*orders.columns, chosen.alias(column))
 
 
 def assign_reps(orders: DataFrame, roster: DataFrame, seed: int = ASSIGNMENT_SEED) -> DataFrame:
     """Give each order without a rep one of its region's reps, all equally likely, and flag it `newly_assigned`.
 
-    The reps of a region are numbered and each order draws a number. That join spreads a large region over all of
-    its reps, and orders that already have a rep take no part in it.
+    The reps of a region are numbered and each order draws a number, so no task needs a whole team. Orders that
+    already have a rep take no part in the join.
     """
-    seats = row_numbers(roster, ["region"], ["list_position"], "seat").select("region", "seat", "rep_name")
-    team_sizes = broadcast_if_small(roster.groupBy("region").agg(F.count("*").alias("team_size")))
-    # An order in a region without reps draws a seat that nobody has, so such orders do not pile up on a null key.
-    seat = F.coalesce(uniform_index(F.col("volume_id"), seed, "rep", F.col("team_size")) + 1, "volume_id")
+    seats = measure(row_numbers(roster, ["region"], ["list_position"], "seat").drop("list_position"))
+    team_sizes = measure(roster.groupBy("region").agg(F.count("*").alias("team_size")))
     drawn = (
         orders.where(F.isnull("rep_name"))
         .drop("rep_name")
         .transform(enrich, team_sizes, ["region"])
-        .withColumn("seat", seat)
+        .withColumn("seat", uniform_index(F.col("volume_id"), seed, "rep", F.col("team_size")) + 1)
         .transform(enrich, seats, ["region", "seat"])
         .select(*orders.columns, F.isnotnull("rep_name").alias("newly_assigned"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxtally.functions.draws import uniform
 from rxtally.functions.numbers import round_half_even
 from rxtally.operators.joins import attach_group_stat, enrich
-from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.sizing import measure
 
 # What a rep of each tier sells relative to an average one, and each tier's target as a multiple of revenue.
 STAR_TIER, AVERAGE_TIER, WEAK_TIER = 1.5, 1.0, 0.7
@@ -25,7 +25,7 @@ def assign_tiers(roster: DataFrame) -> DataFrame:
 
 def with_tier(frame: DataFrame, roster: DataFrame, strict: bool = False) -> DataFrame:
     """Append the `tier` of each row's rep, wherever the rep sold; null for a rep who is not on the roster."""
-    return enrich(frame, broadcast_if_small(assign_tiers(roster).drop("region")), ["rep_name"], strict)
+    return enrich(frame, measure(assign_tiers(roster).drop("region")), ["rep_name"], strict)
 
 
 def sale_target(noise_seed: int | None = None) -> Column:

@@ -9,6 +9,7 @@ from rxtally.functions.labels import format_id, names_where
 from rxtally.functions.numbers import round_half_even, truncate_at_least
 from rxtally.operators.joins import enrich
 from rxtally.operators.ordered import row_numbers
+from rxtally.operators.sizing import checkpoint
 from rxtally.rules.assignment import ASSIGNMENT_SEED, assign_channels, assign_reps
 from rxtally.rules.tiers import sale_target, with_tier
 from rxtally.schema import SALES_COLUMNS
@@ -75,9 +76,9 @@ def plan_sales(orders: DataFrame, master: MasterData, seed: int = ASSIGNMENT_SEE
 
     Each order gets an id, a rep, a channel, adjusted units and a target. What cannot be looked up stays null.
     """
-    assigned = assign_channels(assign_reps(number_sales(orders), master.roster, seed), seed=seed)
+    assigned = checkpoint(assign_channels(assign_reps(orders, master.roster, seed), seed=seed))
     return (
-        apply_factors(enrich_volumes(assigned, master), seed)
+        number_sales(apply_factors(enrich_volumes(assigned, master), seed))
         .withColumns({"units_sold": F.col("planned_units").cast("double"), "revenue": F.col("planned_revenue")})
         .withColumn("target_revenue", sale_target(seed))
         .select(*SALES_COLUMNS)

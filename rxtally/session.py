@@ -22,8 +22,8 @@ class Limit(NamedTuple):
 
 # The largest derived table that is broadcast rather than shuffled.
 BROADCAST_BYTES = Limit("spark.rxtally.broadcastBytes", 64 * 1024 * 1024)
-# The most different values of one group that a single task is given. It sorts that many in about a second.
-GROUP_VALUES = Limit("spark.rxtally.groupValues", 250_000)
+# The most rows of one group or key that a single task is given. It sorts that many in about a second.
+GROUP_ROWS = Limit("spark.rxtally.groupRows", 250_000)
 # The largest table in which to look for repeated ids first. Beyond it they would be too many to broadcast anyway.
 PROBE_ROWS = Limit("spark.rxtally.probeRows", 1_000_000_000)
 

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from rxtally.session import BROADCAST_BYTES, GROUP_VALUES, build_session
+from rxtally.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 from rxtally.sources.warehouse import Warehouse
 from tests import odd_dataset
 from tests.helpers import settings
@@ -62,7 +62,7 @@ def at_scale(spark):
     """Make small data take the ways meant for large data: no broadcasts, many blocks and merged quantile stretches."""
     limits = {
         BROADCAST_BYTES.key: "-1",
-        GROUP_VALUES.key: "12",
+        GROUP_ROWS.key: "12",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

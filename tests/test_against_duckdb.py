@@ -16,6 +16,7 @@ SIZE_DEPENDENT = [
     "clean_sales",
     "duplicate_count",
     "iqr_profile",
+    "master_data_violations",
     "number_sales",
     "reconcile_deliveries",
     "refresh_monthly_totals",
@@ -23,6 +24,7 @@ SIZE_DEPENDENT = [
     "rep_performance",
     "running_drug_revenue",
     "sale_id_conflicts",
+    "upsert_sales",
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxtally.operators import joins, ordered, sampling, selection, sizing
 from rxtally.operators.distinct import distinct_rows
 from rxtally.operators.quantiles import Distribution
-from rxtally.session import BROADCAST_BYTES, GROUP_VALUES, PROBE_ROWS
+from rxtally.session import BROADCAST_BYTES, GROUP_ROWS, PROBE_ROWS
 from tests.helpers import assert_same_rows, frame, plan_of, settings, values
 
 RNG = random.Random(3)
@@ -38,7 +38,7 @@ def either_way(request):
 def test_quantiles_agree_with_numpy(spark, count, limit):
     rows = [(group, value) for group, column in AWKWARD_COLUMNS.items() for value in column] + [("no values", None)]
     wanted = {"p0": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75}
-    with settings(spark, {GROUP_VALUES.key: limit}):
+    with settings(spark, {GROUP_ROWS.key: limit}):
         result = count(frame(spark, rows, "g string, x double"), "x", ["g"]).quantiles(wanted)
     found = {group: figures for group, *figures in values(result)}
     assert found.pop("no values") == [None] * 7 + [0]
@@ -50,7 +50,7 @@ def test_quantiles_agree_with_numpy(spark, count, limit):
 
 def test_merging_leaves_few_values_for_the_last_task(spark):
     rows = spark.range(50_000).select((1e9 + F.col("id") / 1e4).alias("x"))
-    with settings(spark, {GROUP_VALUES.key: "5000"}):
+    with settings(spark, {GROUP_ROWS.key: "5000"}):
         condensed = Distribution.of(rows, "x").condensed([0.5])
     assert condensed.entries <= 5000
     column = 1e9 + np.arange(50_000) / 1e4
@@ -96,6 +96,15 @@ def test_a_table_is_broadcast_only_within_the_limit(spark):
             assert join in plan_of(spark.range(10**9).join(sizing.broadcast_if_small(lookup), "id", "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_hot_keys_of_a_large_join_are_not_gathered_in_one_task(spark, at_scale, how):
+    rows = spark.range(6000, numPartitions=8).selectExpr("int(array(id, 2, 3, NULL)[id % 4]) AS k")
+    lookup = frame(spark, [(key, str(key)) for key in [*range(0, 6000, 3), None]], "k long, x string")
+    joined = joins.join_lookup(rows, sizing.measure(lookup), ["k"], how)
+    assert_same_rows(joined, joins.join_null_safe(rows, lookup, ["k"], how))
+    assert max(Counter(values(joined, F.spark_partition_id())).values()) < 600
+
+
 def test_enrich_keeps_every_row_and_strict_mode_names_the_key(spark):
     rows = frame(spark, [(1, "a"), (2, "zzz"), (3, None)], "id int, k string")
     lookup = frame(spark, [("a", 10)], "k string, x int")
@@ -140,5 +149,5 @@ def test_samples_fill_in_order_while_keys_last(spark):
 
 def test_small_and_large_samples_are_drawn_alike(spark):
     drawn = values(sampling.sample_disjoint(spark.range(500), "id", [20, 15], seed=99))
-    with settings(spark, {GROUP_VALUES.key: "1"}):
+    with settings(spark, {GROUP_ROWS.key: "1"}):
         assert_same_rows(sampling.sample_disjoint(spark.range(500), "id", [20, 15], seed=99), drawn)

@@ -7,8 +7,9 @@ import pytest
 from rxtally.quality import queries as quality
 from rxtally.reports import drugs, queries, regions, reps
 from rxtally.rules import queries as rules
+from rxtally.session import GROUP_ROWS
 from rxtally.sources.datasets import read_sales
-from tests.helpers import plan_of
+from tests.helpers import plan_of, settings
 
 
 def scanned_columns(result):
@@ -32,12 +33,21 @@ def test_top_ranks_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"dense_rank.*, 3, Partial", plan_of(drugs.top_drugs(read_sales(spark, small_dir))))
 
 
-def test_ranks_of_reps_are_taken_within_blocks(spark, small_dir):
-    plan = plan_of(reps.rep_performance(read_sales(spark, small_dir)))
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+def test_ranks_of_reps_are_taken_within_blocks(spark, small_dir, monkeypatch):
+    sales, plans = read_sales(spark, small_dir), []
+    checkpoint = type(sales).checkpoint
+
+    def recording_checkpoint(step):
+        plans.append(plan_of(step))
+        return checkpoint(step)
+
+    monkeypatch.setattr(type(sales), "checkpoint", recording_checkpoint)
+    plans.append(plan_of(reps.rep_performance(sales)))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", "".join(plans))
     assert windows and all("_block" in window for window in windows)
 
 
 @pytest.mark.parametrize("query", [quality.clean_sales, queries.running_drug_revenue, rules.apply_factors])
-def test_nothing_is_broadcast_beyond_the_limit(spark, small_dir, at_scale, query):
-    assert "Broadcast" not in plan_of(query(spark, small_dir))
+def test_nothing_is_broadcast_beyond_the_limit_unless_a_key_is_hot(spark, small_dir, at_scale, query):
+    with settings(spark, {GROUP_ROWS.key: str(GROUP_ROWS.default)}):
+        assert "Broadcast" not in plan_of(query(spark, small_dir))
