@@ -21,6 +21,8 @@ from rxtally.session import GROUP_ROWS
 _RESOLUTIONS = (2.0**6, 2.0**18, 2.0**30, 2.0**42)
 # No positive double has a natural logarithm below this.
 _LOWEST_LOG = -746
+# Shuffling this many tasks' worth of values costs about as much as the extra stages of a second scan.
+_SMALL_TABLE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,11 @@ class Distribution:
         return cls.from_counts(frame.groupBy(*by, value.alias("value")).agg(occurrences.alias("weight")), by)
 
     @classmethod
-    def scanning(cls, frame: DataFrame, value: str, by: Sequence[str] = ()) -> "Distribution":
-        """For a stored column whose values may nearly all differ. It is scanned twice instead of being shuffled."""
+    def scanning(cls, frame: DataFrame, value: str, by: Sequence[str] = (), rows: int | None = None) -> "Distribution":
+        """For a stored column whose values may nearly all differ. It is scanned twice instead of being shuffled,
+        unless `rows` shows that the table is too small for that to pay."""
+        if rows is not None and rows <= _SMALL_TABLE_TASKS * GROUP_ROWS.of(frame.sparkSession):
+            return cls.of(frame, value, by)
         return cls(frame.select(*by, F.col(value).alias("value"), F.lit(1).alias("weight")), tuple(by), None)
 
     @classmethod

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rxtally.session import BROADCAST_BYTES, checkpoint_root, scratch_folder
 
+# With this many splits per core, uneven ones even out by themselves.
+_SPLITS_PER_CORE = 8
+
 
 class Sized(NamedTuple):
     """A checkpointed frame with its measured size."""
@@ -20,7 +23,7 @@ class Sized(NamedTuple):
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     def for_join(self) -> DataFrame:
-        """The frame, marked for broadcast if small. A larger one is shuffled, and AQE splits its hot keys."""
+        """The frame, marked for broadcast if small. A larger one is shuffled, whatever Spark estimates."""
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
 
@@ -56,6 +59,8 @@ def store_columnar(frame: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores ahead of costly work per row. One with plenty of splits is left alone."""
+    """Share a scan evenly among all cores ahead of costly work per row. One with plenty of splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
+    if scan.isStreaming or scan.rdd.getNumPartitions() > _SPLITS_PER_CORE * cores:
+        return scan
+    return scan.repartition(cores)

@@ -58,7 +58,7 @@ def impute_group_medians(sales: DataFrame) -> DataFrame:
     unit_medians, price_medians = concurrently(
         sales.sparkSession,
         lambda: group_medians(Distribution.of(sales, "units_sold", ["drug_class"])),
-        lambda: group_medians(Distribution.of(sales, "unit_price", ["drug_name"])),
+        lambda: group_medians(Distribution.scanning(sales, "unit_price", ["drug_name"], sales.count())),
     )
     filled = fill_from(sales, "units_sold", unit_medians, "units_filled")
     return fill_from(filled, "unit_price", price_medians, "price_filled")
@@ -94,8 +94,8 @@ class Repairs:
     unit_fences: Fences
 
     @classmethod
-    def learn(cls, distinct_sales: DataFrame, k: float = 1.5) -> "Repairs":
-        """Learn from sales without duplicates, in one narrow pass for units and one for prices."""
+    def learn(cls, distinct_sales: DataFrame, k: float = 1.5, rows: int | None = None) -> "Repairs":
+        """Learn from sales without duplicates in a few narrow scans. `rows` bounds their number, if it is known."""
 
         def learn_units() -> tuple[DataFrame, Fences]:
             units = Distribution.of(distinct_sales, "units_sold", ["drug_class"])
@@ -105,7 +105,7 @@ class Repairs:
             return medians, Fences.of(Distribution.of(filled, round_half_even(F.col("value")), weight="weight"), k)
 
         def learn_prices() -> DataFrame:
-            return group_medians(Distribution.of(distinct_sales, "unit_price", ["drug_name"]))
+            return group_medians(Distribution.scanning(distinct_sales, "unit_price", ["drug_name"], rows))
 
         (unit_medians, fences), price_medians = concurrently(distinct_sales.sparkSession, learn_units, learn_prices)
         return cls(unit_medians, price_medians, fences)
@@ -149,8 +149,8 @@ class Cleaning(NamedTuple):
     @classmethod
     def of(cls, raw: DataFrame, k: float = 1.5) -> "Cleaning":
         """Clean a stored table of raw sales. The figures are learned now; the clean rows stay lazy."""
-        distinct = deduplicate(raw, reused=True)
-        repairs = Repairs.learn(distinct, k)
+        distinct, rows = concurrently(raw.sparkSession, lambda: deduplicate(raw, reused=True), raw.count)
+        repairs = Repairs.learn(distinct, k, rows)
         return cls(raw, distinct, repairs, repairs.apply(distinct))
 
 

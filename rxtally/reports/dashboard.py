@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.labels import names_where
 from rxtally.functions.money import money_sum
-from rxtally.operators.joins import join_null_safe
 
 FILTERS = ("year", "region", "drug_class")
 
@@ -15,31 +14,33 @@ FILTERS = ("year", "region", "drug_class")
 def dashboard_cube(sales: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
     """Totals for every setting of `filters`. `sliced_by` names the filters that are set, or is 'all'.
 
-    A cube copies each input row once per subset of the filters, so the sales are aggregated before it: to one row
-    per cell for the sums, and to one per cell and rep for the distinct count.
+    Every row counts once per subset of the filters, so the sales are aggregated before they are copied. The copies
+    are made with `explode` rather than `cube`: it keeps a rep's rows together, and the distinct count stays local.
     """
-    set_filters = names_where({name: F.grouping(name) == 0 for name in filters})
-    sliced_by = F.when(set_filters == "", "all").otherwise(set_filters).alias("sliced_by")
+    is_set = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(filters)}
+
+    def for_each_subset(rows: DataFrame) -> DataFrame:
+        copies = rows.withColumn("subset", F.explode(F.lit(list(range(2 ** len(filters))))))
+        return copies.withColumns({name: F.when(is_set[name], F.col(name)) for name in filters})
+
     amounts = {
         "total_units": F.sum("units_sold"),
         "total_revenue": money_sum("revenue"),
         "target_revenue": money_sum("target_revenue"),
     }
-    sums = (
-        sales.groupBy(*filters)
-        .agg(F.count("sale_id").alias("transactions"), *(total.alias(name) for name, total in amounts.items()))
-        .cube(*filters)
+    sums = sales.groupBy(*filters).agg(
+        F.count("sale_id").alias("transactions"), *(total.alias(name) for name, total in amounts.items())
+    )
+    sellers = sales.where(F.isnotnull("rep_name")).select("rep_name", *filters).distinct().repartition("rep_name")
+    reps = for_each_subset(sellers).distinct().groupBy("subset", *filters).agg(F.count("*").alias("active_reps"))
+    sliced_by = F.when(F.col("subset") == 0, "all").otherwise(names_where(is_set)).alias("sliced_by")
+    return (
+        for_each_subset(sums)
+        .unionByName(reps, allowMissingColumns=True)
+        .groupBy(sliced_by, *filters)
         .agg(
-            sliced_by,
             F.sum("transactions").alias("transactions"),
+            F.zeroifnull(F.sum("active_reps")).alias("active_reps"),
             *(F.sum(name).cast("double").alias(name) for name in amounts),
         )
     )
-    reps = (
-        sales.select(*filters, "rep_name")
-        .distinct()
-        .cube(*filters)
-        .agg(sliced_by, F.count_distinct("rep_name").alias("active_reps"))
-    )
-    keys = ["sliced_by", *filters]
-    return join_null_safe(sums, reps, keys).select(*keys, "transactions", "active_reps", *amounts)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rxtally.quality import queries as quality
-from rxtally.reports import drugs, queries, regions, reps
+from rxtally.reports import dashboard, drugs, queries, regions, reps
 from rxtally.rules import queries as rules
 from rxtally.session import GROUP_ROWS
 from rxtally.sources.datasets import read_sales
@@ -33,6 +33,11 @@ def test_top_ranks_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"dense_rank.*, 3, Partial", plan_of(drugs.top_drugs(read_sales(spark, small_dir))))
 
 
+def test_the_dashboard_never_shuffles_its_copies_of_the_reps(spark, small_dir):
+    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(dashboard.dashboard_cube(read_sales(spark, small_dir))))
+    assert not any("rep_name" in keys and "subset" in keys for keys in shuffles)
+
+
 def test_ranks_of_reps_are_taken_within_blocks(spark, small_dir, monkeypatch):
     sales, plans = read_sales(spark, small_dir), []
     checkpoint = type(sales).checkpoint

@@ -74,6 +74,14 @@ def test_orders_spread_evenly_and_depend_only_on_their_own_region(spark, at_scal
     assert_same_rows(assignment.assign_reps(orders.repartition(5), larger), assigned)
 
 
+def test_the_four_samples_are_disjoint_ids_from_all_over_the_table(spark, data_dir):
+    ids = sorted({sale_id for (sale_id,) in values(read_table(spark, data_dir, "fact_sales"), "sale_id")} - {None})
+    drawn = dict(values(queries.sample_disjoint(spark, data_dir), "sale_id", "sample_no"))
+    assert Counter(drawn.values()) == {1: 20, 2: 15, 3: 5, 4: 10}
+    assert drawn.keys() <= set(ids)
+    assert 10 <= len(drawn.keys() & ids[: len(ids) // 2]) <= 40
+
+
 def test_defects_have_exact_sizes_and_change_nothing_else(spark, data_dir):
     orders = {row.volume_id: row.asDict() for row in read_table(spark, data_dir, "base_volumes").collect()}
     dirty = queries.inject_defects(spark, data_dir).collect()
