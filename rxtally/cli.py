@@ -63,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
         arguments.add_argument("--namespace", default="sales", help="catalog namespace of the tables")
         return arguments
 
-    run = add("run", _run, "dataset folder")
+    run = add("run", _run, None)
+    run.add_argument("--input", default=".", help="dataset folder, which only the phase 'load' reads")
     run.add_argument("--phase", choices=[*phases.PHASES, "all"], default="all")
     run.add_argument("--redo", action="store_true", help="rebuild outputs that are finished already")
     add("clean-deliveries", _clean_deliveries, "folder of CSV files")

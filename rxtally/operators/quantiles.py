@@ -9,10 +9,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtally.functions.numbers import outside_range
 from rxtally.operators.joins import join_null_safe
 from rxtally.operators.sizing import broadcast_if_small, checkpoint, measure
 from rxtally.session import GROUP_ROWS
@@ -127,6 +129,22 @@ class Distribution:
         return self.from_counts(kept.unionByName(merged), self.by)
 
 
+class Fences(NamedTuple):
+    """The range outside which a value is an outlier. Both ends are None for a column without values."""
+
+    lower: float | None
+    upper: float | None
+
+    @classmethod
+    def of(cls, distribution: Distribution, k: float = 1.5) -> "Fences":
+        """The fences of an ungrouped distribution."""
+        return cls(*distribution.fences(k).select("lower_fence", "upper_fence").first())
+
+    def excludes(self, column: str) -> Column:
+        """Whether the value in `column` is an outlier. One that lies on a fence is not."""
+        return outside_range(F.col(column), *self)
+
+
 def weight_where(condition: Column) -> Column:
     """Aggregate over `Distribution.counts`: how many of the counted rows meet `condition`."""
     return F.coalesce(F.sum(F.when(condition, F.col("weight"))), F.lit(0))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rxtally.functions.money import as_doubles, money_sum_or_zero
 from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
-from rxtally.quality.cleaning import Cleaning, Fences
+from rxtally.operators.quantiles import Fences
+from rxtally.quality.cleaning import Cleaning
 from rxtally.quality.profiling import null_profile, row_count
 from rxtally.sources.warehouse import Warehouse
 

@@ -13,29 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.functions.numbers import clip, outside_range, round_half_even
+from rxtally.functions.numbers import clip, round_half_even
 from rxtally.operators.distinct import distinct_rows
-from rxtally.operators.quantiles import Distribution
+from rxtally.operators.quantiles import Distribution, Fences
 from rxtally.operators.sizing import broadcast_if_small
 from rxtally.session import concurrently
 from rxtally.sources import files
 
 
-class Fences(NamedTuple):
-    """The range outside which a value is an outlier. Both ends are None for a column without values."""
-
-    lower: float | None
-    upper: float | None
-
-    @classmethod
-    def of(cls, distribution: Distribution, k: float = 1.5) -> "Fences":
-        """The fences of an ungrouped distribution."""
-        return cls(*distribution.fences(k).select("lower_fence", "upper_fence").first())
-
-    def excludes(self, column: str) -> Column:
-        return outside_range(F.col(column), *self)
-
-
 def group_medians(distribution: Distribution) -> DataFrame:
     """Each group's `median`, sized and ready to be joined to the rows."""
     return broadcast_if_small(distribution.quantiles({"median": 0.5}).select(*distribution.by, "median"))
@@ -116,7 +101,7 @@ class Repairs:
         return recompute_revenue(filled, self.unit_fences)
 
     def save(self, folder: str) -> None:
-        """Store the figures for reuse. The fences go last and so mark the set as complete."""
+        """Store the figures in a folder of their own. The fences go last and so mark the set as complete."""
         spark = self.unit_medians.sparkSession
         concurrently(
             spark,

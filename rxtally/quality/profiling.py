@@ -12,8 +12,7 @@ from rxtally.functions.money import as_doubles, money_mean, money_sum
 from rxtally.functions.numbers import clip, outside_range, percent_of, round_half_even
 from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
-from rxtally.operators.quantiles import Distribution, weight_where
-from rxtally.quality.cleaning import Fences
+from rxtally.operators.quantiles import Distribution, Fences, weight_where
 from rxtally.session import concurrently
 
 

@@ -48,7 +48,7 @@ def assign_reps(orders: DataFrame, roster: DataFrame, seed: int = ASSIGNMENT_SEE
     The reps of a region are numbered and each order draws a number, so no task needs a whole team. Orders that
     already have a rep take no part in the join.
     """
-    seats = measure(row_numbers(roster, ["region"], ["list_position"], "seat").drop("list_position"))
+    seats = measure(row_numbers(roster, ["region"], ["list_position", "rep_name"], "seat").drop("list_position"))
     team_sizes = measure(roster.groupBy("region").agg(F.count("*").alias("team_size")))
     drawn = (
         orders.where(F.isnull("rep_name"))

@@ -51,10 +51,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder at `path` is rewritten or added to."""
+    """Text that changes when the file or folder at `path` changes in size or is written anew."""
     system, location = _resolve(spark, path)
     status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return f"{status.getPath()}:{status.getModificationTime()}:{content.getFileCount()}:{content.getLength()}"
+    # Object stores make up the times of folders, so a folder is dated by the marker of its last write.
+    dated = _statuses(spark, path, "_SUCCESS") if status.isDirectory() else [status]
+    written = max((entry.getModificationTime() for entry in dated), default=0)
+    return f"{status.getPath()}:{written}:{content.getFileCount()}:{content.getLength()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rxtally.operators.quantiles import Fences
 from rxtally.operators.sizing import checkpoint
-from rxtally.quality.cleaning import Fences, Repairs
+from rxtally.quality.cleaning import Repairs
 from rxtally.schema import FEED, MESSAGE_SALES
 from rxtally.sources.commit_table import CommitTable
 from rxtally.streaming import runner

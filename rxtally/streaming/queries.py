@@ -7,8 +7,8 @@ on with the files that have landed since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtally.operators.quantiles import Distribution
-from rxtally.quality.cleaning import Cleaning, Fences, Repairs
+from rxtally.operators.quantiles import Distribution, Fences
+from rxtally.quality.cleaning import Cleaning, Repairs
 from rxtally.session import scratch_folder
 from rxtally.sources.datasets import read_sales, restore_deliveries, table_path
 from rxtally.sources.warehouse import Warehouse

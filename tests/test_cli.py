@@ -33,6 +33,13 @@ def test_cleaned_deliveries_can_be_reported_on_from_a_fresh_catalog(tmp_path, wa
     assert "Northwest" in capsys.readouterr().out
 
 
+def test_charts_can_be_built_from_a_single_cleaned_csv_file(tmp_path, warehouse, output):
+    (tmp_path / "sales.csv").write_text(csv_line(sale().values()))
+    assert main(["clean-deliveries", "--input", str(tmp_path / "sales.csv"), *output]) == 0
+    assert main(["run", *output, "--phase", "charts"]) == 0
+    assert warehouse.table("class_share").first() == ("A", 10.0, 100.0)
+
+
 def test_a_query_result_can_be_stored(small_dir, warehouse, output):
     assert main(["query", "assign_tiers", "--input", small_dir, *output]) == 0
     assert warehouse.table("assign_tiers_result").columns == ["rep_name", "region", "tier"]

@@ -29,6 +29,12 @@ def test_clean_rows_need_no_shuffle_and_allow_column_pruning(spark, small_dir):
     assert scanned_columns(queries.class_share(spark, small_dir)) == needed
 
 
+def test_no_result_depends_on_blocks_that_an_executor_holds(spark, small_dir):
+    report = queries.rep_performance(spark, small_dir)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert report.count() > 0
+
+
 def test_top_ranks_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"dense_rank.*, 3, Partial", plan_of(drugs.top_drugs(read_sales(spark, small_dir))))
 

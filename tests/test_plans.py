@@ -104,6 +104,14 @@ def test_changed_input_makes_finished_phases_due_again(spark, tmp_path, warehous
         assert_same_rows(warehouse.table(loading.CLEAN_TABLE), rows)
 
 
+def test_a_source_folder_is_loaded_again_only_after_it_was_added_to(spark, tmp_path, warehouse, saved):
+    for loads in (1, 2):
+        frame(spark, [sale()]).write.mode("append").parquet(str(tmp_path / "fact_sales.parquet"))
+        for _ in range(2):
+            phases.run_phases(warehouse, str(tmp_path), ["load"])
+        assert len(saved) == warehouse.table(loading.RAW_TABLE).count() == loads
+
+
 @pytest.mark.parametrize("phase", phases.PHASES)
 def test_a_phase_without_its_input_is_refused(warehouse, tmp_path, phase):
     with pytest.raises(MissingInputError, match=phase):

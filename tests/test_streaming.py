@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rxtally.operators.quantiles import Distribution
-from rxtally.quality.cleaning import Cleaning, Fences
+from rxtally.operators.quantiles import Distribution, Fences
+from rxtally.quality.cleaning import Cleaning
 from rxtally.schema import FEED, SALES
 from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
