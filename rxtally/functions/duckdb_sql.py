@@ -3,8 +3,11 @@
 They work in whole paise and integer division, so they share no arithmetic with the Spark side.
 """
 
+from collections.abc import Iterable
+
 
 def paise(amount: str) -> str:
+    """An amount in whole paise."""
     return f"round({amount} * 100)::HUGEINT"
 
 
@@ -14,6 +17,7 @@ def total(amount: str) -> str:
 
 
 def rupees(in_paise: str) -> str:
+    """Paise as a double amount."""
     return f"(({in_paise})::DOUBLE / 100)"
 
 
@@ -38,6 +42,7 @@ def half_even(value: str, places: int = 0) -> str:
 
 
 def status(achievement: str) -> str:
+    """The status that goes with an achievement in percent."""
     return (
         f"CASE WHEN {achievement} >= 100 THEN 'Target Met' WHEN {achievement} >= 85 THEN 'Near Target' "
         "ELSE 'Below Target' END"
@@ -58,5 +63,6 @@ def clamp(value: str, bounds: str) -> str:
     return f"CASE WHEN {value} < {lower} THEN {lower} WHEN {value} > {upper} THEN {upper} ELSE {value} END"
 
 
-def union_all(statements) -> str:
+def union_all(statements: Iterable[str]) -> str:
+    """The rows of all statements."""
     return " UNION ALL ".join(f"({statement})" for statement in statements)

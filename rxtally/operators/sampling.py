@@ -16,6 +16,9 @@ from rxtally.operators.ordered import row_numbers
 from rxtally.operators.sizing import measure
 from rxtally.session import GROUP_ROWS
 
+# Up to this many keys are drawn as a top-k, in which every task sends that many candidates to a last one.
+_FEW_KEYS = 100
+
 
 def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, population: int) -> Column:
     """An expression that gives each row of `frame` its sample, from 1, or null if it is in none.
@@ -39,7 +42,7 @@ def sample_number(frame: DataFrame, key: str, sizes: Sequence[int], seed: int, p
 def sample_disjoint(frame: DataFrame, key: str, sizes: Sequence[int], seed: int) -> DataFrame:
     """Draw from the different non-null values of `key`, all equally likely: one row per value, with `sample_no`."""
     keys = frame.select(key).dropna().distinct()
-    if sum(sizes) > GROUP_ROWS.of(frame.sparkSession):
+    if sum(sizes) > min(_FEW_KEYS, GROUP_ROWS.of(frame.sparkSession)):
         keys, population, _ = measure(keys)
         return keys.select(sample_number(keys, key, sizes, seed, population).alias("sample_no"), key).dropna()
     order = [_draw(key, seed), key]

@@ -6,7 +6,7 @@ from rxtally.schema import CATEGORY_COLUMNS, SALES, SALES_COLUMNS
 _MISSING_CELLS = " + ".join(f"count(*) - count({name})" for name in SALES_COLUMNS)
 
 
-def filled_and_rounded(source: str) -> str:
+def _filled_and_rounded(source: str) -> str:
     return f"""
         SELECT s.* REPLACE (
             {half_even("coalesce(units_sold, u.middle)")} AS units_sold,
@@ -21,7 +21,7 @@ def repaired(source: str) -> str:
     return f"""
         SELECT * REPLACE ({half_even("units_sold * unit_price", 2)} AS revenue)
         FROM (SELECT * REPLACE ({clamp("units_sold", "unit_fences")} AS units_sold)
-              FROM ({filled_and_rounded(source)}))"""
+              FROM ({_filled_and_rounded(source)}))"""
 
 
 def cleaning_steps(raw: str) -> str:
@@ -30,7 +30,7 @@ def cleaning_steps(raw: str) -> str:
         WITH distinct_sales AS MATERIALIZED (SELECT DISTINCT * FROM {raw}),
         unit_medians AS (SELECT drug_class, {_middle("units_sold")} AS middle FROM distinct_sales GROUP BY ALL),
         price_medians AS (SELECT drug_name, {_middle("unit_price")} AS middle FROM distinct_sales GROUP BY ALL),
-        unit_fences AS MATERIALIZED ({fences("units_sold", f"({filled_and_rounded('distinct_sales')})")}),
+        unit_fences AS MATERIALIZED ({fences("units_sold", f"({_filled_and_rounded('distinct_sales')})")}),
         clean AS MATERIALIZED ({repaired("distinct_sales")})"""
 
 

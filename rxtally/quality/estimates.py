@@ -10,6 +10,8 @@ from rxtally.functions.numbers import outside_range
 
 # An estimated quantile is off by at most one part in this many, measured in rank.
 QUANTILE_ACCURACY = 4_000
+# One task merges all sketches of a group, so a very large scan is read by no more tasks than this.
+MOST_SKETCHES = 10_000
 # A distinct-count sketch has two to the power of this many registers: a standard error of 0.8 %.
 SKETCH_BITS = 14
 
@@ -18,7 +20,7 @@ def approx_iqr_fences(frame: DataFrame, columns: Sequence[str], k: float = 1.5)
     """Per column, estimated quartiles and fences, and the exact number of values outside those fences."""
     sketches = (F.percentile_approx(name, [0.25, 0.75], QUANTILE_ACCURACY) for name in columns)
     profiles = []
-    for name, quartiles in zip(columns, frame.agg(*sketches).first()):
+    for name, quartiles in zip(columns, frame.coalesce(MOST_SKETCHES).agg(*sketches).first()):
         q1, q3 = (F.lit(quartile).cast("double") for quartile in quartiles or (None, None))
         lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
         profiles.append(
@@ -39,6 +41,7 @@ def approx_group_medians(frame: DataFrame, groups: Mapping[str, str]) -> DataFra
     """The estimated median of each column in `groups`, per non-null value of the column that it maps to."""
     estimates = (
         frame.where(F.isnotnull(by))
+        .coalesce(MOST_SKETCHES)
         .groupBy(F.lit(column).alias("column_name"), F.col(by).alias("group_name"))
         .agg(
             F.count(column).alias("value_count"),

@@ -122,7 +122,7 @@ def test_ingest_drops_repeats_across_batches_and_restarts(spark, odd_dir, tmp_pa
     assert_same_rows(job.quarantine.read().drop("file_name"), rejected.drop("file_name"))
 
 
-def test_a_job_with_an_interval_keeps_picking_up_files(spark, tmp_path, landing):
+def test_a_job_with_an_interval_keeps_picking_up_files_with_its_state_on_disk(spark, tmp_path, landing):
     job = CurrentSales(spark, str(tmp_path / "job"))
     query = job.start(runner.read_feed(spark, str(landing)), every="100 milliseconds")
     try:
@@ -132,6 +132,7 @@ def test_a_job_with_an_interval_keeps_picking_up_files(spark, tmp_path, landing)
             assert job.read().count() == count
     finally:
         query.stop()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_query_carries_on_in_its_warehouse_with_the_stored_repairs(spark, tmp_path, warehouse):
