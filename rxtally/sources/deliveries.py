@@ -70,11 +70,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     layout = ", ".join(f"{name} string" for name in (*SALES_COLUMNS, "_malformed"))
     fields = F.from_csv(F.when(parsable, line), layout, {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
     is_record = parsable & F.isnull("_malformed") & ~line.isin("", HEADER)
-    # `replace` or `isin` would unroll into more generated code than the JVM compiles, and run several times slower.
-    null_tokens = F.lit(list(NULL_TOKENS))
-    texts = (F.when(~F.array_contains(null_tokens, F.col(name)), F.col(name)).alias(name) for name in SALES_COLUMNS)
     split = lines.select("file_name", "line_text", _once(fields))
-    return split.select("file_name", "line_text", is_record.alias("is_record"), *texts)
+    return split.select("file_name", "line_text", is_record.alias("is_record"), *map(_unless_null_token, SALES_COLUMNS))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -154,6 +151,12 @@ def _once(fields: Column) -> Column:
     return F.inline_outer(F.array(fields))
 
 
+def _unless_null_token(name: str) -> Column:
+    """A field, or null for a null token. `replace` or `isin` would unroll into more code than the JVM compiles."""
+    could_be_token = f"octet_length({name}) <= {max(map(len, NULL_TOKENS))}"
+    return F.expr(f"if({could_be_token} AND array_contains(array{NULL_TOKENS}, {name}), NULL, {name}) AS {name}")
+
+
 def _parse_period(text: Column) -> Column:
     return F.when(text.rlike(PERIOD_PATTERN), text.try_cast("int"))
 
