@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.operators.sizing import Sized, measure
+from rxtally.operators.sizing import Sized, broadcast_if_small, measure
 from rxtally.session import GROUP_ROWS
 
-# How many hot keys can bypass a shuffle. One that does not make the list holds under a thousandth of the rows.
-_HOT_KEYS = 1000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The key columns come from `left`."""
@@ -27,14 +24,17 @@ def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     Adaptive execution alone can miss a hot key: it goes by compressed bytes, and copies compress to almost nothing.
     """
     key_hash = F.xxhash64(*keys)
-    hot_hashes = [] if lookup.is_small else _most_frequent(frame, key_hash)
-    if not hot_hashes:
+    hot = None if lookup.is_small else _hot_hashes(frame, key_hash)
+    if hot is None or not hot.rows:
         return join_null_safe(frame, lookup.for_join(), keys, how)
-    is_hot = key_hash.isin(hot_hashes)
+
+    def split(rows: DataFrame, side: str) -> DataFrame:
+        return rows.join(hot.for_join(), key_hash == F.col("_hot_hash"), side)
+
     # Hashes agree only between equal types.
-    hot_lookup = lookup.frame.withColumns({key: F.col(key).cast(frame.schema[key].dataType) for key in keys})
-    hot = join_null_safe(frame.where(is_hot), F.broadcast(hot_lookup.where(is_hot)), keys, how)
-    return join_null_safe(frame.where(~is_hot), lookup.for_join(), keys, how).unionByName(hot)
+    typed = lookup.frame.withColumns({key: F.col(key).cast(frame.schema[key].dataType) for key in keys})
+    in_place = join_null_safe(split(frame, "semi"), broadcast_if_small(split(typed, "semi")), keys, how)
+    return join_null_safe(split(frame, "anti"), lookup.for_join(), keys, how).unionByName(in_place)
 
 
 def enrich(frame: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], strict: bool = False) -> DataFrame:
@@ -65,6 +65,7 @@ def global_stat(frame: DataFrame, stat: Column) -> Column:
     return frame.agg(stat).scalar()
 
 
-def _most_frequent(frame: DataFrame, key_hash: Column) -> list[int]:
-    counts = frame.groupBy(key_hash.alias("hash")).count().where(F.col("count") > GROUP_ROWS.of(frame.sparkSession))
-    return [row.hash for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+def _hot_hashes(frame: DataFrame, key_hash: Column) -> Sized:
+    """The hash of every key that has more rows than one task should get."""
+    counts = frame.groupBy(key_hash.alias("_hot_hash")).count()
+    return measure(counts.where(F.col("count") > GROUP_ROWS.of(frame.sparkSession)).drop("count"))
