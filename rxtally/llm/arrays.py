@@ -10,6 +10,11 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def offsets_at(changes: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of a non-empty array, given whether each element differs from the one after it."""
+    return np.flatnonzero(np.concatenate(([True], changes, [True])))
+
+
 def owners_of(offsets: np.ndarray) -> np.ndarray:
     """For each element, the number of its run."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,10 +39,13 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def map_slices(
-    frame: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, slice_bytes: int = SLICE_BYTES
+    frame: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    columns: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of a frame of texts by any number of rows. `compute` returns one sequence per column."""
-    layout = StructType.fromDDL(columns)
+    layout = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     fields = to_arrow_schema(layout)
 
     def run(batches):
@@ -76,6 +79,15 @@ def annotate(
     return source.mapInArrow(run, StructType([*(source.schema[name] for name in kept), *added]))
 
 
+def keep_where(docs: DataFrame, judge: Callable[..., DataFrame], verdict: Column) -> DataFrame:
+    """The rows of `docs`, unchanged, for which `verdict` holds on the results of an operator `judge(docs, carry=...)`.
+
+    The columns travel under neutral names, so none is lost to a result of the same name.
+    """
+    aliases = ["text" if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*aliases), carry=aliases).where(verdict).select(*aliases).toDF(*docs.columns)
+
+
 def _typed(columns: Sequence, fields: pa.Schema) -> list[pa.Array]:
     return [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -1,5 +1,7 @@
 """Groups of duplicates: find them from links, and choose the row of each that stays."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,6 +33,30 @@ def elect(rows: DataFrame, group: str, *preference: Column) -> DataFrame:
     return join_lookup(numbered, measure(winners), [group]).withColumns(outcome).drop(_ROW, "_size", "_winner")
 
 
+def drop_duplicates(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of `docs`, with all their columns, that an operator `find(docs, carry=...)` marks as `kept`.
+
+    Rows are recognised by id and text, so ids may be null or repeated. If several rows agree in both and one of them
+    is to stay, it is the one whose other columns come first as JSON.
+    """
+    identity = ["doc_id", "_text_hash"]
+    rows = docs.select(F.struct("*").alias("_columns"), "doc_id", "text", F.xxhash64("text").alias("_text_hash"))
+    losers = measure(
+        find(rows, carry=identity)
+        .groupBy(*identity)
+        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+        .where(~F.col("all_stay"))
+        .drop("all_stay")
+    )
+    untouched = join_lookup(rows.drop("text"), losers, identity, "anti").select("_columns")
+    repeated = measure(losers.frame.where("one_stays"))
+    if not repeated.rows:
+        return untouched.select("_columns.*")
+    twins = join_lookup(rows.drop("text"), repeated, identity, "semi").groupBy(*identity)
+    chosen = twins.agg(F.min_by("_columns", F.to_json("_columns")).alias("_columns")).select("_columns")
+    return untouched.union(chosen).select("_columns.*")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(`node`, `root`) for every node of the links (`low` < `high`) but the smallest of its component, the root.
 

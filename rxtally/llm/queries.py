@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from rxtally.llm.decontamination import find_contamination
 from rxtally.llm.exact_dedup import exact_duplicates
 from rxtally.llm.language import identify_language, learn_prototypes
+from rxtally.llm.language_model import score_texts
 from rxtally.llm.personal_data import KINDS, find_personal_data
+from rxtally.llm.piece_model import load_piece_model
+from rxtally.llm.pieces import encode_pieces
+from rxtally.llm.quality import fit_quality, score_quality
 from rxtally.llm.simhash import near_duplicates
+from rxtally.llm.suffix_dedup import remove_repeats
+from rxtally.llm.toxicity import fit_toxicity, score_toxicity
 from rxtally.sources.datasets import table_path
 
 
@@ -33,6 +39,12 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under trigrams from six sevenths of them; the rest is marked as held out."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(2, 7))
+    return score_texts(docs, training=~F.col("held_out"), carry=["doc_id", "held_out"])
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the plainly written identifiers, and all spans, disguised ones too."""
 
@@ -51,6 +63,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur twice, and a digest of what remains."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity with its evidence, from four fifths of the labels; the rest is marked as held out."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(0, 5))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return score_toxicity(docs, fit_toxicity(docs, labels), carry=["doc_id", "held_out"])
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, white space aside."""
     return exact_duplicates(read_corpus_table(spark, data_dir))
@@ -67,3 +97,14 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether it is kept, learned from heuristics alone."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_quality(docs, fit_quality(docs))
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of every document into pieces, and whether the best decodes to its text."""
+    return encode_pieces(read_corpus_table(spark, data_dir), load_piece_model(spark))
