@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rxtally.llm.batches import ID, annotate, carried
 from rxtally.llm.groups import connected_components, elect
+from rxtally.llm.scratch import fan_out
 from rxtally.operators.joins import join_lookup
 from rxtally.operators.sizing import checkpoint, measure, store_columnar
 
@@ -37,7 +38,7 @@ def near_duplicates(
         raise ValueError("max_distance must be between 0 and 4")
     kept = carried(carry, _RESULTS)
     rows = store_columnar(fingerprints(docs, shingle_words, ["doc_id", *kept]))
-    distinct = checkpoint(rows.select("fingerprint").distinct())
+    distinct = checkpoint(fan_out(rows.select("fingerprint").distinct(), "fingerprint"))
     roots = connected_components(spanning_links(distinct, max_distance, bucket_size)).toDF("fingerprint", "_root")
     grouped = join_lookup(rows, measure(roots), ["fingerprint"]).withColumn("_root", F.coalesce("_root", "fingerprint"))
     elected = elect(grouped, "_root")
@@ -70,7 +71,7 @@ def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int) ->
     shared = variants.groupBy("wildcard", "signature").count().where(F.col("count") > 1)
     members = checkpoint(join_lookup(variants, measure(shared), ["wildcard", "signature"], "inner"))
     crowded = F.col("count") > bucket_size
-    crowd = members.where(crowded).select("fingerprint").distinct()
+    crowd = fan_out(members.where(crowded).select("fingerprint").distinct(), "fingerprint")
     return _verified_pairs(members.where(~crowded), max_distance).union(_midpoint_links(crowd, max_distance))
 
 
