@@ -26,7 +26,7 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DOT_WORDS, _AT_WORDS = "dot|point|punkt|punto", "at|arobase|arroba"
-_COMMON_ENDINGS = "com|org|net|edu|gov|info|io"
+_COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|ru|jp|cn"
 
 
 class Edit(NamedTuple):
@@ -121,8 +121,8 @@ def _disguised_signs() -> tuple[Transducer, ...]:
         return rf" {inside}|{inside}|_(?i:{words})_|-(?i:{words})-{bare}| (?i:{words}|{re.escape(sign)}) {bare}"
 
     label, dot = r"[A-Za-z0-9]{1,63}(?:-[A-Za-z0-9]{1,63}){0,4}?", disguised(".", _DOT_WORDS, "")
-    # A bare "at" is ordinary prose, unless a domain follows that is itself disguised or has a common ending.
-    sure_dot = rf" ?{bracketed(_DOT_WORDS + '|[.]')}|[ _-](?i:dot)[ _-]"
+    # A bare "at" is ordinary prose, unless a domain follows that has a marked dot or a common ending.
+    sure_dot = rf" ?{bracketed(_DOT_WORDS + '|[.]')}|[_-](?i:dot)[_-]| DOT "
     ending = rf"(?:{sure_dot})[A-Za-z]{{2}}|(?:\.|{dot})(?i:{_COMMON_ENDINGS})(?![\w@])"
     at = disguised("@", _AT_WORDS, rf"(?={label}(?:(?:\.|{dot}){label}){{0,5}}?(?:{ending}))")
     return Transducer(re.compile(at), lambda match: "@"), Transducer(re.compile(dot), lambda match: ".")
