@@ -1,7 +1,6 @@
 """Find the passages of benchmark items in a corpus, by multi-pattern search where the documents lie."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import repeat
 

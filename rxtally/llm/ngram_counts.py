@@ -83,7 +83,7 @@ class CountedCorpus(NamedTuple):
 
 
 def count_ngrams(texts: DataFrame, order: int, block_bytes: int) -> CountedCorpus:
-    """Count the n-grams up to `order` in the rows marked `training`, for use on all rows (`text`, `training`, `row`)."""
+    """Count the n-grams up to `order` in the `text` of the rows marked `training`. `row` is carried along."""
     layout = StructType.fromDDL(
         "size long, train_texts long, train_tokens long, words binary, places binary, offsets binary, training binary"
     ).add("rows", ArrayType(texts.schema["row"].dataType))

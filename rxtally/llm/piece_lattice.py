@@ -33,10 +33,10 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of some words of valid UTF-8, with the forward pass done. Word `w` spans nodes `firsts[w]` to `lasts[w]`.
+    """The lattices of some words of valid UTF-8, with the forward pass done.
 
-    For each node, `forward` is the best score of any path to it, `last_piece` ends that path, and `regret` is how much
-    worse the second best path is.
+    Word `w` spans nodes `firsts[w]` to `lasts[w]`. For each node, `forward` is the best score of any path to it,
+    `last_piece` ends that path, and `regret` is how much worse the second best path is.
     """
 
     def __init__(self, model: PieceModel, trie: PieceTrie, words: Sequence[bytes]):

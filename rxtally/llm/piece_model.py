@@ -4,7 +4,6 @@ import os
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -35,7 +34,7 @@ class PieceModel(NamedTuple):
         if len(ids) and not (0 <= ids.min() and ids.max() < len(self.scores)):
             raise ValueError(f"piece ids must lie between 0 and {len(self.scores) - 1}")
         lengths = np.diff(self.offsets)[ids]
-        spelled: pa.Array = binary_array(self.spellings[ranges(self.offsets[ids], lengths)], offsets_of(lengths)[offsets])
+        spelled = binary_array(self.spellings[ranges(self.offsets[ids], lengths)], offsets_of(lengths)[offsets])
         return [text.removeprefix(self.prefix) for text in spelled.to_pylist()]
 
 
@@ -46,7 +45,8 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     if "://" in path:
-        source = SentencePieceProcessor(model_proto=spark.read.format("binaryFile").load(escape_glob(path)).first().content)
+        stored = spark.read.format("binaryFile").load(escape_glob(path)).first()
+        source = SentencePieceProcessor(model_proto=bytes(stored.content))
     else:
         source = SentencePieceProcessor(model_file=path)
     spellings, ids, byte_ids = [], {}, {}
@@ -62,7 +62,8 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
             ids[spellings[-1]] = number
     probe = "A  ﬁ\n"
     normalised = source.normalize(probe).replace(_SPACE_MARK, " ")
-    if len(byte_ids) < 256 or normalised not in (probe, f" {probe}") or any(b" " in piece.lstrip(b" ") for piece in ids):
+    spans_words = any(b" " in piece.lstrip(b" ") for piece in ids)
+    if len(byte_ids) < 256 or normalised not in (probe, f" {probe}") or spans_words:
         raise ValueError(f"{path} is not a lossless model that splits at spaces")
     return PieceModel(
         np.frombuffer(b"".join(spellings), np.uint8),

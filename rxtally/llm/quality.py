@@ -75,7 +75,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5,
 
 
 def _features(traits: WordTraits, dimensions: int) -> np.ndarray:
-    """Four hashed features of each word: itself, its kinds of characters, its ending and length, and what it repeats."""
+    """Four hashed features per word: itself, its kinds of characters, its ending and length, and what it repeats."""
     kinds = (
         hash_words(traits.vocabulary)[traits.places],
         traits.classes,

@@ -57,4 +57,5 @@ def numbered(texts):
 
 def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
     """A dataset's table as tuples."""
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]

@@ -22,7 +22,8 @@ def profile(text, dimensions=2048):
     codes = [0, *(ord(letter) if letter.isalpha() else 0 for letter in text.lower()), 0]
     total = np.zeros(dimensions)
     for trigram, count in Counter(gram for gram in zip(codes, codes[1:], codes[2:]) if gram[1]).items():
-        first, second, third = 1.0 - 2 * np.unpackbits(letter_bits(np.array(trigram), dimensions).view(np.uint8), axis=1)
+        bits = np.unpackbits(letter_bits(np.array(trigram), dimensions).view(np.uint8), axis=1)
+        first, second, third = 1.0 - 2 * bits
         total += round(16 * count**0.5) * np.roll(first, 128) * np.roll(second, 64) * third
     return total / np.linalg.norm(total)
 

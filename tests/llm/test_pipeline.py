@@ -15,12 +15,14 @@ def dataset(spark, tmp_path_factory):
     junk = [" ".join(f"{word}$$$" for word in prose(seed, 50).split()) for seed in range(60, 70)]
     unwanted = [*junk, clean[0].replace(". ", ".", 1), clean[1].lower(), f"{prose('host', 90)} {LEAK}", None]
     frame(spark, enumerate(clean + unwanted), DOCS).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(1, LEAK), (2, "two words")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, [(1, LEAK), (2, "two words")], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_only_the_clean_documents_are_encoded(spark, dataset):
-    assert_same_rows(values(corpus_pipeline.run(spark, dataset), "doc_id", "round_trip"), [(n, True) for n in range(60)])
+    encoded = values(corpus_pipeline.run(spark, dataset), "doc_id", "round_trip")
+    assert_same_rows(encoded, [(doc_id, True) for doc_id in range(60)])
 
 
 @pytest.mark.parametrize(
