@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rxtally import schema
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 class Stop(Exception):
