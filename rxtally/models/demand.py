@@ -3,8 +3,10 @@
 A sale's expected units are the product of a factor for its class and month, one for its region and one for its year.
 The fit makes expected and actual units add up to the same on every level, which is the Poisson regression estimate.
 
-Given the region and year factors, each season factor is a plain ratio of sums. Spark works those out, and reports
-how far the region and year totals are off; these few factors are then corrected for the next pass.
+Given the region and year factors, each season factor is a plain ratio of sums. Spark works those out, and reports the
+expected units by every two of season, region and year. That is all that a Newton step on the region and year factors
+needs, so a handful of passes suffices however many levels there are and however weakly they are linked. What is
+collected grows with the numbers of classes, regions and years, not with the sales.
 """
 
 from typing import NamedTuple
@@ -13,13 +15,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtally.errors import VerificationError
 from rxtally.operators.sizing import checkpoint
 
 SEASON = ("drug_class", "month")
-# Newton's method needs a column per region and year, and is not used for more of them than this.
-_NEWTON_LEVELS = 64
-# The most and the least by which one of its steps changes the logarithm of a factor.
-_LONGEST_STEP, _SHORTEST_STEP = 4.0, 1e-12
+# The most by which one step changes the logarithm of a factor.
+_LONGEST_STEP = 4.0
+_MOST_PASSES = 200
+# Factors can be traded against each other, which makes Newton's equations singular. This much damping settles them.
+_DAMPING = 1e-12
 
 
 class _Levels(NamedTuple):
@@ -43,22 +47,52 @@ class _Levels(NamedTuple):
         return np.concatenate([regions - np.log(np.exp(regions).mean()), years - years[0]])
 
 
+class _Links(NamedTuple):
+    """A sparse matrix of expected units."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    units: np.ndarray
+
+    def times(self, vector: np.ndarray, size: int = 0) -> np.ndarray:
+        return np.bincount(self.rows, self.units * vector[self.columns], size)
+
+    def transposed(self) -> "_Links":
+        return _Links(self.columns, self.rows, self.units)
+
+
 class _Fit(NamedTuple):
-    """Per region and year: actual and expected units, and the derivatives of the latter by each log factor."""
+    """Actual and expected units per level, and the latter by season and level and by region and year."""
 
     actual: np.ndarray
     expected: np.ndarray
-    slopes: np.ndarray
+    seasons: _Links
+    crossed: _Links
 
     @property
-    def error(self) -> float:
-        return float(np.linalg.norm(self.expected / self.actual - 1))
+    def gaps(self) -> np.ndarray:
+        return self.actual - self.expected
+
+    def response(self, step: np.ndarray) -> np.ndarray:
+        """How the expected units follow a small step: each cell grows with its factors, and its season shrinks back."""
+        size = len(step)
+        grown = self.expected * step + self.crossed.times(step, size) + self.crossed.transposed().times(step, size)
+        season_growth = 2 * self.seasons.times(step) / self.seasons.times(np.ones(size))
+        return grown - self.seasons.transposed().times(season_growth, size) + _DAMPING * self.expected * step
 
     def newton_step(self) -> np.ndarray:
-        # The slopes are singular, because factors can be traded against each other; any solution will do.
-        scale = np.sqrt(self.actual)
-        slopes, gaps = self.slopes / np.outer(scale, scale), (self.actual - self.expected) / scale
-        step = np.linalg.lstsq(slopes, gaps, rcond=1e-12)[0] / scale
+        """The step whose response closes the gaps, by conjugate gradients scaled with the expected units."""
+        step, left = np.zeros(len(self.actual)), self.gaps
+        direction = left / self.expected
+        norm = first_norm = left @ direction
+        for _ in range(20 * len(step)):
+            response = self.response(direction)
+            length = norm / (direction @ response)
+            step, left = step + length * direction, left - length * response
+            norm, last_norm = left @ (left / self.expected), norm
+            if norm <= max(1e-12 * first_norm, 1e-26 * self.actual.sum()):
+                break
+            direction = left / self.expected + norm / last_norm * direction
         return step / max(1.0, np.abs(step).max() / _LONGEST_STEP)
 
 
@@ -71,7 +105,7 @@ def fit_demand_factors(sales: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.sum("units_sold").alias("units"))
     )
     levels = _Levels(*cells.agg(*(F.sort_array(F.collect_set(name)) for name in ("region", "year"))).first())
-    cells = cells.withColumns(levels.indexes())
+    cells = checkpoint(cells.withColumns(levels.indexes()))
     logs = _solve(cells, levels, tolerance) if levels.size else np.zeros(1)
 
     def by_level(season: Column | str, region: Column | str, growth: Column | str) -> Column:
@@ -90,30 +124,17 @@ def fit_demand_factors(sales: DataFrame, tolerance: float = 1e-8) -> DataFrame:
 
 
 def _solve(cells: DataFrame, levels: _Levels, tolerance: float) -> np.ndarray:
-    """Scale the regions and the years to their totals in turn, from as close a start as Newton's method can give.
-
-    Scaling in turn always converges, but it crawls where a class sells in hardly more than one region.
-    """
-    logs = np.zeros(levels.size)
-    logs, fit = _newton(cells, logs, tolerance) if levels.size <= _NEWTON_LEVELS else (logs, _evaluate(cells, logs))
-    in_turn = np.arange(levels.size) < len(levels.regions)
-    while fit.error > tolerance:
-        logs = logs + in_turn * np.log(fit.actual / fit.expected)
-        fit, in_turn = _evaluate(cells, logs), ~in_turn
-    return levels.normalised(logs)
-
-
-def _newton(cells: DataFrame, logs: np.ndarray, tolerance: float) -> tuple[np.ndarray, _Fit]:
-    """Take Newton steps, halving any that does not bring the totals closer, until they fit or no step is left."""
-    fit = _evaluate(cells, logs, with_slopes=True)
-    step = fit.newton_step()
-    while fit.error > tolerance and np.abs(step).max() > _SHORTEST_STEP:
-        trial = _evaluate(cells, logs + step, with_slopes=True)
-        if trial.error < fit.error:
-            logs, fit, step = logs + step, trial, trial.newton_step()
-        else:
-            step = step / 2
-    return logs, fit
+    """Take Newton steps until every level fits. A step that goes well past the best point on its line is halved."""
+    logs, step = np.zeros(levels.size), None
+    fit = _evaluate(cells, logs)
+    for _ in range(_MOST_PASSES):
+        if np.abs(fit.gaps / fit.actual).max() <= tolerance:
+            return levels.normalised(logs)
+        step = fit.newton_step() if step is None else step / 2
+        trial = _evaluate(cells, logs + step)
+        if trial.gaps @ step >= -0.5 * fit.gaps @ step:
+            logs, fit, step = logs + step, trial, None
+    raise VerificationError(f"the demand factors did not reach a tolerance of {tolerance} in {_MOST_PASSES} passes")
 
 
 def _with_factors(cells: DataFrame, logs: np.ndarray) -> DataFrame:
@@ -125,22 +146,25 @@ def _with_factors(cells: DataFrame, logs: np.ndarray) -> DataFrame:
     return cells.withColumns({"region_factor": region, "growth_factor": growth, "season_factor": season_factor})
 
 
-def _evaluate(cells: DataFrame, logs: np.ndarray, with_slopes: bool = False) -> _Fit:
-    """One pass over the cells, which returns one row per region and one per year."""
-    expected = F.expr("row_count * region_factor * growth_factor * season_factor")
-    season = f"OVER (PARTITION BY {', '.join(SEASON)})"
-    slopes = {}
-    for level in range(len(logs) if with_slopes else 0):
-        # Raising a factor raises its own cells, and lowers every cell by that level's share of the cell's season.
-        own = f"int({level} IN (region_index, year_index))"
-        slopes[f"slope_{level}"] = F.expr(f"expected * ({own} - sum(expected * {own}) {season} / sum(units) {season})")
+def _evaluate(cells: DataFrame, logs: np.ndarray) -> _Fit:
+    """One pass over the cells."""
+    levels = ["region_index", "year_index"]
     totals = (
         _with_factors(cells, logs)
-        .withColumn("expected", expected)
-        .withColumns(slopes)
-        .withColumn("level", F.explode(F.array("region_index", "year_index")))
-        .groupBy("level")
-        .sum("units", "expected", *slopes)
+        .withColumn("season", F.xxhash64(*SEASON))
+        .groupingSets([["season", levels[0]], ["season", levels[1]], levels], "season", *levels)
+        .agg(
+            F.sum("units").alias("actual"),
+            F.expr("sum(row_count * region_factor * growth_factor * season_factor)").alias("expected"),
+        )
+        .withColumn("level", F.coalesce(*levels))
+        .toArrow()
+    )
+    by_season, crossed = totals.filter(totals["season"].is_valid()), totals.filter(totals["season"].is_null())
+    season, level, actual, expected = (by_season[name].to_numpy() for name in ("season", "level", "actual", "expected"))
+    return _Fit(
+        np.bincount(level, actual),
+        np.bincount(level, expected),
+        _Links(np.unique(season, return_inverse=True)[1], level, expected),
+        _Links(*(crossed[name].to_numpy() for name in (*levels, "expected"))),
     )
-    table = np.array(sorted(totals.collect()))
-    return _Fit(table[:, 1], table[:, 2], table[:, 3:])

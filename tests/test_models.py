@@ -96,6 +96,17 @@ def test_demand_factors_balance_over_hundreds_of_regions(spark):
     assert_factors_balance(demand.fit_demand_factors(frame(spark, rows)), pd.DataFrame(rows))
 
 
+def test_demand_factors_need_few_passes_for_hundreds_of_barely_linked_regions(spark, monkeypatch):
+    rng, rows, passes, evaluate = random.Random(2), [], [], demand._evaluate
+    for link in range(300):
+        usual = sale(drug_class=str(link), region=str(link), year=2020 + link % 3, units_sold=rng.uniform(20, 99))
+        stray = {"year": rng.randrange(2020, 2023), "region": str(link + 1), "units_sold": rng.uniform(20, 99)}
+        rows += [usual] * 100 + [usual | stray]
+    monkeypatch.setattr(demand, "_evaluate", lambda *arguments: passes.append(1) or evaluate(*arguments))
+    assert_factors_balance(demand.fit_demand_factors(frame(spark, rows)), pd.DataFrame(rows))
+    assert len(passes) <= 15
+
+
 def test_demand_factors_of_a_single_sale(spark):
     assert_factors_balance(demand.fit_demand_factors(frame(spark, [sale()])), pd.DataFrame([sale()]))
 
