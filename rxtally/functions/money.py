@@ -29,6 +29,15 @@ def money_sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(money_sum(amount), F.lit(0))
 
 
+def money_sum_as_double(amount: str) -> Column:
+    """Aggregate: the exact total as a double, for checks that must report even an absurd amount rather than overflow.
+
+    Every amount is split at a power of two. Doubles add its multiples exactly up to a thousand times `MONEY`'s range.
+    """
+    remainder = F.col(amount) % 2**20
+    return F.sum(F.col(amount) - remainder) + money_sum(remainder).cast("double")
+
+
 def money_mean(amount: Column | str) -> Column:
     """Aggregate: the exact total over the number of non-null amounts, as an unrounded decimal."""
     return F.try_divide(money_sum(amount), F.count(amount))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.functions.money import as_doubles, money_sum_or_zero
+from rxtally.functions.money import as_doubles, money_sum_as_double, money_sum_or_zero
 from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.operators.quantiles import Fences
@@ -15,21 +15,11 @@ from rxtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# From here on a double has no paise, and a few such amounts would overflow an exact total.
-_ABSURD_AMOUNT = 1e15
-
 
 def _missing_cells(frame: DataFrame) -> Column:
     return F.count("*") * len(frame.columns) - sum(map(F.count, frame.columns))
 
 
-def _tolerant_total(column: str) -> Column:
-    """Aggregate: the exact total as a double. Absurd amounts show up in it instead of overflowing it."""
-    amount = F.col(column)
-    absurd = F.abs(amount) >= _ABSURD_AMOUNT
-    return money_sum_or_zero(F.when(~absurd, amount)).cast("double") + F.sum(amount * absurd.cast("int"))
-
-
 def report_remaining_nulls(clean: DataFrame, warehouse: Warehouse) -> None:
     """Store the columns that still have nulls as the table `remaining_nulls`, and log a warning for each."""
     warehouse.save("remaining_nulls", null_profile(clean))
@@ -40,7 +30,7 @@ def report_remaining_nulls(clean: DataFrame, warehouse: Warehouse) -> None:
 def validate_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row on the clean table: its size, remaining nulls, repeated ids, totals and ranges."""
     ids = clean.where(F.isnotnull("sale_id")).groupBy("sale_id").count()
-    total = _tolerant_total("revenue")
+    total = money_sum_as_double("revenue")
     gaps = {
         "missing_cells": _missing_cells(clean),
         "missing_ids": F.count_if(F.isnull("sale_id")),

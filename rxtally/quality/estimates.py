@@ -1,27 +1,56 @@
 """Profiles from mergeable sketches, for tables on which the exact ones cost too much."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.functions.numbers import outside_range
+from rxtally.operators.quantiles import Distribution
+from rxtally.session import concurrently
 
-# An estimated quantile is off by at most one part in this many, measured in rank.
-QUANTILE_ACCURACY = 4_000
-# One task merges all sketches of a group, so a very large scan is read by no more tasks than this.
-MOST_SKETCHES = 10_000
+# A sketch is off by at most one part in the first number, measured in rank, and its summary by one in the second.
+QUANTILE_ACCURACY, SUMMARY_POINTS = 4_000, 2_000
+# The sketches of this many scan tasks are merged into one.
+SKETCHES_PER_MERGE = 256
 # A distinct-count sketch has two to the power of this many registers: a standard error of 0.8 %.
 SKETCH_BITS = 14
 
 
+def sketched(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
+    """The approximate distribution of each column's values in each group, by `column_name` and `by`.
+
+    Sketches are merged in two levels. Those of neighbouring scan tasks become one, which is summarised as evenly
+    spaced, weighted points, and the points of all such summaries are ranked exactly. No task gets more with the data.
+    """
+    ranks = F.expr(f"array({', '.join(f'{(point + 1e-4) / SUMMARY_POINTS}D' for point in range(SUMMARY_POINTS))})")
+    summaries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("size"),
+            F.percentile_approx(name, ranks, QUANTILE_ACCURACY).alias("points"),
+        )
+        for name in columns
+    )
+    points = (
+        frame.withColumn("_merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy(*by, "_merge")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(*by, F.inline("summaries"))
+        .select(*by, "column_name", "size", F.posexplode_outer("points").alias("point", "value"))
+        .withColumn("weight", F.expr(f"(point + 1) * size DIV {SUMMARY_POINTS} - point * size DIV {SUMMARY_POINTS}"))
+        .where("weight > 0 OR size = 0")
+    )
+    return Distribution.of(points, "value", ["column_name", *by], "weight")
+
+
 def approx_iqr_fences(frame: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Per column, estimated quartiles and fences, and the exact number of values outside those fences."""
-    sketches = (F.percentile_approx(name, [0.25, 0.75], QUANTILE_ACCURACY) for name in columns)
-    profiles = []
-    for name, quartiles in zip(columns, frame.coalesce(MOST_SKETCHES).agg(*sketches).first()):
-        q1, q3 = (F.lit(quartile).cast("double") for quartile in quartiles or (None, None))
+    found = sketched(frame, columns).quantiles({"q1": 0.25, "q3": 0.75}).collect()
+    quartiles, profiles = {row.column_name: (row.q1, row.q3) for row in found}, []
+    for name in columns:
+        q1, q3 = (F.lit(quartile).cast("double") for quartile in quartiles.get(name, (None, None)))
         lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
         profiles.append(
             F.struct(
@@ -39,16 +68,13 @@ def approx_iqr_fences(frame: DataFrame, columns: Sequence[str], k: float = 1.5)
 
 def approx_group_medians(frame: DataFrame, groups: Mapping[str, str]) -> DataFrame:
     """The estimated median of each column in `groups`, per non-null value of the column that it maps to."""
-    estimates = (
-        frame.where(F.isnotnull(by))
-        .coalesce(MOST_SKETCHES)
-        .groupBy(F.lit(column).alias("column_name"), F.col(by).alias("group_name"))
-        .agg(
-            F.count(column).alias("value_count"),
-            F.percentile_approx(column, 0.5, QUANTILE_ACCURACY).alias("median_value"),
-        )
-        for column, by in groups.items()
-    )
+
+    def medians(column: str, by: str) -> DataFrame:
+        values = frame.where(F.isnotnull(by)).select(F.col(by).alias("group_name"), column)
+        estimated = sketched(values, [column], ["group_name"]).quantiles({"median_value": 0.5})
+        return estimated.select("column_name", "group_name", "value_count", "median_value")
+
+    estimates = concurrently(frame.sparkSession, *(partial(medians, *pair) for pair in groups.items()))
     return reduce(DataFrame.union, estimates)
 
 

@@ -2,7 +2,7 @@
 -- :sales names the clean table.
 FROM IDENTIFIER(:sales)
 |> AGGREGATE
-    sum(revenue::DECIMAL(18, 2))::DECIMAL(21, 2) AS amount,
+    sum(revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS amount,
     count(revenue) AS priced,
     count(sale_id) AS transactions,
     count(DISTINCT rep_name) AS active_reps

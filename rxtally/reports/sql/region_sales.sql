@@ -5,7 +5,7 @@ FROM IDENTIFIER(:sales)
     count(sale_id) AS identified,
     count(revenue) AS priced,
     sum(units_sold) AS units,
-    sum(revenue::DECIMAL(18, 2))::DECIMAL(21, 2) AS amount
+    sum(revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS amount
     GROUP BY region
 |> EXTEND (sum(amount) OVER ())::DECIMAL(21, 2) AS company_amount
 |> SELECT

@@ -2,17 +2,18 @@
 -- :sales names the clean table; :met_from and :near_from are the achievements at which the two better statuses begin.
 --
 -- A rank() window would sort all reps of a region in one task. Instead, revenue is cut into narrow bands, and a rank
--- is 1 plus the reps in higher bands plus those who are higher within the rep's own band.
+-- is 1 plus the reps in higher bands plus those who are higher within the rep's own band. Every step keeps both
+-- totals, so that all of them share one scan of the sales.
 WITH reps AS (
     FROM IDENTIFIER(:sales)
     |> AGGREGATE
-        sum(revenue::DECIMAL(18, 2))::DECIMAL(21, 2) AS actual,
-        sum(target_revenue::DECIMAL(18, 2))::DECIMAL(21, 2) AS target
+        sum(revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS actual,
+        sum(target_revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS target
         GROUP BY rep_name, manager, region
 ),
 ties AS (
     FROM reps
-    |> AGGREGATE count(*) AS tied GROUP BY region, actual
+    |> AGGREGATE count(*) AS tied GROUP BY region, actual, target
     |> EXTEND floor(sign(actual) * log1p(abs(actual)) * 4096) AS band
 ),
 bands AS (
@@ -22,21 +23,22 @@ bands AS (
 ),
 ranks AS (
     FROM ties
-    |> EXTEND sum(tied) OVER (PARTITION BY region, band ORDER BY actual DESC) - tied AS higher_in_band
+    |> EXTEND sum(tied) OVER (PARTITION BY region, band ORDER BY actual DESC)
+        - sum(tied) OVER (PARTITION BY region, band ORDER BY actual DESC RANGE CURRENT ROW) AS higher_in_band
     |> AS own
     |> JOIN bands ON own.region <=> bands.region AND own.band <=> bands.band
-    |> SELECT own.region, actual, (1 + in_higher_bands + higher_in_band)::INT AS rank
+    |> SELECT own.region, actual, target, (1 + in_higher_bands + higher_in_band)::INT AS rank
 )
 FROM reps
-|> JOIN ranks ON reps.region <=> ranks.region AND reps.actual <=> ranks.actual
+|> JOIN ranks ON reps.region <=> ranks.region AND reps.actual <=> ranks.actual AND reps.target <=> ranks.target
 |> SELECT
     rank,
     rep_name,
     manager,
     reps.region,
     reps.actual::DOUBLE AS actual_revenue,
-    target::DOUBLE AS target_revenue,
-    (100 * round(try_divide(reps.actual, target), 3))::DOUBLE AS achievement_pct
+    reps.target::DOUBLE AS target_revenue,
+    (100 * round(try_divide(reps.actual, reps.target), 3))::DOUBLE AS achievement_pct
 |> EXTEND
     if(achievement_pct >= :met_from, 'Target Met', if(achievement_pct >= :near_from, 'Near Target', 'Below Target'))
     AS performance_status

@@ -144,3 +144,14 @@ def test_estimates_of_many_reps_are_close_and_ignore_order_and_repeats(spark):
     assert np.allclose([row[-1] for row in once], 20_000, rtol=0.03)
     repeated = sales.union(sales).repartition(1).sortWithinPartitions(F.xxhash64("rep_name"))
     assert_same_rows(estimates.approx_active_reps(repeated).select(*keys), once)
+
+
+def test_sketches_keep_their_bounds_when_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 3)
+    rows = spark.range(300_000, numPartitions=20).selectExpr("'A' AS g", "pow(id % 99991, 2) + id DIV 1000 AS x")
+    column, profile = rows.toPandas().x, estimates.approx_iqr_fences(rows, ["x"]).first()
+    assert_within_rank(profile.q1, column, 0.25)
+    assert_within_rank(profile.q3, column, 0.75)
+    median = estimates.approx_group_medians(rows, {"x": "g"}).first()
+    assert median.value_count == 300_000
+    assert_within_rank(median.median_value, column, 0.5)
