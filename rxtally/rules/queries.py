@@ -61,9 +61,9 @@ def number_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.number_sales(_orders(spark, data_dir).select("volume_id"))
 
 
-def plan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned orders as complete sales rows, with every planning rule applied."""
-    return volumes.plan_sales(_orders(spark, data_dir), MasterData.read(spark, data_dir))
+def plan_sales(spark: SparkSession, data_dir: str, noise_seed: int | None = None) -> DataFrame:
+    """The planned orders as complete sales rows, with every planning rule applied and, by default, no noise."""
+    return volumes.plan_sales(_orders(spark, data_dir), MasterData.read(spark, data_dir), noise_seed=noise_seed)
 
 
 def sample_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,15 +71,18 @@ def number_sales(orders: DataFrame) -> DataFrame:
     return numbered.withColumn("sale_id", format_id(F.col("sequence_no")))
 
 
-def plan_sales(orders: DataFrame, master: MasterData, seed: int = ASSIGNMENT_SEED) -> DataFrame:
+def plan_sales(
+    orders: DataFrame, master: MasterData, seed: int = ASSIGNMENT_SEED, noise_seed: int | None = None
+) -> DataFrame:
     """Apply every planning rule, giving rows of the sales schema on which any report can run.
 
-    Each order gets an id, a rep, a channel, adjusted units and a target. What cannot be looked up stays null.
+    Each order gets an id, a rep, a channel, adjusted units and a target. What cannot be looked up stays null. `seed`
+    draws the reps and channels. Units and targets vary at random only if `noise_seed` is given.
     """
     assigned = checkpoint(assign_channels(assign_reps(orders, master.roster, seed), seed=seed))
     return (
-        number_sales(apply_factors(enrich_volumes(assigned, master), seed))
+        number_sales(apply_factors(enrich_volumes(assigned, master), noise_seed))
         .withColumns({"units_sold": F.col("planned_units").cast("double"), "revenue": F.col("planned_revenue")})
-        .withColumn("target_revenue", sale_target(seed))
+        .withColumn("target_revenue", sale_target(noise_seed))
         .select(*SALES_COLUMNS)
     )

@@ -115,7 +115,7 @@ def test_defects_fill_in_order_while_rows_last(spark):
 
 
 def test_planned_sales_are_complete_rows_within_the_noise_of_the_rules(spark, small_dir):
-    planned = queries.plan_sales(spark, small_dir)
+    planned = queries.plan_sales(spark, small_dir, noise_seed=42)
     assert planned.dtypes == [(field.name, field.dataType.simpleString()) for field in SALES]
     rows = (
         planned.join(queries.number_sales(spark, small_dir), "sale_id")
@@ -131,3 +131,11 @@ def test_planned_sales_are_complete_rows_within_the_noise_of_the_rules(spark, sm
         assert row.revenue == pytest.approx(row.units_sold * row.unit_price, abs=0.006)
         multiple = {1.5: 0.95, 1.0: 1.05, 0.7: 1.15}[row.tier]
         assert 0.919 < row.target_revenue / (row.revenue * multiple) < 1.081
+
+
+def test_planned_sales_have_no_noise_by_default(spark, small_dir):
+    with_rep = read_table(spark, small_dir, "base_volumes").where("rep_name IS NOT NULL").select("volume_id")
+    orders = queries.apply_factors(spark, small_dir).join(with_rep, "volume_id")
+    planned = queries.plan_sales(spark, small_dir).join(queries.number_sales(spark, small_dir), "sale_id")
+    rows = planned.join(orders, "volume_id").collect()
+    assert rows and all((row.units_sold, row.revenue) == (row.planned_units, row.planned_revenue) for row in rows)
