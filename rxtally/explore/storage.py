@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally import schema
@@ -12,6 +12,7 @@ from rxtally.quality.profiling import describe_table
 from rxtally.quality.queries import clean_sales
 from rxtally.sources.csv_files import read_csv, write_csv
 from rxtally.sources.datasets import read_sales, read_table
+from rxtally.sources.deliveries import NULL_TOKENS
 from rxtally.sources.warehouse import Warehouse
 
 
@@ -19,14 +20,16 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean sales as CSV files, and return them as read back."""
     folder = csv_folder(Warehouse.scratch(spark), CLEAN_TABLE)
     write_csv(clean_sales(spark, data_dir), folder)
-    return read_csv(spark, folder, schema.SALES)
+    return read_csv(spark, folder, schema.SALES, multi_line=True)
 
 
 def describe_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader without the schema makes of the raw sales' CSV export: its shape and inferred column types."""
     folder = csv_folder(Warehouse.scratch(spark), RAW_TABLE)
-    write_csv(read_sales(spark, data_dir), folder)
-    return describe_table(read_csv(spark, folder))
+    sales, seen = read_sales(spark, data_dir), Observation()
+    texts = F.concat_ws("", *(name for name, kind in sales.dtypes if kind == "string"))
+    write_csv(sales.observe(seen, F.count_if(texts.rlike(r"[\r\n]")).alias("line_breaks")), folder)
+    return describe_table(read_csv(spark, folder, null_tokens=NULL_TOKENS, multi_line=seen.get["line_breaks"] > 0))
 
 
 def store_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def fill_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the raw table empty from its declared schema, insert the sales, and return it as read back."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create(RAW_TABLE, schema.SALES)
-    read_sales(spark, data_dir).write.insertInto(warehouse.qualified(RAW_TABLE))
+    warehouse.insert(RAW_TABLE, read_sales(spark, data_dir))
     return warehouse.table(RAW_TABLE)
 
 

@@ -30,13 +30,17 @@ def sourced_sales_table(spark: SparkSession, folder: str, booked: DataFrame) ->
 def append_deliveries(table: CommitTable, landing: str, quarantine_folder: str) -> int:
     """Append the accepted lines of those files in `landing` that `table` does not hold yet; return its row count.
 
-    The table and the quarantine each record their files in their own rows and grow by single commits. So there is no
-    separate list of loaded files that a stop could leave out of step.
+    Files that are loaded already are not opened. The table and the quarantine each record their files in their own
+    rows and grow by single commits, so a stop at any point neither loses a line nor repeats one.
     """
     spark = table.spark
     quarantine = CommitTable(spark, quarantine_folder, deliveries.REJECTED_LINES)
     before = table.read()
-    lines = _without_files(deliveries.read_lines(spark, landing), before.withColumnRenamed("source_file", "file_name"))
+    # These paths are a part of the folder's listing, which Spark holds in memory anyway.
+    new_files = _without_files(deliveries.list_files(spark, landing), loaded_files(table)).select("path").collect()
+    if not new_files:
+        return before.count()
+    lines = deliveries.read_lines(spark, landing, paths=[row.path for row in new_files])
     judged = store_columnar(deliveries.judge_lines(lines))
     rejected = _without_files(deliveries.rejected_lines(judged), quarantine.read())
     accepted = deliveries.accepted_sales(judged).withColumnRenamed("file_name", "source_file")
@@ -52,6 +56,16 @@ def append_deliveries(table: CommitTable, landing: str, quarantine_folder: str)
     return total
 
 
+def loaded_files(table: CommitTable) -> DataFrame:
+    """The `file_name` of every delivery in `table`, from a list that is first caught up with the latest commits."""
+    names = CommitTable(table.spark, f"{table.path}/_loaded_files", T.StructType().add("file_name", "string"))
+    listed, committed = names.next_number(), table.next_number()
+    if listed < committed:
+        latest = table.written_since(listed).where(F.isnotnull("source_file"))
+        names.commit(latest.select(F.col("source_file").alias("file_name")).distinct(), committed - 1)
+    return names.read()
+
+
 def reconcile_deliveries(delivered: DataFrame, booked: DataFrame) -> DataFrame:
     """Per delivered sale id, whether it is 'new', the 'same' as booked or 'changed' in some version."""
     arrived = checkpoint(delivered.where(F.isnotnull("sale_id")).select(*SALES_COLUMNS))

@@ -81,3 +81,8 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame with the columns of `schema` that the optimizer knows to have no rows."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def quoted(name: str) -> str:
+    """Any column name in the form that Spark takes literally."""
+    return "`" + name.replace("`", "``") + "`"

@@ -4,7 +4,9 @@ Files are read as lines and split with `from_csv`. Spark's CSV source would drop
 others, whereas here every line is accounted for and a rejected one can be quarantined unchanged.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -37,29 +39,71 @@ REJECTED_LINES = StructType().add("file_name", "string").add("reason", "string")
 # Spark's CSV parser fails the whole job on a line with more fields than this.
 _PARSER_FIELD_LIMIT = 20_480
 
+# A delivery whose name is not of this form gets a folder named by digest, and an entry in this table beside it.
+_PATH_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+_RENAMED = "_renamed"
+
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Restore deliveries that were archived line by line to a new landing folder.
 
-    Each becomes a subfolder `file_name=<name>`, so that many tasks can write the parts of a large one.
+    Each becomes a subfolder `file_name=<name>`, so that many tasks can write the parts of a large one. Any name will
+    do, even one that is empty or too long for a path.
     """
-    ordered = archive.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
-    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    unsafe, names = ~F.col("file_name").rlike(_PATH_SAFE_NAME), Observation()
+    folder_name = F.when(unsafe, F.concat(F.lit("~"), F.sha2("file_name", 256))).otherwise(F.col("file_name"))
+    (
+        archive.repartitionByRange("file_name", "line_id")
+        .observe(names, F.count_if(unsafe).alias("unsafe"))
+        .withColumn("file_name", folder_name)
+        .sortWithinPartitions("file_name", "line_id")
+        .select("file_name", "line_text")
+        .write.partitionBy("file_name")
+        .text(folder)
+    )
+    if names.get.get("unsafe"):
+        renamed = archive.where(unsafe).select(folder_name.alias("file_name"), F.col("file_name").alias("true_name"))
+        renamed.distinct().write.parquet(f"{folder}/{_RENAMED}/names")
 
 
-def read_lines(spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    folder: str,
+    reader: DataFrameReader | DataStreamReader | None = None,
+    paths: Sequence[str] | None = None,
+) -> DataFrame:
     """`file_name` and `line_text` of every line in a landing folder; as a stream if `reader` is a stream reader.
 
-    The folder holds either plain files, or one subfolder of parts per delivery as `unpack_archive` writes them.
+    The folder holds either plain files, or one subfolder of parts per delivery as `unpack_archive` writes them. With
+    `paths` from `list_files`, no other file is opened.
     """
+    lines = _with_file_names((reader or spark.read).format("text"), spark, folder, "value string", paths)
+    return spread(lines.select("file_name", F.col("value").alias("line_text")))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every file in a landing folder, with the `file_name` of its delivery. No file is opened."""
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    return _with_file_names(spark.read.format("binaryFile"), spark, folder, layout).select("file_name", "path")
+
+
+def _with_file_names(
+    reader: DataFrameReader | DataStreamReader,
+    spark: SparkSession,
+    folder: str,
+    layout: str,
+    paths: Sequence[str] | None = None,
+) -> DataFrame:
     if not files.exists(spark, folder):
         raise MissingInputError(f"there is no landing folder {folder}")
-    reader = reader or spark.read
-    if files.any_match(spark, folder, "file_name=*"):
-        lines = reader.schema("value string, file_name string").text(folder)
-    else:
-        lines = reader.text(folder).withColumn("file_name", _decode_uri(F.col("_metadata.file_name")))
-    return spread(lines.select("file_name", F.col("value").alias("line_text")))
+    source = folder if paths is None else list(map(files.escape_glob, paths))
+    if not files.first_entry(spark, folder).startswith("file_name="):
+        return reader.load(source, schema=layout).withColumn("file_name", _decode_uri(F.col("_metadata.file_name")))
+    rows = reader.load(source, schema=f"{layout}, file_name string", basePath=folder)
+    if not files.exists(spark, f"{folder}/{_RENAMED}"):
+        return rows
+    named = rows.join(spark.read.parquet(f"{folder}/{_RENAMED}/names"), "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("true_name", "file_name"))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -70,8 +114,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     layout = ", ".join(f"{name} string" for name in (*SALES_COLUMNS, "_malformed"))
     fields = F.from_csv(F.when(parsable, line), layout, {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
     is_record = parsable & F.isnull("_malformed") & ~line.isin("", HEADER)
-    split = lines.select("file_name", "line_text", _once(fields))
-    return split.select("file_name", "line_text", is_record.alias("is_record"), *map(_unless_null_token, SALES_COLUMNS))
+    split = lines.select("*", _once(fields))
+    return split.select(*lines.columns, is_record.alias("is_record"), *map(_unless_null_token, SALES_COLUMNS))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -93,7 +137,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .select("*", _once(typed))
         .withColumns({"verdict": verdict, "unreadable_numbers": unreadable})
         .withColumn("line_text", F.when(F.col("verdict") != ACCEPTED, F.col("line_text")))
-        .select("file_name", "verdict", "line_text", *SALES_COLUMNS, "unreadable_numbers")
+        .select(*lines.columns, "verdict", *SALES_COLUMNS, "unreadable_numbers")
     )
 
 

@@ -26,7 +26,7 @@ def _typed(name: str, text: str) -> str:
 
 
 SPLIT_LINES = f"""
-    SELECT file_name, line_text IN ('', '{",".join(SALES_COLUMNS)}') AS skipped,
+    SELECT line_id, file_name, line_text IN ('', '{",".join(SALES_COLUMNS)}') AS skipped,
         [if(f IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null'), NULL, f) FOR f IN
             [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
              FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]] AS fields

@@ -33,9 +33,14 @@ def glob(spark: SparkSession, folder: str, pattern: str, reverse: bool = False)
     return (status.getPath().toString() for status in (reversed(statuses) if reverse else statuses))
 
 
-def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether anything under `folder` matches `pattern`."""
-    return len(_statuses(spark, folder, pattern)) > 0
+def first_entry(spark: SparkSession, folder: str) -> str:
+    """The name of any one entry of a folder that is not hidden, or empty text. The rest are not listed."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return name
+    return ""
 
 
 def check_replaceable(spark: SparkSession, folder: str) -> None:

@@ -41,7 +41,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """Export the raw sales as CSV files, and return them as read back."""
     folder = (warehouse or Warehouse.scratch(spark)).path("sales_export")
     csv_files.write_csv(read_sales(spark, data_dir), folder)
-    return csv_files.read_csv(spark, folder, SALES)
+    return csv_files.read_csv(spark, folder, SALES, multi_line=True)
 
 
 def load_master_data(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,36 +1,49 @@
 """Catalog tables: a namespace whose Parquet tables lie in one folder.
 
-Beside each table lies a receipt, which is written only after the table's row count was verified. It tells a finished
-table from a half-written one, and lets a session without a metastore put the table back into its catalog.
+Every write goes to a new folder. Only after its row count is verified does a receipt make it part of the table, so a
+failed write leaves the table as it was. Receipts also let a session without a metastore put the tables back into its
+catalog. Nothing is deleted: `superseded_folders` lists what a retention job may expire.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.errors import MissingInputError, VerificationError
-from rxtally.schema import empty_frame
+from rxtally.schema import empty_frame, quoted
 from rxtally.session import concurrently, scratch_folder
 from rxtally.sources import files
 
 log = logging.getLogger(__name__)
 
+_FOLDER_PREFIX = "rows-"
+# Receipts are written to two files in turn, so that a stop in the middle of one leaves the one before it.
+_RECEIPT_FILES = 2
+
 
 class Receipt(NamedTuple):
-    """What was saved. `version` is new with every save."""
+    """A state of a table: the `number` of writes before it, the subfolders that hold its rows, and a job's `notes`."""
 
-    version: str
+    number: int
+    folders: list[str]
     rows: int
     schema: dict
     partition_by: list[str]
+    notes: dict[str, Any]
+
+    @property
+    def version(self) -> str:
+        """Text that is new with every write."""
+        return self.folders[-1]
 
 
 @dataclass
@@ -86,32 +99,35 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         expected_rows: int | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> int:
-        """Create or replace a table and return its row count. Fails unless reading it back gives `expected_rows`,
-        by default as many as went into the write.
+        """Create or replace a table and return its row count. Fails, and keeps the old table, unless reading the new
+        one back gives `expected_rows`, by default as many as went into the write.
 
         A filter on a `partition_by` column opens only the matching folders. Each file is sorted by `sort_by`, so that
-        Parquet's statistics let filters on those columns skip data.
+        Parquet's statistics let filters on those columns skip data. `notes` are kept in the receipt.
         """
-        layout = [*partition_by, *sort_by]
-        incoming = Observation()
-        rows = rows.observe(incoming, F.count("*").alias("rows"))
-        if layout:
-            rows = rows.sortWithinPartitions(*layout)
+        folder, written = self._write(name, rows, partition_by, sort_by, expected_rows)
+        earlier = self.receipt(name)
+        number = earlier.number + 1 if earlier else 0
+        schema = rows.schema.jsonValue()
+        self._publish(name, Receipt(number, [folder], written, schema, list(partition_by), dict(notes or {})))
+        return written
 
-        files.check_replaceable(self.spark, self.path(name))
-        # An earlier table is withdrawn first, so that nothing vouches for a rewrite that stops halfway.
-        files.write_text(self.spark, self._receipt_path(name), "")
-        self._unregister(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=list(partition_by))
-        if expected_rows is None:
-            expected_rows = incoming.get["rows"]
-        receipt = Receipt(uuid.uuid4().hex, expected_rows, rows.schema.jsonValue(), list(partition_by))
-        self._register(name, receipt)
-        self.verify(name, receipt.rows)
-        files.write_text(self.spark, self._receipt_path(name), json.dumps(receipt._asdict()))
-        return receipt.rows
+    def insert(self, name: str, rows: DataFrame) -> int:
+        """Add rows to a table, matching columns by name, and return its verified row count. All go in or none.
+
+        Only the new rows are written, except that a partitioned table is laid out anew.
+        """
+        stored, earlier = self.table(name), self.receipt(name)
+        rows = rows.select(*map(quoted, stored.columns)).to(stored.schema)
+        if earlier.partition_by:
+            return self.save(name, stored.union(rows), earlier.partition_by, notes=earlier.notes)
+        folder, written = self._write(name, rows)
+        total = earlier.rows + written
+        self._publish(name, earlier._replace(number=earlier.number + 1, folders=[*earlier.folders, folder], rows=total))
+        self.verify(name, total)
+        return total
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Save several tables side by side."""
@@ -119,22 +135,26 @@ class Warehouse:
 
     def verify(self, name: str, expected_rows: int) -> None:
         """Read back a table's row count and fail unless it is `expected_rows`."""
-        found = self.spark.table(self.qualified(name)).count()
-        if found != expected_rows:
-            raise VerificationError(f"table '{name}' holds {found} rows instead of {expected_rows}")
-        log.info("table %s.%s holds %d rows", self.namespace, name, found)
+        _check_count(name, self.spark.table(self.qualified(name)), expected_rows)
 
     def receipt(self, name: str) -> Receipt | None:
-        """The receipt of a table's last save, or None unless that save finished."""
-        try:
-            return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(name))))
-        except json.JSONDecodeError:
-            return None
+        """The receipt of a table's last finished write, or None if there was none."""
+        found = []
+        for number in range(_RECEIPT_FILES):
+            with suppress(json.JSONDecodeError):
+                found.append(Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(name, number)))))
+        return max(found, key=lambda receipt: receipt.number, default=None)
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of a table's earlier and failed writes. Ask while nothing is writing to it."""
+        receipt = self.receipt(name)
+        folders = files.glob(self.spark, self.path(name), f"{_FOLDER_PREFIX}*")
+        return [folder for folder in folders if not receipt or folder.rpartition("/")[2] not in receipt.folders]
 
     def reopen(self, name: str) -> Receipt | None:
         """Put a table of an earlier run into the catalog and return its receipt; None unless it is there in full."""
         receipt = self.receipt(name)
-        if receipt is None or not files.exists(self.spark, self.path(name)):
+        if not receipt or not all(files.exists(self.spark, self.path(f"{name}/{part}")) for part in receipt.folders):
             return None
         self._unregister(name)
         self._register(name, receipt)
@@ -145,11 +165,36 @@ class Warehouse:
 
     def reopen_all(self) -> None:
         """Put every finished table in the folder into the catalog."""
-        for path in files.glob(self.spark, self.root, "_receipts/*.json"):
-            self.reopen(path.rpartition("/")[2].removesuffix(".json"))
+        for path in files.glob(self.spark, self.root, "_receipts/*"):
+            self.reopen(path.rpartition("/")[2])
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        expected_rows: int | None = None,
+    ) -> tuple[str, int]:
+        """Write to a new subfolder of the table's, and return its name and its verified row count."""
+        folder, incoming = f"{_FOLDER_PREFIX}{uuid.uuid4().hex}", Observation()
+        path = self.path(f"{name}/{folder}")
+        rows = rows.observe(incoming, F.count("*").alias("rows"))
+        if layout := [*partition_by, *sort_by]:
+            rows = rows.sortWithinPartitions(*layout)
+        rows.write.parquet(path, partitionBy=list(partition_by))
+        written = incoming.get["rows"] if expected_rows is None else expected_rows
+        _check_count(name, self.spark.read.schema(rows.schema).parquet(path), written)
+        return folder, written
+
+    def _publish(self, name: str, receipt: Receipt) -> None:
+        files.write_text(self.spark, self._receipt_path(name, receipt.number), json.dumps(receipt._asdict()))
+        self._unregister(name)
+        self._register(name, receipt)
+        log.info("table %s.%s holds %d rows", self.namespace, name, receipt.rows)
 
-    def _receipt_path(self, name: str) -> str:
-        return self.path(f"_receipts/{name}.json")
+    def _receipt_path(self, name: str, number: int) -> str:
+        return self.path(f"_receipts/{name}/{number % _RECEIPT_FILES}.json")
 
     def _unregister(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
@@ -158,12 +203,18 @@ class Warehouse:
         """Create the catalog's entry. It only points at the files, so dropping it leaves them alone."""
         table, columns = self.qualified(name), StructType.fromJson(receipt.schema).toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(receipt.partition_by)})" if receipt.partition_by else ""
-        location = _sql_text(self.path(name))
+        folders = receipt.version if len(receipt.folders) == 1 else "{" + ",".join(receipt.folders) + "}"
+        location = _sql_text(self.path(f"{name}/{folders}"))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_sql_text(self.root)}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
         if receipt.partition_by:
             self.spark.catalog.recoverPartitions(table)
 
 
+def _check_count(name: str, stored: DataFrame, expected_rows: int) -> None:
+    if (found := stored.count()) != expected_rows:
+        raise VerificationError(f"table '{name}' holds {found} rows instead of {expected_rows}")
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

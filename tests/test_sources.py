@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from rxtally.errors import MissingInputError, VerificationError
 from rxtally.explore.storage import describe_csv_export
-from rxtally.schema import SALES, SALES_COLUMNS
-from rxtally.sources import deliveries, queries
+from rxtally.schema import CSV_LINES, SALES, SALES_COLUMNS
+from rxtally.sources import deliveries, files, queries
 from rxtally.sources.commit_table import CommitTable
 from rxtally.sources.csv_files import read_csv, write_csv
 from rxtally.sources.master_data import MasterData
 from rxtally.sources.sql_files import run_sql_file
-from tests.helpers import assert_same_rows, frame, plan_of, sale, values
+from rxtally.sources.warehouse import Warehouse
+from tests.helpers import assert_same_rows, frame, plan_of, sale, settings, values
 from tests.odd_dataset import csv_line
 
 # Made-up names with everything that tends to break a CSV file.
@@ -29,7 +30,8 @@ def test_csv_round_trip_keeps_awkward_text_and_every_digit(spark, tmp_path):
     rows = [sale(text, manager=text) for text in AWKWARD_TEXTS]
     rows += [sale(None, "0001-01-01", units_sold=0.1 + 0.2, unit_price=1e-300, revenue=123456789012.34)] * 2
     write_csv(frame(spark, [*rows, sale("", target_revenue=None)]), str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), SALES), [*rows, sale(None, target_revenue=None)], tolerance=0)
+    back = read_csv(spark, str(tmp_path), SALES, multi_line=True)
+    assert_same_rows(back, [*rows, sale(None, target_revenue=None)], tolerance=0)
 
 
 def test_other_tools_can_read_the_export(spark, tmp_path):
@@ -164,3 +166,60 @@ def test_a_failed_commit_leaves_the_old_table(spark, tmp_path):
     table.commit(frame(spark, [sale("new")]))
     assert table.read().columns == list(SALES_COLUMNS)
     assert_same_rows(table.read(), [sale("old"), sale("new")])
+
+
+def test_finding_the_latest_commits_does_not_list_the_old_ones(spark, tmp_path, monkeypatch):
+    table = CommitTable(spark, str(tmp_path), PAIRS, compact_after=2)
+    numbers = (0, 99, 100, 9_999, 10_000, 1_234_567)
+    for number in numbers:
+        table.commit(frame(spark, [("a", number)], PAIRS), number)
+    assert_same_rows(table.read(), [("a", number) for number in numbers])
+    glob, listed = files.glob, []
+    monkeypatch.setattr(files, "glob", lambda *where, **how: listed.extend(glob(*where)) or glob(*where, **how))
+    assert table.next_number() == 1_234_568
+    assert sum(path.endswith("_SUCCESS") for path in listed) == 1
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_bytes(b"k,x\r\n" + b"some text,1\r\n" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_csv(spark, str(tmp_path), PAIRS)
+        assert rows.rdd.getNumPartitions() > 5 and values(rows.agg(F.sum("x"))) == [(5000,)]
+
+
+@pytest.mark.parametrize("schema", [PAIRS, None])
+def test_null_tokens_are_null_in_every_column(spark, tmp_path, schema):
+    (tmp_path / "gaps.csv").write_text("k,x\nNA,1\nna,NaN\n,NA\n")
+    rows = read_csv(spark, str(tmp_path), schema, null_tokens=["NA", "NaN"])
+    assert rows.schema == PAIRS and values(rows) == [(None, 1), ("na", None), (None, None)]
+
+
+def test_deliveries_keep_names_that_no_path_could_hold(spark, tmp_path):
+    names = ["", "x" * 300, "../up", "_hidden", "a b/é%20*", "007", "__HIVE_DEFAULT_PARTITION__", "plain.csv"]
+    archive = frame(spark, [(number, name, f"line {number}") for number, name in enumerate(names)], CSV_LINES)
+    deliveries.unpack_archive(archive, str(tmp_path / "landing"))
+    assert_same_rows(deliveries.read_lines(spark, str(tmp_path / "landing")), archive.drop("line_id"))
+
+
+def test_inserted_rows_survive_reopening(spark, warehouse):
+    warehouse.create("pairs", PAIRS)
+    assert warehouse.insert("pairs", frame(spark, [("a", 1)], PAIRS)) == 1
+    later = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_later")
+    assert later.reopen("pairs").rows == 1
+    assert later.insert("pairs", frame(spark, [(2, "b"), (2, "b")], "x int, k string")) == 3
+    assert_same_rows(spark.table(later.qualified("pairs")), [("a", 1), ("b", 2), ("b", 2)])
+
+
+def test_a_failed_save_or_insert_leaves_the_old_table(spark, warehouse):
+    warehouse.save("numbers", spark.range(3))
+    fails_midway = spark.range(8).selectExpr("if(id < 7, id, raise_error('lost')) AS id")
+    for write in (warehouse.save, warehouse.insert):
+        with pytest.raises(PySparkException):
+            write("numbers", fails_midway)
+    with pytest.raises(VerificationError):
+        warehouse.save("numbers", spark.range(5), expected_rows=6)
+    # A stop while the next receipt was being written.
+    files.write_text(spark, warehouse.path("_receipts/numbers/1.json"), '{"number": 1, "fol')
+    assert warehouse.reopen("numbers").rows == 3
+    assert_same_rows(warehouse.table("numbers"), spark.range(3))
+    assert warehouse.superseded_folders("numbers")
