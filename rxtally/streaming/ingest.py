@@ -1,24 +1,33 @@
 """Load CSV deliveries as they land, dropping exact duplicates across files."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxtally.schema import SALES
+from rxtally.operators.sizing import checkpoint
+from rxtally.schema import MEASURE_COLUMNS, SALES
 from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
 from rxtally.streaming import runner
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the micro-batch in which it first arrives. Needs the update output mode.
+def without_repeated_records(judged: DataFrame) -> DataFrame:
+    """A stream of judged lines with every rejected line, and each different accepted record when it first arrives.
 
-    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges them before the shuffle, and
-    since `current_timestamp` is fixed for a micro-batch, it can tell whether an earlier batch had the row.
+    The state holds a 16-byte digest per record rather than its columns. Copies are thinned out before the shuffle, so
+    a record that fills whole files does not flood one task.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))
+
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    fields = ((F.col(name) + 0.0).alias(name) if name in MEASURE_COLUMNS else name for name in SALES.names)
+    identity = F.when(F.col("verdict") == deliveries.ACCEPTED, F.to_json(F.struct(*fields))).otherwise(F.expr("uuid()"))
+    digested = judged.withColumn("_digest", F.substring(F.unhex(F.sha2(identity, 256)), 1, 16))
+    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 class CsvIngest:
@@ -29,20 +38,21 @@ class CsvIngest:
         self.sales = CommitTable(spark, f"{folder}/sales", SALES)
         self.quarantine = CommitTable(spark, f"{folder}/{deliveries.QUARANTINE}", deliveries.REJECTED_LINES)
 
-    def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow a stream of delivered lines, with one query for each table."""
-        judged = deliveries.judge_lines(lines)
-        new_sales = first_arrivals(deliveries.accepted_sales(judged).drop("file_name"))
-        rejected = deliveries.rejected_lines(judged)
-        return [
-            runner.start(new_sales, f"{self.folder}/checkpoints/sales", self.sales.commit, every),
-            runner.start(rejected, f"{self.folder}/checkpoints/quarantine", self.quarantine.commit, every),
-        ]
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of delivered lines, parsing each once."""
+        arrivals = without_repeated_records(deliveries.judge_lines(lines))
+        return runner.start(arrivals, f"{self.folder}/checkpoint", self.apply_batch, every)
+
+    def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch to both tables. A table that has the batch already ignores it."""
+        stored = checkpoint(arrivals)
+        self.quarantine.commit(deliveries.rejected_lines(stored), batch_id)
+        self.sales.commit(deliveries.accepted_sales(stored), batch_id)
 
     def follow(self, landing: str, every: str | None = None) -> None:
         """Load a landing folder until caught up or, with `every`, until a query is stopped or fails."""
         spark = self.sales.spark
-        runner.await_all(self.start(deliveries.read_lines(spark, landing, runner.file_reader(spark)), every))
+        runner.await_all([self.start(deliveries.read_lines(spark, landing, runner.file_reader(spark)), every)])
 
     def read(self) -> DataFrame:
         """The records stored so far."""

@@ -5,17 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rxtally.functions.bands import achievement
 from rxtally.functions.money import as_doubles, money_sum_or_zero
 from rxtally.operators.sizing import checkpoint
-from rxtally.plans.merging import VERSION_COLUMNS, deciding_messages
 from rxtally.schema import FEED, empty_frame
-from rxtally.session import concurrently
 from rxtally.sources.commit_table import CommitTable
 from rxtally.streaming import runner
+from rxtally.streaming.changes import signed_changes
 
 
 class Rollup(NamedTuple):
@@ -46,43 +44,33 @@ def plus_stored(table: CommitTable, changes: DataFrame, batch_id: int) -> DataFr
 class RunningTotals:
     """Keeps `totals`: per group, the `transactions` and amounts of the sales as they currently stand.
 
-    A streaming aggregate cannot take a row back, but a correction has to leave its old group. So `versions` records
-    what each sale last contributed, and a micro-batch adds its new versions and subtracts those they replace.
+    A streaming aggregate cannot take a row back, but a correction has to leave its old group. So the stream's state
+    remembers what each sale last contributed, and a micro-batch adds its new versions and subtracts those they
+    replace. It touches only the state of its own sales, never the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rollup: Rollup):
         self.folder = folder
         self.rollup = rollup
-        tracked = T.StructType([FEED[name] for name in (*VERSION_COLUMNS, *rollup.keys, *rollup.amounts.values())])
-        self.versions = CommitTable(spark, f"{folder}/versions", tracked, key=["sale_id"])
-        nothing = empty_frame(spark, tracked)
-        totals = self._net_change(nothing, nothing).withColumns(rollup.derived())
+        totals = self._net_change(empty_frame(spark, FEED).withColumn("sign", F.lit(1))).withColumns(rollup.derived())
         self.totals = CommitTable(spark, f"{folder}/totals", totals.schema, key=rollup.keys)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""
-        tracked = feed.select(*self.versions.schema.names)
-        return runner.start(tracked, f"{self.folder}/checkpoint", self.apply_batch, every)
+        changes = signed_changes(feed, [*self.rollup.keys, *self.rollup.amounts.values()])
+        return runner.start(changes, f"{self.folder}/checkpoint", self.apply_batch, every)
 
     def read(self) -> DataFrame:
         """The current totals, with amounts as doubles."""
         return self.totals.read().withColumns(as_doubles(*self.rollup.amounts))
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Both tables are read as they were before it, so a replay gives the same commits."""
-        arrived = checkpoint(deciding_messages(batch))
-        replaced = checkpoint(self.versions.read(before=batch_id, keys=arrived.select("sale_id")))
-        current = deciding_messages(replaced.unionByName(arrived))
-        totals = plus_stored(self.totals, self._net_change(current, replaced), batch_id)
-        concurrently(
-            batch.sparkSession,
-            lambda: self.totals.commit(totals.withColumns(self.rollup.derived()), batch_id, F.col("transactions") == 0),
-            lambda: self.versions.commit(current, batch_id),
-        )
+    def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch to the totals as they were before it, so that a replay gives the same commit."""
+        totals = plus_stored(self.totals, self._net_change(changes), batch_id)
+        self.totals.commit(totals.withColumns(self.rollup.derived()), batch_id, F.col("transactions") == 0)
 
-    def _net_change(self, added: DataFrame, removed: DataFrame) -> DataFrame:
-        signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+    def _net_change(self, changes: DataFrame) -> DataFrame:
         sums = (
             money_sum_or_zero(F.col(amount) * F.col("sign")).alias(name) for name, amount in self.rollup.amounts.items()
         )
-        return signed.where("NOT voided").groupBy(*self.rollup.keys).agg(F.sum("sign").alias("transactions"), *sums)
+        return changes.groupBy(*self.rollup.keys).agg(F.sum("sign").alias("transactions"), *sums)

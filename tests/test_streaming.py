@@ -111,12 +111,10 @@ def test_ingest_drops_repeats_across_batches_and_restarts(spark, odd_dir, tmp_pa
     def start():
         return job.start(deliveries.read_lines(spark, str(landing), runner.file_reader(spark, files_per_batch=1)))
 
-    for query in start():
-        with pytest.raises(StreamingQueryException):
-            query.awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
     crash_once.undo()
-    for query in start():
-        query.awaitTermination()
+    start().awaitTermination()
     assert_matches_sql(job.read(), odd_dir, duckdb_sql.STREAM_INGEST_CSV)
     rejected = deliveries.rejected_lines(deliveries.judge_lines(read_table(spark, odd_dir, "sales_csv_lines")))
     assert_same_rows(job.quarantine.read().drop("file_name"), rejected.drop("file_name"))
@@ -148,3 +146,23 @@ def test_a_query_carries_on_in_its_warehouse_with_the_stored_repairs(spark, tmp_
 def test_the_day_of_a_message_ignores_the_session_time_zone(spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_sql(queries.stream_quality_monitor(spark, odd_dir), odd_dir, duckdb_sql.STREAM_QUALITY_MONITOR)
+
+
+def test_a_batch_costs_the_same_after_a_long_history_a_compaction_and_a_restart(spark, tmp_path, landing):
+    progress = []
+    for batches in (range(20), range(20, 40)):
+        for batch in batches:
+            new = [message(100 * batch + n, "2026-01-01", f"S{batch}{n:02d}", revenue=1.0) for n in range(50)]
+            # Each batch moves a sale of the very first one to February.
+            moved = message(100 * batch + 99, "2026-01-02", f"S0{batch:02d}", month=2, revenue=3.0)
+            land(landing, batch, [*new, moved])
+        job = RunningTotals(spark, str(tmp_path / "job"), MONTHLY_REVENUE)
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            query = job.start(runner.read_feed(spark, str(landing), files_per_batch=1))
+            query.awaitTermination()
+        progress += query.recentProgress
+    assert_same_rows(job.read(), [(2024, 1, "N", 1960, 1960.0), (2024, 2, "N", 40, 120.0)])
+    assert [step.numInputRows for step in progress] == [51] * 40
+    assert [step.stateOperators[0].numRowsUpdated for step in progress] == [1] + [2] * 39
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "totals"}
+    assert job.totals.superseded_folders()
