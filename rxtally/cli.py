@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.errors import MissingInputError, VerificationError
+from rxtally.errors import InvalidQueryError, MissingInputError, VerificationError
 from rxtally.explore import rankings, rows, storage, totals
 from rxtally.models import queries as models
 from rxtally.plans import analysis, loading, phases
 from rxtally.plans import queries as plans
+from rxtally.plans.user_sql import user_query
 from rxtally.quality import queries as quality
 from rxtally.reports import queries as reports
 from rxtally.rules import queries as rules
+from rxtally.schema import quoted
 from rxtally.session import build_session
 from rxtally.sources import queries as sources
 from rxtally.sources.warehouse import Warehouse
@@ -24,6 +26,8 @@ from rxtally.streaming import queries as streaming
 from rxtally.streaming.ingest import CsvIngest
 
 _QUERY_MODULES = (plans, reports, quality, sources, rules, models, streaming, rows, totals, rankings, storage)
+# How much of the stored quality report is printed.
+_REPORT_ROWS = 300
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -37,13 +41,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 1 if an input is missing or an output cannot be stored."""
+    """Run one command and return the exit code: 1 if an input is missing or invalid or an output cannot be stored."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rxtally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingInputError, VerificationError, FileExistsError) as error:
+    except (MissingInputError, InvalidQueryError, VerificationError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -70,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     add("clean-deliveries", _clean_deliveries, "folder of CSV files")
     ingest = add("ingest", _ingest, "folder that CSV files land in")
     add("headlines", _headlines, None)
+    sql = add("sql", _sql, "warehouse folder that holds the raw and the clean table")
+    sql.add_argument("file", help="UTF-8 file with one query over fact_sales and fact_sales_clean")
+    sql.add_argument("--name", default="sql", help="the result is stored in --output as the table NAME_result")
     query = add("query", _query, "dataset folder", needs_output=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the command 'list'")
     query.add_argument("--show", type=int, default=20, help="number of rows to print")
@@ -80,13 +87,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Load, clean, report and build the chart tables, resuming where an earlier run stopped."""
+    """Load, clean, report, build the chart tables and record the data's quality. Resumes a run that stopped."""
     warehouse = _warehouse(build_session(options.master), options)
     chosen = list(phases.PHASES) if options.phase == "all" else [options.phase]
     phases.run_phases(warehouse, options.input, chosen, options.redo)
+    if (report := phases.report_quality(warehouse)) is not None:
+        _show(report.orderBy("section", "subject"), _REPORT_ROWS)
     _show(phases.output_summary(warehouse, chosen))
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run your own SQL file against the stored raw and clean tables, and store its whole result."""
+    spark = build_session(options.master)
+    result = user_query(Warehouse(spark, options.input, options.namespace), options.file)
+    warehouse, name = _warehouse(spark, options), f"{options.name}_result"
+    warehouse.save(name, result)
+    _show(warehouse.table(name))
+
+
 def _clean_deliveries(options: argparse.Namespace) -> None:
     """Profile and clean a folder of CSV files, and publish the clean table."""
     warehouse = _warehouse(build_session(options.master), options)
@@ -129,7 +147,8 @@ def _list(options: argparse.Namespace) -> None:
 
 def _show(result: DataFrame, limit: int = 20) -> None:
     """Print the first rows, with thousands separators where Spark would use an exponent."""
-    numbers = {name: F.expr(f"format_number({name}, '#,##0.00##')") for name, kind in result.dtypes if kind == "double"}
+    doubles = [name for name, kind in result.dtypes if kind == "double"]
+    numbers = {name: F.expr(f"format_number({quoted(name)}, '#,##0.00##')") for name in doubles}
     result.withColumns(numbers).show(limit, truncate=False)
 
 

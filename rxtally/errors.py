@@ -7,3 +7,7 @@ class MissingInputError(RuntimeError):
 
 class VerificationError(RuntimeError):
     """What was read back after a write is not what was written."""
+
+
+class InvalidQueryError(RuntimeError):
+    """A SQL file does not hold one query that can run on the stored tables."""

@@ -15,17 +15,17 @@ def iterated_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season, region and growth factors estimated from the clean sales."""
-    return demand.fit_demand_factors(clean_sales(spark, data_dir))
+    return demand.fit_demand_factors(clean_sales(spark, data_dir, ["year", "month", "region"]))
 
 
 def learn_rep_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weak, average and star reps by the volumes that they sell."""
-    return rep_tiers.learn_rep_tiers(clean_sales(spark, data_dir))
+    return rep_tiers.learn_rep_tiers(clean_sales(spark, data_dir, ["year", "region", "rep_name"]))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's revenue from the linear trend, for the company and each region."""
-    return forecasts.revenue_forecast(clean_sales(spark, data_dir))
+    return forecasts.revenue_forecast(clean_sales(spark, data_dir, ["year", "month", "region"]))
 
 
 def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,5 @@ def predict_target_miss(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_realignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reps to move, add or release in each region to raise revenue."""
     roster, territories = read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "territories")
-    return realignment.realign_territories(clean_sales(spark, data_dir), roster, territories)
+    sales = clean_sales(spark, data_dir, ["year", "region", "rep_name", "target_revenue"])
+    return realignment.realign_territories(sales, roster, territories)

@@ -4,6 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from rxtally.functions.money import money_sum
+from rxtally.operators.sizing import checkpoint
 from rxtally.plans.loading import CLEAN_TABLE
 from rxtally.reports import drugs, periods, regions, reps
 from rxtally.sources.warehouse import Warehouse
@@ -29,10 +31,16 @@ _PLOTS = (
 )
 
 
+def chart_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """The table behind each chart, from two scans of the sales: one for the reps and one that all others share."""
+    groups = clean.groupBy("year", "month", "region", "drug_name", "drug_class")
+    subtotals = checkpoint(groups.agg(money_sum("revenue").alias("revenue")))
+    return {name: build(clean if name == "rep_achievement" else subtotals) for name, build in CHARTS.items()}
+
+
 def export_chart_tables(warehouse: Warehouse) -> DataFrame:
     """Replace one table per chart, built from the stored clean table, and return every plotted point as read back."""
-    clean = warehouse.table(CLEAN_TABLE)
-    warehouse.save_all({name: build(clean) for name, build in CHARTS.items()})
+    warehouse.save_all(chart_tables(warehouse.table(CLEAN_TABLE)))
     points = (
         warehouse.table(chart).selectExpr(
             f"'{chart}' AS chart", f"string({series}) AS series", f"string({label}) AS label", f"{value} AS value"

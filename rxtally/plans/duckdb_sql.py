@@ -1,9 +1,11 @@
 """What the whole jobs return, stated in DuckDB SQL."""
 
 from rxtally.functions.duckdb_sql import rupees, total, union_all
-from rxtally.quality.duckdb_sql import CLEAN_SALES, DATASET_SUMMARY, cleaning_steps
+from rxtally.quality import duckdb_sql as quality
+from rxtally.quality.duckdb_sql import CLEAN_SALES, DATASET_SUMMARY, STANDING_MESSAGES, cleaning_steps
 from rxtally.reports import duckdb_sql as reports
-from rxtally.sources.duckdb_sql import DELIVERED_SALES, READ_SALES_CSV
+from rxtally.schema import SALES_COLUMNS
+from rxtally.sources.duckdb_sql import DELIVERED_SALES, JUDGED_LINES, READ_SALES_CSV
 
 LOAD_RAW_SALES = DATASET_SUMMARY
 
@@ -82,10 +84,6 @@ RECONCILE_DELIVERIES = f"""
              ELSE 'same' END AS status
     FROM delivered LEFT JOIN booked USING (sale_id) GROUP BY sale_id, versions"""
 
-STANDING_MESSAGES = """
-    SELECT * EXCLUDE (sent_at, voided) FROM sales_feed
-    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY sent_at DESC, message_id DESC) = 1 AND NOT voided"""
-
 UPSERT_SALES = f"""
     SELECT * FROM fact_sales ANTI JOIN sales_feed USING (sale_id)
     UNION ALL SELECT * EXCLUDE (message_id) FROM ({STANDING_MESSAGES})"""
@@ -97,3 +95,53 @@ REFRESH_MONTHLY_TOTALS = f"""
         rows_before != rows_after OR revenue_before != revenue_after AS restated
     FROM (SELECT true AS was, * FROM fact_sales UNION ALL SELECT false, * FROM ({UPSERT_SALES}))
     GROUP BY year, month, region"""
+
+_FIGURES = union_all(
+    f"""SELECT '{section}' AS section, subject, measure, figure
+        FROM (SELECT {key}::VARCHAR AS subject, COLUMNS(*)::VARCHAR FROM ({rows}))
+        UNPIVOT INCLUDE NULLS (figure FOR measure IN (COLUMNS(* EXCLUDE (subject)))) WHERE measure != '{key}'"""
+    for section, key, rows in [
+        ("load_raw_sales", "NULL", DATASET_SUMMARY),
+        ("describe_table", "column_name", quality.DESCRIBE_TABLE),
+        ("null_profile", "column_name", quality.NULL_PROFILE),
+        ("duplicate_count", "NULL", quality.DUPLICATE_COUNT),
+        ("iqr_profile", "column_name", quality.IQR_PROFILE),
+        ("validate_clean", "NULL", quality.VALIDATE_CLEAN),
+        ("transactions_by_year", "year", reports.TRANSACTIONS_BY_YEAR),
+        ("region_revenue_labels", "region", reports.REGION_REVENUE_LABELS),
+        ("cleaning_audit", "issue", quality.CLEANING_AUDIT),
+    ]
+)
+RUN_QUALITY_REPORT = f"""
+    SELECT section, subject, measure, if(is_text, NULL, figure)::DOUBLE AS number_value,
+        if(is_text, figure, NULL) AS text_value
+    FROM (SELECT *, measure SIMILAR TO '.*_date|regions|channels|data_type|revenue_label' AS is_text
+          FROM ({_FIGURES}))"""
+
+RUN_USER_SQL = f"""
+    SELECT rep_name, count(*) AS large_sales, {rupees(total("revenue"))} AS large_revenue,
+        (SELECT count(*) FROM fact_sales raw WHERE raw.rep_name = sales.rep_name) AS raw_rows
+    FROM ({CLEAN_SALES}) sales WHERE revenue > 10000 AND rep_name IS NOT NULL
+    GROUP BY rep_name HAVING large_revenue > 1000000"""
+
+_COLUMNS = ", ".join(SALES_COLUMNS)
+_MERGED = f"""(
+    WITH lines AS MATERIALIZED (FROM ({JUDGED_LINES}) WHERE verdict = 'accepted')
+    SELECT {_COLUMNS}, 'feed' AS source FROM ({STANDING_MESSAGES})
+    UNION ALL SELECT {_COLUMNS}, 'delivery' FROM lines ANTI JOIN sales_feed USING (sale_id)
+        QUALIFY sale_id IS NOT NULL AND line_id = max(line_id) OVER (PARTITION BY sale_id)
+    UNION ALL SELECT *, 'delivery' FROM (SELECT {_COLUMNS} FROM lines WHERE sale_id IS NULL EXCEPT FROM fact_sales)
+    UNION ALL SELECT *, 'booked' FROM fact_sales
+        ANTI JOIN sales_feed USING (sale_id) ANTI JOIN lines USING (sale_id))"""
+CONSOLIDATE_SALES = cleaning_steps(_MERGED) + " SELECT * FROM clean"
+
+SALE_HISTORY = f"""
+    WITH counting AS (
+        FROM sales_feed QUALIFY row_number() OVER (PARTITION BY sale_id, sent_at ORDER BY message_id DESC) = 1),
+    versions AS (
+        SELECT {_COLUMNS}, message_id, sent_at AS valid_from FROM counting WHERE NOT voided
+        UNION ALL SELECT *, NULL, NULL FROM fact_sales)
+    SELECT v.*, m.sent_at AS valid_to,
+        CASE WHEN m.voided THEN 'withdrawal' WHEN NOT m.voided THEN 'correction' END AS ended_by
+    FROM versions v
+    ASOF LEFT JOIN counting m ON m.sale_id = v.sale_id AND m.sent_at > coalesce(v.valid_from, TIMESTAMP '0001-01-01')"""

@@ -56,12 +56,12 @@ def load_raw_sales(warehouse: Warehouse, sales: DataFrame) -> int:
     return rows
 
 
-def publish_clean_sales(warehouse: Warehouse, clean: DataFrame) -> int:
-    """Replace the clean table and its CSV copy, and return the verified row count."""
+def publish_clean_sales(warehouse: Warehouse, run: Cleaning) -> int:
+    """Replace the clean table and its CSV copy, note the fences applied, and return the verified row count."""
     rows, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.save(CLEAN_TABLE, clean),
-        lambda: write_csv(clean, csv_folder(warehouse, CLEAN_TABLE)),
+        lambda: warehouse.save(CLEAN_TABLE, run.clean, notes={"unit_fences": run.repairs.unit_fences}),
+        lambda: write_csv(run.clean, csv_folder(warehouse, CLEAN_TABLE)),
     )
     return rows
 
@@ -78,7 +78,7 @@ def clean_deliveries(warehouse: Warehouse, landing: str) -> DataFrame:
 
     def clean_and_check() -> None:
         run = Cleaning.of(raw)
-        publish_clean_sales(warehouse, run.clean)
+        publish_clean_sales(warehouse, run)
         clean = warehouse.table(CLEAN_TABLE)
         concurrently(
             spark,

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from rxtally.errors import MissingInputError
 from rxtally.functions.money import money_sum
+from rxtally.operators.quantiles import Fences
 from rxtally.plans.analysis import REPORTS, sql_report
-from rxtally.plans.charts import CHARTS
+from rxtally.plans.charts import CHARTS, chart_tables
 from rxtally.plans.loading import CLEAN_TABLE, RAW_TABLE, load_raw_sales, publish_clean_sales
-from rxtally.quality.cleaning import clean_sales
+from rxtally.plans.quality_report import QUALITY_REPORT, clean_sections, quality_report, raw_sections
+from rxtally.quality.cleaning import Cleaning
 from rxtally.session import concurrently
 from rxtally.sources import files
 from rxtally.sources.datasets import read_sales, table_path
@@ -28,36 +30,42 @@ log = logging.getLogger(__name__)
 # Each output has exactly one of these columns, and its sum is the output's control total.
 CONTROL_COLUMNS = ("revenue", "total_revenue", "monthly_revenue", "actual_revenue", "quarterly_revenue")
 
+Store = Callable[[str], object]
+
 
 class Phase(NamedTuple):
-    """The table that a phase reads (None for the dataset folder), its outputs, and how it stores one of them."""
+    """The table that a phase reads (None for the dataset folder) and its outputs.
+
+    `prepare` does the work that the outputs share, and returns the function that stores one of them by name.
+    """
 
     reads: str | None
     outputs: Sequence[str]
-    store: Callable[[Warehouse, str, str], None]
+    prepare: Callable[[Warehouse, str], Store]
 
 
-def _store_raw(warehouse: Warehouse, data_dir: str, name: str) -> None:
-    load_raw_sales(warehouse, read_sales(warehouse.spark, data_dir))
+def _prepare_raw(warehouse: Warehouse, data_dir: str) -> Store:
+    return lambda _: load_raw_sales(warehouse, read_sales(warehouse.spark, data_dir))
 
 
-def _store_clean(warehouse: Warehouse, data_dir: str, name: str) -> None:
-    publish_clean_sales(warehouse, clean_sales(warehouse.table(RAW_TABLE)))
+def _prepare_clean(warehouse: Warehouse, data_dir: str) -> Store:
+    return lambda _: publish_clean_sales(warehouse, Cleaning.of(warehouse.table(RAW_TABLE)))
 
 
-def _store_report(warehouse: Warehouse, data_dir: str, name: str) -> None:
-    warehouse.save(name, sql_report(warehouse, name))
+def _prepare_reports(warehouse: Warehouse, data_dir: str) -> Store:
+    return lambda name: warehouse.save(name, sql_report(warehouse, name))
 
 
-def _store_chart(warehouse: Warehouse, data_dir: str, name: str) -> None:
-    warehouse.save(name, CHARTS[name](warehouse.table(CLEAN_TABLE)))
+def _prepare_charts(warehouse: Warehouse, data_dir: str) -> Store:
+    tables = chart_tables(warehouse.table(CLEAN_TABLE))
+    return lambda name: warehouse.save(name, tables[name])
 
 
 PHASES = {
-    "load": Phase(None, [RAW_TABLE], _store_raw),
-    "clean": Phase(RAW_TABLE, [CLEAN_TABLE], _store_clean),
-    "reports": Phase(CLEAN_TABLE, REPORTS, _store_report),
-    "charts": Phase(CLEAN_TABLE, list(CHARTS), _store_chart),
+    "load": Phase(None, [RAW_TABLE], _prepare_raw),
+    "clean": Phase(RAW_TABLE, [CLEAN_TABLE], _prepare_clean),
+    "reports": Phase(CLEAN_TABLE, REPORTS, _prepare_reports),
+    "charts": Phase(CLEAN_TABLE, list(CHARTS), _prepare_charts),
 }
 
 
@@ -71,8 +79,28 @@ def run_phases(warehouse: Warehouse, data_dir: str, phases: Sequence[str] = tupl
     for name, phase in PHASES.items():
         if name in phases:
             version = _input_version(warehouse, data_dir, name)
-            tasks = (partial(_ensure, warehouse, data_dir, phase, output, version, redo) for output in phase.outputs)
-            concurrently(warehouse.spark, *tasks)
+            _ensure(warehouse, phase.outputs, version, partial(phase.prepare, warehouse, data_dir), redo)
+
+
+def report_quality(warehouse: Warehouse) -> DataFrame | None:
+    """Bring the table `quality_report` up to date with what the phases have stored; None before the first load.
+
+    It profiles the raw table. Once that same table has been cleaned, it also validates the result.
+    """
+    raw, clean = warehouse.receipt(RAW_TABLE), warehouse.receipt(CLEAN_TABLE)
+    if raw is None:
+        return None
+    is_cleaned = _is_finished(warehouse, CLEAN_TABLE, raw.version)
+
+    def store(name: str) -> None:
+        sections = raw_sections(warehouse.table(RAW_TABLE))
+        if is_cleaned:
+            fences = Fences(*clean.notes["unit_fences"])
+            sections |= clean_sections(warehouse.table(RAW_TABLE), warehouse.table(CLEAN_TABLE), fences)
+        warehouse.save(name, quality_report(warehouse.spark, sections))
+
+    _ensure(warehouse, [QUALITY_REPORT], (clean if is_cleaned else raw).version, lambda: store)
+    return warehouse.table(QUALITY_REPORT)
 
 
 def output_summary(warehouse: Warehouse, phases: Sequence[str] = tuple(PHASES)) -> DataFrame:
@@ -99,12 +127,29 @@ def _input_version(warehouse: Warehouse, data_dir: str, phase: str) -> str:
     return receipt.version
 
 
-def _ensure(warehouse: Warehouse, data_dir: str, phase: Phase, output: str, input_version: str, redo: bool) -> None:
-    marker = warehouse.path(f"_finished/{output}")
-    receipt = None if redo else warehouse.reopen(output)
-    if receipt and files.read_text(warehouse.spark, marker) == f"{receipt.version} from {input_version}":
-        log.info("%s is finished already", output)
+def _ensure(
+    warehouse: Warehouse, outputs: Sequence[str], input_version: str, prepare: Callable[[], Store], redo: bool = False
+) -> None:
+    checks = (partial(_is_finished, warehouse, name, input_version) for name in outputs)
+    finished = concurrently(warehouse.spark, *checks)
+    due = [name for name, is_finished in zip(outputs, finished) if redo or not is_finished]
+    log.info("%d of %d outputs are due", len(due), len(outputs))
+    if not due:
         return
-    files.write_text(warehouse.spark, marker, "")
-    phase.store(warehouse, data_dir, output)
-    files.write_text(warehouse.spark, marker, f"{warehouse.receipt(output).version} from {input_version}")
+    store = prepare()
+
+    def finish(name: str) -> None:
+        store(name)
+        made = f"{warehouse.receipt(name).version} from {input_version}"
+        files.write_text(warehouse.spark, _marker(warehouse, name), made)
+
+    concurrently(warehouse.spark, *(partial(finish, name) for name in due))
+
+
+def _is_finished(warehouse: Warehouse, name: str, input_version: str) -> bool:
+    receipt, made = warehouse.reopen(name), files.read_text(warehouse.spark, _marker(warehouse, name))
+    return receipt is not None and made == f"{receipt.version} from {input_version}"
+
+
+def _marker(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path(f"_finished/{name}")

@@ -4,10 +4,13 @@ Outputs go to `warehouse`, or to a new one in the shared scratch space if none i
 """
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtally.plans import analysis, appending, charts, loading, merging, phases, star_schema
+from rxtally.plans import analysis, appending, charts, consolidation, loading, merging, phases, star_schema
+from rxtally.plans.history import SaleHistory
+from rxtally.plans.user_sql import user_query
 from rxtally.quality.profiling import dataset_summary
 from rxtally.quality.queries import clean_sales
 from rxtally.session import concurrently
@@ -101,3 +104,35 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str, warehouse: Wareho
     totals = merging.monthly_totals_table(spark, warehouse.path("monthly_totals"), booked)
     merging.refresh_monthly_totals(totals, booked, read_table(spark, data_dir, "sales_feed"))
     return merging.restatement(totals.read(before=1), totals.read())
+
+
+def run_quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run or resume load and cleaning, and return the stored record of the data's quality before and after."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    phases.run_phases(warehouse, data_dir, ["load", "clean"])
+    return phases.report_quality(warehouse)
+
+
+def run_user_sql(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the raw and the clean table, and run an analyst's example query on them: the reps with many large sales."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    concurrently(
+        spark,
+        lambda: warehouse.save(loading.RAW_TABLE, read_sales(spark, data_dir)),
+        lambda: warehouse.save(loading.CLEAN_TABLE, clean_sales(spark, data_dir)),
+    )
+    warehouse.save("large_sales", user_query(warehouse, files("rxtally.plans") / "large_sales.sql"))
+    return warehouse.table("large_sales")
+
+
+def consolidate_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge booked sales, deliveries and the feed, clean them, republish the reports, and return the clean table."""
+    sources = (read_table(spark, data_dir, name) for name in ("fact_sales", "sales_csv_lines", "sales_feed"))
+    return consolidation.consolidate(warehouse or Warehouse.scratch(spark), *sources)
+
+
+def sale_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Work the feed into a stored history of the raw sales, and return every version with the time that it held."""
+    history = SaleHistory(spark, (warehouse or Warehouse.scratch(spark)).path("history"), read_sales(spark, data_dir))
+    history.update(read_table(spark, data_dir, "sales_feed"))
+    return history.read()

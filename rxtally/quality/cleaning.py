@@ -20,6 +20,9 @@ from rxtally.operators.sizing import broadcast_if_small
 from rxtally.session import concurrently
 from rxtally.sources import files
 
+# The columns whose gaps are filled, and the column by which each takes its medians.
+FILLED_BY = {"units_sold": "drug_class", "unit_price": "drug_name"}
+
 
 def group_medians(distribution: Distribution) -> DataFrame:
     """Each group's `median`, sized and ready to be joined to the rows."""
@@ -86,8 +89,8 @@ class Repairs:
             units = Distribution.of(distinct_sales, "units_sold", ["drug_class"])
             medians = group_medians(units)
             # The counts can be filled and rounded in place of the rows they stand for.
-            filled = fill_from(units.counts, "value", medians)
-            return medians, Fences.of(Distribution.of(filled, round_half_even(F.col("value")), weight="weight"), k)
+            filled = fill_from(units.counts, "value", medians).withColumn("value", round_half_even(F.col("value")))
+            return medians, Fences.of(Distribution(filled.select("value", "weight"), (), units.entries), k)
 
         def learn_prices() -> DataFrame:
             return group_medians(Distribution.scanning(distinct_sales, "unit_price", ["drug_name"], rows))
@@ -132,9 +135,14 @@ class Cleaning(NamedTuple):
     clean: DataFrame
 
     @classmethod
-    def of(cls, raw: DataFrame, k: float = 1.5) -> "Cleaning":
-        """Clean a stored table of raw sales. The figures are learned now; the clean rows stay lazy."""
-        distinct, rows = concurrently(raw.sparkSession, lambda: deduplicate(raw, reused=True), raw.count)
+    def of(cls, raw: DataFrame, k: float = 1.5, columns: Sequence[str] | None = None) -> "Cleaning":
+        """Clean a stored table of raw sales. The figures are learned now; the clean rows stay lazy.
+
+        With `columns`, only those are kept besides the drug, its class, units, price and revenue.
+        """
+        rows = raw.count()
+        kept = raw.columns if columns is None else list(dict.fromkeys([*columns, *FILLED_BY, *FILLED_BY.values()]))
+        distinct = distinct_rows(raw, "sale_id", reused=True, columns=kept, rows=rows)
         repairs = Repairs.learn(distinct, k, rows)
         return cls(raw, distinct, repairs, repairs.apply(distinct))
 
@@ -144,6 +152,9 @@ def deduplicate(sales: DataFrame, reused: bool = False) -> DataFrame:
     return distinct_rows(sales, "sale_id", reused)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Drop duplicates, fill missing units and prices, cap outlying units and recompute revenue."""
-    return Cleaning.of(raw).clean
+def clean_sales(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop duplicates, fill missing units and prices, cap outlying units and recompute revenue.
+
+    A report that names the other `columns` it needs keeps the scratch copy of a large table narrow.
+    """
+    return Cleaning.of(raw, columns=columns).clean

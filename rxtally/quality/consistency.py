@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from rxtally.functions.dates import calendar_parts
 from rxtally.functions.labels import names_where
 from rxtally.functions.numbers import outside_range
-from rxtally.operators.joins import enrich, join_lookup
-from rxtally.operators.sizing import measure
-from rxtally.operators.windows import previous_value
+from rxtally.operators.joins import enrich, global_stat, join_lookup
+from rxtally.operators.sizing import checkpoint, measure
 from rxtally.quality.profiling import cells
 from rxtally.sources.master_data import MasterData
 
@@ -80,14 +79,19 @@ def spelling_variants(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_months(sales: DataFrame) -> DataFrame:
-    """The months without any sale between each region's first and last, which growth reports step over silently."""
-    previous = previous_value("month_no", ["month_no"], ["region"])
+def missing_months(sales: DataFrame, territories: DataFrame) -> DataFrame:
+    """The months without any sale from each region's first up to the table's last, which growth reports step over.
+
+    `listed` is false for a region that is not among today's territories, whose silence may mean that it has closed.
+    Sales without a region count only towards the last month.
+    """
+    months = checkpoint(sales.selectExpr("region", "year * 12 + month - 1 AS month_no").distinct())
+    following = F.lead("month_no").over(Window.partitionBy("region").orderBy("month_no"))
     return (
-        sales.selectExpr("region", "year * 12 + month - 1 AS month_no")
-        .distinct()
-        .withColumn("previous", previous)
-        .where("month_no > previous + 1")
-        .selectExpr("region", "explode(sequence(previous + 1, month_no - 1)) AS missing")
-        .selectExpr("region", "int(missing DIV 12) AS year", "missing % 12 + 1 AS month")
+        months.where(F.isnotnull("region"))
+        .withColumn("following", F.coalesce(following, global_stat(months, F.max("month_no") + 1)))
+        .where("following > month_no + 1")
+        .selectExpr("region", "explode(sequence(month_no + 1, following - 1)) AS missing")
+        .join(territories.selectExpr("region", "true AS found"), "region", "left")
+        .selectExpr("region", "int(missing DIV 12) AS year", "missing % 12 + 1 AS month", "found IS TRUE AS listed")
     )

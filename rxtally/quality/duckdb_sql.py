@@ -128,10 +128,12 @@ SPELLING_VARIANTS = f"""
     FROM ({VALUE_COUNTS}) QUALIFY value != usual_value"""
 
 MISSING_MONTHS = """
-    SELECT region, year(day)::INT AS year, month(day)::INT AS month
-    FROM (SELECT region, unnest(range(min(opened), max(opened), INTERVAL 1 MONTH)) AS day
-          FROM (SELECT region, make_date(year, month, 1) AS opened FROM fact_sales) GROUP BY region)
-    EXCEPT SELECT region, year, month FROM fact_sales"""
+    WITH months AS (SELECT DISTINCT region, make_date(year, month, 1) AS opened FROM fact_sales)
+    SELECT region, year(day)::INT AS year, month(day)::INT AS month,
+        region IN (SELECT region FROM territories) AS listed
+    FROM (SELECT region, unnest(generate_series(min(opened), (SELECT max(opened) FROM months), INTERVAL 1 MONTH)) AS day
+          FROM months WHERE region IS NOT NULL GROUP BY region
+          EXCEPT FROM months)"""
 
 IMPUTE_GROUP_MEDIAN = """
     SELECT * EXCLUDE (units, price) REPLACE (coalesce(units_sold, units) AS units_sold,
@@ -189,3 +191,46 @@ CLEANING_IMPACT = f"""{WITH_CLEAN}
             {total("revenue")} FILTER (stage = 'distinct_sales') AS kept,
             {total("revenue")} FILTER (stage = 'clean') AS cleaned
           FROM ({_STAGES}) GROUP BY ALL)"""
+
+_LISTS = {
+    "drug_name": "products",
+    "region": "territories",
+    "channel": "(SELECT unnest(['Hospital', 'Pharmacy']) AS channel)",
+    "rep_name": "roster",
+}
+_RESPELLED = ", ".join(
+    f"""coalesce((SELECT if(count(*) = 1, min(l.{name}), NULL) FROM {listed} l
+        WHERE upper(trim(l.{name}, ' ')) = upper(trim(s.{name}, ' '))), s.{name}) AS {name}"""
+    for name, listed in _LISTS.items()
+)
+_CHANGED = ", ".join(f"if({name} IS DISTINCT FROM booked.{name}, '{name}', NULL)" for name in SALES_COLUMNS)
+_UNLISTED = ", ".join(
+    f"if({name} IS NOT NULL AND {name} NOT IN (SELECT l.{name} FROM {listed} l), '{name}', NULL)"
+    for name, listed in _LISTS.items()
+)
+CONFORM_SALES = f"""
+    SELECT * EXCLUDE (booked), concat_ws(',', {_CHANGED}) AS changed_columns,
+        concat_ws(',', {_UNLISTED}) AS unlisted_columns
+    FROM (SELECT r.* REPLACE (coalesce(p.drug_class, r.drug_class) AS drug_class)
+          FROM (SELECT * REPLACE ({_RESPELLED}), s AS booked FROM fact_sales s) r
+          LEFT JOIN products p USING (drug_name))"""
+
+STANDING_MESSAGES = """
+    SELECT * EXCLUDE (sent_at, voided) FROM sales_feed
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY sent_at DESC, message_id DESC) = 1 AND NOT voided"""
+
+_COMPARED = union_all(
+    f"SELECT '{name}' AS column_name, {by} AS group_name, {name} AS value, {booked} AS booked FROM ({side})"
+    for name, by in (("units_sold", "drug_class"), ("unit_price", "drug_name"))
+    for side, booked in ((DEDUPLICATE, True), (STANDING_MESSAGES, False))
+)
+FEED_DRIFT = f"""
+    SELECT column_name, group_name, count(old) AS history_values, count(new) AS feed_values,
+        median(old) AS history_median, median(new) AS feed_median, max(gap) AS distance,
+        distance > 1.63 * sqrt(1 / history_values + 1 / feed_values) AS drifted
+    FROM (SELECT *, abs(count(old) OVER so_far / nullif(count(old) OVER whole, 0)
+              - count(new) OVER so_far / nullif(count(new) OVER whole, 0)) AS gap
+          FROM (SELECT *, if(booked, value, NULL) AS old, if(booked, NULL, value) AS new FROM ({_COMPARED}))
+          WINDOW whole AS (PARTITION BY column_name, group_name),
+              so_far AS (PARTITION BY column_name, group_name ORDER BY value))
+    WHERE group_name IS NOT NULL GROUP BY column_name, group_name"""

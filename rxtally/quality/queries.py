@@ -1,11 +1,14 @@
 """Profiling, cleaning and validation of the sales in a dataset folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.quality import audits, cleaning, consistency, estimates, profiling
+from rxtally.plans.merging import deciding_messages
+from rxtally.quality import audits, cleaning, conforming, consistency, drift, estimates, profiling
 from rxtally.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
-from rxtally.sources.datasets import read_sales
+from rxtally.sources.datasets import read_sales, read_table
 from rxtally.sources.master_data import MasterData
 from rxtally.sources.warehouse import Warehouse
 
@@ -57,8 +60,7 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median units per class and median price per drug."""
-    groups = {"units_sold": "drug_class", "unit_price": "drug_name"}
-    return estimates.approx_group_medians(read_sales(spark, data_dir), groups)
+    return estimates.approx_group_medians(read_sales(spark, data_dir), cleaning.FILLED_BY)
 
 
 def approx_active_reps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a region has no sales at all, which points to a lost delivery."""
-    return consistency.missing_months(read_sales(spark, data_dir))
+    return consistency.missing_months(read_sales(spark, data_dir), read_table(spark, data_dir, "territories"))
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +113,9 @@ def winsorize_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.winsorize_iqr(read_sales(spark, data_dir), ["units_sold", "revenue"])
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The clean rows that reports read."""
-    return cleaning.clean_sales(read_sales(spark, data_dir))
+    return cleaning.clean_sales(read_sales(spark, data_dir), columns)
 
 
 def validate_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -132,3 +134,17 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much booked revenue cleaning removed and changed, per year and region."""
     return audits.cleaning_impact(cleaning.Cleaning.of(read_sales(spark, data_dir)))
+
+
+def conform_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the sales with names and classes repaired from the master data, and the names that it lacks."""
+    warehouse, master = warehouse or Warehouse.scratch(spark), MasterData.read(spark, data_dir)
+    warehouse.save("conformed_sales", conforming.conform_sales(read_sales(spark, data_dir), master))
+    warehouse.save("unlisted_names", conforming.unlisted_names(warehouse.table("conformed_sales")))
+    return warehouse.table("conformed_sales")
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's units per class and prices per drug still follow the booked history."""
+    standing = deciding_messages(read_table(spark, data_dir, "sales_feed")).where("NOT voided")
+    return drift.drift(deduplicate(spark, data_dir), standing, cleaning.FILLED_BY)

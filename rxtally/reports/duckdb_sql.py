@@ -2,6 +2,7 @@
 
 from rxtally.functions.duckdb_sql import half_even, percent, quotient, rupees, status, total
 from rxtally.quality.duckdb_sql import CLEAN_SALES, DEDUPLICATE
+from rxtally.rules.duckdb_sql import APPLY_FACTORS
 
 
 def _per(keys: str, where: str = "true", source: str = CLEAN_SALES) -> str:
@@ -232,3 +233,39 @@ DASHBOARD_CUBE = f"""
         sum(units_sold) AS total_units, {rupees(total("revenue"))} AS total_revenue,
         {rupees(total("target_revenue"))} AS target_revenue
     FROM ({CLEAN_SALES}) GROUP BY CUBE (year, region, drug_class) HAVING count(*) > 0"""
+
+PLAN_VS_ACTUAL = f"""
+    WITH plan AS (
+        SELECT {{year: year(date)::INT, month: month(date)::INT, region: region, drug_name: drug_name}} AS cell,
+            count(*) AS orders, count(planned_revenue) AS valued, sum(planned_units) AS planned,
+            {total("planned_revenue")} AS goal
+        FROM base_volumes JOIN ({APPLY_FACTORS}) USING (volume_id) GROUP BY ALL),
+    sold AS (
+        SELECT {{year: year, month: month, region: region, drug_name: drug_name}} AS cell, count(*) AS sales,
+            sum(units_sold) AS units, {total("revenue")} AS amount
+        FROM ({CLEAN_SALES}) GROUP BY ALL)
+    SELECT cell.*, orders AS planned_orders, orders - valued AS unvalued_orders, sales AS sale_rows,
+        planned::BIGINT AS planned_units, {rupees("goal")} AS planned_revenue, units AS actual_units,
+        {rupees("amount")} AS actual_revenue, {rupees("amount - goal")} AS revenue_variance,
+        {percent("amount", "goal")} AS achievement_pct
+    FROM (SELECT cell, coalesce(COLUMNS('orders|valued|planned|goal|sales|units|amount'), 0)
+          FROM plan FULL JOIN sold USING (cell))"""
+
+REVENUE_ALERTS = f"""
+    WITH sales AS MATERIALIZED (
+        SELECT *, date_trunc('week', date)::DATE AS monday FROM ({CLEAN_SALES})
+        WHERE drug_name IS NOT NULL AND region IS NOT NULL AND revenue IS NOT NULL),
+    weeks AS (
+        SELECT drug_name, region,
+            unnest(generate_series(min(monday), (SELECT max(date) - 6 FROM sales), INTERVAL 7 DAY))::DATE AS monday
+        FROM sales GROUP BY drug_name, region),
+    judged AS (
+        SELECT *, list_sort(list(amount) OVER (PARTITION BY drug_name, region ORDER BY monday
+            ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING)) AS past
+        FROM (SELECT drug_name, region, monday, coalesce({total("revenue")}, 0) AS amount
+              FROM weeks LEFT JOIN sales USING (drug_name, region, monday) GROUP BY ALL))
+    SELECT drug_name, region, monday AS week_start, {rupees("amount")} AS weekly_revenue,
+        (5 * past[4] - 3 * past[10]) / 200 AS lower_fence, (5 * past[10] - 3 * past[4]) / 200 AS upper_fence,
+        if(weekly_revenue < lower_fence, 'low', 'high') AS side
+    FROM judged
+    WHERE len(past) = 13 AND past[10] > past[4] AND weekly_revenue NOT BETWEEN lower_fence AND upper_fence"""

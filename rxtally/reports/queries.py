@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.quality import cleaning
 from rxtally.quality.queries import clean_sales, deduplicate
-from rxtally.reports import dashboard, drugs, periods, regions, reps
-from rxtally.sources.datasets import read_sales
+from rxtally.reports import dashboard, drugs, monitoring, periods, regions, reps
+from rxtally.rules import volumes
+from rxtally.sources.datasets import read_sales, read_table
+from rxtally.sources.master_data import MasterData
 from rxtally.sources.warehouse import Warehouse
 
+_REP_COLUMNS = (*reps.REP, "target_revenue")
+
 
 def region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions drive revenue."""
-    return regions.region_sales(clean_sales(spark, data_dir))
+    return regions.region_sales(clean_sales(spark, data_dir, ["region", "sale_id"]))
 
 
 def region_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,22 +28,22 @@ def region_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_revenue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per region as currency text."""
-    return regions.region_revenue_labels(clean_sales(spark, data_dir))
+    return regions.region_revenue_labels(clean_sales(spark, data_dir, ["region"]))
 
 
 def region_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's revenue beside that of the average region."""
-    return regions.region_vs_average(clean_sales(spark, data_dir))
+    return regions.region_vs_average(clean_sales(spark, data_dir, ["region"]))
 
 
 def territory_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where headcount is out of line with revenue."""
-    return regions.territory_productivity(clean_sales(spark, data_dir))
+    return regions.territory_productivity(clean_sales(spark, data_dir, ["year", "region", "rep_name"]))
 
 
 def top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs in the top three revenue ranks of each region."""
-    return drugs.top_drugs(clean_sales(spark, data_dir))
+    return drugs.top_drugs(clean_sales(spark, data_dir, ["region"]))
 
 
 def leading_drug(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +53,22 @@ def leading_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_drugs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten drugs with the most revenue."""
-    return drugs.top_drugs_overall(clean_sales(spark, data_dir))
+    return drugs.top_drugs_overall(clean_sales(spark, data_dir, []))
 
 
 def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and share per drug class."""
-    return drugs.class_share(clean_sales(spark, data_dir))
+    return drugs.class_share(clean_sales(spark, data_dir, []))
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each class's revenue divides between the channels, year by year."""
-    return drugs.channel_mix(clean_sales(spark, data_dir))
+    return drugs.channel_mix(clean_sales(spark, data_dir, ["year", "channel", "sale_id"]))
 
 
 def drug_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's share of its class by volume and by revenue, per region and year."""
-    return drugs.drug_market_share(clean_sales(spark, data_dir))
+    return drugs.drug_market_share(clean_sales(spark, data_dir, ["year", "region"]))
 
 
 def drug_region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def drug_region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each class's yearly growth came from volume, from price and from drugs that came or went."""
-    return drugs.price_volume_bridge(clean_sales(spark, data_dir))
+    return drugs.price_volume_bridge(clean_sales(spark, data_dir, ["year"]))
 
 
 def running_drug_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def running_drug_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and its growth on the month before."""
-    return periods.monthly_growth(clean_sales(spark, data_dir))
+    return periods.monthly_growth(clean_sales(spark, data_dir, ["year", "month", "sale_id"]))
 
 
 def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +103,17 @@ def growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue as one series per year."""
-    return periods.monthly_trend(clean_sales(spark, data_dir))
+    return periods.monthly_trend(clean_sales(spark, data_dir, ["year", "month"]))
 
 
 def quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's revenue, active reps and deal size, with the year to date."""
-    return periods.quarterly_summary(clean_sales(spark, data_dir))
+    return periods.quarterly_summary(clean_sales(spark, data_dir, ["year", "quarter", "sale_id", "rep_name"]))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year and its growth on the year before."""
-    return periods.yearly_growth(clean_sales(spark, data_dir))
+    return periods.yearly_growth(clean_sales(spark, data_dir, ["year"]))
 
 
 def transactions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,32 +123,32 @@ def transactions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calendar months are strong or weak for each drug class."""
-    return periods.class_seasonality(clean_sales(spark, data_dir))
+    return periods.class_seasonality(clean_sales(spark, data_dir, ["year", "month"]))
 
 
 def rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rep's revenue against target, with a status and a rank within the region."""
-    return reps.rep_performance(clean_sales(spark, data_dir))
+    return reps.rep_performance(clean_sales(spark, data_dir, _REP_COLUMNS))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reps met, neared or missed their targets."""
-    return reps.status_distribution(reps.rep_standings(clean_sales(spark, data_dir)))
+    return reps.status_distribution(reps.rep_standings(clean_sales(spark, data_dir, _REP_COLUMNS)))
 
 
 def rep_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top performer and the rep most in need of coaching."""
-    return reps.rep_extremes(reps.rep_standings(clean_sales(spark, data_dir)))
+    return reps.rep_extremes(reps.rep_standings(clean_sales(spark, data_dir, _REP_COLUMNS)))
 
 
 def team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rep results rolled up to each manager's team."""
-    return reps.team_rollup(reps.rep_standings(clean_sales(spark, data_dir)))
+    return reps.team_rollup(reps.rep_standings(clean_sales(spark, data_dir, _REP_COLUMNS)))
 
 
 def rep_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rep's achievement and band per region, for the achievement chart."""
-    return reps.rep_achievement(clean_sales(spark, data_dir))
+    return reps.rep_achievement(clean_sales(spark, data_dir, ["rep_name", "region", "target_revenue"]))
 
 
 def rep_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +176,15 @@ def dashboard_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.save("dashboard_cube", dashboard.dashboard_cube(clean_sales(spark, data_dir)))
     return warehouse.table("dashboard_cube")
+
+
+def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned against sold volume and revenue per month, region and drug."""
+    orders = volumes.enrich_volumes(read_table(spark, data_dir, "base_volumes"), MasterData.read(spark, data_dir))
+    sales = clean_sales(spark, data_dir, ["year", "month", "region"])
+    return monitoring.plan_vs_actual(volumes.apply_factors(orders), sales)
+
+
+def revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a drug's revenue in a region breaks out of its recent range."""
+    return monitoring.revenue_alerts(clean_sales(spark, data_dir, ["date", "region"]))

@@ -1,8 +1,7 @@
 """What the streaming jobs have stored once they have caught up, stated in DuckDB SQL."""
 
 from rxtally.functions.duckdb_sql import fences, percent, rupees, status, total
-from rxtally.plans.duckdb_sql import STANDING_MESSAGES
-from rxtally.quality.duckdb_sql import WITH_CLEAN, repaired
+from rxtally.quality.duckdb_sql import STANDING_MESSAGES, WITH_CLEAN, repaired
 from rxtally.sources.duckdb_sql import DELIVERED_SALES
 
 STREAM_INGEST_CSV = f"SELECT DISTINCT * FROM ({DELIVERED_SALES})"

@@ -14,7 +14,10 @@ SIZE_DEPENDENT = [
     "apply_factors",
     "build_star_schema",
     "clean_sales",
+    "conform_sales",
+    "consolidate_sales",
     "duplicate_count",
+    "feed_drift",
     "iqr_profile",
     "master_data_violations",
     "number_sales",
@@ -23,6 +26,7 @@ SIZE_DEPENDENT = [
     "rep_pareto",
     "rep_performance",
     "running_drug_revenue",
+    "sale_history",
     "sale_id_conflicts",
     "upsert_sales",
 ]
@@ -41,7 +45,7 @@ def check(spark, data_dir, name):
 def outcomes(spark, request):
     """The selected queries' checks on one dataset. They run side by side, since each leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test_query]
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
     with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(check, spark, data_dir, name) for name in names}

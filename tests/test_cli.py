@@ -3,8 +3,8 @@
 import pytest
 
 from rxtally.cli import main
-from tests.helpers import sale
-from tests.odd_dataset import csv_line
+from tests.helpers import frame, sale, values
+from tests.odd_dataset import csv_line, write
 
 
 @pytest.fixture
@@ -57,3 +57,42 @@ def test_ingest_carries_on_with_the_files_that_landed_since(tmp_path, output, ca
         (tmp_path / "landing" / name).write_text("\n".join([*lines, "broken"]))
         assert main(["ingest", "--input", str(tmp_path / "landing"), *output]) == 0
     assert capsys.readouterr().out.splitlines()[-1] == "3 records stored, 2 lines in quarantine"
+
+
+def test_the_run_records_quality_and_replaces_the_record_for_new_input(tmp_path, warehouse, output, capsys):
+    def run(phase):
+        assert main(["run", "--input", str(tmp_path), *output, "--phase", phase]) == 0
+        return {row[:3]: row[3:] for row in values(warehouse.table("quality_report"))}
+
+    write(tmp_path, {"fact_sales": [sale("1"), sale("1"), sale("2", units_sold=None)]})
+    assert run("load")["null_profile", "units_sold", "missing_pct"] == (33.33, None)
+    report = run("clean")
+    assert report["cleaning_audit", "total_rows", "after_count"] == (2, None)
+    assert report["validate_clean", None, "last_date"] == (None, "2024-01-15")
+    assert "cleaning_audit" in capsys.readouterr().out
+    write(tmp_path, {"fact_sales": [sale()]})
+    report = run("load")
+    assert report["load_raw_sales", None, "total_rows"] == (1, None)
+    assert ("validate_clean", None, "last_date") not in report
+
+
+def test_a_sql_file_is_run_stored_and_cannot_change_the_tables(spark, tmp_path, warehouse, output, capsys):
+    query = tmp_path / "mine.sql"
+
+    def run(text=None):
+        if text is not None:
+            query.write_text(text, encoding="utf-8-sig")
+        return main(["sql", str(query), "--input", warehouse.root, *output])
+
+    assert run() == 1 and "no SQL file" in capsys.readouterr().err
+    assert run("SELECT 1") == 1 and "no finished table" in capsys.readouterr().err
+    warehouse.save_all({"fact_sales": frame(spark, [sale()] * 2), "clean_sales": frame(spark, [sale()])})
+    statement = """-- it's; a comment
+        WITH n AS (SELECT count(*) AS x FROM fact_sales)
+        SELECT 'é;' AS x, (SELECT x FROM n) AS X, revenue * 1.5, NULL
+        FROM fact_sales_clean ORDER BY 1; /* ; */ -- end"""
+    assert run(statement) == 0 and values(warehouse.table("sql_result")) == [("é;", 2, 15.0, None)]
+    overwrite = f"INSERT OVERWRITE {warehouse.qualified('fact_sales')} TABLE fact_sales_clean"
+    for invalid in ("SELECT nothing FROM fact_sales", "SELECT 1; SELECT 2", "", overwrite):
+        assert run(invalid) == 1 and "one valid query" in capsys.readouterr().err
+    assert run("SELECT count(*) FROM fact_sales") == 0 and values(warehouse.table("sql_result")) == [(2,)]

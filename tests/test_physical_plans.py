@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from rxtally.plans import analysis, charts, loading
 from rxtally.quality import queries as quality
 from rxtally.reports import dashboard, drugs, queries, regions, reps
 from rxtally.rules import queries as rules
-from rxtally.session import GROUP_ROWS
+from rxtally.session import GROUP_ROWS, PROBE_ROWS
 from rxtally.sources.datasets import read_sales
 from tests.helpers import plan_of, settings
 
@@ -62,3 +63,23 @@ def test_ranks_of_reps_are_taken_within_blocks(spark, small_dir, monkeypatch):
 def test_nothing_is_broadcast_beyond_the_limit_unless_a_key_is_hot(spark, small_dir, at_scale, query):
     with settings(spark, {GROUP_ROWS.key: str(GROUP_ROWS.default)}):
         assert "Broadcast" not in plan_of(query(spark, small_dir))
+
+
+def test_five_of_the_six_charts_share_one_scan(spark, small_dir):
+    tables = charts.chart_tables(read_sales(spark, small_dir))
+    assert [name for name, table in tables.items() if "ReadSchema" in plan_of(table)] == ["rep_achievement"]
+
+
+def test_the_rep_report_in_sql_scans_the_sales_once(spark, small_dir, warehouse):
+    warehouse.save(loading.CLEAN_TABLE, read_sales(spark, small_dir))
+    report = analysis.sql_report(warehouse, "rep_performance")
+    report.collect()
+    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+
+
+def test_the_scratch_copy_of_a_large_table_has_only_the_columns_of_the_report(spark, small_dir):
+    with settings(spark, {PROBE_ROWS.key: "0"}):
+        scratch = queries.region_sales(spark, small_dir).inputFiles()
+    needed = {"sale_id", "region", "drug_name", "drug_class", "units_sold", "unit_price"}
+    assert set(spark.read.parquet(*scratch).columns) == needed

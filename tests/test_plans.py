@@ -1,5 +1,6 @@
 """Whole jobs: what they store, what they refuse, and what happens when they are stopped or repeated."""
 
+import gzip
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -170,3 +171,35 @@ def test_refresh_moves_a_sale_and_writes_only_touched_months(spark, tmp_path):
     assert_same_rows(totals.read().select("month", "rows", "revenue"), [(1, 1, 10), (3, 1, 7)])
     written = pq.read_table(next(tmp_path.glob("*-changes-*")))
     assert sorted(written["month"].to_pylist()) == [2, 3]
+
+
+def test_refresh_follows_a_growing_feed_and_rewrites_only_what_changes(spark, tmp_path):
+    booked, feed = frame(spark, [sale("stays", "2024-06-01")]), []
+    totals = merging.monthly_totals_table(spark, str(tmp_path), booked)
+    steps = [
+        ("new", {"month": 1, "revenue": 100.0}, [(1, "N", 1, 100)], [1]),
+        ("new", {"month": 2, "revenue": 100.0}, [(2, "N", 1, 100)], [1, 2]),
+        ("other", {"month": 2, "revenue": 7.0}, [(2, "N", 2, 107)], [2]),
+        ("new", {"month": 2, "region": "S", "revenue": 100.0}, [(2, "N", 1, 7), (2, "S", 1, 100)], [2, 2]),
+        ("new", {"month": 9, "voided": True}, [(2, "N", 1, 7)], [2]),
+        ("new", {"month": 3, "revenue": 5.0}, [(2, "N", 1, 7), (3, "N", 1, 5)], [3]),
+    ]
+    for number, (sale_id, changes, expected, rewritten) in enumerate(steps, 1):
+        feed.append(message(number, f"2026-01-0{number}", sale_id, **changes))
+        merging.refresh_monthly_totals(totals, booked, frame(spark, feed, FEED))
+        assert_same_rows(totals.read().drop("year"), [(6, "N", 1, 10), *expected])
+        assert sorted(row.month for row in totals.written_since(number).collect()) == rewritten
+
+
+def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
+    landing, rejects = tmp_path / "landing", str(tmp_path / "rejects")
+    landing.mkdir()
+    line = odd_dataset.csv_line(sale("new").values())
+    (landing / "first.csv.gz").write_bytes(gzip.compress(line.encode()))
+    table = appending.sourced_sales_table(spark, str(tmp_path / "table"), frame(spark, []))
+    assert appending.append_deliveries(table, str(landing), rejects) == 1
+    # Corrupted on purpose: opening the file now would fail the job.
+    (landing / "first.csv.gz").write_bytes(b"not gzip")
+    (landing / "second [2] 100%.csv").write_text(line)
+    assert appending.append_deliveries(table, str(landing), rejects) == 2
+    assert_same_rows(appending.loaded_files(table), [("first.csv.gz",), ("second [2] 100%.csv",)])
