@@ -5,6 +5,8 @@ finds the ids that occur again, and only their rows have to be compared in full.
 which keeps column pruning and filter pushdown working for whatever comes next.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from rxtally.operators.sizing import checkpoint, measure, store_columnar
 from rxtally.session import PROBE_ROWS
 
 
-def _split_on_repeats(frame: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame] | None:
+def _split_on_repeats(frame: DataFrame, id_column: str, rows: int) -> tuple[DataFrame, DataFrame] | None:
     """Rows whose id certainly occurs once, and all the others; None if the repeated ids are too many to broadcast."""
-    if frame.count() > PROBE_ROWS.of(frame.sparkSession):
+    if rows > PROBE_ROWS.of(frame.sparkSession):
         return None
     id_hash = F.xxhash64(id_column)
     repeated = measure(frame.groupBy(id_hash.alias("_id_hash")).count().where("count > 1").select("_id_hash"))
@@ -25,22 +27,26 @@ def _split_on_repeats(frame: DataFrame, id_column: str) -> tuple[DataFrame, Data
     return frame.join(hashes, matches, "anti"), frame.join(hashes, matches, "semi")
 
 
-def distinct_rows(frame: DataFrame, id_column: str, reused: bool = False) -> DataFrame:
-    """One of each set of rows that are equal in all columns, with null equal to null.
+def distinct_rows(
+    frame: DataFrame, id_column: str, reused: bool = False, columns: Sequence[str] = ("*",), rows: int | None = None
+) -> DataFrame:
+    """The `columns` of one of each set of rows that are equal in all columns, with null equal to null.
 
-    `frame` is scanned several times, so it should be a stored table. `id_column` only steers the work and need not
-    be unique. Set `reused` if the result will be read more than once, so that no shuffle is repeated.
+    `frame` is scanned several times, so it should be a stored table; pass `rows` if its size is known. `id_column` only
+    steers the work and need not be unique. Set `reused` if the result will be read more than once, so that no shuffle
+    is repeated.
     """
-    parts = _split_on_repeats(frame, id_column)
+    parts = _split_on_repeats(frame, id_column, frame.count() if rows is None else rows)
     if parts is None:
-        return store_columnar(frame.distinct()) if reused else frame.distinct()
-    single, suspect = parts
-    return single.unionByName(checkpoint(suspect.distinct()) if reused else suspect.distinct())
+        different = frame.distinct().select(*columns)
+        return store_columnar(different) if reused else different
+    single, different = parts[0].select(*columns), parts[1].distinct().select(*columns)
+    return single.unionByName(checkpoint(different) if reused else different)
 
 
 def surplus_rows(frame: DataFrame, id_column: str) -> Column:
     """The number of rows that `distinct_rows` would drop, as a scalar subquery."""
-    parts = _split_on_repeats(frame, id_column)
+    parts = _split_on_repeats(frame, id_column, frame.count())
     suspect = frame if parts is None else parts[1]
     copies = suspect.groupBy(*frame.columns).agg((F.count("*") - 1).alias("_surplus"))
     return global_stat(copies, F.zeroifnull(F.sum("_surplus")))
