@@ -1,4 +1,4 @@
-"""Short everyday questions about a dataset folder, on the rows as booked.
+"""Short everyday questions about a dataset folder, on the rows as booked, repeats included.
 
 Each takes `(spark, data_dir)`, rests on one operator, and is a starting point for an analysis of your own.
 """
