@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, owners_of, run_sums, scramble, sigmoid
 from rxtally.llm.batches import ID, annotate
+from rxtally.llm.sampling import among_lowest
 from rxtally.llm.weak_labels import LabelModel, WordTraits, fired_labellers, fit_label_model, votes_of, word_traits
 from rxtally.llm.words import hash_words
 
@@ -50,8 +51,7 @@ def fit_quality(docs: DataFrame, max_examples: int = 10_000, dimensions: int = 1
         lists = (pa.ListArray.from_arrays(offsets, flat) for flat in (features, uses / np.diff(traits.offsets)[rows]))
         return [labels.posterior(votes_of(fired_labellers(traits))), *lists]
 
-    share = max_examples / max(distinct.sum(), 1)
-    chosen = texts.where(F.col("key") / 2.0**64 + 0.5 <= share).distinct()
+    chosen = texts.where(among_lowest(F.col("key"), max_examples, int(distinct.sum()))).distinct()
     examples = annotate(chosen, describe, "label double, features array<int>, shares array<float>", ["key"])
     sample = examples.where(F.size("features") > 0).orderBy("key").limit(max_examples).toArrow()
     return QualityModel(labels, *_train_scorer(sample, dimensions))

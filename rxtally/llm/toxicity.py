@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from rxtally.llm.arrays import offsets_of, owners_of, ranges, run_sums, sigmoid
 from rxtally.llm.batches import ID, annotate, map_slices, texts_of
 from rxtally.llm.block_max import BlockMaxIndex, SparseRows
+from rxtally.llm.sampling import among_lowest
 from rxtally.llm.words import BY_PUNCTUATION, split_words
-from rxtally.operators.sizing import store_columnar
+from rxtally.operators.sizing import measure, store_columnar
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A telling term is this many times as frequent among toxic examples, with a G statistic that chance gives once in
@@ -69,7 +70,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index the labelled documents (`labels` has `doc_id` and `toxic`), and count document frequencies in all `docs`.
 
-    Beyond `max_examples` labelled documents, that many are chosen by hash; with `max_terms` this bounds the model.
+    At most `max_examples` labelled documents are used, chosen by hash; with `max_terms` this bounds the model.
     Null ids and labels are ignored. Equal texts are one example, and conflicting labels make it toxic.
     """
     examples = _sample_examples(docs, labels, max_examples)
@@ -113,14 +114,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3, car
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+    labelled = measure(
         labels.where(F.isnotnull("toxic"))
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    draw = F.xxhash64("doc_id")
+    chosen = labelled.frame.where(among_lowest(draw, max_examples, labelled.rows)).orderBy(draw).limit(max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     examples = store_columnar(distinct.withColumn("key", F.xxhash64("text")))
