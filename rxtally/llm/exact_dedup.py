@@ -8,6 +8,7 @@ recipe: the ordered list of its chunks' identifiers, about a hundredth of its si
 import hashlib
 import string
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from rxtally.llm.groups import elect
 from rxtally.operators.sizing import broadcast_if_small
 
 MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 512, 8192
-# A cut needs this many bytes in a row that each pass a one-in-four test, which happens about once in 1,024 bytes.
-_RULE_BYTES = 5
+# A cut needs five bytes in a row that each pass a one-in-four test, which happens about once in 1,024 bytes. From the
+# lengths here on, one byte fewer will do each time, so that even a text of few different letters is cut by content.
+_RULE_LOOSENS_AT = (2048, 3072, 4096, 6144)
 _RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -30,7 +32,8 @@ def exact_duplicates(
     Adds `keep_id`, `group_size`, `kept` and `text_sha256` (of the text without white space). The row with the most
     characters stays, then the one with the smallest `doc_id`, nulls last; of repeated rows exactly one is `kept`.
     Null, empty and blank texts form one group. A long text is just more chunks. `digest` names the chunks; the result
-    does not depend on it, because chunks that share a digest are told apart by their bytes.
+    does not depend on it, because chunks that share a digest are told apart by their bytes. `docs` is read twice, and
+    should be a stored table.
     """
     kept = carried(carry, _RESULTS)
     columns = list(dict.fromkeys(["doc_id", *kept]))
@@ -39,7 +42,7 @@ def exact_duplicates(
     ).withColumns({"_text": F.monotonically_increasing_id(), "text_sha256": F.sha2("_body", 256)})
     text_columns = ["_text", *columns, "_length", "text_sha256"]
     chunks = texts.select(*text_columns, F.posexplode_outer(content_chunks(F.col("_body"))).alias("_place", "_chunk"))
-    chunks = chunks.withColumn("_digest", digest(F.col("_chunk")))
+    chunks = chunks.withColumn("_digest", F.when(F.isnotnull("_chunk"), digest(F.col("_chunk"))))
     identified = chunks.join(broadcast_if_small(_colliding_chunks(chunks)), ["_digest", "_chunk"], "left")
     step = F.struct("_place", F.struct("_digest", F.zeroifnull("_variant").alias("_variant")).alias("identifier"))
     recipes = identified.groupBy(*text_columns).agg(F.sort_array(F.collect_list(step))["identifier"].alias("_recipe"))
@@ -56,9 +59,12 @@ def without_whitespace(text: Column) -> Column:
 
 def content_chunks(body: Column) -> Column:
     """Cut bytes into chunks by their content. Each byte is one Latin-1 character, so all scripts are cut alike."""
-    rule = "".join(_byte_class(place) for place in range(_RULE_BYTES))
-    shortest, longest = MIN_CHUNK_BYTES - _RULE_BYTES, MAX_CHUNK_BYTES - _RULE_BYTES
-    pattern = f"(?s).{{{shortest},{longest}}}?{rule}|.{{1,{MAX_CHUNK_BYTES}}}"
+    zones = list(pairwise((MIN_CHUNK_BYTES, *_RULE_LOOSENS_AT, MAX_CHUNK_BYTES)))
+    cuts = (
+        f".{{{shortest - tested},{longest - tested}}}?" + "".join(map(_byte_class, range(tested)))
+        for tested, (shortest, longest) in zip(range(len(zones), 0, -1), zones)
+    )
+    pattern = "(?s)" + "|".join([*cuts, f".{{1,{MAX_CHUNK_BYTES}}}"])
     return F.regexp_extract_all(F.decode(body, "ISO-8859-1"), F.lit(pattern), 0)
 
 
