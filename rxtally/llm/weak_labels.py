@@ -75,7 +75,7 @@ LABELLERS: dict[str, tuple[int, Callable[[Shares], np.ndarray]]] = {
 
 
 class LabelModel(NamedTuple):
-    """The share of good texts, and for each labeller the probability that a vote of its is right."""
+    """The probability that a text is good, and for each labeller the probability that a vote of its is right."""
 
     prior: float
     accuracies: np.ndarray
@@ -86,17 +86,18 @@ class LabelModel(NamedTuple):
         return sigmoid(votes @ np.log(odds[:-1]) + np.log(odds[-1]))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, passes: int = 200) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, prior: float = 0.5, passes: int = 200) -> LabelModel:
     """Expectation-maximisation on the counts of the distinct rows of votes (1, -1 or 0 to abstain).
 
     No true label is needed: a labeller earns trust by agreeing with the others where they overlap. Each starts with
-    five votes of which four were right, which also settles the accuracy of one that never votes.
+    five votes of which four were right, which also settles the accuracy of one that never votes. The `prior` is
+    given rather than learned, since calling every text good and every critic wrong would also explain the votes.
     """
-    model = LabelModel(0.5, np.full(votes.shape[1], 0.8))
+    model = LabelModel(prior, np.full(votes.shape[1], 0.8))
     for _ in range(passes):
         good = counts * model.posterior(votes)
         right = good @ (votes == GOOD) + (counts - good) @ (votes == BAD)
-        model = LabelModel((good.sum() + 1) / (counts.sum() + 2), (right + 4) / (counts @ (votes != 0) + 5))
+        model = LabelModel(prior, (right + 4) / (counts @ (votes != 0) + 5))
     return model
 
 

@@ -32,12 +32,17 @@ def test_accuracies_are_recovered_without_true_labels():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65, 0.5, 0.3])
     truth = np.where(draw.random((50_000, 1)) < 0.7, 1, -1)
     votes = np.where(draw.random((50_000, 6)) < accuracies, truth, -truth) * (draw.random((50_000, 6)) < 0.6)
-    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.accuracies == pytest.approx(accuracies, abs=0.02) and fitted.prior == pytest.approx(0.7, abs=0.02)
+    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True), prior=0.7)
+    assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
     by_model, by_majority = fitted.posterior(votes) >= 0.5, votes.sum(axis=1) >= 0
     assert np.mean(by_model == (truth[:, 0] > 0)) > np.mean(by_majority == (truth[:, 0] > 0)) + 0.05
 
 
+def test_rare_junk_is_not_explained_away():
+    votes = np.array([[1, 1, 1, 0, 0], [0, 0, 0, -1, -1]])
+    assert fit_label_model(votes, np.array([10**9, 10])).posterior(votes) == pytest.approx([1, 0], abs=0.01)
+
+
 def test_labellers_overlap_and_do_not_look_into_the_next_text():
     texts = [b"BUY! THIS! NOW! PLEASE!", b"go " * 30, b"go", b""]
     fired = [set(np.array(list(LABELLERS))[row != 0]) for row in votes_of(fired_labellers(word_traits(texts)))]
