@@ -3,6 +3,9 @@
 Two suffixes have the same rank at depth `d` if their first `d` bytes agree. Spark sorts the pairs (rank at a position,
 rank `d` positions on), and each run of equal pairs gets a new rank, which holds for depth `2d`. A suffix that is alone
 in its run is unique and leaves. The passes end when none is left or the wanted depth is reached.
+
+The strings of a bucket share a task, so a pass needs one shuffle. Those of a crowded bucket are dealt over all tasks,
+and the parts of its runs agree on their ranks afterwards.
 """
 
 from collections.abc import Sequence
@@ -12,48 +15,56 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from rxtally.llm.arrays import offsets_at, owners_of
-from rxtally.llm.scratch import finish_step
+from rxtally.llm.scratch import fan_out, finish_step
 from rxtally.operators.joins import join_lookup
 from rxtally.operators.sizing import measure
+from rxtally.session import GROUP_ROWS
 
-# A position is a string's number followed by this many bits of offset, so suffixes never run into the next string.
+# A position is a string's number followed by this many bits of offset. Strings are at most half as long as that allows.
 OFFSET_BITS = 8
+_SUFFIX = ("position", "copies", "home", "crowded")
 
 
-def repeated_suffixes(suffixes: DataFrame, depth: int, wanted_depth: int) -> DataFrame:
-    """The `position` of each suffix whose first `wanted_depth` bytes also start another suffix of its `bucket`.
+def repeated_suffixes(strings: DataFrame, depth: int, wanted_depth: int) -> DataFrame:
+    """The `string` and `offset` of each suffix whose first `wanted_depth` bytes also start another one.
 
-    `suffixes` has `bucket`, `head` (the first `depth` bytes), `position` and `copies`, the number of equal strings
-    that the suffix stands for.
+    `strings` has a unique number `string`, its bytes as `body`, and the number of `copies` that it stands for. Suffixes
+    are compared only within a `bucket` and at the same offset plus `shift`. The first sort is by `depth` plain bytes.
     """
-    ranks = _rank(suffixes, ["bucket", "head"])
+    most_strings = GROUP_ROWS.of(strings.sparkSession) >> (OFFSET_BITS - 1)
+    crowds = measure(strings.groupBy("bucket").count().where(F.col("count") > most_strings + 1))
+    crowded = F.isnotnull("count")
+    home = F.when(crowded, F.hash("string")).otherwise(F.hash("bucket"))
+    placed = join_lookup(strings, crowds, ["bucket"]).withColumns({"crowded": crowded, "home": home})
+    offset = F.explode(F.sequence(F.lit(0), F.length("body") - depth))
+    heads = {
+        "place": F.col("bucket").bitwiseXOR(F.col("offset") + F.col("shift")),
+        "head": F.substring("body", F.col("offset") + 1, depth),
+        "position": F.shiftleft("string", OFFSET_BITS) + F.col("offset"),
+    }
+    ranks = _rank(fan_out(placed, "home").withColumn("offset", offset).withColumns(heads), ["place", "head"])
+    string, position = F.shiftright("position", OFFSET_BITS), F.col("position")
+    in_string = Window.partitionBy(string, "home").orderBy(position)
     while depth < wanted_depth and not ranks.isEmpty():
-        offset = min(depth, wanted_depth - depth)
-        string = Window.partitionBy(F.shiftright("position", OFFSET_BITS)).orderBy("position")
-        later = F.first("rank").over(string.rangeBetween(offset, offset))
-        pairs = ranks.select(F.col("rank").alias("here"), later.alias("later"), "position", "copies")
-        # Without a second half that repeats, the suffix is unique or too short.
-        ranks, depth = _rank(pairs.where(F.isnotnull("later")), ["here", "later"]), depth + offset
-    return ranks.select("position")
-
+        step = min(depth, wanted_depth - depth)
+        # If any suffix up to the second half has left, this one is unique as well, or too short.
+        later = F.when(F.lead(position, step).over(in_string) == position + step, F.lead("rank", step).over(in_string))
+        pairs = fan_out(ranks, "home").withColumns({"here": F.col("rank"), "later": later})
+        ranks, depth = _rank(pairs.where(F.isnotnull("later")), ["here", "later"]), depth + step
+    return ranks.select(string.alias("string"), (position % (1 << OFFSET_BITS)).cast("int").alias("offset"))
 
-def _rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Sort by `key` and name each run that holds more than one suffix after its first position.
 
-    The position takes part in the sort, so a very long run is spread over many tasks. Only the runs at the two ends
-    of a batch can be cut like that, and their parts agree on a name afterwards.
-    """
-    ordered = rows.repartitionByRange(*key, "position").sortWithinPartitions(*key, "position")
-    numbers = StructType.fromDDL("position long, copies long, rank long")
-    layout = StructType([*(StructField(name, rows.schema[name].dataType) for name in key), *numbers])
+def _rank(suffixes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sort by `key`, and name each run that holds more than one suffix after one of its positions."""
+    ordered = suffixes.select(*key, *_SUFFIX).sortWithinPartitions(*key)
+    layout = ordered.schema.toNullable().add("rank", "long")
     ranked = finish_step(ordered.mapInArrow(lambda batches: (_name_runs(batch, key) for batch in batches), layout))
-    whole, cut = ranked.where(F.isnull(key[0])), ranked.where(F.isnotnull(key[0]))
-    names = cut.groupBy(*key).agg(F.min("rank").alias("rank"), F.sum("copies").alias("suffixes"))
-    joined = join_lookup(cut.drop("rank"), measure(names.where(F.col("suffixes") > 1)), key, "inner")
-    return whole.select(*numbers.names).union(joined.select(*numbers.names))
+    whole, parts = ranked.where(F.isnull(key[0])), ranked.where(F.isnotnull(key[0]))
+    names = parts.groupBy(*key).agg(F.min("rank").alias("rank"), F.sum("copies").alias("suffixes"))
+    joined = join_lookup(parts.drop("rank"), measure(names.where(F.col("suffixes") > 1)), key, "inner")
+    return whole.select(*_SUFFIX, "rank").union(joined.select(*_SUFFIX, "rank"))
 
 
 def run_offsets(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
@@ -66,8 +77,7 @@ def _name_runs(batch: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
     """Add ranks and drop unique suffixes. The key is kept only on the runs that may go on in another batch."""
     offsets = run_offsets(batch, key)
     runs = owners_of(offsets)
-    at_end = (runs == 0) | (runs == runs[-1])
+    partial = (runs == 0) | (runs == runs[-1]) | batch["crowded"].to_numpy(False)
     shared = np.add.reduceat(batch["copies"].to_numpy(), offsets[:-1]) > 1
-    columns = {name: pc.if_else(at_end, batch[name], None) for name in key}
-    columns |= {"position": batch["position"], "copies": batch["copies"], "rank": batch["position"].take(offsets[runs])}
-    return pa.record_batch(columns).filter(shared[runs] | at_end)
+    columns = {name: pc.if_else(partial, batch[name], None) for name in key} | {name: batch[name] for name in _SUFFIX}
+    return pa.record_batch(columns | {"rank": batch["position"].take(offsets[runs])}).filter(shared[runs] | partial)

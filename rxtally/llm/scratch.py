@@ -31,6 +31,6 @@ def finish_step(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def fan_out(frame: DataFrame, unique_key: str) -> DataFrame:
+def fan_out(frame: DataFrame, key: str) -> DataFrame:
     """Use all shuffle partitions ahead of a step that multiplies the rows. Spark would go by their present size."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique_key)
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -10,28 +10,31 @@ size of the corpus. So, as in any suffix sorter, a bucket pass comes first:
 3. The suffixes of all other buckets are ranked by distributed prefix doubling. The seed is known to be equal within a
    bucket, so the doubling skips it and compares the *flanks* on its two sides.
 
-Nothing is sampled, and runs are exact to the byte. Digests stand in for bytes only among strings that agree in
-something else as well: stretches with the same seed, and seeds with the same flanks.
+Every window is judged, and runs are exact to the byte. Digests stand in for bytes only among strings that agree
+in something else as well: stretches with the same seed, and seeds with the same flanks.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import offsets_at, offsets_of, owners_of, ranges, scramble
-from rxtally.llm.batches import ID, SLICE_BYTES, carried, slices, texts_of
+from rxtally.llm.arrays import offsets_of, owners_of
+from rxtally.llm.batches import ID, carried, slices, texts_of
+from rxtally.llm.minimisers import minimisers
 from rxtally.llm.prefix_doubling import OFFSET_BITS, repeated_suffixes, run_offsets
-from rxtally.llm.scratch import fan_out, finish_step
+from rxtally.llm.scratch import finish_step
 from rxtally.operators.joins import join_lookup
-from rxtally.operators.sizing import measure
+from rxtally.operators.sizing import broadcast_if_small, measure
+from rxtally.session import GROUP_ROWS
 
 # The bytes of a window outside its seed, and how many of them the first sort compares directly.
 _FLANK_BYTES, _HEAD_BYTES = 64, 16
-_HASH_BASE = 0x9E3779B97F4A7C15
+_SKEW_SAMPLE = 0.01
 # `windows` suffixes from byte `start` of a text on; the first has its seed `lead` bytes in.
 _PLACE = "_text binary, start int, windows int, lead int"
 _RESULTS = ("n_bytes", "n_removed", "removed_spans", "kept_bytes")
@@ -52,119 +55,108 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, carry: Sequence[str] =
     rows = docs.select(*kept, body.alias("_body"), F.substring(F.unhex(F.sha2(body, 256)), 1, 16).alias("_text"))
     texts = rows.select("_text", F.col("_body").alias("text"))
     stretches = _bucket_stretches(texts, min_bytes, flank_bytes)
-    copied = stretches.where(F.col("copies") > 1).withColumns({"first": F.lit(0), "last": F.col("windows") - 1})
+    copied = stretches.where("copies > 1").selectExpr("_text", "start", "start + windows - 1 AS last")
     ranked = _rank_stretches(stretches.where("contested"), texts, min_bytes, flank_bytes)
     # A stretch has fewer windows than a window has bytes, so its first and last repeated ones cover all between.
-    spans = copied.unionByName(ranked).selectExpr(
-        "_text", "start + first AS start", f"start + last + {min_bytes} AS end"
-    )
+    repeated = copied.union(ranked.selectExpr("_text", "start + first", "start + last"))
+    spans = repeated.select("_text", "start", (F.col("last") + min_bytes).alias("end"))
     return _cut_out(join_lookup(rows, measure(_maximal_runs(spans)), ["_text"])).select(*kept, *_RESULTS)
 
 
 def _bucket_stretches(texts: DataFrame, min_bytes: int, flank_bytes: int) -> DataFrame:
-    """The stretches that have `copies` or are `contested`, which one copy is if others may share its bucket."""
+    """The stretches that have `copies` or are `contested`, which one copy is if others may share its bucket.
+
+    A crowded bucket is dealt over many tasks. A sample of the texts shows which they are; it decides nothing else.
+    """
 
     def cut(batches):
         for part in slices(batches):
-            yield from _stretches(part, min_bytes, flank_bytes)
-
-    order = ["seed", "digest", "_text", "start"]
-    stretches = texts.mapInArrow(cut, f"seed long, digest long, {_PLACE}")
-    # The source partition spreads even the copies of one text, which agree in everything else.
-    ordered = stretches.withColumn("source", F.spark_partition_id()).repartitionByRange(*order, "source")
-    merged = ordered.drop("source").sortWithinPartitions(*order).mapInArrow(
-        lambda batches: map(_merge_copies, batches), f"{_PLACE}, copies long, contested boolean"
+            yield _stretches(part, min_bytes, flank_bytes)
+
+    sample = texts.sample(_SKEW_SAMPLE, seed=0)
+    stretches, sampled = (rows.mapInArrow(cut, f"seed long, digest long, {_PLACE}") for rows in (texts, sample))
+    most = math.ceil(GROUP_ROWS.of(texts.sparkSession) * _SKEW_SAMPLE)
+    crowds = broadcast_if_small(sampled.groupBy("seed").count().where(F.col("count") > most))
+    salt = F.when(F.col("crowded"), F.spark_partition_id())
+    ordered = (
+        stretches.join(crowds, "seed", "left")
+        .select(*stretches.columns, F.isnotnull("count").alias("crowded"))
+        .repartition("seed", salt)
+        .sortWithinPartitions("seed", "digest")
     )
-    return finish_step(merged.withColumn("stretch", F.monotonically_increasing_id()))
+    layout = f"{_PLACE}, copies long, contested boolean"
+    return finish_step(ordered.mapInArrow(lambda batches: map(_merge_copies, batches), layout))
 
 
-def _stretches(batch: pa.RecordBatch, min_bytes: int, flank_bytes: int):
+def _stretches(batch: pa.RecordBatch, min_bytes: int, flank_bytes: int) -> pa.RecordBatch:
     texts = texts_of(batch)
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-    for base in range(0, len(data) - min_bytes + 1, SLICE_BYTES):
-        part = data[base : base + SLICE_BYTES + min_bytes - 1]
-        firsts, stops = np.clip([bounds[:-1] - base, bounds[1:] - base - min_bytes + 1], 0, SLICE_BYTES)
-        windows = ranges(firsts, np.maximum(stops - firsts, 0))
-        if not len(windows):
-            continue
-        hashes = _rolling_hashes(np.frombuffer(part, np.uint8), min_bytes - flank_bytes)
-        seeds = _leftmost_minima(hashes, flank_bytes + 1)[windows]
-        offsets = offsets_at(seeds[1:] != seeds[:-1])
-        starts, seeds, counts = windows[offsets[:-1]], seeds[offsets[:-1]], np.diff(offsets)
-        contents = map(part.__getitem__, map(slice, starts.tolist(), (starts + counts + min_bytes - 1).tolist()))
-        rows = np.searchsorted(bounds, starts + base, "right") - 1
-        yield pa.record_batch(
-            {
-                "seed": hashes[seeds].view(np.int64),
-                "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
-                "_text": batch["_text"].take(rows),
-                "start": (starts + base - bounds[rows]).astype(np.int32),
-                "windows": counts.astype(np.int32),
-                "lead": (seeds - starts).astype(np.int32),
-            }
-        )
-
-
-def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every `width` consecutive bytes, as differences of the prefix sums of one polynomial."""
-    powers, inverses = (np.cumprod(np.full(len(data), pow(_HASH_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * powers)))
-    return scramble((sums[width:] - sums[:-width]) * inverses[: len(data) - width + 1])
-
-
-def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the least of every `width` consecutive hashes lies. The index rides in the low half and breaks ties."""
-    low_half = np.uint64(0xFFFFFFFF)
-    least, covered = (hashes & ~low_half) | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return (least & low_half).view(np.int64)
+    changes, seeds, hashes = minimisers(np.frombuffer(data, np.uint8), min_bytes - flank_bytes, min_bytes)
+    # A stretch also ends where a text's windows do. Those that reach into the next text are left out.
+    cuts = np.unique(np.concatenate((changes, bounds, np.maximum(bounds[1:] - min_bytes + 1, 0))))
+    rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
+    inside = cuts[:-1] + min_bytes <= bounds[rows + 1]
+    starts, counts, rows = cuts[:-1][inside], np.diff(cuts)[inside], rows[inside]
+    chosen = np.searchsorted(changes, starts, "right") - 1
+    contents = map(data.__getitem__, map(slice, starts.tolist(), (starts + counts + min_bytes - 1).tolist()))
+    return pa.record_batch(
+        {
+            "seed": hashes[chosen].view(np.int64),
+            "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
+            "_text": batch["_text"].take(rows),
+            "start": (starts - bounds[rows]).astype(np.int32),
+            "windows": counts.astype(np.int32),
+            "lead": (seeds[chosen] - starts).astype(np.int32),
+        }
+    )
 
 
 def _merge_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Count copies and drop lone stretches. A bucket at an end of the batch may go on, so it counts as contested."""
+    """Count copies and drop lone stretches. A bucket that may go on in another batch counts as contested."""
     bucket_offsets, copy_offsets = run_offsets(batch, ["seed"]), run_offsets(batch, ["seed", "digest"])
     buckets, originals = owners_of(bucket_offsets), owners_of(copy_offsets)
     copies = np.diff(copy_offsets)[originals]
-    shared = (np.diff(bucket_offsets)[buckets] > copies) | (buckets == 0) | (buckets == buckets[-1])
+    partial = (buckets == 0) | (buckets == buckets[-1]) | batch["crowded"].to_numpy(False)
+    shared = (np.diff(bucket_offsets)[buckets] > copies) | partial
     contested = shared & (copy_offsets[originals] == np.arange(len(batch)))
-    marked = batch.drop_columns(["seed", "digest"]).append_column("copies", pa.array(copies))
+    marked = batch.drop_columns(["seed", "digest", "crowded"]).append_column("copies", pa.array(copies))
     return marked.append_column("contested", pa.array(contested)).filter(contested | (copies > 1))
 
 
 def _rank_stretches(contested: DataFrame, texts: DataFrame, min_bytes: int, flank_bytes: int) -> DataFrame:
     """The stretches in which prefix doubling finds repeated windows, with the `first` and `last` of them."""
-    seed_bytes, head_bytes = min_bytes - flank_bytes, min(_HEAD_BYTES, (flank_bytes + 3) // 4)
-    request = F.struct("stretch", "start", "windows", "lead", "copies")
-    wanted = measure(contested.groupBy("_text").agg(F.collect_list(request).alias("wanted")))
-    seed_at = F.col("start") + F.col("lead") + 1
-    before = F.substring("text", F.col("start") + 1, "lead")
-    after = F.substring("text", seed_at + seed_bytes, F.col("windows") + (flank_bytes - 1) - F.col("lead"))
-    seed = F.xxhash64(F.substring("text", seed_at, seed_bytes))
-    flanks = finish_step(
-        join_lookup(texts, wanted, ["_text"], "inner")
-        .select("text", F.inline("wanted"))
-        .select("stretch", "copies", "lead", seed.alias("seed"), F.concat(before, after).alias("flanks"))
-        .distinct()
+    seed_bytes, place = min_bytes - flank_bytes, ["start", "windows", "lead"]
+    wanted = (
+        contested.groupBy("_text", *place)
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy("_text")
+        .agg(F.collect_list(F.struct(*place, "copies")).alias("wanted"))
     )
-    offsets = F.explode(F.sequence(F.lit(0), F.length("flanks") - head_bytes)).alias("offset")
-    suffixes = (
-        fan_out(flanks, "stretch")
-        .select("*", offsets)
-        .select(
-            (F.shiftleft("seed", OFFSET_BITS) + (F.col("offset") + flank_bytes - F.col("lead"))).alias("bucket"),
-            F.substring("flanks", F.col("offset") + 1, head_bytes).alias("head"),
-            (F.shiftleft("stretch", OFFSET_BITS) + F.col("offset")).alias("position"),
-            "copies",
+
+    def flanks(body: Column, stretch: Column) -> Column:
+        seed_at = stretch.start + stretch.lead + 1
+        before = F.substring(body, stretch.start + 1, stretch.lead)
+        after = F.substring(body, seed_at + seed_bytes, stretch.windows + (flank_bytes - 1) - stretch.lead)
+        return F.struct(
+            stretch.start.alias("start"),
+            stretch.copies.alias("copies"),
+            F.shiftleft(F.xxhash64(F.substring(body, seed_at, seed_bytes)), OFFSET_BITS).alias("bucket"),
+            (flank_bytes - stretch.lead).alias("shift"),
+            F.concat(before, after).alias("body"),
         )
+
+    all_flanks = _reading_once("text", lambda body: F.transform("wanted", lambda stretch: flanks(body, stretch)))
+    strings = finish_step(
+        join_lookup(texts, measure(wanted), ["_text"], "inner")
+        .select("_text", F.inline_outer(all_flanks))
+        .distinct()
+        .withColumn("string", F.monotonically_increasing_id())
     )
-    window = (F.col("position") % (1 << OFFSET_BITS)).cast("int")
     return (
-        repeated_suffixes(suffixes, head_bytes, flank_bytes)
-        .groupBy(F.shiftright("position", OFFSET_BITS).alias("stretch"))
-        .agg(F.min(window).alias("first"), F.max(window).alias("last"))
-        .join(contested, "stretch")
+        repeated_suffixes(strings, min(_HEAD_BYTES, (flank_bytes + 3) // 4), flank_bytes)
+        .groupBy("string")
+        .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+        .join(strings, "string")
     )
 
 
@@ -186,12 +178,18 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
 def _cut_out(rows: DataFrame) -> DataFrame:
     starts, ends = (F.coalesce(name, F.array().cast("array<int>")) for name in ("_starts", "_ends"))
     size = F.length("_body")
-    remains = F.zip_with(
-        F.array_prepend(ends, 0),
-        F.array_append(starts, size),
-        lambda first, stop: F.substring("_body", first + 1, stop - first).cast("string"),
-    )
+
+    def remains(body: Column) -> Column:
+        gaps = F.array_prepend(ends, 0), F.array_append(starts, size)
+        parts = F.zip_with(*gaps, lambda first, stop: F.substring(body, first + 1, stop - first).cast("string"))
+        return F.concat_ws("", parts).cast("binary")
+
     spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     return rows.withColumns(
-        {"n_bytes": size.cast("long"), "removed_spans": spans, "kept_bytes": F.concat_ws("", remains).cast("binary")}
+        {"n_bytes": size.cast("long"), "removed_spans": spans, "kept_bytes": _reading_once("_body", remains)}
     ).withColumn("n_removed", F.col("n_bytes") - F.length("kept_bytes"))
+
+
+def _reading_once(body: str, use: Callable[[Column], Column]) -> Column:
+    """Bind a binary column to a variable. Inside a loop, Spark would copy it out of its row at every use."""
+    return F.transform(F.array(body), use)[0]

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from rxtally.llm import queries
-from rxtally.llm.prefix_doubling import OFFSET_BITS, repeated_suffixes
+from rxtally.llm import queries, suffix_dedup
+from rxtally.llm.prefix_doubling import repeated_suffixes
 from rxtally.llm.suffix_dedup import remove_repeats
+from rxtally.session import GROUP_ROWS
 from tests.helpers import assert_same_rows, frame, settings
 from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows
 
@@ -44,7 +45,8 @@ def test_odd_rows_and_passages_around_the_threshold(spark):
 
 
 @pytest.mark.parametrize("min_bytes", [3, 23, 200])
-def test_spliced_texts_cut_by_batches_and_partitions(spark, at_scale, min_bytes):
+def test_spliced_texts_cut_by_batches_and_partitions(spark, at_scale, monkeypatch, min_bytes):
+    monkeypatch.setattr(suffix_dedup, "_SKEW_SAMPLE", 0.3)
     draw = random.Random(min_bytes)
     source = "".join(draw.choices("abcdefghijklmnopé"[-(3 + 40 // min_bytes) :], k=15 * min_bytes))
 
@@ -57,16 +59,13 @@ def test_spliced_texts_cut_by_batches_and_partitions(spark, at_scale, min_bytes)
         assert_same_rows(found(spark, rows, min_bytes), brute_force(rows, min_bytes))
 
 
-def test_doubling_from_single_bytes(spark):
-    strings = [(b"mississippi river", 1), (b"a missing ississi", 1), (b"counted twice", 2)]
-    rows = [
-        (0, body[at : at + 1], (number << OFFSET_BITS) + at, copies)
-        for number, (body, copies) in enumerate(strings)
-        for at in range(len(body))
-    ]
-    repeated = repeated_suffixes(frame(spark, rows, "bucket long, head binary, position long, copies long"), 1, 7)
-    expected = [(0, 1), (1, 10), *((2, at) for at in range(7))]
-    assert sorted(divmod(row.position, 1 << OFFSET_BITS) for row in repeated.collect()) == expected
+@pytest.mark.parametrize("group_rows", [1, 10_000])
+def test_doubling_from_single_bytes(spark, group_rows):
+    rows = [(0, b"mississippi river", 1, 0, 9), (1, b"a missing ississi", 1, 0, 0), (2, b"counted twice", 2, 0, 0)]
+    rows += [(3, b"mississippi elsewhere", 1, 256, 9)]
+    strings = frame(spark, rows, "string long, body binary, copies long, bucket long, shift int")
+    with settings(spark, {GROUP_ROWS.key: str(group_rows)}):
+        assert_same_rows(repeated_suffixes(strings, 1, 7), [(0, 1), (1, 10), *((2, offset) for offset in range(7))])
 
 
 def test_empty_table(spark):
