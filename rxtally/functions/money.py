@@ -1,7 +1,8 @@
 """Exact arithmetic on amounts that are stored as doubles with two decimals.
 
 Adding doubles gives a result that depends on the order of the rows, which would break ties and rounding at random.
-Totals are therefore decimals, and become doubles again only in a report's last step.
+Totals are therefore decimals, and become doubles again only in a report's last step. Amounts and totals must stay
+below 9.2e18; beyond that a job fails with an overflow.
 """
 
 from pyspark.sql import Column

@@ -42,7 +42,8 @@ def consolidate(warehouse: Warehouse, booked: DataFrame, lines: DataFrame, feed:
     """Replace the merged table, the clean table and the five reports, and return the clean table as read back.
 
     `lines` (`line_id`, `file_name`, `line_text`) and `feed` hold all that has come so far, since every arrival can move
-    the medians and fences. Rejected lines go to the quarantine folder. A failed run leaves the last good tables.
+    the medians and fences. Rejected lines go to the quarantine folder. A failed run leaves the last good tables;
+    an amount beyond the range of money fails the reports until a later line or message corrects it.
     """
     judged = store_columnar(deliveries.judge_lines(lines))
     delivered = judged.where(F.col("verdict") == deliveries.ACCEPTED).select("line_id", *SALES_COLUMNS)

@@ -26,17 +26,14 @@ def conform_sales(sales: DataFrame, master: MasterData) -> DataFrame:
     rows = sales.withColumn("_booked", F.struct(*LOOKED_UP, "drug_class"))
     for column, listed in lists.items():
         key = _match_key(F.col(column))
-        matches = measure(listed.groupBy(key.alias("_key")).agg(F.count("*").alias("_n"), F.min(column).alias("_only")))
-        matched = enrich(rows.withColumn("_key", key), matches, ["_key"])
-        is_listed = F.col("_n") == 1
-        if not matches.frame.where("_n > 1").isEmpty():
-            matched = enrich(matched, measure(listed.select(column, F.lit(True).alias("_exact"))), [column])
-            is_listed |= F.col("_exact")
+        matches = measure(listed.groupBy(key.alias("_key")).agg(F.collect_set(column).alias("_spellings")))
+        is_single = F.size("_spellings") == 1
+        is_listed = is_single | F.array_contains("_spellings", F.col(column))
         repairs = {
-            column: F.when(F.col("_n") == 1, F.col("_only")).otherwise(F.col(column)),
+            column: F.when(is_single, F.col("_spellings")[0]).otherwise(F.col(column)),
             f"_unlisted_{column}": F.isnotnull(column) & ~is_listed.eqNullSafe(True),
         }
-        rows = matched.withColumns(repairs).drop("_key", "_n", "_only", "_exact")
+        rows = enrich(rows.withColumn("_key", key), matches, ["_key"]).withColumns(repairs).drop("_key", "_spellings")
     classes = master.products.select("drug_name", F.col("drug_class").alias("_class"))
     rows = enrich(rows, classes, ["drug_name"]).withColumn("drug_class", F.coalesce("_class", "drug_class"))
     repaired = [name for name in SALES_COLUMNS if name in (*LOOKED_UP, "drug_class")]

@@ -76,6 +76,9 @@ def tables(seed=7):
     names = ["001", "b b+%41.csv", "é=[1].csv"]
     archive = [(name, HEADER) for name in [*names, "_only header.csv"]] + [(rng.choice(names), line) for line in lines]
     archive.append(("whole.csv", csv_line(sale("7", units_sold=3, unit_price=" -4 ", revenue=2**63).values())))
+    # No report can total an amount beyond the range of money, so the sender corrects those sales in a last delivery.
+    absurd_ids = sorted({line.partition(",")[0].strip('"') for line in lines if str(2**63) in line})
+    archive += [("corrections.csv", csv_line(sale(sale_id).values())) for sale_id in absurd_ids]
 
     feed = []
     for message_id in range(1, 200):

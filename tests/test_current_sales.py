@@ -50,6 +50,13 @@ def test_each_id_comes_from_one_source_and_a_failed_run_keeps_the_clean_table(sp
     assert warehouse.reopen(loading.CLEAN_TABLE).rows == len(expected)
 
 
+def test_an_amount_beyond_the_range_of_money_fails_the_reports_instead_of_falsifying_them(spark, warehouse):
+    lines = frame(spark, [(1, "a.csv", csv_line(sale(unit_price=1e20).values()))], CSV_LINES)
+    with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        consolidation.consolidate(warehouse, frame(spark, []), lines, frame(spark, [], FEED))
+    assert not set(analysis.REPORTS) & set(warehouse.list_tables())
+
+
 @pytest.mark.parametrize("instalments", [[[0, 1, 2, 3, 4]], [[4, 1], [3, 3], [2, 0, 1]]])
 def test_history_is_the_same_for_any_instalments(spark, tmp_path, instalments):
     nine, ten, eleven, noon = (dt.datetime(2026, 1, 1, *time) for time in ((9, 0), (9, 10), (11, 0), (12, 0)))
