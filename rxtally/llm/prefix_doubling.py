@@ -8,7 +8,7 @@ The strings of a bucket share a task, so a pass needs one shuffle. Those of a cr
 and the parts of its runs agree on their ranks afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +58,13 @@ def repeated_suffixes(strings: DataFrame, depth: int, wanted_depth: int) -> Data
 
 def _rank(suffixes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sort by `key`, and name each run that holds more than one suffix after one of its positions."""
+
+    def name_runs(batches):
+        return (_name_runs(batch, key) for batch in _whole_runs(batches, key))
+
     ordered = suffixes.select(*key, *_SUFFIX).sortWithinPartitions(*key)
-    layout = ordered.schema.toNullable().add("rank", "long")
-    ranked = finish_step(ordered.mapInArrow(lambda batches: (_name_runs(batch, key) for batch in batches), layout))
-    whole, parts = ranked.where(F.isnull(key[0])), ranked.where(F.isnotnull(key[0]))
+    ranked = finish_step(ordered.mapInArrow(name_runs, ordered.schema.toNullable().add("rank", "long")))
+    whole, parts = ranked.where(~F.col("crowded")), ranked.where("crowded")
     names = parts.groupBy(*key).agg(F.min("rank").alias("rank"), F.sum("copies").alias("suffixes"))
     joined = join_lookup(parts.drop("rank"), measure(names.where(F.col("suffixes") > 1)), key, "inner")
     return whole.select(*_SUFFIX, "rank").union(joined.select(*_SUFFIX, "rank"))
@@ -73,11 +76,22 @@ def run_offsets(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
     return offsets_at(np.any(changes, axis=0))
 
 
+def _whole_runs(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Move the last run of each batch to the next one, unless it is of a crowded bucket and so of any length."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        cut = len(batch) if batch["crowded"][-1].as_py() else run_offsets(batch, key)[-2]
+        held = [batch[cut:]] if cut < len(batch) else []
+        if cut:
+            yield batch[:cut]
+    yield from held
+
+
 def _name_runs(batch: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
-    """Add ranks and drop unique suffixes. The key is kept only on the runs that may go on in another batch."""
-    offsets = run_offsets(batch, key)
-    runs = owners_of(offsets)
-    partial = (runs == 0) | (runs == runs[-1]) | batch["crowded"].to_numpy(False)
+    """Add ranks and drop unique suffixes. A crowded bucket's runs may go on in other tasks, so they keep their key."""
+    offsets, crowded = run_offsets(batch, key), batch["crowded"].to_numpy(False)
+    runs, if_crowded = owners_of(offsets), pa.array(np.arange(len(batch)), mask=~crowded)
     shared = np.add.reduceat(batch["copies"].to_numpy(), offsets[:-1]) > 1
-    columns = {name: pc.if_else(partial, batch[name], None) for name in key} | {name: batch[name] for name in _SUFFIX}
-    return pa.record_batch(columns | {"rank": batch["position"].take(offsets[runs])}).filter(shared[runs] | partial)
+    columns = {name: batch[name].take(if_crowded) for name in key} | {name: batch[name] for name in _SUFFIX}
+    return pa.record_batch(columns | {"rank": batch["position"].take(offsets[runs])}).filter(shared[runs] | crowded)

@@ -2,13 +2,12 @@ import hashlib
 import re
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from rxtally.llm import duckdb_sql, queries
 from rxtally.llm.exact_dedup import MAX_CHUNK_BYTES, MIN_CHUNK_BYTES, content_chunks, exact_duplicates
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm.corpus import docs_frame, numbered, odd_rows, prose
 
 
@@ -55,6 +54,4 @@ def test_empty_table(spark):
 
 
 def test_query_matches_its_sql(spark, medium_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(queries.exact_dedup(spark, medium_dir), connection.sql(duckdb_sql.EXACT_DEDUP).fetchall())
+    assert_matches_sql(queries.exact_dedup(spark, medium_dir), medium_dir, duckdb_sql.EXACT_DEDUP)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxtally.llm import queries
 from rxtally.llm.groups import connected_components
 from rxtally.llm.simhash import fingerprints, near_duplicates, spanning_links
-from tests.helpers import assert_same_rows, frame, values
+from tests.helpers import assert_same_rows, frame, settings, values
 from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows
 
 
@@ -79,10 +79,12 @@ def test_links_connect_exactly_the_close_fingerprints(spark, max_distance, bucke
     assert roots(prints, links) == roots(prints, close_pairs(prints, max_distance))
 
 
-def test_components_of_a_long_chain_a_star_and_a_clique(spark):
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_clique(spark, batch_rows):
     chain = random.Random(0).sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((leaf, 400) for leaf in range(300, 340)), *combinations(range(500, 506), 2)]
-    found = connected_components(frame(spark, [sorted(link) for link in links], "low long, high long"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = connected_components(frame(spark, [sorted(link) for link in links], "low long, high long"))
     expected = roots({node for link in links for node in link}, links)
     assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
 

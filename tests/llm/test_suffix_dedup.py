@@ -3,9 +3,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rxtally.llm import queries, suffix_dedup
+from rxtally.llm.minimisers import minimisers
 from rxtally.llm.prefix_doubling import repeated_suffixes
 from rxtally.llm.suffix_dedup import remove_repeats
 from rxtally.session import GROUP_ROWS
@@ -68,6 +70,19 @@ def test_doubling_from_single_bytes(spark, group_rows):
         assert_same_rows(repeated_suffixes(strings, 1, 7), [(0, 1), (1, 10), *((2, offset) for offset in range(7))])
 
 
+def test_a_window_has_the_same_seed_wherever_it_stands():
+    def seeds(data):
+        changes, starts, hashes = minimisers(np.frombuffer(data, np.uint8), 136, 200)
+        windows = np.arange(len(data) - 199)
+        chosen = np.searchsorted(changes, windows, "right") - 1
+        assert (np.diff(starts) > 0).all() and len(changes) < len(data) / 25
+        return list(zip(starts[chosen] - windows, hashes[chosen]))
+
+    text = (prose(0, 8000) + "ab" * 200).encode()
+    assert seeds(text) == seeds(text[-777:] + text)[777:]
+    assert {lead for lead, _ in seeds(text)} == set(range(65))
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
 
