@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rxtally.operators.sizing import Sized, broadcast_if_small, measure
+from rxtally.operators.sizing import Sized, measure
 from rxtally.session import GROUP_ROWS
 
+# A key with less than one part in this many of an average shuffle partition cannot make its task much longer.
+_HOT_KEYS_PER_TASK = 10
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The key columns come from `left`."""
@@ -25,15 +28,15 @@ def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     """
     key_hash = F.xxhash64(*keys)
     hot = None if lookup.is_small else _hot_hashes(frame, key_hash)
-    if hot is None or not hot.rows:
+    if hot is None:
         return join_null_safe(frame, lookup.for_join(), keys, how)
 
     def split(rows: DataFrame, side: str) -> DataFrame:
-        return rows.join(hot.for_join(), key_hash == F.col("_hot_hash"), side)
+        return rows.join(F.broadcast(hot), key_hash == F.col("_hot_hash"), side)
 
     # Hashes agree only between equal types.
     typed = lookup.frame.withColumns({key: F.col(key).cast(frame.schema[key].dataType) for key in keys})
-    in_place = join_null_safe(split(frame, "semi"), broadcast_if_small(split(typed, "semi")), keys, how)
+    in_place = join_null_safe(split(frame, "semi"), F.broadcast(split(typed, "semi")), keys, how)
     return join_null_safe(split(frame, "anti"), lookup.for_join(), keys, how).unionByName(in_place)
 
 
@@ -65,7 +68,15 @@ def global_stat(frame: DataFrame, stat: Column) -> Column:
     return frame.agg(stat).scalar()
 
 
-def _hot_hashes(frame: DataFrame, key_hash: Column) -> Sized:
-    """The hash of every key that has more rows than one task should get."""
-    counts = frame.groupBy(key_hash.alias("_hot_hash")).count()
-    return measure(counts.where(F.col("count") > GROUP_ROWS.of(frame.sparkSession)).drop("count"))
+def _hot_hashes(frame: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The hash of every key that would overload its task, or None if there is none.
+
+    By their definition there are at most ten for each shuffle partition, which bounds what is broadcast for them.
+    """
+    spark, size = frame.sparkSession, Observation()
+    counts = frame.groupBy(key_hash.alias("_hot_hash")).count().observe(size, F.sum("count").alias("rows"))
+    large = measure(counts.where(F.col("count") > GROUP_ROWS.of(spark)))
+    if not large.rows:
+        return None
+    most_keys = _HOT_KEYS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return large.frame.where(F.col("count") > size.get["rows"] / most_keys).drop("count")

@@ -5,6 +5,7 @@ import io
 import math
 import re
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -90,8 +91,8 @@ def _close(found, wanted, tolerance):
 def duck(data_dir, statement):
     """Run DuckDB SQL over the tables of a dataset folder; returns the typed columns and the rows."""
     with duckdb.connect() as connection:
-        for name in schema.TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

@@ -151,3 +151,9 @@ def test_small_and_large_samples_are_drawn_alike(spark):
     drawn = values(sampling.sample_disjoint(spark.range(500), "id", [20, 15], seed=99))
     with settings(spark, {GROUP_ROWS.key: "1"}):
         assert_same_rows(sampling.sample_disjoint(spark.range(500), "id", [20, 15], seed=99), drawn)
+
+
+def test_more_than_a_thousand_hot_keys_all_bypass_the_shuffle(spark, at_scale):
+    rows = spark.range(1200 * 13).selectExpr("id % 1200 AS k")
+    with settings(spark, {"spark.sql.shuffle.partitions": "130"}):
+        assert joins._hot_hashes(rows, F.xxhash64("k")).count() == 1200
