@@ -1,14 +1,20 @@
 """Groups of duplicates: find them from links, and choose the row of each that stays."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rxtally.operators.joins import join_lookup
 from rxtally.operators.sizing import checkpoint, measure, store_columnar
+from rxtally.session import GROUP_ROWS
 
 _ROW = "_row"
+_CONTRACTED_BATCHES = 25
 
 
 def elect(rows: DataFrame, group: str, *preference: Column) -> DataFrame:
@@ -60,16 +66,32 @@ def drop_duplicates(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFram
 def connected_components(links: DataFrame) -> DataFrame:
     """(`node`, `root`) for every node of the links (`low` < `high`) but the smallest of its component, the root.
 
-    Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star. The number of
-    links never grows, and the number of passes grows with the logarithm of a component's size, not with its diameter.
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star, and before each
+    pass the tasks settle what their own links show. The number of links never grows, and the number of passes grows
+    with the logarithm of a component's size, not with its diameter.
     """
-    links, unsettled = checkpoint(links.distinct()), True
-    while unsettled:
-        moves = Observation()
-        hung = _hang_on_smallest_neighbour(links).observe(moves, F.count_if("moved").alias("links"))
-        links = checkpoint(hung.drop("moved"))
-        unsettled = moves.get.get("links", 0) > 0
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    stars, unsettled = measure(links.distinct()), True
+    while stars.rows and unsettled:
+        tasks, moves = math.ceil(stars.rows / GROUP_ROWS.of(links.sparkSession)), Observation()
+        contracted = checkpoint(stars.frame.coalesce(tasks).mapInArrow(_contract, "low long, high long"))
+        hung = _hang_on_smallest_neighbour(contracted).observe(moves, F.count_if("moved").alias("links"))
+        stars = measure(hung.drop("moved"))
+        unsettled = moves.get["links"] > 0
+    return stars.frame.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of a few batches at a time by stars that connect the same nodes."""
+    while some := list(islice(batches, _CONTRACTED_BATCHES)):
+        links = pa.Table.from_batches(some)
+        nodes, ends = np.unique([links["low"].to_numpy(), links["high"].to_numpy()], return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"low": nodes[roots], "high": nodes}).filter(nodes[roots] < nodes)
 
 
 def _hang_on_smallest_neighbour(links: DataFrame) -> DataFrame:
