@@ -41,6 +41,17 @@ def test_stages_drop_the_right_odd_rows_and_keep_all_columns(spark, dataset, sta
     assert_same_rows(result, survivors)
 
 
+def test_one_of_many_repeats_of_a_row_stays_also_without_broadcasts(spark, dataset, at_scale):
+    rows = [(1, "again", source) for source in "cab" * 20] + [(number, f"text {number}", "z") for number in range(2, 9)]
+    docs = frame(spark, rows, f"{DOCS}, source string").repartition(3)
+    assert_same_rows(STAGES["exact_dedup"](spark, docs, dataset), [(1, "again", "a"), *rows[60:]])
+
+
+def test_the_last_stage_encodes_every_odd_row(spark, dataset):
+    encoded = STAGES["sentencepiece_encoding"](spark, docs_frame(spark, odd_rows()), dataset)
+    assert_same_rows(encoded.select("doc_id", "round_trip"), [(doc_id, True) for doc_id, _ in odd_rows()])
+
+
 def test_the_quality_stage_keeps_prose_and_all_columns(spark, dataset):
     docs = docs_frame(spark, odd_rows())
     result = STAGES["quality_classifier"](spark, docs, dataset)
