@@ -1,7 +1,8 @@
 """N-best paths through a piece lattice: Viterbi forwards, then A* backwards (Nagata, 1994).
 
-A node is a place between two bytes and an edge is a piece. No piece spans words, so the lattice of a text is the chain
-of its words' lattices, and the forward pass runs once per distinct word, for all of them in step.
+A node is a place between two bytes and an edge is a piece. A *word* here ends wherever two neighbouring bytes occur
+in no piece. Every path passes there, so the lattice of a text is the chain of its words' lattices, and the forward pass
+runs once per distinct word, for all of them in step.
 """
 
 import heapq
@@ -28,6 +29,10 @@ class PieceTrie:
         self.next[steps] = np.arange(1, len(states))
         self.pieces = np.array([model.ids.get(prefix, -1) for prefix in prefixes], np.int32)
         self.longest = max(map(len, prefixes))
+        self.joins = np.zeros(1 << 16, bool)
+        self.joins[[prefix[-2] << 8 | prefix[-1] for prefix in prefixes if len(prefix) > 1]] = True
+        # The bytes of one character always stay together.
+        self.joins.reshape(256, 256)[:, 0x80:0xC0] = True
         self.has_piece = np.zeros(0x110000, bool)
         self.has_piece[[ord(text) for text in map(bytes.decode, model.ids) if len(text) == 1]] = True
 

@@ -41,7 +41,7 @@ class PieceModel(NamedTuple):
 def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     """Read a model file: a local path, a URL that Spark can read, or by default the one in `TOKENIZER_DIR`.
 
-    The model must be lossless: with byte fallback, without normalisation, and without pieces that span words.
+    The model must be lossless: with byte fallback and without normalisation.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     if "://" in path:
@@ -62,9 +62,8 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
             ids[spellings[-1]] = number
     probe = "A  ﬁ\n"
     normalised = source.normalize(probe).replace(_SPACE_MARK, " ")
-    spans_words = any(b" " in piece.lstrip(b" ") for piece in ids)
-    if len(byte_ids) < 256 or normalised not in (probe, f" {probe}") or spans_words:
-        raise ValueError(f"{path} is not a lossless model that splits at spaces")
+    if len(byte_ids) < 256 or normalised not in (probe, f" {probe}"):
+        raise ValueError(f"{path} is not a lossless model: it normalises text or has no byte fallback")
     return PieceModel(
         np.frombuffer(b"".join(spellings), np.uint8),
         offsets_of([len(spelling) for spelling in spellings]),

@@ -18,7 +18,7 @@ from rxtally.llm.arrays import offsets_of, ranges, run_sums
 from rxtally.llm.batches import ID, annotate, carried
 from rxtally.llm.piece_lattice import Lattice, PieceTrie
 from rxtally.llm.piece_model import PieceModel
-from rxtally.llm.words import SPACE, binary_array
+from rxtally.llm.words import binary_array
 
 _EDITS = "array<struct<start: int, end: int, ids: array<int>>>"
 _ENCODED = (
@@ -93,11 +93,11 @@ class Encoder:
         return [pa.ListArray.from_arrays(offsets, ids), np.diff(offsets), scores, alternatives, intact]
 
     def _split(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, Sequence[bytes]]:
-        """Each word's place among the distinct ones, the texts' offsets, and those words with their leading spaces."""
+        """Each word's place among the distinct ones, the texts' offsets, and those words."""
         marked = [text and self.model.prefix + text.decode(errors="replace").encode() for text in texts]
         data, bounds = np.frombuffer(b"".join(marked), np.uint8), offsets_of([len(text) for text in marked])
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+        begins[1:-1] = ~self.trie.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
         words = binary_array(data, cuts).dictionary_encode()
