@@ -1,8 +1,10 @@
 """Build and store the tables behind the six business charts. Drawing them is left to a charting tool."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxtally.functions.money import money_sum
 from rxtally.operators.sizing import checkpoint
@@ -19,6 +21,15 @@ CHARTS = {
     "yearly_growth": periods.yearly_growth,
 }
 
+# The charts that follow from revenue subtotals, with the keys of those.
+_SUBTOTALS = {
+    "region_vs_average": ("region",),
+    "monthly_trend": ("year", "month"),
+    "yearly_growth": ("year", "month"),
+    "top_drugs_overall": ("drug_name", "drug_class"),
+    "class_share": ("drug_name", "drug_class"),
+}
+
 # What is plotted: the chart, and SQL expressions over its table for the series, the label and the value.
 _PLOTS = (
     ("region_vs_average", "NULL", "region", "revenue_millions"),
@@ -33,9 +44,15 @@ _PLOTS = (
 
 def chart_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The table behind each chart, from two scans of the sales: one for the reps and one that all others share."""
-    groups = clean.groupBy("year", "month", "region", "drug_name", "drug_class")
-    subtotals = checkpoint(groups.agg(money_sum("revenue").alias("revenue")))
-    return {name: build(clean if name == "rep_achievement" else subtotals) for name, build in CHARTS.items()}
+    levels = list(dict.fromkeys(_SUBTOTALS.values()))
+    subtotals = checkpoint(
+        clean.groupingSets(levels, *chain(*levels)).agg(
+            money_sum("revenue").alias("revenue"), *(F.grouping(keys[0]).alias(f"across_{keys[0]}") for keys in levels)
+        )
+    )
+    # One row per month, region and drug: a single task finishes each chart without a further shuffle.
+    sources = {name: subtotals.where(f"across_{keys[0]} = 0").coalesce(1) for name, keys in _SUBTOTALS.items()}
+    return {name: build(sources.get(name, clean)) for name, build in CHARTS.items()}
 
 
 def export_chart_tables(warehouse: Warehouse) -> DataFrame:
