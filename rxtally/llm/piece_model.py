@@ -13,6 +13,8 @@ from rxtally.sources.files import escape_glob
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
+# The worth of a merge is a multiple of this, so that sums do not depend on the order of their terms.
+_SCORE_STEP = 2.0**-36
 
 
 class PieceModel(NamedTuple):
@@ -41,7 +43,8 @@ class PieceModel(NamedTuple):
 def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     """Read a model file: a local path, a URL that Spark can read, or by default the one in `TOKENIZER_DIR`.
 
-    The model must be lossless: with byte fallback and without normalisation.
+    The model must be lossless: with byte fallback and without normalisation. A unigram model keeps its log
+    probabilities as scores, and the pieces of a byte-pair model are scored by the merges that build them.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     if "://" in path:
@@ -64,11 +67,39 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
     normalised = source.normalize(probe).replace(_SPACE_MARK, " ")
     if len(byte_ids) < 256 or normalised not in (probe, f" {probe}"):
         raise ValueError(f"{path} is not a lossless model: it normalises text or has no byte fallback")
+    scores = np.array([source.get_score(number) for number in range(len(spellings))])
     return PieceModel(
         np.frombuffer(b"".join(spellings), np.uint8),
         offsets_of([len(spelling) for spelling in spellings]),
-        np.array([source.get_score(number) for number in range(len(spellings))]),
+        scores if _is_unigram(source) else _merge_scores(ids, scores),
         ids,
         np.array([byte_ids[byte] for byte in range(256)], np.int32),
         normalised.removesuffix(probe).encode(),
     )
+
+
+def _is_unigram(source: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but offers n-best encoding for unigram models only."""
+    try:
+        source.nbest_encode_as_ids("a", 1)
+    except RuntimeError:
+        return False
+    return True
+
+
+def _merge_scores(ids: dict[bytes, int], priorities: np.ndarray) -> np.ndarray:
+    """Scores that can be added along a path, from a byte-pair model's priorities, which only order its merges.
+
+    The merge of rank r is worth 1 / r^2, and a piece is worth all the merges that build it from single characters. An
+    early merge thus outweighs the later ones that it rules out, so the best path nearly always follows the merge order.
+    """
+    ranks = 1 + np.searchsorted(np.sort(-priorities[list(ids.values())]), -priorities)
+    worth = (np.ceil(1 / ranks**2 / _SCORE_STEP) * _SCORE_STEP).tolist()
+    totals: dict[bytes, float] = {}
+    for piece in sorted(ids, key=len):
+        halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
+        ways = [totals[left] + totals[right] for left, right in halves if left in totals and right in totals]
+        totals[piece] = max(ways) + worth[ids[piece]] if ways else 0.0
+    scores = np.zeros(len(priorities))
+    scores[[ids[piece] for piece in totals]] = list(totals.values())
+    return scores

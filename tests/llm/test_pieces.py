@@ -10,7 +10,7 @@ from rxtally.llm import queries
 from rxtally.llm.piece_model import DEFAULT_MODEL_FILE, load_piece_model
 from rxtally.llm.pieces import decode_pieces, encode_pieces, segmentations
 from tests.helpers import assert_same_rows, frame, values
-from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows
+from tests.llm.corpus import SYLLABLES, docs_frame, numbered, odd_rows, prose, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -28,39 +28,63 @@ def library(model_file):
     return SentencePieceProcessor(model_file=str(model_file))
 
 
-def best_scores(library, text, n):
+@pytest.fixture(scope="module")
+def unigram_file(model_file, tmp_path_factory):
+    path = tmp_path_factory.mktemp("pieces") / "unigram.model"
+    # Protocol buffers merge by concatenation: these bytes set the trainer's model type to unigram.
+    path.write_bytes(model_file.read_bytes() + b"\x12\x02\x18\x01")
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def unigram_model(spark, unigram_file):
+    return load_piece_model(spark, unigram_file)
+
+
+def best_scores(library, scores, text, n):
     """The n best scores of a whole text, by keeping n of them at every character."""
     marked, ends = library.normalize(text), [[0.0]]
     for end in range(1, len(marked) + 1):
         ids = {start: library.piece_to_id(marked[start:end]) for start in range(max(0, end - 16), end)}
-        steps = {start: library.get_score(piece) for start, piece in ids.items() if piece or start == end - 1}
+        steps = {start: scores[piece] for start, piece in ids.items() if piece or start == end - 1}
         ends.append(sorted((score + step for start, step in steps.items() for score in ends[start]), reverse=True)[:n])
     return ends[-1]
 
 
+@pytest.mark.parametrize("kind", ["model", "unigram_model"])
 @pytest.mark.parametrize("n_best", [1, 2, 9])
-def test_the_n_best_are_distinct_segmentations_with_the_best_scores(spark, model, library, n_best):
-    draw = random.Random(n_best)
+def test_the_n_best_are_distinct_segmentations_with_the_best_scores(spark, request, library, kind, n_best):
+    model, draw = request.getfixturevalue(kind), random.Random(n_best)
     parts = ["the", " the", "  ", " ", "\n", "inter", "national", "é", "𓀀", "日本", "aaaa", "1", "."]
     texts = ["", "1", "\n", " " * 40, "the " * 30, prose(1, 150), prose(2, 40, "ru")]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(150)]
     paths = segmentations(encode_pieces(docs_frame(spark, numbered(texts)), model, n_best)).orderBy("rank").collect()
     for doc_id, text in enumerate(texts):
         own = [path for path in paths if path.doc_id == doc_id]
-        assert [path.score for path in own] == best_scores(library, text, n_best), text
+        assert [path.score for path in own] == best_scores(library, model.scores, text, n_best), text
         assert len({tuple(path.ids) for path in own}) == len(own)
         for path in own:
-            assert library.decode(path.ids) == text and sum(map(library.get_score, path.ids)) == path.score
+            assert library.decode(path.ids) == text and model.scores[path.ids].sum() == path.score
 
 
-def test_best_path_equals_the_unigram_search_of_the_sentencepiece_library(spark, model, model_file):
-    # Protocol buffers merge by concatenation: these bytes set the trainer's model type to unigram.
-    unigram = SentencePieceProcessor(model_proto=model_file.read_bytes() + b"\x12\x02\x18\x01")
+def test_best_path_equals_the_unigram_search_of_the_sentencepiece_library(spark, unigram_model, unigram_file):
+    unigram = SentencePieceProcessor(model_file=unigram_file)
+    assert unigram_model.scores.tolist() == list(map(unigram.get_score, range(unigram.get_piece_size())))
     texts = ["Hello world", "Segmentation of unusual words, internationally", "The quick brown fox jumps."]
-    encoded = encode_pieces(docs_frame(spark, numbered(texts)), model).orderBy("doc_id")
+    encoded = encode_pieces(docs_frame(spark, numbered(texts)), unigram_model).orderBy("doc_id")
     assert [row.ids for row in encoded.collect()] == unigram.encode(texts)
 
 
+def test_best_path_of_a_byte_pair_model_follows_its_merges(spark, model, library):
+    sentences = ["Hello world", "Segmentation of unusual words, internationally", "The quick brown fox jumps."]
+    words = [word for lang in SYLLABLES for word in prose(0, 500, lang).split()]
+    encoded = encode_pieces(docs_frame(spark, numbered(sentences + words)), model).orderBy("doc_id")
+    found, replayed = [row.ids for row in encoded.collect()], library.encode(sentences + words)
+    assert found[: len(sentences)] == replayed[: len(sentences)]
+    assert sum(ids == wanted for ids, wanted in zip(found, replayed)) > 0.98 * len(found)
+    assert sum(map(len, found)) == pytest.approx(sum(map(len, replayed)), rel=0.01)
+
+
 def test_odd_rows_round_trip(spark, model):
     rows = odd_rows() + [(20, "<s> <unk> <0x41> </s>"), (21, "  leading and trailing  ")]
     encoded = encode_pieces(docs_frame(spark, rows), model)
