@@ -26,8 +26,11 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # A telling term is this many times as frequent among toxic examples, with a G statistic that chance gives once in
 # about 1,000 terms.
 _MIN_LIFT, _MIN_G = 4, 11
-# One telling word weighs about as much as two hundred others.
-_BACKGROUND_IDF = 0.3
+# A long clean text has almost any term somewhere. So a term is also tested by the examples in which it is dense: those
+# that have it once in this many words.
+_DENSE_WORDS = 200
+# One telling word weighs about as much as a hundred others.
+_BACKGROUND_IDF = 0.45
 # Added to a distance before it is inverted, so that an identical example does not silence all others.
 _NEAREST_DISTANCE = 0.05
 _EVIDENCE = "evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
@@ -158,27 +161,35 @@ def _count_terms(texts: Sequence[bytes], terms: pa.Array) -> SparseRows:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+    """The terms whose presence, or else whose dense presence, best tells toxic examples from clean ones."""
+
     def count(batch):
         offsets, places, forms = _word_forms(texts_of(batch))
         numbered = forms.dictionary_encode()
         size = len(numbered.dictionary)
         counts = _tally(offsets, places, numbered.indices, size)
-        is_toxic = batch["toxic"].to_numpy()[owners_of(counts.offsets)] == 1
-        sides = (np.bincount(counts.terms[side], minlength=size)[:size] for side in (is_toxic, ~is_toxic))
-        return [numbered.dictionary, *sides]
+        owners = owners_of(counts.offsets)
+        is_toxic = batch["toxic"].to_numpy()[owners] == 1
+        is_dense = counts.weights * _DENSE_WORDS >= np.diff(offsets)[owners]
+        sides = (is_toxic, ~is_toxic, is_dense & is_toxic, is_dense & ~is_toxic)
+        return [numbered.dictionary, *(np.bincount(counts.terms[side], minlength=size)[:size] for side in sides)]
 
     def information(*cells: Column) -> Column:
         return sum(cell * F.log(F.greatest(cell, F.lit(1)) / F.greatest(sum(cells), F.lit(1))) for cell in cells)
 
+    def g_statistic(toxic: Column, clean: Column) -> Column:
+        split = information(toxic, clean) + information(all_toxic - toxic, all_clean - clean)
+        has_lift = toxic * all_clean >= _MIN_LIFT * clean * all_toxic
+        return F.when(has_lift, 2 * (split - information(all_toxic, all_clean)))
+
     all_toxic, all_clean = map(F.lit, examples.agg(*(F.count_if(F.col("toxic") == side) for side in (1, 0))).first())
-    toxic, clean = F.col("toxic"), F.col("clean")
-    split = information(toxic, clean) + information(all_toxic - toxic, all_clean - clean)
+    layout = "term string, toxic long, clean long, dense_toxic long, dense_clean long"
+    tests = g_statistic(F.sum("toxic"), F.sum("clean")), g_statistic(F.sum("dense_toxic"), F.sum("dense_clean"))
     rows = (
-        map_slices(examples.select("text", "toxic"), count, "term string, toxic long, clean long")
+        map_slices(examples.select("text", "toxic"), count, layout)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("g", 2 * (split - information(all_toxic, all_clean)))
-        .where((toxic * all_clean >= _MIN_LIFT * clean * all_toxic) & (F.col("g") >= _MIN_G))
+        .agg(F.greatest(*tests).alias("g"))
+        .where(F.col("g") >= _MIN_G)
         .orderBy(F.desc("g"), "term")
         .take(max_terms)
     )

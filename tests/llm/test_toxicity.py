@@ -62,6 +62,15 @@ def test_unseen_posts_are_judged_with_their_nearest_examples_as_evidence(spark,
         assert all(near.toxic == (near.doc_id % 4 == 0) for near in row.evidence)
 
 
+def test_an_insult_is_learned_although_long_clean_texts_quote_it(spark):
+    abusive = [f"{prose(seed, 60)} zlorp zlorp" for seed in range(12)]
+    quoting = [f"{prose(seed, 1500)} zlorp" for seed in range(12, 42)]
+    docs = docs_frame(spark, numbered(abusive + quoting + [prose(seed, 60) for seed in range(42, 80)]))
+    labels = frame(spark, [(number, int(number < 12)) for number in range(80) if number % 4], LABELS)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels)).collect()
+    assert {row.doc_id for row in scored if row.predicted} == set(range(12))
+
+
 def test_odd_rows(spark, model):
     scored = score_toxicity(docs_frame(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score < 0.5 for row in scored)
