@@ -23,15 +23,14 @@ from rxtally.session import GROUP_ROWS
 _RESOLUTIONS = (2.0**6, 2.0**18, 2.0**30, 2.0**42)
 # No positive double has a natural logarithm below this.
 _LOWEST_LOG = -746
-# Shuffling this many tasks' worth of values costs about as much as the extra stages of a second scan.
-_SMALL_TABLE_TASKS = 8
 
 
 @dataclass(frozen=True)
 class Distribution:
     """How often each value occurs in each group: `counts` has the columns `by`, `value` and `weight`.
 
-    Null values are counted too, and null keys form groups of their own. `entries` is the size of `counts`, if known.
+    Null values are counted too, and null keys form groups of their own. No group has more than `entries` rows in
+    `counts`, if that is known.
     """
 
     counts: DataFrame
@@ -48,12 +47,14 @@ class Distribution:
         return cls.from_counts(frame.groupBy(*by, value.alias("value")).agg(occurrences.alias("weight")), by)
 
     @classmethod
-    def scanning(cls, frame: DataFrame, value: str, by: Sequence[str] = (), rows: int | None = None) -> "Distribution":
+    def scanning(
+        cls, frame: DataFrame, value: str, by: Sequence[str] = (), largest_group: int | None = None
+    ) -> "Distribution":
         """For a stored column whose values may nearly all differ. It is scanned twice instead of being shuffled,
-        unless `rows` shows that the table is too small for that to pay."""
-        if rows is not None and rows <= _SMALL_TABLE_TASKS * GROUP_ROWS.of(frame.sparkSession):
-            return cls.of(frame, value, by)
-        return cls(frame.select(*by, F.col(value).alias("value"), F.lit(1).alias("weight")), tuple(by), None)
+        unless the rows of the `largest_group` are known to fit a task as they are."""
+        fits = largest_group is not None and largest_group <= GROUP_ROWS.of(frame.sparkSession)
+        values = frame.select(*by, F.col(value).alias("value"), F.lit(1).alias("weight"))
+        return cls(values, tuple(by), largest_group if fits else None)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str]) -> "Distribution":

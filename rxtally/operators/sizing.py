@@ -50,6 +50,12 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return measure(frame).for_join()
 
 
+def count_rows(frame: DataFrame, by: str) -> tuple[int, int]:
+    """The number of rows, and that of the largest group, from one scan of the key."""
+    sizes = frame.groupBy(by).count().agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count")))
+    return tuple(sizes.first())
+
+
 def store_columnar(frame: DataFrame) -> DataFrame:
     """Cut the lineage of a large frame with a scratch Parquet table, so that later passes read only their columns."""
     spark = frame.sparkSession

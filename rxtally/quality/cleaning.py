@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rxtally.functions.numbers import clip, round_half_even
 from rxtally.operators.distinct import distinct_rows
 from rxtally.operators.quantiles import Distribution, Fences
-from rxtally.operators.sizing import broadcast_if_small
+from rxtally.operators.sizing import broadcast_if_small, count_rows
 from rxtally.session import concurrently
 from rxtally.sources import files
 
@@ -43,10 +43,11 @@ def fill_from(frame: DataFrame, column: str, medians: DataFrame, flag: str | Non
 
 def impute_group_medians(sales: DataFrame) -> DataFrame:
     """Fill missing units with the median of the drug's class, and missing prices with that of the drug."""
+    _, most_per_drug = count_rows(sales, "drug_name")
     unit_medians, price_medians = concurrently(
         sales.sparkSession,
         lambda: group_medians(Distribution.of(sales, "units_sold", ["drug_class"])),
-        lambda: group_medians(Distribution.scanning(sales, "unit_price", ["drug_name"], sales.count())),
+        lambda: group_medians(Distribution.scanning(sales, "unit_price", ["drug_name"], most_per_drug)),
     )
     filled = fill_from(sales, "units_sold", unit_medians, "units_filled")
     return fill_from(filled, "unit_price", price_medians, "price_filled")
@@ -82,8 +83,8 @@ class Repairs:
     unit_fences: Fences
 
     @classmethod
-    def learn(cls, distinct_sales: DataFrame, k: float = 1.5, rows: int | None = None) -> "Repairs":
-        """Learn from sales without duplicates in a few narrow scans. `rows` bounds their number, if it is known."""
+    def learn(cls, distinct_sales: DataFrame, k: float = 1.5, most_per_drug: int | None = None) -> "Repairs":
+        """Learn from sales without duplicates in a few narrow scans. `most_per_drug` bounds a drug's rows, if known."""
 
         def learn_units() -> tuple[DataFrame, Fences]:
             units = Distribution.of(distinct_sales, "units_sold", ["drug_class"])
@@ -93,7 +94,7 @@ class Repairs:
             return medians, Fences.of(Distribution(filled.select("value", "weight"), (), units.entries), k)
 
         def learn_prices() -> DataFrame:
-            return group_medians(Distribution.scanning(distinct_sales, "unit_price", ["drug_name"], rows))
+            return group_medians(Distribution.scanning(distinct_sales, "unit_price", ["drug_name"], most_per_drug))
 
         (unit_medians, fences), price_medians = concurrently(distinct_sales.sparkSession, learn_units, learn_prices)
         return cls(unit_medians, price_medians, fences)
@@ -140,10 +141,10 @@ class Cleaning(NamedTuple):
 
         With `columns`, only those are kept besides the drug, its class, units, price and revenue.
         """
-        rows = raw.count()
+        rows, most_per_drug = count_rows(raw, "drug_name")
         kept = raw.columns if columns is None else list(dict.fromkeys([*columns, *FILLED_BY, *FILLED_BY.values()]))
         distinct = distinct_rows(raw, "sale_id", reused=True, columns=kept, rows=rows)
-        repairs = Repairs.learn(distinct, k, rows)
+        repairs = Repairs.learn(distinct, k, most_per_drug)
         return cls(raw, distinct, repairs, repairs.apply(distinct))
 
 

@@ -57,6 +57,18 @@ def test_merging_leaves_few_values_for_the_last_task(spark):
     assert condensed.quantiles({"median": 0.5}).first() == (np.median(column), column[0], column[-1], 50_000)
 
 
+@pytest.mark.parametrize("group_rows", [40, 39])
+def test_a_scanned_column_is_condensed_only_if_its_largest_group_exceeds_a_task(spark, group_rows):
+    rows = [("hot", float(x)) for x in range(40)] + [(None, 2.0), (None, 2.0), (None, 9.0), ("empty", None)]
+    table = frame(spark, rows, "g string, x double")
+    assert sizing.count_rows(table, "g") == (44, 40) and sizing.count_rows(table.limit(0), "g") == (0, 0)
+    with settings(spark, {GROUP_ROWS.key: str(group_rows)}):
+        scanned = Distribution.scanning(table, "x", ["g"], largest_group=40)
+        assert (scanned.condensed([0.5]) is scanned) == (group_rows == 40)
+        medians = scanned.quantiles({"median": 0.5}).select("g", "median")
+        assert_same_rows(medians, [("hot", 19.5), (None, 2.0), ("empty", None)])
+
+
 def test_fences_of_a_constant_column_are_the_constant(spark):
     fences = Distribution.of(frame(spark, [(4.0,)] * 5, "x double"), "x").fences().first()
     assert (fences.iqr, fences.lower_fence, fences.upper_fence) == (0.0, 4.0, 4.0)
