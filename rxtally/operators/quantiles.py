@@ -1,8 +1,8 @@
 """Exact quantiles of columns of any size, interpolated linearly between neighbouring values.
 
-Spark's `percentile` is exact but holds all different values of a group in one task. Rows are therefore first counted
-per value. While a group still has too many values, every stretch of values that holds no wanted rank is merged into
-one weighted entry, which leaves the quantiles as they are.
+Spark's `percentile` is exact but holds all different values of a group in one task. Rows of large groups are therefore
+first counted per value. While a group still has too many values, every stretch of values that holds no wanted rank is
+merged into one weighted entry, which leaves the quantiles as they are.
 """
 
 from collections.abc import Mapping, Sequence
