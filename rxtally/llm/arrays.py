@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -26,6 +27,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each element of a sorted array, how many equal ones come before it."""
+    return np.arange(len(values)) - np.searchsorted(values, values)
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Compress 32-bit numbers, all lowest bytes first and so on: the high bytes then shrink to almost nothing."""
+    planes = values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The inverse of `pack_numbers`."""
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<i4")
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run as a double; 0 for an empty one."""
     sums, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0

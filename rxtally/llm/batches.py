@@ -1,14 +1,22 @@
 """Hand texts to Python in slices of bounded size, so that a task's memory does not depend on its partition."""
 
+import inspect
+import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxtally.operators.sizing import measure
+from rxtally.schema import quoted
+
 ID = ("doc_id",)
 # Arrays with a number for each byte of a slice of this size stay close to the processor's cache.
 SLICE_BYTES = 1 << 20
@@ -22,10 +30,44 @@ def carried(carry: Sequence[str], results: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(carry) if name.lower() not in taken]
 
 
-def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most `slice_bytes` of text. A longer text is a slice of its own."""
+def carrying_any_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator's `carry` columns travel under new names, so that none clashes with its working columns."""
+    signature = inspect.signature(operator)
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        call = signature.bind(*arguments, **options)
+        call.apply_defaults()
+        carry, source = call.arguments["carry"], next(iter(call.arguments))
+        aliases = {name: name if name in (*ID, "text") else f"carried_{uuid.uuid4().hex}" for name in carry}
+        copies = (F.col(quoted(name)).alias(alias) for name, alias in aliases.items() if alias != name)
+        call.arguments.update({source: call.arguments[source].select("*", *copies), "carry": list(aliases.values())})
+        result = operator(*call.args, **call.kwargs)
+        added = [name for name in result.columns if name not in aliases.values()]
+        return result.select(*(F.col(aliases[name]).alias(name) for name in carried(carry, added)), *added)
+
+    return run
+
+
+def bounded_parts(frame: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+    """The distinct rows of a frame, measured and fetched in one or more parts of about `part_bytes`, one at a time."""
+    rows = measure(frame.distinct())
+    parts = max(1, math.ceil(rows.size_bytes / part_bytes))
+    for part in range(parts):
+        yield rows.frame.where(F.pmod(F.xxhash64(*frame.columns), F.lit(parts)) == part).toArrow()
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a table of packed blocks, one by one."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, measured: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most `slice_bytes` in the column `measured`. A longer row goes alone."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        sizes = pc.binary_length(batch[measured]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         ends, start = np.cumsum(sizes), 0
         while start < len(batch):
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + slice_bytes, "right")))
@@ -43,13 +85,14 @@ def map_slices(
     compute: Callable[[pa.RecordBatch], Sequence],
     columns: str | StructType,
     slice_bytes: int = SLICE_BYTES,
+    measured: str = "text",
 ) -> DataFrame:
     """Replace each slice of a frame of texts by any number of rows. `compute` returns one sequence per column."""
     layout = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     fields = to_arrow_schema(layout)
 
     def run(batches):
-        for part in slices(batches, slice_bytes):
+        for part in slices(batches, slice_bytes, measured):
             yield pa.record_batch(_typed(compute(part), fields), names=fields.names)
 
     return frame.mapInArrow(run, layout)

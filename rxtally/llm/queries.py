@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole `documents` table of a dataset folder, with its default parameters."""
+"""Each corpus operator applied to its whole table in a dataset folder, with its default parameters."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from rxtally.llm.decontamination import find_contamination
 from rxtally.llm.exact_dedup import exact_duplicates
 from rxtally.llm.language import identify_language, learn_prototypes
 from rxtally.llm.language_model import score_texts
+from rxtally.llm.lexical_search import build_index, search_index
 from rxtally.llm.personal_data import KINDS, find_personal_data
 from rxtally.llm.piece_model import load_piece_model
 from rxtally.llm.pieces import encode_pieces
@@ -14,11 +15,20 @@ from rxtally.llm.quality import fit_quality, score_quality
 from rxtally.llm.simhash import near_duplicates
 from rxtally.llm.suffix_dedup import remove_repeats
 from rxtally.llm.toxicity import fit_toxicity, score_toxicity
+from rxtally.llm.url_filter import ALLOW, BLOCK, judge_urls
 from rxtally.sources.datasets import table_path
 
+# The crawl's allow and block list: host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A dataset's `documents`, `labels` or `benchmark`."""
+    """A dataset's `documents`, `labels`, `benchmark`, `pages` or `conversations`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -108,3 +118,15 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document into pieces, and whether the best decodes to its text."""
     return encode_pieces(read_corpus_table(spark, data_dir), load_piece_model(spark))
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match it best by BM25."""
+    index = build_index(read_corpus_table(spark, data_dir))
+    return search_index(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the longest of `URL_RULES` that fits it, and whether it is allowed."""
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
