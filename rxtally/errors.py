@@ -10,4 +10,8 @@ class VerificationError(RuntimeError):
 
 
 class InvalidQueryError(RuntimeError):
-    """A SQL file does not hold one query that can run on the stored tables."""
+    """A SQL file or a lookup asks for something that cannot run on the stored tables."""
+
+
+class InvalidCsvError(RuntimeError):
+    """CSV files lack a header, or do not have the one that they should."""

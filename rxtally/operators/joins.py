@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.operators.heavy_hitters import heavy_hitters
 from rxtally.operators.sizing import Sized, measure
-from rxtally.session import GROUP_ROWS
+from rxtally.schema import quoted, sql_literal
+from rxtally.session import FILTER_KEYS, GROUP_ROWS
 
 # A key with less than one part in this many of an average shuffle partition cannot make its task much longer.
 _HOT_KEYS_PER_TASK = 10
@@ -23,7 +25,7 @@ def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     """Null-safe left, inner, semi or anti join to a table that has one row per key and grows with the data.
 
     A small lookup is broadcast. With a large one, the rows of hot keys stay where they are and meet just their own
-    lookup rows, and only the rest is shuffled. That reads `frame` up to three times, so it should be cheap to read.
+    lookup rows, and only the rest is shuffled. That reads `frame` up to four times, so it should be cheap to read.
     Adaptive execution alone can miss a hot key: it goes by compressed bytes, and copies compress to almost nothing.
     """
     key_hash = F.xxhash64(*keys)
@@ -40,6 +42,23 @@ def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     return join_null_safe(split(frame, "anti"), lookup.for_join(), keys, how).unionByName(in_place)
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame, bucketed: bool = False) -> DataFrame:
+    """The rows of a stored table that have one of `keys`, a frame with one of its columns. Null matches nothing.
+
+    A few keys become a filter, which reaches the scan and lets it skip data. More are joined. Set `bucketed` if the
+    table is bucketed by that column, so that they are brought to its buckets.
+    """
+    (name,) = keys.columns
+    key, kind = F.col(quoted(name)), table.schema[name].dataType
+    wanted = measure(keys.select(key.try_cast(kind).alias(name)).where(key.isNotNull()).distinct())
+    if wanted.is_small and wanted.rows <= FILTER_KEYS.of(table.sparkSession):
+        listed = ", ".join(sql_literal(text, kind) for (text,) in wanted.frame.select(key.cast("string")).collect())
+        return table.where(f"{quoted(name)} IN ({listed or 'NULL'})")
+    if bucketed:
+        return table.join(wanted.for_join().toDF("_key"), key == F.col("_key"), "semi")
+    return join_lookup(table, wanted, [name], "semi")
+
+
 def enrich(frame: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], strict: bool = False) -> DataFrame:
     """Append the other columns of `lookup`, which has one row per key and no null key.
 
@@ -73,10 +92,7 @@ def _hot_hashes(frame: DataFrame, key_hash: Column) -> DataFrame | None:
 
     By their definition there are at most ten for each shuffle partition, which bounds what is broadcast for them.
     """
-    spark, size = frame.sparkSession, Observation()
-    counts = frame.groupBy(key_hash.alias("_hot_hash")).count().observe(size, F.sum("count").alias("rows"))
-    large = measure(counts.where(F.col("count") > GROUP_ROWS.of(spark)))
-    if not large.rows:
-        return None
+    spark = frame.sparkSession
     most_keys = _HOT_KEYS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return large.frame.where(F.col("count") > size.get["rows"] / most_keys).drop("count")
+    hot = heavy_hitters(frame, key_hash, most_keys, GROUP_ROWS.of(spark))
+    return hot.frame.select(F.col("value").alias("_hot_hash")) if hot.rows else None

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rxtally.schema import quoted
 from rxtally.session import BROADCAST_BYTES, checkpoint_root, scratch_folder
 
 # With this many splits per core, uneven ones even out by themselves.
@@ -38,7 +39,7 @@ def measure(frame: DataFrame) -> Sized:
     row_bytes = F.lit(8 + 8 * len(frame.columns))
     for name, kind in frame.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+            row_bytes += F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string")))
     size = Observation()
     stored = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
     figures = size.get

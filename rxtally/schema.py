@@ -1,6 +1,9 @@
 """Declared schemas of the sales tables, and the column groups that jobs refer to."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SALES = (
@@ -79,10 +82,19 @@ TABLES = {
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame with the columns of `schema` that the optimizer knows to have no rows."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def quoted(name: str) -> str:
     """Any column name in the form that Spark takes literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Any text as a SQL literal. Braces are escaped too, lest Spark take `${...}` for a variable."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def sql_literal(text: str, kind: T.DataType) -> str:
+    """SQL for the value of a type that Spark prints as `text`."""
+    return sql_text(text) if kind == T.StringType() else f"CAST({sql_text(text)} AS {kind.simpleString()})"
