@@ -1,30 +1,37 @@
 """Whole-row duplicate removal that shuffles as little as it can.
 
 Copies of a row agree in every column, so a row whose id occurs once has no copy. Shuffling an 8-byte hash of the id
-finds the ids that occur again, and only their rows have to be compared in full. All other rows are read in place,
-which keeps column pruning and filter pushdown working for whatever comes next.
+finds the ids that occur again, and only their rows, the suspects, have to be compared in full. All other rows are read
+in place, which keeps column pruning and filter pushdown working for whatever comes next.
+
+A few repeated ids are broadcast as they are, and many as a Bloom filter. If even that is too large, the table's files
+are dealt to parts, each with a filter of just the repeated ids that occur in it. A file belongs to one part, so the
+table is not read more often for that.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.operators.bloom import BLOCK_BYTES, KEYS_PER_BLOCK, MOST_KEYS_PER_BLOCK, BloomFilter
 from rxtally.operators.joins import global_stat
 from rxtally.operators.sizing import checkpoint, measure, store_columnar
-from rxtally.session import PROBE_ROWS
+from rxtally.session import BROADCAST_BYTES, PROBE_ROWS
 
+# Files are dealt to this many zones, so that one 64-bit mask says where an id occurs. A part is a run of zones.
+_ZONES = 64
 
-def _split_on_repeats(frame: DataFrame, id_column: str, rows: int) -> tuple[DataFrame, DataFrame] | None:
-    """Rows whose id certainly occurs once, and all the others; None if the repeated ids are too many to broadcast."""
-    if rows > PROBE_ROWS.of(frame.sparkSession):
-        return None
-    id_hash = F.xxhash64(id_column)
-    repeated = measure(frame.groupBy(id_hash.alias("_id_hash")).count().where("count > 1").select("_id_hash"))
-    if not repeated.is_small:
-        return None
-    hashes, matches = repeated.for_join(), id_hash == F.col("_id_hash")
-    return frame.join(hashes, matches, "anti"), frame.join(hashes, matches, "semi")
+
+class Split(NamedTuple):
+    """The rows of some part of a table whose id certainly occurs once, and all its other rows."""
+
+    single: DataFrame
+    suspect: DataFrame
 
 
 def distinct_rows(
@@ -36,17 +43,78 @@ def distinct_rows(
     steers the work and need not be unique. Set `reused` if the result will be read more than once, so that no shuffle
     is repeated.
     """
-    parts = _split_on_repeats(frame, id_column, frame.count() if rows is None else rows)
-    if parts is None:
-        different = frame.distinct().select(*columns)
-        return store_columnar(different) if reused else different
-    single, different = parts[0].select(*columns), parts[1].distinct().select(*columns)
-    return single.unionByName(checkpoint(different) if reused else different)
+    if listed := _split_by_list(frame, id_column, frame.count() if rows is None else rows):
+        different = listed.suspect.distinct().select(*columns)
+        return listed.single.select(*columns).unionByName(checkpoint(different) if reused else different)
+    parts = split_by_filters(frame, id_column)
+    different = _one_at_a_time([part.suspect for part in parts]).distinct().select(*columns)
+    singles = _one_at_a_time([part.single.select(*columns) for part in parts], reused)
+    return singles.unionByName(store_columnar(different) if reused else different)
 
 
 def surplus_rows(frame: DataFrame, id_column: str) -> Column:
     """The number of rows that `distinct_rows` would drop, as a scalar subquery."""
-    parts = _split_on_repeats(frame, id_column, frame.count())
-    suspect = frame if parts is None else parts[1]
+    listed = _split_by_list(frame, id_column, frame.count())
+    suspect = _one_at_a_time([part.suspect for part in ([listed] if listed else split_by_filters(frame, id_column))])
     copies = suspect.groupBy(*frame.columns).agg((F.count("*") - 1).alias("_surplus"))
     return global_stat(copies, F.zeroifnull(F.sum("_surplus")))
+
+
+def split_by_filters(frame: DataFrame, id_column: str) -> list[Split]:
+    """Split `frame` in as few parts as it takes for each one's Bloom filter to stay within the broadcast limit.
+
+    If the repeated ids of a single zone would clog a filter of that size, all rows are suspects.
+    """
+    id_hash, zone = F.xxhash64(id_column), _zone_of(frame, id_column)
+    most_blocks = max(BROADCAST_BYTES.of(frame.sparkSession), 0) // BLOCK_BYTES
+    seen_in = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_zone")))
+    ids = frame.select(id_hash.alias("_id_hash"), zone.alias("_zone")).groupBy("_id_hash")
+    repeated = store_columnar(ids.agg(F.count("*").alias("_rows"), seen_in.alias("_zones")).where("_rows > 1"))
+    sightings = repeated.selectExpr(*(f"count_if(getbit(_zones, {number}) = 1)" for number in range(_ZONES))).first()
+    if max(sightings) >= most_blocks * MOST_KEYS_PER_BLOCK:
+        return [Split(frame.limit(0), frame)]
+
+    def split(zones: range) -> Split:
+        blocks = math.ceil(sum(sightings[zones.start : zones.stop]) / KEYS_PER_BLOCK)
+        present = repeated.where(" OR ".join(f"getbit(_zones, {number}) = 1" for number in zones))
+        sieve = BloomFilter.of(present, F.col("_id_hash"), min(max(blocks, 1), most_blocks))
+        return Split(*sieve.split(frame.where(zone.between(zones[0], zones[-1])), id_hash))
+
+    return [split(zones) for zones in _runs_within(sightings, most_blocks * KEYS_PER_BLOCK)]
+
+
+def _split_by_list(frame: DataFrame, id_column: str, rows: int) -> Split | None:
+    """Split by the exact list of repeated ids; None if they are too many to broadcast."""
+    if rows > PROBE_ROWS.of(frame.sparkSession):
+        return None
+    id_hash = F.xxhash64(id_column)
+    repeated = measure(frame.groupBy(id_hash.alias("_id_hash")).count().where("count > 1").select("_id_hash"))
+    if not repeated.is_small:
+        return None
+    hashes, matches = repeated.for_join(), id_hash == F.col("_id_hash")
+    return Split(frame.join(hashes, matches, "anti"), frame.join(hashes, matches, "semi"))
+
+
+def _zone_of(frame: DataFrame, id_column: str) -> Column:
+    """A row's zone goes by its file, so that Spark prunes the files of other zones. Without files it goes by the id."""
+    try:
+        place = frame.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        place = F.col(id_column)
+    return F.pmod(F.hash(place), F.lit(_ZONES))
+
+
+def _runs_within(counts: Sequence[int], capacity: int) -> list[range]:
+    """Cut the places of `counts` into runs whose sums stay within `capacity`, but for counts that exceed it alone."""
+    starts, total = [0], 0
+    for place, count in enumerate(counts):
+        if total and count and total + count > capacity:
+            starts.append(place)
+            total = 0
+        total += count
+    return list(map(range, starts, [*starts[1:], len(counts)]))
+
+
+def _one_at_a_time(parts: Sequence[DataFrame], reused: bool = False) -> DataFrame:
+    """The rows of all parts. Several are stored one after the other, so that only one filter is in memory at once."""
+    return reduce(DataFrame.union, map(store_columnar, parts)) if reused or len(parts) > 1 else parts[0]
