@@ -83,7 +83,9 @@ AVERAGE_SALE_BY_CLASS = """
     SELECT drug_class, avg(units_sold) AS avg_units, avg(revenue) AS avg_revenue FROM fact_sales GROUP BY ALL"""
 _RANGES = (f"{end}({name}) AS {end}_{name}" for name in ("date", *MEASURE_COLUMNS) for end in ("min", "max"))
 VALUE_RANGES = f"SELECT {', '.join(_RANGES)} FROM fact_sales"
-DRUGS_PER_REP = "SELECT rep_name, count(DISTINCT drug_name) AS drugs FROM fact_sales GROUP BY ALL"
+DRUGS_PER_REP = """
+    SELECT rep_name, count(DISTINCT drug_name) AS drugs, count(DISTINCT date) AS selling_days
+    FROM fact_sales GROUP BY ALL"""
 SELLING_REPS = "SELECT DISTINCT rep_name FROM fact_sales WHERE rep_name IS NOT NULL"
 _PERCENTILES = ", ".join(f"quantile_cont(revenue, {p / 100}) AS p{p}" for p in (1, 10, 25, 50, 75, 90, 99))
 _EXTENT = "min(revenue) AS lowest, max(revenue) AS highest, count(revenue) AS value_count"

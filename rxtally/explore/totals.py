@@ -7,6 +7,7 @@ from rxtally.functions.dates import month_label
 from rxtally.functions.labels import currency_label, join_values, millions_label
 from rxtally.functions.money import money_mean, money_sum
 from rxtally.functions.numbers import percent_of
+from rxtally.operators.bitmaps import count_distinct_by
 from rxtally.operators.quantiles import Distribution
 from rxtally.schema import MEASURE_COLUMNS
 from rxtally.sources.datasets import read_sales
@@ -38,8 +39,8 @@ def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drugs_per_rep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different drugs each rep sells."""
-    return read_sales(spark, data_dir).groupBy("rep_name").agg(F.count_distinct("drug_name").alias("drugs"))
+    """How many different drugs each rep sells, and on how many different days."""
+    return count_distinct_by(read_sales(spark, data_dir), ["rep_name"], {"drugs": "drug_name", "selling_days": "date"})
 
 
 def selling_reps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rxtally.functions.labels import join_values
 from rxtally.functions.money import as_doubles, money_mean, money_sum
 from rxtally.functions.numbers import clip, outside_range, percent_of, round_half_even
+from rxtally.operators.bitmaps import bitmap_words, fits_bitmap
 from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.operators.quantiles import Distribution, Fences, weight_where
+from rxtally.schema import quoted
 from rxtally.session import concurrently
 
 
@@ -23,19 +25,24 @@ def row_count(frame: DataFrame) -> Column:
 
 def cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name` and `value` of every non-null cell in columns of one type."""
-    return frame.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
+    return frame.unpivot([], list(map(quoted, columns)), "column_name", "value").where(F.isnotnull("value"))
 
 
 def describe_table(frame: DataFrame) -> DataFrame:
     """One row per column: its position, type and exact number of different values, beside the table's shape.
 
-    Columns of one type share a scan. Counting them side by side would instead widen every row once per column.
+    Whole numbers and dates are counted in bitmaps, each from a scan of its own column. The other columns of one type
+    share a scan; counting them side by side would instead widen every row once per column.
     """
-    by_type = defaultdict(list)
-    for name, data_type in frame.dtypes:
-        by_type[data_type].append(name)
-    different = (cells(frame, names).distinct().select("column_name") for names in by_type.values())
-    counts = reduce(DataFrame.union, different).groupBy("column_name").count()
+    by_type, tallies = defaultdict(list), []
+    for field in frame.schema:
+        if fits_bitmap(field.dataType):
+            tallies.append(bitmap_words(frame, [], field.name).select(F.lit(field.name), F.bit_count("_bits")))
+        else:
+            by_type[field.dataType].append(field.name)
+    tallies += [cells(frame, names).distinct().select("column_name", F.lit(1)) for names in by_type.values()]
+    tallied = reduce(DataFrame.union, tallies).toDF("column_name", "values")
+    counts = tallied.groupBy("column_name").agg(F.sum("values").alias("count"))
     names, types = zip(*frame.dtypes)
     columns = frame.sparkSession.range(1).select(F.posexplode(F.lit(list(names))).alias("index", "column_name"))
     return columns.join(counts, "column_name", "left").select(

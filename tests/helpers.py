@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import math
 import re
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -104,6 +105,32 @@ def plan_of(result):
     return text.getvalue()
 
 
+def scan_metric(result, name):
+    """Run a query and add up one of the figures that its file scans report, such as the rows they had to decode."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = result.select("*")
+        run.collect()
+    leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert scans
+    return sum(scan.metrics().apply(name).value() for scan in scans)
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Gives a list that afterwards holds the number of rows that each stage of the block wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def assert_matches_sql(result, data_dir, statement):
     """`result` has the statement's columns, types and rows, and gets them without Python workers or a cross join."""
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan_of(result))
