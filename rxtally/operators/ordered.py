@@ -12,6 +12,26 @@ from pyspark.sql import functions as F
 from rxtally.operators.joins import join_lookup, join_null_safe
 from rxtally.operators.sizing import checkpoint, measure
 
+# Spark's row counter has the partition's number above this many bits.
+_COUNTER_BITS = 33
+
+
+def count_within_partitions(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, how many rows of the same partition up to and including this one meet its condition.
+
+    Unlike a window this neither shuffles nor sorts. Spark's row counter advances only where it is evaluated, so one
+    under a condition numbers the rows that meet it, and one under its negation the others. Conditions must not be null.
+    """
+
+    def rows_before() -> Column:
+        return F.monotonically_increasing_id() % (1 << _COUNTER_BITS)
+
+    for name, met in conditions.items():
+        counters = {"_all": rows_before(), "_met": F.when(met, rows_before()), "_unmet": F.when(~met, rows_before())}
+        count = F.coalesce(F.col("_met") + 1, F.col("_all") - F.col("_unmet"))
+        frame = frame.withColumns(counters).withColumn(name, count).drop(*counters)
+    return frame
+
 
 def prefix_sums(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]

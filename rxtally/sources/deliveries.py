@@ -18,7 +18,7 @@ from rxtally.functions.numbers import parse_number, parse_whole_number
 from rxtally.operators.sizing import spread
 from rxtally.schema import MEASURE_COLUMNS, SALES_COLUMNS
 from rxtally.sources import files
-from rxtally.sources.csv_files import DIALECT
+from rxtally.sources.csv_records import DIALECT
 
 HEADER = ",".join(SALES_COLUMNS)
 # Field values that mean "missing".
@@ -98,7 +98,7 @@ def _with_file_names(
         raise MissingInputError(f"there is no landing folder {folder}")
     source = folder if paths is None else list(map(files.escape_glob, paths))
     if not files.first_entry(spark, folder).startswith("file_name="):
-        return reader.load(source, schema=layout).withColumn("file_name", _decode_uri(F.col("_metadata.file_name")))
+        return reader.load(source, schema=layout).withColumn("file_name", decode_uri(F.col("_metadata.file_name")))
     rows = reader.load(source, schema=f"{layout}, file_name string", basePath=folder)
     if not files.exists(spark, f"{folder}/{_RENAMED}"):
         return rows
@@ -205,5 +205,6 @@ def _parse_period(text: Column) -> Column:
     return F.when(text.rlike(PERIOD_PATTERN), text.try_cast("int"))
 
 
-def _decode_uri(text: Column) -> Column:
+def decode_uri(text: Column) -> Column:
+    """A file's name from the form in which Spark reports it."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

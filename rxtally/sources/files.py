@@ -1,7 +1,9 @@
 """Listings and small marker files, on whichever file system Spark itself uses for a path."""
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,34 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that no job wrote; choose another output folder")
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new path to write to, which takes the place of the output in `folder` if the block ends well.
+
+    The earlier output is kept beside it, hidden from Spark's readers, as `_<name>.<id>.previous`.
+    """
+    check_replaceable(spark, folder)
+    parent, _, name = absolute(spark, folder).rpartition("/")
+    hidden = f"{parent}/_{name}.{uuid.uuid4().hex}"
+    yield f"{hidden}.staged"
+    had_output = exists(spark, folder)
+    if had_output:
+        rename(spark, folder, f"{hidden}.previous")
+    try:
+        rename(spark, f"{hidden}.staged", folder)
+    except Exception:
+        if had_output:
+            rename(spark, f"{hidden}.previous", folder)
+        raise
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _resolve(spark, path)
