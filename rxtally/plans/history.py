@@ -2,15 +2,17 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxtally.operators.joins import join_lookup
 from rxtally.operators.sizing import checkpoint, measure
 from rxtally.schema import SALES, SALES_COLUMNS
-from rxtally.sources.commit_table import CommitTable
+from rxtally.sources.catalog import Buckets
+from rxtally.sources.warehouse import Warehouse
 
+HISTORY_TABLE = "sale_history"
 VERSIONS = (
     T.StructType([*SALES])
     .add("message_id", "long")
@@ -18,38 +20,49 @@ VERSIONS = (
     .add("valid_to", "timestamp_ntz")
     .add("ended_by", "string")
 )
-# Withdrawals are stored too, because they also end the versions that arrive late. Booked rows are numbered.
-_STORED = T.StructType([*VERSIONS]).add("voided", "boolean").add("booked_row", "long")
+# Withdrawals are stored too, because they also end the versions that arrive late.
+_EVENTS = T.StructType([*VERSIONS]).add("voided", "boolean")
+# A later `revision` replaces the stored rows with the same key: a message, or all booked rows of a sale.
+_KEY = ("sale_id", "valid_from")
 
 
 class SaleHistory:
-    """A stored history. A new one starts with each row of `booked` as a version that has always held."""
+    """A stored history. A new one starts with each row of `booked` as a version that has always held.
 
-    def __init__(self, spark: SparkSession, folder: str, booked: DataFrame):
-        self.table = CommitTable(spark, folder, _STORED, key=["sale_id", "valid_from", "booked_row"])
-        if not self.table.exists():
-            first_versions = booked.withColumns({"voided": F.lit(False), "booked_row": F.monotonically_increasing_id()})
-            self.table.replace(first_versions.to(_STORED))
+    The table is bucketed by `sale_id`, by default to suit the size of `booked`. Whatever concerns a few sales opens
+    only their buckets, and an update only adds rows.
+    """
+
+    def __init__(self, warehouse: Warehouse, booked: DataFrame, buckets: int | None = None):
+        self.warehouse = warehouse
+        if warehouse.receipt(HISTORY_TABLE) is None:
+            chosen = Buckets("sale_id", buckets) if buckets else Buckets.for_rows("sale_id", booked.count())
+            self._replace(booked.withColumn("voided", F.lit(False)).to(_EVENTS), chosen)
 
     def update(self, feed: DataFrame) -> None:
-        """Work in further messages, in any order and also repeated ones, with one commit that holds only their sales.
+        """Work in further messages, in any order and also repeated ones, with one insert of the versions that change.
 
         Of a sale's messages with the same `sent_at`, only the greatest `message_id` counts.
         """
-        stored = checkpoint(self.table.read(keys=feed.select("sale_id").distinct()))
-        arrived = feed.withColumnRenamed("sent_at", "valid_from").to(_STORED)
+        stored = self._events_of(feed)
         messages = checkpoint(
-            stored.where(F.isnull("booked_row"))
-            .union(arrived)
-            .groupBy("sale_id", "valid_from")
-            .agg(F.max_by(F.struct(*_STORED.names), "message_id").alias("message"))
+            stored.where(F.isnotnull("valid_from"))
+            .union(feed.withColumnRenamed("sent_at", "valid_from").to(_EVENTS))
+            .groupBy(*_KEY)
+            .agg(F.max_by(F.struct(*_EVENTS.names), "message_id").alias("message"))
             .select("message.*")
         )
-        self.table.commit(_with_ends(stored.where(F.isnotnull("booked_row")), messages))
+        changed = _with_ends(stored.where(F.isnull("valid_from")), messages).select(*_EVENTS.names).exceptAll(stored)
+        revision = self.warehouse.receipt(HISTORY_TABLE).number + 1
+        self.warehouse.insert(HISTORY_TABLE, changed.withColumn("revision", F.lit(revision)))
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is exclusive, and `ended_by` is 'correction' or 'withdrawal', or both are null."""
-        return self.table.read().where("NOT voided").select(*VERSIONS.names)
+        return _versions(_standing(self.warehouse.table(HISTORY_TABLE)))
+
+    def versions_of(self, sales: DataFrame) -> DataFrame:
+        """The rows of `read` for the `sale_id`s in a frame."""
+        return _versions(self._events_of(sales))
 
     def as_of(self, moment: dt.datetime) -> DataFrame:
         """The sales as they stood at a moment on the senders' clock."""
@@ -57,6 +70,26 @@ class SaleHistory:
         begun = F.isnull("valid_from") | (F.col("valid_from") <= at)
         return self.read().where(begun & (F.isnull("valid_to") | (F.col("valid_to") > at))).select(*SALES_COLUMNS)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load without the replaced rows. No result changes, and no update needs this."""
+        self._replace(_standing(self.warehouse.table(HISTORY_TABLE)), self.warehouse.receipt(HISTORY_TABLE).buckets)
+
+    def _replace(self, events: DataFrame, buckets: Buckets) -> None:
+        self.warehouse.save(HISTORY_TABLE, events.withColumn("revision", F.lit(0)), buckets=buckets)
+
+    def _events_of(self, sales: DataFrame) -> DataFrame:
+        return _standing(checkpoint(self.warehouse.fetch(HISTORY_TABLE, sales.select("sale_id"))))
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    """The stored rows that no later revision replaces."""
+    revised = measure(stored.where("revision > 0").groupBy(*_KEY).agg(F.max("revision").alias("latest")))
+    return join_lookup(stored, revised, _KEY).where("revision = zeroifnull(latest)").select(*_EVENTS.names)
+
+
+def _versions(events: DataFrame) -> DataFrame:
+    return events.where("NOT voided").select(*VERSIONS.names)
+
 
 def _with_ends(booked: DataFrame, messages: DataFrame) -> DataFrame:
     """End each row at its sale's next message.

@@ -1,42 +1,96 @@
-"""Fill a declared table from another system's CSV exports."""
+"""Fill tables from other systems' CSV files: into a table that the user declares, or into one that fits the files."""
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxtally.errors import InvalidCsvError, MissingInputError
 from rxtally.functions.labels import names_where
+from rxtally.functions.numbers import parse_number, parse_whole_number
 from rxtally.operators.sizing import store_columnar
-from rxtally.schema import empty_frame, quoted
-from rxtally.sources.csv_files import read_csv
+from rxtally.schema import quoted
+from rxtally.sources import files
+from rxtally.sources.csv_files import read_csv, unless_token
+from rxtally.sources.csv_records import read_fields
+from rxtally.sources.deliveries import NULL_TOKENS, decode_uri
 from rxtally.sources.warehouse import Warehouse
 
 
 def quarantine_of(name: str) -> str:
-    """The table that holds the rows set aside from a declared table, with their `export` and `missing_columns`."""
+    """The table that holds each `row` set aside from a declared table, with its `missing_columns` and its `export`."""
     return f"{name}_quarantine"
 
 
-def declare_table(warehouse: Warehouse, name: str, declaration: StructType) -> None:
-    """Create or replace an empty table and its quarantine. A column that is not nullable is required."""
+def declare_table(warehouse: Warehouse, name: str, declaration: StructType, **layout) -> None:
+    """Create or replace an empty table and its quarantine. A column that is not nullable is required.
+
+    Imports keep the `layout`: partitions, sort order and buckets as for `Warehouse.save`.
+    """
     required = [field.name for field in declaration if not field.nullable]
-    set_aside = StructType([*declaration]).add("missing_columns", "string").add("export", "string")
-    warehouse.create(quarantine_of(name), set_aside)
-    warehouse.save(name, empty_frame(warehouse.spark, declaration), notes={"required": required})
+    set_aside = StructType().add("row", declaration.toNullable()).add("missing_columns", "string")
+    warehouse.create(quarantine_of(name), set_aside.add("export", "string"))
+    warehouse.create(name, declaration, notes={"required": required}, **layout)
 
 
 def import_csv(
-    warehouse: Warehouse, name: str, export: str, null_tokens: Sequence[str] = (), multi_line: bool = False
+    warehouse: Warehouse, name: str, export: str, null_tokens: Sequence[str] = (), multi_line: bool = True
 ) -> int:
     """Insert a CSV file or folder into a declared table, also in a later session, and return the verified row count.
 
     `null_tokens` are null in every column. Rows that lack a required value go to the quarantine. A record that does
-    not fit the declaration fails the import before anything is stored.
+    not fit the declaration fails the import before anything is stored. An export is known by its path and a checksum
+    of its rows, so importing it again, after a failure or by mistake, stores no row twice.
     """
     declared, required = warehouse.table(name).schema, warehouse.receipt(name).notes.get("required", [])
-    rows = store_columnar(read_csv(warehouse.spark, export, declared, null_tokens, multi_line))
+    content, checksum = Observation(), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    rows = read_csv(warehouse.spark, _existing(warehouse, export), declared, null_tokens, multi_line)
+    rows = store_columnar(rows.observe(content, checksum.alias("checksum")))
+    label = f"{files.absolute(warehouse.spark, export)}:{content.get['checksum']}"
     missing = names_where({column: F.isnull(quoted(column)) for column in required})
-    incomplete = rows.where(missing != "").withColumns({"missing_columns": missing, "export": F.lit(export)})
+    incomplete = rows.where(missing != "").select(
+        F.struct("*").alias("row"), missing.alias("missing_columns"), F.lit(export).alias("export")
+    )
     if not incomplete.isEmpty():
-        warehouse.insert(quarantine_of(name), incomplete)
-    return warehouse.insert(name, rows.where(missing == ""))
+        warehouse.insert(quarantine_of(name), incomplete, label)
+    return warehouse.insert(name, rows.where(missing == ""), label)
+
+
+def load_csv(warehouse: Warehouse, name: str, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> int:
+    """Create or replace a table from a CSV file or a folder of them, and return its verified row count.
+
+    The files share a header, which names the columns, and may differ in line ends and byte order marks. Each record
+    becomes a row after its `file_name` and `record_no`, its place in that file from 1. `null_tokens` are null in every
+    column. Types are inferred from all records; text, dates included, is stored exactly as it stands.
+    """
+    records = read_fields(warehouse.spark, _existing(warehouse, path), reserved=("file_name", "record_no"))
+    if records is None:
+        raise InvalidCsvError(f"{path} has no header to take the columns from")
+    names, read = records.schema["fields"].dataType.names, Observation()
+    texts = records.select(
+        decode_uri(F.substring_index("origin._path", "/", -1)).alias("file_name"),
+        "record_no",
+        *(unless_token(F.col("fields")[column], null_tokens).alias(column) for column in names),
+    )
+    texts = store_columnar(texts.observe(read, F.count("*").alias("records")))
+    fields = [F.col(quoted(column)) for column in names]
+    types = texts.agg(*map(_inferred_type, fields)).first()
+    typed = (field.cast(kind).alias(column) for field, kind, column in zip(fields, types, names))
+    return warehouse.save(name, texts.select("file_name", "record_no", *typed), expected_rows=read.get["records"])
+
+
+def _existing(warehouse: Warehouse, path: str) -> str:
+    """`path` in the form that Spark's readers take literally."""
+    if not files.exists(warehouse.spark, path):
+        raise MissingInputError(f"there is no CSV file or folder {path}")
+    return files.escape_glob(path)
+
+
+def _inferred_type(field: Column) -> Column:
+    """String if any field is no number, bigint if all are present and whole, else double: as data frame tools do."""
+    return (
+        F.when(F.count(parse_number(field)) < F.count(field), "string")
+        .when(F.count(parse_whole_number(field)) == F.count("*"), "bigint")
+        .otherwise("double")
+    )

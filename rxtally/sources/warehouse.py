@@ -1,14 +1,16 @@
 """Catalog tables: a namespace whose Parquet tables lie in one folder.
 
-Every write goes to a new folder. Only after its row count is verified does a receipt make it part of the table, so a
-failed write leaves the table as it was. Receipts also let a session without a metastore put the tables back into its
-catalog. Nothing is deleted: `superseded_folders` lists what a retention job may expire.
+Every write goes to a new folder. Its row count is verified, the catalog is pointed at it, and last of all a receipt
+makes it part of the table, so a write that fails at any point leaves the table as it was. Receipts also let a session
+without a metastore put the tables back into its catalog. Nothing is deleted: `superseded_folders` lists what a
+retention job may expire.
 """
 
 import json
 import logging
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
@@ -19,26 +21,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.errors import MissingInputError, VerificationError
+from rxtally.operators.joins import rows_with_keys
 from rxtally.schema import empty_frame, quoted
 from rxtally.session import concurrently, scratch_folder
 from rxtally.sources import files
+from rxtally.sources.catalog import INTERNAL, Buckets, CatalogEntry
 
 log = logging.getLogger(__name__)
 
-_FOLDER_PREFIX = "rows-"
+_ROWS_PREFIX, _EXPORT_PREFIX = "rows-", "export-"
 # Receipts are written to two files in turn, so that a stop in the middle of one leaves the one before it.
 _RECEIPT_FILES = 2
 
 
 class Receipt(NamedTuple):
-    """A state of a table: the `number` of writes before it, the subfolders that hold its rows, and a job's `notes`."""
+    """A state of a table: the `number` of writes before it, the subfolders of its loads, and what `save` was told."""
 
     number: int
     folders: list[str]
     rows: int
     schema: dict
-    partition_by: list[str]
-    notes: dict[str, Any]
+    partition_by: Sequence[str]
+    notes: Mapping[str, Any]
+    sort_by: Sequence[str] = ()
+    buckets: Buckets | None = None
+    file_options: Mapping[str, str] | None = None
+    export_folder: str | None = None
+    labels: Sequence[str] = ()
 
     @property
     def version(self) -> str:
@@ -57,6 +66,8 @@ class Warehouse:
     def __post_init__(self) -> None:
         # The catalog would resolve a relative path against its own folder, and a writer against the working one.
         self.root = files.absolute(self.spark, self.root)
+        self._in_catalog: dict[str, str] = {}
+        self._opening = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -69,28 +80,40 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """A table's name for use in SQL."""
-        return f"`{self.namespace}`.`{name}`"
+        return self._entry(name).qualified
 
     def list_tables(self) -> list[str]:
         """The names of the namespace's tables. Fails if there is no such namespace."""
         if not self.spark.catalog.databaseExists(self.namespace):
             raise MissingInputError(f"the catalog has no namespace '{self.namespace}'; load the sales first")
-        tables = self.spark.sql(f"SHOW TABLES IN `{self.namespace}`").collect()
-        return sorted(table.tableName for table in tables if not table.isTemporary)
+        tables = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").where("NOT isTemporary").collect()
+        return sorted(table.tableName for table in tables if not table.tableName.startswith(INTERNAL))
 
     def table(self, name: str) -> DataFrame:
-        """Read a finished table from the catalog, with its columns in the order in which they were saved."""
+        """Read a table as any session last wrote it, with its columns in the order in which they were saved."""
         receipt = self.receipt(name)
         if receipt is None:
             raise MissingInputError(f"{self.root} has no finished table '{name}'")
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            self._register(name, receipt)
-        stored = self.spark.table(self.qualified(name))
-        return stored.select(*StructType.fromJson(receipt.schema).names) if receipt.partition_by else stored
+        with self._opening:
+            is_current = self._in_catalog.get(name) == receipt.version
+            if not is_current or not self.spark.catalog.tableExists(self.qualified(name)):
+                self._register(name, receipt)
+            stored = self.spark.table(self.qualified(name))
+        names = StructType.fromJson(receipt.schema).names
+        return stored.select(*map(quoted, names)) if receipt.partition_by else stored
+
+    def fetch(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of `keys`, a frame with one of the table's columns. Null matches nothing.
+
+        A few keys open only the partitions, buckets and row groups that can hold them. Many are joined, and if the
+        table is bucketed by their column, only they are shuffled.
+        """
+        stored, buckets = self.table(name), self.receipt(name).buckets
+        return rows_with_keys(stored, keys, bucketed=buckets is not None and keys.columns == [buckets.column])
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Create or replace an empty table."""
-        self.save(name, empty_frame(self.spark, schema))
+    def create(self, name: str, schema: StructType, **layout: Any) -> None:
+        """Create or replace an empty table. Its inserts keep the `layout`, which is given as for `save`."""
+        self.save(name, empty_frame(self.spark, schema), **layout)
 
     def save(
         self,
@@ -98,36 +121,61 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        file_options: Mapping[str, str] | None = None,
         expected_rows: int | None = None,
         notes: Mapping[str, Any] | None = None,
+        export: Callable[[str], int] | None = None,
     ) -> int:
         """Create or replace a table and return its row count. Fails, and keeps the old table, unless reading the new
         one back gives `expected_rows`, by default as many as went into the write.
 
-        A filter on a `partition_by` column opens only the matching folders. Each file is sorted by `sort_by`, so that
-        Parquet's statistics let filters on those columns skip data. `notes` are kept in the receipt.
-        """
-        folder, written = self._write(name, rows, partition_by, sort_by, expected_rows)
-        earlier = self.receipt(name)
-        number = earlier.number + 1 if earlier else 0
-        schema = rows.schema.jsonValue()
-        self._publish(name, Receipt(number, [folder], written, schema, list(partition_by), dict(notes or {})))
-        return written
+        A filter on a `partition_by` column opens only the matching folders, and one on the column of `buckets` only the
+        matching files. Each file is sorted by `sort_by` (columns or, without buckets, SQL expressions), so that
+        Parquet's statistics let filters skip data. `file_options` go to the Parquet writer, `notes` into the receipt.
 
-    def insert(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table, matching columns by name, and return its verified row count. All go in or none.
-
-        Only the new rows are written, except that a partitioned table is laid out anew.
+        `export` is given a new folder, writes a copy of the rows there and returns their number as read back. The table
+        and that copy are published in one step, and only if their counts agree.
+        """
+        earlier, unique = self.receipt(name), uuid.uuid4().hex
+        receipt = Receipt(
+            number=earlier.number + 1 if earlier else 0,
+            folders=[_ROWS_PREFIX + unique],
+            rows=0,
+            schema=rows.schema.jsonValue(),
+            partition_by=partition_by,
+            notes=notes or {},
+            sort_by=sort_by,
+            buckets=buckets,
+            file_options=file_options,
+            export_folder=_EXPORT_PREFIX + unique if export else None,
+        )
+        write = partial(self._write, name, rows, receipt, expected_rows)
+        if export:
+            copy = partial(export, self.path(f"{name}/{receipt.export_folder}"))
+            written, exported = concurrently(self.spark, write, copy)
+            _check_count(f"the copy of table '{name}'", exported, written)
+        else:
+            written = write()
+        return self._publish(name, receipt._replace(rows=written))
+
+    def insert(self, name: str, rows: DataFrame, label: str | None = None) -> int:
+        """Add rows to a table, matching columns by name, and return its row count. All go in or none.
+
+        The rows are written in the table's layout, verified, and only then added to the catalog as new partitions.
+        No older file is opened. An insert whose `label` the table has had before does nothing, so it can be retried.
         """
         stored, earlier = self.table(name), self.receipt(name)
-        rows = rows.select(*map(quoted, stored.columns)).to(stored.schema)
-        if earlier.partition_by:
-            return self.save(name, stored.union(rows), earlier.partition_by, notes=earlier.notes)
-        folder, written = self._write(name, rows)
-        total = earlier.rows + written
-        self._publish(name, earlier._replace(number=earlier.number + 1, folders=[*earlier.folders, folder], rows=total))
-        self.verify(name, total)
-        return total
+        if label in earlier.labels:
+            return earlier.rows
+        receipt = earlier._replace(
+            number=earlier.number + 1,
+            folders=[*earlier.folders, _ROWS_PREFIX + uuid.uuid4().hex],
+            export_folder=None,
+            labels=earlier.labels if label is None else [*earlier.labels, label],
+        )
+        written = self._write(name, rows.select(*map(quoted, stored.columns)).to(stored.schema), receipt)
+        return self._publish(name, receipt._replace(rows=earlier.rows + written))
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Save several tables side by side."""
@@ -135,31 +183,35 @@ class Warehouse:
 
     def verify(self, name: str, expected_rows: int) -> None:
         """Read back a table's row count and fail unless it is `expected_rows`."""
-        _check_count(name, self.spark.table(self.qualified(name)), expected_rows)
+        _check_count(f"table '{name}'", self.table(name).count(), expected_rows)
 
     def receipt(self, name: str) -> Receipt | None:
         """The receipt of a table's last finished write, or None if there was none."""
         found = []
         for number in range(_RECEIPT_FILES):
             with suppress(json.JSONDecodeError):
-                found.append(Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(name, number)))))
+                receipt = Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(name, number))))
+                found.append(receipt._replace(buckets=receipt.buckets and Buckets(*receipt.buckets)))
         return max(found, key=lambda receipt: receipt.number, default=None)
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of a table's earlier and failed writes. Ask while nothing is writing to it."""
         receipt = self.receipt(name)
-        folders = files.glob(self.spark, self.path(name), f"{_FOLDER_PREFIX}*")
-        return [folder for folder in folders if not receipt or folder.rpartition("/")[2] not in receipt.folders]
+        in_use = {*receipt.folders, receipt.export_folder} if receipt else ()
+        folders = files.glob(self.spark, self.path(name), f"{{{_ROWS_PREFIX},{_EXPORT_PREFIX}}}*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in in_use]
 
     def reopen(self, name: str) -> Receipt | None:
         """Put a table of an earlier run into the catalog and return its receipt; None unless it is there in full."""
         receipt = self.receipt(name)
-        if not receipt or not all(files.exists(self.spark, self.path(f"{name}/{part}")) for part in receipt.folders):
+        if receipt is None:
+            return None
+        folders = filter(None, (*receipt.folders, receipt.export_folder))
+        if not all(files.exists(self.spark, self.path(f"{name}/{folder}")) for folder in folders):
             return None
-        self._unregister(name)
         self._register(name, receipt)
         if self.table(name).count() != receipt.rows:
-            self._unregister(name)
+            self._entry(name).drop()
             return None
         return receipt
 
@@ -168,53 +220,57 @@ class Warehouse:
         for path in files.glob(self.spark, self.root, "_receipts/*"):
             self.reopen(path.rpartition("/")[2])
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        expected_rows: int | None = None,
-    ) -> tuple[str, int]:
-        """Write to a new subfolder of the table's, and return its name and its verified row count."""
-        folder, incoming = f"{_FOLDER_PREFIX}{uuid.uuid4().hex}", Observation()
-        path = self.path(f"{name}/{folder}")
-        rows = rows.observe(incoming, F.count("*").alias("rows"))
-        if layout := [*partition_by, *sort_by]:
-            rows = rows.sortWithinPartitions(*layout)
-        rows.write.parquet(path, partitionBy=list(partition_by))
+    def _write(self, name: str, rows: DataFrame, receipt: Receipt, expected_rows: int | None = None) -> int:
+        """Write the last load of a coming receipt, and return its verified row count."""
+        path, incoming, buckets = self.path(f"{name}/{receipt.version}"), Observation(), receipt.buckets
+        gathered = _gather_buckets(rows, buckets) if buckets else rows
+        counted = gathered.observe(incoming, F.count("*").alias("rows"))
+        ordered = counted if buckets else _sort_files(counted, [*receipt.partition_by, *receipt.sort_by])
+        writer = ordered.write.options(**receipt.file_options or {}).partitionBy(*receipt.partition_by)
+        if buckets:
+            writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column, *receipt.sort_by)
+            self._entry(name).write_bucketed(writer, receipt.version)
+        else:
+            writer.parquet(path)
         written = incoming.get["rows"] if expected_rows is None else expected_rows
-        _check_count(name, self.spark.read.schema(rows.schema).parquet(path), written)
-        return folder, written
+        _check_count(f"table '{name}'", self.spark.read.schema(rows.schema).parquet(path).count(), written)
+        return written
 
-    def _publish(self, name: str, receipt: Receipt) -> None:
-        files.write_text(self.spark, self._receipt_path(name, receipt.number), json.dumps(receipt._asdict()))
-        self._unregister(name)
+    def _publish(self, name: str, receipt: Receipt) -> int:
+        """If this stops between the catalog and the receipt, the next `table` puts the catalog back."""
         self._register(name, receipt)
+        files.write_text(self.spark, self._receipt_path(name, receipt.number), json.dumps(receipt._asdict()))
         log.info("table %s.%s holds %d rows", self.namespace, name, receipt.rows)
+        return receipt.rows
+
+    def _register(self, name: str, receipt: Receipt) -> None:
+        entry, known, (*earlier, last) = self._entry(name), self._in_catalog.pop(name, None), receipt.folders
+        if len(earlier) > 1 and known == earlier[-1]:
+            entry.add_loads(receipt.partition_by, [last])
+        else:
+            entry.create(StructType.fromJson(receipt.schema), receipt.partition_by, receipt.buckets, receipt.folders)
+        self._in_catalog[name] = last
+
+    def _entry(self, name: str) -> CatalogEntry:
+        return CatalogEntry(self.spark, self.namespace, name, self.path(name))
 
     def _receipt_path(self, name: str, number: int) -> str:
         return self.path(f"_receipts/{name}/{number % _RECEIPT_FILES}.json")
 
-    def _unregister(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def _register(self, name: str, receipt: Receipt) -> None:
-        """Create the catalog's entry. It only points at the files, so dropping it leaves them alone."""
-        table, columns = self.qualified(name), StructType.fromJson(receipt.schema).toNullable().toDDL()
-        partitioning = f"PARTITIONED BY ({', '.join(receipt.partition_by)})" if receipt.partition_by else ""
-        folders = receipt.version if len(receipt.folders) == 1 else "{" + ",".join(receipt.folders) + "}"
-        location = _sql_text(self.path(f"{name}/{folders}"))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_sql_text(self.root)}")
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {location}")
-        if receipt.partition_by:
-            self.spark.catalog.recoverPartitions(table)
+def _gather_buckets(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """Bring each bucket's rows to one task, so that it gets one file. Spark shares out one that a hot key swells."""
+    numbered = rows.withColumn("_bucket", F.pmod(F.hash(quoted(buckets.column)), F.lit(buckets.count)))
+    return numbered.hint("rebalance", "_bucket").drop("_bucket")
 
 
-def _check_count(name: str, stored: DataFrame, expected_rows: int) -> None:
-    if (found := stored.count()) != expected_rows:
-        raise VerificationError(f"table '{name}' holds {found} rows instead of {expected_rows}")
+def _sort_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """An expression is computed ahead of the sort, which would otherwise repeat it for every comparison."""
+    names = [key if key in rows.columns else f"_sort_key_{place}" for place, key in enumerate(order)]
+    computed = {name: F.expr(key) for name, key in zip(names, order) if name != key}
+    return rows.withColumns(computed).sortWithinPartitions(*map(quoted, names)).drop(*computed) if order else rows
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _check_count(subject: str, found: int, expected_rows: int) -> None:
+    if found != expected_rows:
+        raise VerificationError(f"{subject} holds {found} rows instead of {expected_rows}")

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from rxtally.plans import analysis, consolidation, importing, loading
 from rxtally.plans.history import SaleHistory
 from rxtally.schema import CSV_LINES, FEED
+from rxtally.sources import files
 from rxtally.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, frame, message, sale, values
+from tests.helpers import Stop, assert_same_rows, frame, message, sale, values
 from tests.odd_dataset import csv_line
 
 
@@ -27,7 +28,29 @@ def test_exports_are_imported_into_a_declared_table_across_sessions(spark, tmp_p
         importing.import_csv(later, "t", export("bad.csv", "2,2024-01-03,1", "3,2024-01-03,many"), ["?"])
     assert importing.import_csv(later, "t", export("second.csv", "4,2024-01-04,0.1")) == 2
     assert_same_rows(later.table("t"), [(1, dt.date(2024, 1, 2), None), (4, dt.date(2024, 1, 4), 0.1)])
-    assert values(later.table(importing.quarantine_of("t"))) == [(None, None, 3.5, "id,day", first)]
+    assert values(later.table(importing.quarantine_of("t"))) == [((None, None, 3.5), "id,day", first)]
+
+
+def test_any_column_name_can_be_declared_and_a_failed_import_is_retried_safely(tmp_path, warehouse, monkeypatch):
+    declaration = StructType.fromDDL("export int NOT NULL, missing_columns string, row string, `unit.price` double")
+    importing.declare_table(warehouse, "t", declaration, partition_by=["export"], sort_by=["unit.price"])
+    path, write_text = tmp_path / "export [1].csv", files.write_text
+    path.write_bytes(b'export,missing_columns,row,unit.price\r\n1,"a\r\nb",NA,2\r\n,c,d,NA\r\n')
+
+    def stop_at_the_table(spark, receipt, text):
+        if "/t/" in receipt:
+            raise Stop
+        write_text(spark, receipt, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "write_text", stop_at_the_table)
+        importing.import_csv(warehouse, "t", str(path), ["NA"])
+    assert warehouse.table("t").isEmpty()
+    assert [importing.import_csv(warehouse, "t", str(path), ["NA"]) for _ in range(2)] == [1, 1]
+    assert values(warehouse.table("t")) == [(1, "a\r\nb", None, 2.0)]
+    assert values(warehouse.table(importing.quarantine_of("t"))) == [((None, "c", "d", None), "export", str(path))]
+    path.write_bytes(path.read_bytes().replace(b"1,", b"2,"))
+    assert importing.import_csv(warehouse, "t", str(path), ["NA"]) == 2
 
 
 def test_each_id_comes_from_one_source_and_a_failed_run_keeps_the_clean_table(spark, warehouse, monkeypatch):
@@ -58,7 +81,7 @@ def test_an_amount_beyond_the_range_of_money_fails_the_reports_instead_of_falsif
 
 
 @pytest.mark.parametrize("instalments", [[[0, 1, 2, 3, 4]], [[4, 1], [3, 3], [2, 0, 1]]])
-def test_history_is_the_same_for_any_instalments(spark, tmp_path, instalments):
+def test_history_is_the_same_for_any_instalments(spark, warehouse, instalments):
     nine, ten, eleven, noon = (dt.datetime(2026, 1, 1, *time) for time in ((9, 0), (9, 10), (11, 0), (12, 0)))
     feed = [
         message(1, nine.isoformat(), "S", revenue=1.0),
@@ -69,7 +92,7 @@ def test_history_is_the_same_for_any_instalments(spark, tmp_path, instalments):
     ]
     booked = frame(spark, [sale("S"), sale("S"), sale(None, revenue=7.0)])
     for instalment in instalments:
-        history = SaleHistory(spark, str(tmp_path), booked)
+        history = SaleHistory(warehouse, booked)
         history.update(frame(spark, [feed[place] for place in instalment], FEED))
     assert_same_rows(
         history.read().select("revenue", "message_id", "valid_from", "valid_to", "ended_by"),
