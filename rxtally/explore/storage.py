@@ -2,14 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally import schema
+from rxtally.operators.sizing import store_columnar
 from rxtally.plans.analysis import sql_report
-from rxtally.plans.loading import CLEAN_TABLE, RAW_TABLE, csv_folder, lay_out
+from rxtally.plans.loading import CLEAN_TABLE, RAW_TABLE, lay_out
+from rxtally.plans.releases import csv_folder, publish_release
 from rxtally.quality.profiling import describe_table
 from rxtally.quality.queries import clean_sales
+from rxtally.session import scratch_folder
+from rxtally.sources.catalog import Buckets
 from rxtally.sources.csv_files import read_csv, write_csv
 from rxtally.sources.datasets import read_sales, read_table
 from rxtally.sources.deliveries import NULL_TOKENS
@@ -17,25 +21,23 @@ from rxtally.sources.warehouse import Warehouse
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the clean sales as CSV files, and return them as read back."""
-    folder = csv_folder(Warehouse.scratch(spark), CLEAN_TABLE)
-    write_csv(clean_sales(spark, data_dir), folder)
-    return read_csv(spark, folder, schema.SALES, multi_line=True)
+    """Release the clean sales as a table with a CSV copy, and return the CSV files as read back."""
+    warehouse = Warehouse.scratch(spark)
+    publish_release(warehouse, CLEAN_TABLE, clean_sales(spark, data_dir))
+    return read_csv(spark, csv_folder(warehouse, CLEAN_TABLE), schema.SALES)
 
 
 def describe_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader without the schema makes of the raw sales' CSV export: its shape and inferred column types."""
-    folder = csv_folder(Warehouse.scratch(spark), RAW_TABLE)
-    sales, seen = read_sales(spark, data_dir), Observation()
-    texts = F.concat_ws("", *(name for name, kind in sales.dtypes if kind == "string"))
-    write_csv(sales.observe(seen, F.count_if(texts.rlike(r"[\r\n]")).alias("line_breaks")), folder)
-    return describe_table(read_csv(spark, folder, null_tokens=NULL_TOKENS, multi_line=seen.get["line_breaks"] > 0))
+    folder = scratch_folder(spark, "export")
+    write_csv(read_sales(spark, data_dir), folder)
+    return describe_table(store_columnar(read_csv(spark, folder, null_tokens=NULL_TOKENS)))
 
 
 def store_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the clean table in the catalog, and return it as read back."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.save(CLEAN_TABLE, clean_sales(spark, data_dir))
+    """Create or replace the clean table in the catalog, bucketed for reads by id, and return it as read back."""
+    warehouse, buckets = Warehouse.scratch(spark), Buckets.for_rows("sale_id", read_sales(spark, data_dir).count())
+    warehouse.save(CLEAN_TABLE, clean_sales(spark, data_dir), buckets=buckets)
     return warehouse.table(CLEAN_TABLE)
 
 
@@ -47,10 +49,11 @@ def laid_out_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the raw table empty from its declared schema, insert the sales, and return it as read back."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.create(RAW_TABLE, schema.SALES)
-    warehouse.insert(RAW_TABLE, read_sales(spark, data_dir))
+    """Create the raw table empty, partitioned by year, insert the sales by half years, and return it as read back."""
+    warehouse, sales = Warehouse.scratch(spark), read_sales(spark, data_dir)
+    warehouse.create(RAW_TABLE, schema.SALES, partition_by=["year"], sort_by=["date"])
+    for half in ("month <= 6", "month > 6"):
+        warehouse.insert(RAW_TABLE, sales.where(half))
     return warehouse.table(RAW_TABLE)
 
 

@@ -13,6 +13,12 @@ LAYOUT_TABLE = f"""
     SELECT year, quarter, region, channel, count(*) AS row_count, {rupees(total("revenue"))} AS total_revenue
     FROM fact_sales GROUP BY ALL"""
 
+LOOKUP_SALES = """
+    SELECT 'drug_name' AS lookup_column, * FROM fact_sales WHERE drug_name IN (
+        SELECT drug_name FROM products QUALIFY rank() OVER (PARTITION BY drug_class ORDER BY price_max DESC) = 1)
+    UNION ALL SELECT 'rep_name', * FROM fact_sales WHERE rep_name IN (
+        SELECT rep_name FROM roster QUALIFY rank() OVER (PARTITION BY region ORDER BY list_position) = 1)"""
+
 CLEAN_CSV_DELIVERIES = cleaning_steps(f"({DELIVERED_SALES})") + " SELECT * FROM clean"
 
 RUN_SQL_REPORTS = f"""

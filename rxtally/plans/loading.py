@@ -1,6 +1,7 @@
 """Land raw sales, and turn a folder of CSV deliveries into the clean table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +9,49 @@ from pyspark.sql import functions as F
 from rxtally.functions.money import money_sum
 from rxtally.operators.selection import preview
 from rxtally.operators.sizing import store_columnar
+from rxtally.operators.z_order import z_order_key
+from rxtally.plans.releases import publish_release
 from rxtally.quality import audits, profiling
 from rxtally.quality.cleaning import Cleaning
 from rxtally.schema import SALES
 from rxtally.session import concurrently
 from rxtally.sources import deliveries
-from rxtally.sources.csv_files import write_csv
+from rxtally.sources.csv_files import export_csv
 from rxtally.sources.warehouse import Warehouse
 
 RAW_TABLE = "fact_sales"
 CLEAN_TABLE = "clean_sales"
 
-# Within a year, the columns that filters can skip on. Those with few values go first and leave long runs to the rest.
-FILTER_COLUMNS = ("region", "quarter", "channel", "drug_class", "drug_name", "rep_name")
+# Within a year, the columns that filters can skip on. The first two have the most values and are favoured equally.
+FILTER_COLUMNS = ("drug_name", "rep_name", "region", "quarter", "channel", "drug_class")
+# A row group is the least that a filter can skip. A table gets about this many, as long as they have a sensible size.
+_ROW_GROUPS, _FEWEST_GROUP_ROWS, _MOST_GROUP_ROWS = 512, 2_048, 1_000_000
 
 
-def csv_folder(warehouse: Warehouse, table: str) -> str:
-    """Where the CSV copy of a table is published."""
-    return warehouse.path(f"{table}_csv")
+def lay_out(
+    warehouse: Warehouse,
+    name: str,
+    sales: DataFrame,
+    favour: Sequence[str] = FILTER_COLUMNS,
+    export: Callable[[str], int] | None = None,
+) -> int:
+    """Copy stored sales to a table with one folder per year, clustered by the `favour` columns.
 
-
-def lay_out(warehouse: Warehouse, name: str, sales: DataFrame, favour: Sequence[str] = FILTER_COLUMNS) -> int:
-    """Copy stored sales to a table with one folder per year, clustered by the `favour` columns, the first best.
+    The first two span a Z-order curve, so that a filter on either alone skips most row groups. The others order the
+    rows within a cell of that curve, which pays once a cell fills several row groups. Where a row group has too many
+    names for a dictionary, a Bloom filter tells which it lacks. `export` is as for `Warehouse.save`.
 
     Returns the table's row count, and fails unless it is that of `sales`.
     """
+    rows, axes = sales.count(), favour[:2]
+    order = [z_order_key(sales, axes, rows), *favour[2:], *axes] if axes else []
+    group_rows = str(min(max(rows // _ROW_GROUPS, _FEWEST_GROUP_ROWS), _MOST_GROUP_ROWS))
+    options = {"parquet.block.row.count.limit": group_rows}
+    options |= {f"parquet.bloom.filter.expected.ndv#{axis}": group_rows for axis in axes}
     # A row's place in its source breaks ties, so that even the copies of a single row are spread over several files.
     placed = sales.to(SALES).withColumn("_place", F.monotonically_increasing_id())
-    clustered = placed.repartitionByRange("year", *favour, "_place").drop("_place")
-    return warehouse.save(name, clustered, partition_by=["year"], sort_by=favour, expected_rows=sales.count())
+    clustered = placed.repartitionByRange("year", *map(F.expr, order), "_place").drop("_place")
+    return warehouse.save(name, clustered, ["year"], order, file_options=options, expected_rows=rows, export=export)
 
 
 def control_totals(sales: DataFrame) -> DataFrame:
@@ -47,23 +62,13 @@ def control_totals(sales: DataFrame) -> DataFrame:
 
 
 def load_raw_sales(warehouse: Warehouse, sales: DataFrame) -> int:
-    """Replace the raw table and its CSV copy with `sales`, unchanged, and return the verified row count."""
-    rows, _ = concurrently(
-        warehouse.spark,
-        lambda: lay_out(warehouse, RAW_TABLE, sales),
-        lambda: write_csv(sales.to(SALES), csv_folder(warehouse, RAW_TABLE)),
-    )
-    return rows
+    """Replace the raw table and its CSV copy together with `sales`, unchanged, and return the verified row count."""
+    return lay_out(warehouse, RAW_TABLE, sales, export=partial(export_csv, sales.to(SALES)))
 
 
 def publish_clean_sales(warehouse: Warehouse, run: Cleaning) -> int:
-    """Replace the clean table and its CSV copy, note the fences applied, and return the verified row count."""
-    rows, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.save(CLEAN_TABLE, run.clean, notes={"unit_fences": run.repairs.unit_fences}),
-        lambda: write_csv(run.clean, csv_folder(warehouse, CLEAN_TABLE)),
-    )
-    return rows
+    """Release the clean table with its CSV copy, note the fences applied, and return the verified row count."""
+    return publish_release(warehouse, CLEAN_TABLE, run.clean, {"unit_fences": run.repairs.unit_fences})
 
 
 def clean_deliveries(warehouse: Warehouse, landing: str) -> DataFrame:

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxtally.operators.joins import attach_group_stat
 from rxtally.plans import analysis, appending, charts, consolidation, loading, merging, phases, star_schema
 from rxtally.plans.history import SaleHistory
+from rxtally.plans.lookups import look_up, lookups_by
 from rxtally.plans.user_sql import user_query
 from rxtally.quality.profiling import dataset_summary
 from rxtally.quality.queries import clean_sales
@@ -38,6 +41,16 @@ def layout_table(
     return loading.control_totals(warehouse.table(loading.RAW_TABLE))
 
 
+def lookup_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the sales for lookups, and fetch those of each class's dearest drugs and of each region's first rep."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    loading.lay_out(warehouse, loading.RAW_TABLE, read_sales(spark, data_dir))
+    products, roster = (read_table(spark, data_dir, name) for name in ("products", "roster"))
+    dearest = attach_group_stat(products, ["drug_class"], F.max("price_max").alias("top")).where("price_max = top")
+    first = attach_group_stat(roster, ["region"], F.min("list_position").alias("top")).where("list_position = top")
+    return look_up(warehouse, lookups_by("drug_name", dearest).union(lookups_by("rep_name", first)))
+
+
 def clean_csv_deliveries(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Profile, clean, validate and publish the delivered CSV files, and return the clean table."""
     return loading.clean_deliveries(warehouse or Warehouse.scratch(spark), restore_deliveries(spark, data_dir))
@@ -133,6 +146,6 @@ def consolidate_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def sale_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Work the feed into a stored history of the raw sales, and return every version with the time that it held."""
-    history = SaleHistory(spark, (warehouse or Warehouse.scratch(spark)).path("history"), read_sales(spark, data_dir))
+    history = SaleHistory(warehouse or Warehouse.scratch(spark), read_sales(spark, data_dir))
     history.update(read_table(spark, data_dir, "sales_feed"))
     return history.read()

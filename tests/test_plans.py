@@ -9,6 +9,7 @@ import pytest
 
 from rxtally.errors import MissingInputError, VerificationError
 from rxtally.plans import analysis, appending, duckdb_sql, loading, merging, phases, queries, star_schema
+from rxtally.plans.releases import csv_folder
 from rxtally.schema import FEED, SALES
 from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
@@ -49,7 +50,7 @@ def test_loading_twice_leaves_the_same_table_and_csv_copy(spark, small_dir, ware
     first = values(queries.load_raw_sales(spark, small_dir, warehouse))
     assert values(queries.load_raw_sales(spark, small_dir, warehouse)) == first
     assert_same_rows(warehouse.table(loading.RAW_TABLE), read_sales(spark, small_dir))
-    exported = read_csv(spark, loading.csv_folder(warehouse, loading.RAW_TABLE), SALES)
+    exported = read_csv(spark, csv_folder(warehouse, loading.RAW_TABLE), SALES)
     assert_same_rows(exported, read_sales(spark, small_dir))
 
 
@@ -68,7 +69,7 @@ def test_cleaning_deliveries_publishes_table_csv_profile_and_audit(spark, small_
     for _ in range(2):
         clean = queries.clean_csv_deliveries(spark, small_dir, warehouse)
     assert_matches_sql(clean, small_dir, duckdb_sql.CLEAN_CSV_DELIVERIES)
-    assert_same_rows(read_csv(spark, loading.csv_folder(warehouse, loading.CLEAN_TABLE), SALES), clean)
+    assert_same_rows(read_csv(spark, csv_folder(warehouse, loading.CLEAN_TABLE), SALES), clean)
     duplicates = warehouse.table("raw_duplicates").first()
     assert ("total_rows", duplicates.total_rows, clean.count()) in values(warehouse.table("cleaning_audit"))
     assert warehouse.table("clean_validation").first().rows_removed == duplicates.duplicate_rows
