@@ -1,12 +1,15 @@
 """The reports on a case worked by hand, with its ties, gaps and zero divisors. Row order is asserted too."""
 
+import datetime as dt
+
 import pytest
 
 from rxtally.plans.analysis import REPORTS, sql_report
 from rxtally.plans.loading import CLEAN_TABLE
 from rxtally.quality.queries import clean_sales
 from rxtally.reports import drugs, periods, regions, reps
-from tests.helpers import frame, sale, values
+from rxtally.reports.prescriptions import prescription_metrics
+from tests.helpers import assert_same_rows, frame, sale, values
 
 # date, region, rep, drug, revenue and target of sales that are clean already.
 WORKED_CASE = [
@@ -97,3 +100,20 @@ def test_sql_files_return_the_same_rows_in_the_same_order(spark, odd_dir, wareho
         from_sql, expected = sql_report(warehouse, name), report(warehouse.table(CLEAN_TABLE))
         assert from_sql.dtypes == expected.dtypes
         assert values(from_sql) == values(expected)
+
+
+def test_only_a_patients_first_prescription_of_a_drug_is_new(spark):
+    # The patients and their prescriptions are made up.
+    days = {"jan": dt.date(2024, 1, 5), "dec": dt.date(2023, 12, 31), None: None}
+    rows = [(1, "A", "a", "dec")] * 2 + [(1, "A", "a", "jan"), (2, "A", "a", "jan"), (2, "A", "a", "jan")]
+    rows += [(1, "A", "b", "jan"), (1, "B", "a", "jan"), (None, "A", "a", "jan"), (3, "A", "a", None)]
+    layout = "patient_id long, drug_class string, drug_name string, date date"
+    assert_same_rows(
+        prescription_metrics(frame(spark, [(*row, days[day]) for *row, day in rows], layout)),
+        [
+            ("A", "a", 2023, 12, 2, 1, 1, 1, 100.0),
+            ("A", "a", 2024, 1, 3, 2, 1, 2, 75.0),
+            ("A", "b", 2024, 1, 1, 1, 1, 0, 25.0),
+            ("B", "a", 2024, 1, 1, 1, 1, 0, 100.0),
+        ],
+    )
