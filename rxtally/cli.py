@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rxtally.errors import InvalidQueryError, MissingInputError, VerificationError
+from rxtally.errors import InvalidCsvError, InvalidQueryError, MissingInputError, VerificationError
 from rxtally.explore import rankings, rows, storage, totals
 from rxtally.models import queries as models
-from rxtally.plans import analysis, loading, phases
+from rxtally.plans import analysis, importing, loading, lookups, phases, releases
 from rxtally.plans import queries as plans
 from rxtally.plans.user_sql import user_query
 from rxtally.quality import queries as quality
@@ -21,6 +22,7 @@ from rxtally.rules import queries as rules
 from rxtally.schema import quoted
 from rxtally.session import build_session
 from rxtally.sources import queries as sources
+from rxtally.sources.deliveries import NULL_TOKENS
 from rxtally.sources.warehouse import Warehouse
 from rxtally.streaming import queries as streaming
 from rxtally.streaming.ingest import CsvIngest
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rxtally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingInputError, InvalidQueryError, VerificationError, FileExistsError) as error:
+    except (MissingInputError, InvalidCsvError, InvalidQueryError, VerificationError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -73,6 +75,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--redo", action="store_true", help="rebuild outputs that are finished already")
     add("clean-deliveries", _clean_deliveries, "folder of CSV files")
     ingest = add("ingest", _ingest, "folder that CSV files land in")
+    load = add("load-csv", _load_csv, "CSV file, or folder of files with one header")
+    declare = add("declare", _declare, None)
+    append = add("import-csv", _import_csv, "CSV file, or folder of files with one header")
+    for on_table in (load, declare, append):
+        on_table.add_argument("table")
+    declare.add_argument("columns", help="such as 'id long NOT NULL, day date, amount double'")
+    declare.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
+    declare.add_argument("--sort-by", nargs="+", default=(), metavar="COLUMN")
+    for reading in (load, append):
+        reading.add_argument("--null", nargs="*", default=NULL_TOKENS, metavar="TEXT", help="fields that mean missing")
+    lookup = add("lookup", _lookup, None)
+    lookup.add_argument("column", choices=lookups.LOOKUP_COLUMNS)
+    lookup.add_argument("values", nargs="+", metavar="VALUE")
+    release = add("release", _release, None)
+    release.add_argument("--table", choices=[loading.CLEAN_TABLE, loading.RAW_TABLE], default=loading.CLEAN_TABLE)
+    release.add_argument("--compare", action="store_true", help="read both copies, and fail unless their rows agree")
     add("headlines", _headlines, None)
     sql = add("sql", _sql, "warehouse folder that holds the raw and the clean table")
     sql.add_argument("file", help="UTF-8 file with one query over fact_sales and fact_sales_clean")
@@ -120,6 +138,45 @@ def _ingest(options: argparse.Namespace) -> None:
     print(f"{job.read().count()} records stored, {job.quarantine.read().count()} lines in quarantine")
 
 
+def _load_csv(options: argparse.Namespace) -> None:
+    """Create or replace a table from any CSV files, with the columns of their header and the types of their values."""
+    warehouse = _warehouse(build_session(options.master), options)
+    rows = importing.load_csv(warehouse, options.table, options.input, options.null)
+    print(f"{options.table} holds {rows} rows: {warehouse.table(options.table).schema.toDDL()}")
+
+
+def _declare(options: argparse.Namespace) -> None:
+    """Create or replace an empty table for `import-csv` to fill."""
+    warehouse = _warehouse(build_session(options.master), options)
+    layout = {"partition_by": options.partition_by, "sort_by": options.sort_by}
+    importing.declare_table(warehouse, options.table, StructType.fromDDL(options.columns), **layout)
+
+
+def _import_csv(options: argparse.Namespace) -> None:
+    """Add a CSV export to a declared table, once. Rows that lack a required value are set aside."""
+    warehouse = _warehouse(build_session(options.master), options)
+    rows = importing.import_csv(warehouse, options.table, options.input, options.null)
+    set_aside = warehouse.receipt(importing.quarantine_of(options.table)).rows
+    print(f"{options.table} holds {rows} rows, and its quarantine {set_aside}")
+
+
+def _lookup(options: argparse.Namespace) -> None:
+    """Fetch the raw sales that have given values in a column, and store them as the table lookup_result."""
+    spark = build_session(options.master)
+    warehouse, wanted = _warehouse(spark, options), F.explode(F.lit(options.values)).alias(options.column)
+    found = lookups.look_up(warehouse, lookups.lookups_by(options.column, spark.range(1).select(wanted)))
+    print(f"{warehouse.save('lookup_result', found)} sales found")
+    _show(warehouse.table("lookup_result"))
+
+
+def _release(options: argparse.Namespace) -> None:
+    """Print the folder that holds the CSV copy of the current clean or raw table."""
+    warehouse = _warehouse(build_session(options.master), options)
+    if options.compare and not releases.compare_copies(warehouse, options.table).where("unmatched_rows > 0").isEmpty():
+        raise VerificationError(f"table '{options.table}' and its CSV copy differ")
+    print(releases.csv_folder(warehouse, options.table))
+
+
 def _headlines(options: argparse.Namespace) -> None:
     """Run the SQL reports against the stored clean table and print the headline figures."""
     warehouse = _warehouse(build_session(options.master), options)

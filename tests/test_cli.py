@@ -96,3 +96,25 @@ def test_a_sql_file_is_run_stored_and_cannot_change_the_tables(spark, tmp_path,
     for invalid in ("SELECT nothing FROM fact_sales", "SELECT 1; SELECT 2", "", overwrite):
         assert run(invalid) == 1 and "one valid query" in capsys.readouterr().err
     assert run("SELECT count(*) FROM fact_sales") == 0 and values(warehouse.table("sql_result")) == [(2,)]
+
+
+def test_foreign_csv_files_are_loaded_as_they_are_or_into_a_declared_table(tmp_path, warehouse, output, capsys):
+    source = ["--input", str(tmp_path / "a.csv"), *output]
+    assert main(["load-csv", "t", *source]) == 1 and "no CSV file" in capsys.readouterr().err
+    (tmp_path / "a.csv").write_bytes(b'id,note\r\n1,"a\r\nb"\r\n?,c\r\n')
+    assert main(["load-csv", "t", *source, "--null", "?"]) == 0
+    assert "holds 2 rows: file_name STRING,record_no BIGINT,id DOUBLE,note STRING" in capsys.readouterr().out
+    assert main(["declare", "t", "id int NOT NULL, note string", *output, "--sort-by", "id"]) == 0
+    assert main(["import-csv", "t", *source, "--null", "?"]) == 0
+    assert "holds 1 rows, and its quarantine 1" in capsys.readouterr().out
+    assert values(warehouse.table("t")) == [(1, "a\r\nb")]
+
+
+def test_loaded_sales_can_be_looked_up_and_their_csv_copy_found(tmp_path, warehouse, output, capsys):
+    write(tmp_path, {"fact_sales": [sale("1", rep_name="o'r"), sale("2")]})
+    assert main(["run", "--input", str(tmp_path), *output, "--phase", "load"]) == 0
+    assert main(["lookup", "rep_name", "o'r", "nobody", *output]) == 0
+    assert values(warehouse.table("lookup_result"), "sale_id") == [("1",)]
+    assert main(["release", *output]) == 1 and "no CSV copy" in capsys.readouterr().err
+    assert main(["release", *output, "--table", "fact_sales", "--compare"]) == 0
+    assert capsys.readouterr().out.startswith(warehouse.path("fact_sales/export-"))
