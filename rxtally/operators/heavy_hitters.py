@@ -25,12 +25,12 @@ def heavy_hitters(frame: DataFrame, value: Column, most: int, min_rows: int = 0)
     There are fewer than `most` of them. The size of Spark's sketches limits `most` to 62,500; a larger one counts as
     that. `frame` is scanned once if no value comes close, and otherwise twice.
     """
-    most, values = min(most, _MOST_COUNTERS // _COUNTERS_PER_VALUE), frame.select(value.alias("value")).dropna()
+    most, values = min(most, _MOST_COUNTERS // _COUNTERS_PER_VALUE), frame.select(value.alias("value"))
     candidates = _candidates(values, most, min_rows)
     if not candidates.rows:
         return candidates
     size = Observation()
-    listed = values.observe(size, F.count("*").alias("rows")).join(F.broadcast(candidates.frame), "value", "semi")
+    listed = values.observe(size, F.count("value").alias("rows")).join(F.broadcast(candidates.frame), "value", "semi")
     counts = checkpoint(listed.groupBy("value").count())
     return measure(counts.where(F.col("count") > max(min_rows, size.get["rows"] // most)))
 
@@ -45,6 +45,7 @@ def _candidates(values: DataFrame, most: int, min_rows: int) -> Sized:
     frequent = F.expr(f"approx_top_k(value, {6 * most}, {_COUNTERS_PER_VALUE * most})")
     reports = checkpoint(
         values.sample(fraction, 0)
+        .dropna()
         .withColumn("merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy("merge")
         .agg(frequent.alias("frequent"), F.count("*").alias("rows"))
