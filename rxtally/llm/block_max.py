@@ -1,13 +1,22 @@
-"""Exact top-k search by dot product over a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k search by dot product over a block-max inverted index (Ding and Suel, 2011), many queries at a time.
 
+The rows are dealt to blocks, which cuts every posting list, and each list knows its largest weight in each block. Those
+maxima bound what a query can score there, and a block whose bound is below the query's k-th best score is not read.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from rxtally.llm.arrays import offsets_of, owners_of, ranges
+from rxtally.llm.arrays import offsets_of, owners_of, ranges, run_sums
 
-# Similarities are rounded to this many digits, so that equal vectors tie exactly.
-_DIGITS = 12
+# Scores are compared in these steps, so that equal vectors tie exactly. A key is the steps followed by the row's bits.
+_STEPS, _ROW_BITS = 1e10, 24
+_LAST_ROW = (1 << _ROW_BITS) - 1
+# Adding one posting to a score takes as long as this many steps of a matrix product.
+_POSTING_COST = 200
+_QUERIES_AT_ONCE = 512
 
 
 class SparseRows(NamedTuple):
@@ -17,60 +26,108 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
-    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = slice(self.offsets[number], self.offsets[number + 1])
-        return self.terms[entries], self.weights[entries]
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        lengths = np.diff(self.offsets)[rows]
+        entries = ranges(self.offsets[rows], lengths)
+        return SparseRows(offsets_of(lengths), self.terms[entries], self.weights[entries])
 
+    def where(self, entries: np.ndarray) -> "SparseRows":
+        return SparseRows(offsets_of(entries)[self.offsets], self.terms[entries], self.weights[entries])
 
-class Hits(NamedTuple):
-    """The nearest rows, best first, and how many blocks had to be read to be sure of them."""
+    def norms(self) -> np.ndarray:
+        return np.sqrt(run_sums(self.weights**2, self.offsets))
+
+    def unit(self) -> "SparseRows":
+        return self._replace(weights=self.weights / np.repeat(self.norms(), np.diff(self.offsets)))
 
-    rows: np.ndarray
-    similarities: np.ndarray
-    blocks_read: int
 
+class Block(NamedTuple):
+    """The postings of some `rows`: for each of the sorted `terms`, its `places` among them and its `weights`."""
 
-class BlockMaxIndex:
-    """A posting list per term, cut at the same row numbers into blocks that each know their largest weight."""
+    rows: np.ndarray
+    terms: np.ndarray
+    maxima: np.ndarray
+    offsets: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
 
-    def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 64):
-        self.block_rows = block_rows
-        self.blocks = -(-(len(vectors.offsets) - 1) // block_rows)
-        rows = owners_of(vectors.offsets)
-        cells = vectors.terms.astype(np.int64) * self.blocks + rows // block_rows
-        by_cell = np.argsort(cells, kind="stable")
-        self.places, self.weights = (rows % block_rows)[by_cell].astype(np.int32), vectors.weights[by_cell]
-        self.cell_offsets = offsets_of(np.bincount(cells, minlength=n_terms * self.blocks))
-        self.maxima = np.zeros((n_terms, self.blocks))
-        np.maximum.at(self.maxima.ravel(), cells, vectors.weights)
+    @classmethod
+    def of(cls, rows: np.ndarray, vectors: SparseRows) -> "Block":
+        """Index the vectors of the rows with these numbers. Bounds are tightest if they are alike."""
+        by_term, (terms, lengths) = np.argsort(vectors.terms), np.unique(vectors.terms, return_counts=True)
+        offsets, weights = offsets_of(lengths).astype(np.int32), vectors.weights[by_term]
+        places = owners_of(vectors.offsets)[by_term].astype(np.min_scalar_type(len(rows)))
+        return cls(rows, terms.astype(np.int32), np.maximum.reduceat(weights, offsets[:-1]), offsets, places, weights)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Hits:
-        """The `k` rows with the largest positive dot product; a tie goes to the lower row.
+    def scores(self, queries: SparseRows) -> np.ndarray:
+        """The dot product of each query, whose terms are places in `terms`, with each row.
 
-        Blocks are read in the order of the best score that they could hold, in waves of growing size, until none of
-        the rest can displace the k-th row.
+        Long lists that many queries ask for are unpacked and multiplied as matrices; the others go posting by posting.
         """
-        bounds = (weights[:, None] * self.maxima[terms]).sum(axis=0).round(_DIGITS)
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        rows, scores, read = np.zeros(0, np.int64), np.zeros(0), 0
-        while len(waiting):
-            wave, waiting = waiting[: 2 + 3 * read], waiting[2 + 3 * read :]
-            found = self._scores(terms, weights, wave)
-            good = np.flatnonzero(found >= scores[-1] if len(rows) == k else found)
-            rows = np.append(rows, wave[good // self.block_rows] * self.block_rows + good % self.block_rows)
-            scores = np.append(scores, found[good])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, read = rows[best], scores[best], read + len(wave)
-            if len(rows) == k:
-                wins_tie = (bounds[waiting] == scores[-1]) & (waiting * self.block_rows < rows[-1])
-                waiting = waiting[(bounds[waiting] > scores[-1]) | wins_tie]
-        return Hits(rows, scores, read)
-
-    def _scores(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        lengths = self.cell_offsets[cells + 1] - self.cell_offsets[cells]
-        postings = ranges(self.cell_offsets[cells], lengths)
-        term_places, block_places = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
-        slots = block_places * self.block_rows + self.places[postings]
-        products = weights[term_places] * self.weights[postings]
-        return np.bincount(slots, products, len(blocks) * self.block_rows).round(_DIGITS)
+        n_queries, size, lengths = len(queries.offsets) - 1, len(self.rows), np.diff(self.offsets)
+        work = np.bincount(queries.terms, minlength=len(lengths)) * lengths
+        is_common = work * _POSTING_COST > n_queries * size
+        rare, common = queries.where(~is_common[queries.terms]), queries.where(is_common[queries.terms])
+
+        lists = np.flatnonzero(is_common)
+        asked, unpacked = np.zeros((n_queries, len(lists))), np.zeros((len(lists), size))
+        asked[owners_of(common.offsets), (np.cumsum(is_common) - 1)[common.terms]] = common.weights
+        postings = SparseRows(self.offsets, self.places, self.weights)
+        long = postings.take(lists)
+        unpacked[owners_of(long.offsets), long.terms] = long.weights
+
+        short, counts = postings.take(rare.terms), lengths[rare.terms]
+        cells = np.repeat(owners_of(rare.offsets) * size, counts) + short.terms
+        scattered = np.bincount(cells, np.repeat(rare.weights, counts) * short.weights, n_queries * size)
+        return asked @ unpacked + scattered.reshape(n_queries, size)
+
+
+class Hits(NamedTuple):
+    """Per query its nearest rows, best first and filled up with score 0, and how many blocks it had to read."""
+
+    rows: np.ndarray
+    scores: np.ndarray
+    blocks_read: np.ndarray
+
+
+def search_blocks(blocks: Sequence[Block], queries: SparseRows, k: int) -> Hits:
+    """The `k` rows with the largest positive dot product for each query; a tie goes to the lower row.
+
+    A query takes its blocks in the order of their bounds, in waves of 1, 7, 56 and so on, shared with other queries.
+    """
+    n_queries, (wanted, term_places) = len(queries.offsets) - 1, np.unique(queries.terms, return_inverse=True)
+    lists = [places_among(block.terms, wanted) for block in blocks]
+    bounds = np.zeros((len(blocks), n_queries), np.int64)
+    for bound, block, found in zip(bounds, blocks, lists):
+        most = run_sums(queries.weights * np.append(block.maxima, 0)[found][term_places], queries.offsets)
+        bound[:] = _keys(most, block.rows.min())
+    best, read = np.full((n_queries, k), _LAST_ROW), np.zeros(n_queries, np.int64)
+    waves = np.ceil(np.log2(np.argsort(np.argsort(-bounds, axis=0), axis=0) + 1) / 3)
+    for wave in np.unique(waves):
+        for block, found, bound, is_due in zip(blocks, lists, bounds, waves == wave):
+            due = np.flatnonzero(is_due & (bound > best.min(axis=1)))
+            read[due] += 1
+            for start in range(0, len(due), _QUERIES_AT_ONCE):
+                chosen = due[start : start + _QUERIES_AT_ONCE]
+                asking = queries._replace(terms=term_places).take(chosen)
+                asking = asking._replace(terms=found[asking.terms])
+                best[chosen] = _best_keys(best[chosen], block.scores(asking.where(asking.terms >= 0)), block.rows)
+    best = -np.sort(-best, axis=1)
+    return Hits(_LAST_ROW - (best & _LAST_ROW), (best >> _ROW_BITS) / _STEPS, read)
+
+
+def places_among(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value, or -1."""
+    places = np.searchsorted(sorted_values, wanted)
+    inside = np.flatnonzero(places < len(sorted_values))
+    found = np.zeros(len(wanted), bool)
+    found[inside] = sorted_values[places[inside]] == wanted[inside]
+    return np.where(found, places, -1).astype(np.int32)
+
+
+def _keys(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.rint(scores * _STEPS).astype(np.int64) << _ROW_BITS | (_LAST_ROW - rows)
+
+
+def _best_keys(best: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.partition(np.hstack((best, _keys(scores, rows))), len(rows), axis=1)[:, len(rows) :]

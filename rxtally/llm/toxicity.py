@@ -1,122 +1,105 @@
 """Score toxicity by the votes of the nearest labelled examples under exact TF-IDF cosine.
 
-A few words make a text toxic, and over the full vocabulary its nearest neighbours would merely share its topic. The
-terms are therefore the words and word beginnings that the labels show to be telling, and one background term that
-stands for all words of a text, so that a single hit counts for less in a long text. Votes are weighted by inverse
-distance and turned into probabilities by a logistic curve, fitted on leave-one-out votes (Platt, 1999).
+Every word of a text is a term, weighted by its count times 1 + ln((N + 1) / (df + 1)), where N and df count all
+documents. A few words make a text toxic, and by those weights alone its neighbours would merely share its topic. So the
+words and word beginnings that the labels show to be telling are emphasised; no term is left out. Votes are weighted by
+inverse distance and turned into probabilities by a logistic curve, fitted on leave-one-out votes (Platt, 1999).
+
+The corpus's vocabulary has no bound, so only the examples' terms travel with the index. They decide who the neighbours
+are. The other terms of a text only lengthen its vector, and get their frequencies by a join.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import offsets_of, owners_of, ranges, run_sums, sigmoid
-from rxtally.llm.batches import ID, annotate, map_slices, texts_of
-from rxtally.llm.block_max import BlockMaxIndex, SparseRows
+from rxtally.llm.arrays import offsets_of, sigmoid
+from rxtally.llm.batches import ID, annotate, carrying_any_names, map_slices, texts_of
+from rxtally.llm.block_max import Block, SparseRows, places_among, search_blocks
 from rxtally.llm.sampling import among_lowest
-from rxtally.llm.words import BY_PUNCTUATION, split_words
-from rxtally.operators.sizing import measure, store_columnar
-
-_STEM_LENGTHS = (4, 5, 6, 7)
-# A telling term is this many times as frequent among toxic examples, with a G statistic that chance gives once in
-# about 1,000 terms.
-_MIN_LIFT, _MIN_G = 4, 11
-# A long clean text has almost any term somewhere. So a term is also tested by the examples in which it is dense: those
-# that have it once in this many words.
-_DENSE_WORDS = 200
-# One telling word weighs about as much as a hundred others.
-_BACKGROUND_IDF = 0.45
+from rxtally.llm.scratch import fan_out, finish_step
+from rxtally.llm.telling_terms import count_terms, hash_terms, telling_terms
+from rxtally.operators.joins import join_lookup
+from rxtally.operators.sizing import Sized, measure
+
 # Added to a distance before it is inverted, so that an identical example does not silence all others.
 _NEAREST_DISTANCE = 0.05
-_EVIDENCE = "evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
-
-
-class Vocabulary(NamedTuple):
-    """The telling terms, of which whole words end in a space. `idf` has the background term's weight last."""
-
-    terms: pa.Array
-    idf: np.ndarray
-
-    def vectors(self, texts: Sequence[bytes]) -> SparseRows:
-        """Rows of length 1 from the square roots of the term counts times `idf`. A text without words has no entry."""
-        counts = _count_terms(texts, self.terms)
-        weights = np.sqrt(counts.weights) * self.idf[counts.terms]
-        norms = np.sqrt(run_sums(weights**2, counts.offsets))
-        return counts._replace(weights=weights / norms[owners_of(counts.offsets)])
+# The more texts are searched together, the fewer times a block's long posting lists are unpacked.
+_SLICE_BYTES = 4 << 20
+_BLOCK_ROWS = 1024
+_NEAREST = "array<struct<doc_id: long, toxic: int, similarity: double>>"
+_SEARCHED = f"nearest {_NEAREST}, indexed_norm double, other_terms array<long>, other_counts array<int>"
+_FREQUENCY_ROW_BYTES = 24
+
+
+class ExampleIndex(NamedTuple):
+    """The examples' sorted `terms` with their `weights`, the `blocks` of postings, and three columns about the rows."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    blocks: list[tuple]
+    keys: np.ndarray
+    doc_ids: np.ndarray
+    labels: np.ndarray
 
 
 class ToxicityModel(NamedTuple):
-    """The indexed examples with their ids and labels, and the slope and intercept of the calibration."""
+    """The broadcast index, the corpus's size and term `frequencies`, and the calibration's slope and intercept."""
 
-    vocabulary: Vocabulary
-    index: BlockMaxIndex
-    doc_ids: list[int]
-    labels: np.ndarray
+    telling: pa.Array
+    index: Broadcast
+    documents: int
+    frequencies: Sized
     neighbours: int
     calibration: tuple[float, float] = (0.0, 0.0)
 
-    def vote(self, vector: tuple[np.ndarray, np.ndarray], without: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        """The weighted share of toxic ones among the nearest examples but `without`, and their rows and cosines."""
-        rows, cosines, _ = self.index.search(*vector, self.neighbours + (without >= 0))
-        rows, cosines = (values[rows != without][: self.neighbours] for values in (rows, cosines))
-        weights = 1 / (1 - cosines + _NEAREST_DISTANCE)
-        return (weights @ self.labels[rows] / weights.sum() if len(rows) else 0.0), rows, cosines
-
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2048, neighbours: int = 15
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    max_bytes: int = 96 << 20,
+    neighbours: int = 15,
+    emphasis: float = 3.0,
 ) -> ToxicityModel:
     """Index the labelled documents (`labels` has `doc_id` and `toxic`), and count document frequencies in all `docs`.
 
-    At most `max_examples` labelled documents are used, chosen by hash; with `max_terms` this bounds the model.
-    Null ids and labels are ignored. Equal texts are one example, and conflicting labels make it toxic.
+    The examples are whole labelled documents, chosen by hash: at most `max_examples` with at most `max_bytes` of text
+    together, which bounds the index. Null ids and labels are ignored. Equal texts are one example, and conflicting
+    labels make it toxic. Telling terms weigh `emphasis` times as much; at 1 the terms are just the words.
     """
-    examples = _sample_examples(docs, labels, max_examples)
-    terms = _telling_terms(examples, max_terms)
-    vocabulary = Vocabulary(terms, _inverse_frequencies(docs, terms))
-
-    def vectorise(texts):
-        rows = vocabulary.vectors(texts)
-        return [pa.ListArray.from_arrays(rows.offsets, values) for values in (rows.terms, rows.weights)]
-
-    vectorised = annotate(examples, vectorise, "terms array<int>, weights array<double>", ["key", "doc_id", "toxic"])
-    table = vectorised.toArrow().sort_by("key")
-    flat = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-    order, vectors = _cluster(SparseRows(offsets_of(pc.list_value_length(table["terms"]).to_numpy()), *flat))
-    table = table.take(order)
-    index = BlockMaxIndex(vectors, len(vocabulary.idf))
-    model = ToxicityModel(vocabulary, index, table["doc_id"].to_pylist(), table["toxic"].to_numpy(), neighbours)
-    shares = np.array([model.vote(vectors.row(row), without=row)[0] for row in range(len(table))])
-    return model._replace(calibration=_calibrate(shares, model.labels))
-
-
+    examples, documents = _sample_examples(docs, labels, max_examples, max_bytes), docs.count()
+    telling = pa.array([], pa.string()) if emphasis == 1 else telling_terms(examples)
+    frequencies = _document_frequencies(docs, telling)
+    index = _index_examples(examples, telling, frequencies.frame.select("term", _idf(documents)), emphasis)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
+    model = ToxicityModel(telling, shared, documents, frequencies, neighbours)
+    votes = _nearest(examples, model, ["key", "toxic"], leave_out=["key"]).select("key", "toxic", _toxic_share())
+    _, truths, shares = (column.to_numpy() for column in votes.toArrow().sort_by("key").columns)
+    return model._replace(calibration=_calibrate(shares, truths))
+
+
+@carrying_any_names
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3, carry: Sequence[str] = ID) -> DataFrame:
     """Add `score`, the probability of being toxic, `predicted` (1 from 0.5 on), and the nearest examples as `evidence`.
 
-    Examples that tie are taken in an order that depends on their texts alone. A text without words, null included, has
-    no evidence and scores like one whose neighbours are all clean, as does every text if there are no examples.
+    Examples that tie are taken by ascending `doc_id`. A text that shares no word with any example, null and empty ones
+    included, has no evidence and scores like one whose neighbours are all clean. Equal texts get equal results.
     """
     slope, intercept = model.calibration
+    score = 1 / (1 + F.exp(-(slope * _toxic_share() + intercept)))
+    results = score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    return _nearest(docs, model, carry).select(*carry, *results, F.slice("nearest", 1, evidence).alias("evidence"))
 
-    def describe(texts):
-        vectors = model.vocabulary.vectors(texts)
-        votes = [model.vote(vectors.row(row)) for row in range(len(texts))]
-        scores = sigmoid(slope * np.array([share for share, _, _ in votes]) + intercept)
-        nearest = [
-            [(model.doc_ids[row], model.labels[row], cosine) for row, cosine in zip(rows[:evidence], cosines)]
-            for _, rows, cosines in votes
-        ]
-        return [scores, (scores >= 0.5).astype(np.int32), nearest]
-
-    return annotate(docs, describe, f"score double, predicted int, {_EVIDENCE}", carry)
 
-
-def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
     labelled = measure(
         labels.where(F.isnotnull("toxic"))
         .groupBy("doc_id")
@@ -127,92 +110,102 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     chosen = labelled.frame.where(among_lowest(draw, max_examples, labelled.rows)).orderBy(draw).limit(max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    examples = store_columnar(distinct.withColumn("key", F.xxhash64("text")))
-    # An id may stand on any number of texts, so the bound is applied to them as well.
-    return examples.join(F.broadcast(examples.select("key").orderBy("key").limit(max_examples)), "key", "semi")
-
-
-def _word_forms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The texts' word offsets, each word's place among the distinct ones, and all of those in each form in turn."""
-    words = split_words([text.decode(errors="replace").lower().encode() for text in texts], BY_PUNCTUATION)
-    places, vocabulary = words.encoded()
-    whole = vocabulary.cast(pa.string())
-    stems = [
-        pc.if_else(pc.greater_equal(pc.utf8_length(whole), length), pc.utf8_slice_codeunits(whole, 0, length), None)
-        for length in _STEM_LENGTHS
-    ]
-    return words.offsets, places, pa.concat_arrays([pc.binary_join_element_wise(whole, "", " "), *stems])
-
-
-def _tally(offsets: np.ndarray, places: np.ndarray, numbers: pa.Array, n_terms: int) -> SparseRows:
-    """Count terms per text, given the term number (or null) of each word form. Term `n_terms` counts all words."""
-    forms = numbers.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
-    bases = owners_of(offsets) * (n_terms + 1)
-    useful = np.flatnonzero((forms >= 0).any(axis=0)[places])
-    found = forms[:, places[useful]]
-    keys, counts = np.unique(np.append((bases[useful] + found)[found >= 0], bases + n_terms), return_counts=True)
-    texts, terms = np.divmod(keys, n_terms + 1)
-    return SparseRows(np.searchsorted(texts, np.arange(len(offsets))), terms, counts)
+    examples = finish_step(distinct.withColumns({"key": F.xxhash64("text"), "size": F.octet_length("text")}))
+    # An id may stand on any number of texts, so the bounds are applied to them.
+    first = examples.where(F.col("size") <= max_bytes).select("key", "size").orderBy("key").limit(max_examples)
+    fitting = first.withColumn("total", F.sum("size").over(Window.orderBy("key"))).where(F.col("total") <= max_bytes)
+    return finish_step(fan_out(examples.join(F.broadcast(fitting), "key", "semi"), "key"))
 
 
-def _count_terms(texts: Sequence[bytes], terms: pa.Array) -> SparseRows:
-    offsets, places, forms = _word_forms(texts)
-    return _tally(offsets, places, pc.index_in(forms, terms), len(terms))
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose presence, or else whose dense presence, best tells toxic examples from clean ones."""
-
+def _document_frequencies(docs: DataFrame, telling: pa.Array) -> Sized:
     def count(batch):
-        offsets, places, forms = _word_forms(texts_of(batch))
-        numbered = forms.dictionary_encode()
-        size = len(numbered.dictionary)
-        counts = _tally(offsets, places, numbered.indices, size)
-        owners = owners_of(counts.offsets)
-        is_toxic = batch["toxic"].to_numpy()[owners] == 1
-        is_dense = counts.weights * _DENSE_WORDS >= np.diff(offsets)[owners]
-        sides = (is_toxic, ~is_toxic, is_dense & is_toxic, is_dense & ~is_toxic)
-        return [numbered.dictionary, *(np.bincount(counts.terms[side], minlength=size)[:size] for side in sides)]
-
-    def information(*cells: Column) -> Column:
-        return sum(cell * F.log(F.greatest(cell, F.lit(1)) / F.greatest(sum(cells), F.lit(1))) for cell in cells)
-
-    def g_statistic(toxic: Column, clean: Column) -> Column:
-        split = information(toxic, clean) + information(all_toxic - toxic, all_clean - clean)
-        has_lift = toxic * all_clean >= _MIN_LIFT * clean * all_toxic
-        return F.when(has_lift, 2 * (split - information(all_toxic, all_clean)))
-
-    all_toxic, all_clean = map(F.lit, examples.agg(*(F.count_if(F.col("toxic") == side) for side in (1, 0))).first())
-    layout = "term string, toxic long, clean long, dense_toxic long, dense_clean long"
-    tests = g_statistic(F.sum("toxic"), F.sum("clean")), g_statistic(F.sum("dense_toxic"), F.sum("dense_clean"))
-    rows = (
-        map_slices(examples.select("text", "toxic"), count, layout)
-        .groupBy("term")
-        .agg(F.greatest(*tests).alias("g"))
-        .where(F.col("g") >= _MIN_G)
-        .orderBy(F.desc("g"), "term")
-        .take(max_terms)
-    )
-    return pa.array([row.term for row in rows], pa.string())
+        hashes, counts = count_terms(texts_of(batch), telling)
+        return [hashes, np.bincount(counts.terms)]
 
+    counted = map_slices(docs.select("text"), count, "term long, texts long", _SLICE_BYTES)
+    frequencies = finish_step(counted.groupBy("term").agg(F.sum("texts").alias("texts")))
+    terms = frequencies.count()
+    return Sized(frequencies, terms, terms * _FREQUENCY_ROW_BYTES)
 
-def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    def count(batch):
-        return np.unique(_count_terms(texts_of(batch), terms).terms, return_counts=True)
 
-    frequencies = np.ones(len(terms) + 1)
-    counted = map_slices(docs.select("text"), count, "term int, texts long").groupBy("term").agg(F.sum("texts"))
-    for term, texts in counted.collect():
-        frequencies[term] += texts
-    return np.append(1 + np.log(frequencies[-1] / frequencies[:-1]), _BACKGROUND_IDF)
+def _idf(documents: int) -> Column:
+    return (1 + F.log((documents + 1) / (F.zeroifnull("texts") + 1))).alias("idf")
 
 
-def _cluster(vectors: SparseRows) -> tuple[np.ndarray, SparseRows]:
-    """Order rows by their most telling term and its weight, so that blocks are uniform and their bounds are tight."""
-    firsts, lengths = vectors.offsets[:-1], np.diff(vectors.offsets)
-    order = np.lexsort([np.append(values, 0)[firsts] * (lengths > 0) for values in (vectors.weights, vectors.terms)])
-    entries = ranges(firsts[order], lengths[order])
-    return order, SparseRows(offsets_of(lengths[order]), vectors.terms[entries], vectors.weights[entries])
+def _index_examples(examples: DataFrame, telling: pa.Array, idfs: DataFrame, emphasis: float) -> ExampleIndex:
+    def vectorise(texts):
+        hashes, counts = count_terms(texts, telling)
+        return [pa.ListArray.from_arrays(counts.offsets, flat) for flat in (hashes[counts.terms], counts.weights)]
+
+    layout = "terms array<long>, counts array<int>"
+    counted = finish_step(annotate(examples, vectorise, layout, ["key", "doc_id", "toxic"]))
+    used = counted.select(F.explode("terms").alias("term")).distinct()
+    vocabulary = idfs.join(measure(used).for_join(), "term", "semi").toArrow().sort_by("term")
+    terms = vocabulary["term"].to_numpy()
+    weights = vocabulary["idf"].to_numpy() * np.where(np.isin(terms, hash_terms(telling)), emphasis, 1)
+
+    # Texts with the same commonest word mostly share their language, and those of one length their scale of weights.
+    commonest = F.array_max(F.arrays_zip("counts", "terms"))["terms"]
+    outlines = counted.select("key", "doc_id", "toxic", commonest.alias("commonest"), F.size("terms").alias("length"))
+    rows = outlines.toArrow().sort_by([("doc_id", "ascending"), ("key", "ascending")])
+    alike = pc.sort_indices(rows, [("commonest", "ascending"), ("length", "ascending")]).to_numpy()
+    placed = pa.table({"key": rows["key"], "row": np.arange(len(rows)), "block": np.argsort(alike) // _BLOCK_ROWS})
+    members = counted.join(F.broadcast(examples.sparkSession.createDataFrame(placed)), "key")
+
+    def block(number: int) -> tuple:
+        some = members.where(F.col("block") == number).select("row", "terms", "counts").toArrow().sort_by("row")
+        hashes, counts = (pc.list_flatten(some[name]).to_numpy() for name in ("terms", "counts"))
+        offsets, places = offsets_of(pc.list_value_length(some["terms"]).to_numpy()), np.searchsorted(terms, hashes)
+        return tuple(Block.of(some["row"].to_numpy(), SparseRows(offsets, places, counts * weights[places]).unit()))
+
+    blocks = [block(number) for number in range(math.ceil(len(rows) / _BLOCK_ROWS))]
+    return ExampleIndex(terms, weights, blocks, *(rows[name].to_numpy() for name in ("key", "doc_id", "toxic")))
+
+
+def _nearest(docs: DataFrame, model: ToxicityModel, carry: Sequence[str], leave_out: Sequence[str] = ()) -> DataFrame:
+    """Add `nearest`, the closest examples with their cosines. `leave_out` may name a column of keys to pass over."""
+    shared, telling, k = model.index, model.telling, model.neighbours
+
+    def search(texts, own_keys=None):
+        index = ExampleIndex(*shared.value)
+        hashes, counts = count_terms(texts, telling)
+        places = places_among(index.terms, hashes)[counts.terms]
+        indexed, others = counts._replace(terms=places).where(places >= 0), counts.where(places < 0)
+        indexed = indexed._replace(weights=indexed.weights * index.weights[indexed.terms])
+        rows, cosines, _ = search_blocks([Block(*block) for block in index.blocks], indexed.unit(), k + len(leave_out))
+        listed = cosines > 0
+        if own_keys is not None:
+            listed &= index.keys[rows] != own_keys.to_numpy()[:, None]
+            listed &= listed.cumsum(axis=1) <= k
+        fields = {"doc_id": index.doc_ids[rows[listed]], "toxic": index.labels[rows[listed]]}
+        nearest = pa.record_batch(fields | {"similarity": cosines[listed]}).to_struct_array()
+        rest = (pa.ListArray.from_arrays(others.offsets, flat) for flat in (hashes[others.terms], others.weights))
+        return [pa.ListArray.from_arrays(offsets_of(listed.sum(axis=1)), nearest), indexed.norms(), *rest]
+
+    searched = annotate(docs, search, _SEARCHED, carry, leave_out, _SLICE_BYTES)
+    return _over_all_terms(finish_step(searched.withColumn("row", F.monotonically_increasing_id())), model)
+
+
+def _over_all_terms(searched: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Turn cosines with the indexed part of each text's vector into cosines with the whole of it."""
+    others = searched.select("row", F.inline(F.arrays_zip("other_terms", "other_counts"))).toDF("row", "term", "count")
+    # Whole numbers add up the same in any order, which keeps the results of equal texts equal.
+    square = F.rint((F.col("count") * _idf(model.documents)) ** 2 * 2**24)
+    rests = join_lookup(others, model.frequencies, ["term"]).groupBy("row").agg((F.sum(square) / 2**24).alias("rest"))
+    shrink = F.try_divide("indexed_norm", F.sqrt(F.col("indexed_norm") ** 2 + F.zeroifnull("rest")))
+    exact = F.transform("nearest", lambda near: near.withField("similarity", near.similarity * shrink))
+    return searched.join(finish_step(rests), "row", "left").withColumn("nearest", exact)
+
+
+def _toxic_share() -> Column:
+    """The toxic examples' share of the votes of `nearest`; 0 without any."""
+
+    def votes(examples: Column) -> Column:
+        weights = F.transform(examples, lambda near: 1 / (1 - near.similarity + _NEAREST_DISTANCE))
+        return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+
+    toxic = F.filter("nearest", lambda near: near.toxic == 1)
+    return F.zeroifnull(F.try_divide(votes(toxic), votes(F.col("nearest"))))
 
 
 def _calibrate(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -1,7 +1,10 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import shutil
+import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.helpers import frame
@@ -59,3 +62,15 @@ def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
     """A dataset's table as tuples."""
     stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in stored.to_pylist()]
+
+
+def with_flipped_labels(data_dir, folder, table, column, fold, folds):
+    """A copy of a dataset's corpus in which every held-out row has another of the column's values."""
+    shutil.copyfile(f"{data_dir}/documents.parquet", folder / "documents.parquet")
+    stored = pq.read_table(f"{data_dir}/{table}.parquet")
+    rows, labels = stored.to_pylist(), sorted(set(stored[column].drop_null().to_pylist()))
+    for row in rows:
+        if zlib.crc32(str(row["doc_id"]).encode()) % folds == fold:
+            row[column] = labels[row[column] == labels[0]]
+    pq.write_table(pa.Table.from_pylist(rows, stored.schema), folder / f"{table}.parquet")
+    return str(folder)

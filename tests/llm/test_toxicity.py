@@ -1,16 +1,19 @@
 """The insults here are invented words, made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from rxtally.llm import queries
 from rxtally.llm.arrays import offsets_of
-from rxtally.llm.block_max import BlockMaxIndex, SparseRows
-from rxtally.llm.toxicity import fit_toxicity, score_toxicity
-from tests.helpers import frame
-from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows
+from rxtally.llm.block_max import Block, SparseRows, search_blocks
+from rxtally.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity
+from tests.helpers import assert_same_rows, frame
+from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows, with_flipped_labels
 
 LABELS = "doc_id long, toxic int"
 
@@ -28,38 +31,108 @@ def model(spark):
     return fit_toxicity(docs_frame(spark, numbered(map(post, range(300)))), frame(spark, labels, LABELS))
 
 
-def dense(vectors, n_terms):
-    matrix = np.zeros((len(vectors.offsets) - 1, n_terms))
-    for number, row in enumerate(matrix):
-        np.put(row, *vectors.row(number))
-    return matrix
+def indexed_ids(model):
+    return list(ExampleIndex(*model.index.value).doc_ids)
+
+
+def sparse(matrix):
+    return SparseRows(offsets_of((matrix > 0).sum(axis=1)), matrix.nonzero()[1], matrix[matrix > 0])
+
+
+def forms_of(text):
+    """How often each word, with a space after it, and each beginning of four to seven letters occurs."""
+    words = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+    return Counter([f"{word} " for word in words] + [word[:n] for word in words for n in range(4, 8) if len(word) >= n])
+
+
+def is_telling(term, examples):
+    """A G-test of the table of labels against the term's presence, or its presence once in 200 words."""
+    for has in (lambda forms, _: forms[term] > 0, lambda forms, words: 0 < words <= 200 * forms[term]):
+        cells = Counter((has(forms, words), label) for forms, words, label in examples)
+        rows, columns = Counter(row for row, _ in cells.elements()), Counter(label for _, _, label in examples)
+        g = 2 * sum(n * math.log(n * len(examples) / rows[row] / columns[label]) for (row, label), n in cells.items())
+        if g >= 11 and cells[True, 1] * columns[0] >= 4 * cells[True, 0] * columns[1]:
+            return True
+    return False
+
+
+def brute_force_neighbours(docs, labels, emphasis):
+    """For each document, the (doc_id, label, cosine) of every example with a positive cosine, nearest first."""
+    forms = {doc_id: forms_of(text) for doc_id, text in docs}
+    examples = [(forms[i], sum(n for t, n in forms[i].items() if t[-1] == " "), label) for i, label in labels.items()]
+    in_toxic = Counter(term for own, _, label in examples if label for term in own)
+    telling = {term for term in in_toxic if emphasis != 1 and in_toxic[term] > 1 and is_telling(term, examples)}
+    held, vectors = Counter(term for own in forms.values() for term in own), {}
+    for doc_id, own in forms.items():
+        weights = {
+            term: count * (1 + math.log((len(docs) + 1) / (held[term] + 1))) * (emphasis if term in telling else 1)
+            for term, count in own.items()
+            if term[-1] == " " or term in telling
+        }
+        length = math.hypot(*weights.values())
+        vectors[doc_id] = {term: weight / length for term, weight in weights.items()}
+
+    def neighbours(own):
+        cosines = [(i, label, sum(w * vectors[i].get(t, 0) for t, w in own.items())) for i, label in labels.items()]
+        return sorted((near for near in cosines if near[2]), key=lambda near: (-round(near[2], 10), near[0]))
+
+    return {doc_id: neighbours(own) for doc_id, own in vectors.items()}
+
+
+def brute_force_score(nearest, slope, intercept):
+    votes = [(label, 1 / (1.05 - cosine)) for _, label, cosine in nearest[:15]]
+    share = sum(label * weight for label, weight in votes) / sum(weight for _, weight in votes) if votes else 0
+    return share, 1 / (1 + math.exp(-slope * share - intercept))
 
 
 @pytest.mark.parametrize("k", [1, 7, 2000])
 def test_the_index_is_exact_also_on_ties_and_skips_blocks(k):
     draw = np.random.default_rng(k)
     matrix = draw.integers(1, 4, (1000, 40)) * (draw.random((1000, 40)) < 0.3 / np.arange(1, 41)) / 4
-    rows, terms = matrix.nonzero()
-    index = BlockMaxIndex(SparseRows(offsets_of((matrix > 0).sum(axis=1)), terms, matrix[rows, terms]), 40, 8)
-    read = 0
-    for query in matrix[:100]:
-        hits, scores = index.search(query.nonzero()[0], query[query > 0], k), matrix @ query
-        expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
-        assert list(hits.rows) == list(expected) and hits.similarities == pytest.approx(scores[expected])
-        read += hits.blocks_read
-    assert k > 100 or read < 0.3 * 100 * index.blocks
+    for n_blocks in (2, 125):
+        blocks = [Block.of(rows, sparse(matrix[rows])) for rows in np.split(draw.permutation(1000), n_blocks)]
+        hits = search_blocks(blocks, sparse(matrix[:100]), k)
+        for scores, rows, found in zip(matrix[:100] @ matrix.T, hits.rows, hits.scores):
+            expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+            assert list(rows[found > 0]) == list(expected) and found[found > 0] == pytest.approx(scores[expected])
+    assert k > 100 or hits.blocks_read.sum() < 0.3 * 100 * n_blocks
+
+
+@pytest.mark.parametrize("emphasis", [1, 3])
+def test_neighbours_cosines_votes_and_calibration_match_plain_loops(spark, monkeypatch, emphasis):
+    monkeypatch.setattr("rxtally.llm.toxicity._BLOCK_ROWS", 32)
+    # Shuffled words give different texts that tie exactly.
+    tying = [" ".join(random.Random(seed).sample(post(7).split(), len(post(7).split()))) for seed in range(20)]
+    docs = numbered([*map(post, range(100)), *tying, *map(post, range(100, 130)), None, "unseen", prose(1, 50, "ru")])
+    labels = {number: int(number % 4 == 0) for number in range(120)}
+    fitted = fit_toxicity(docs_frame(spark, docs), frame(spark, labels.items(), LABELS), emphasis=emphasis)
+    expected = brute_force_neighbours(docs, labels, emphasis)
+    for row in score_toxicity(docs_frame(spark, docs), fitted, evidence=15).collect():
+        nearest = expected[row.doc_id][:15]
+        assert [near[:2] for near in row.evidence] == [near[:2] for near in nearest]
+        assert [near.similarity for near in row.evidence] == pytest.approx([near[2] for near in nearest], abs=1e-9)
+        assert row.score == pytest.approx(brute_force_score(nearest, *fitted.calibration)[1])
+    # At the best fit to the leave-one-out votes and the two soft examples, the errors cancel, also weighted by share.
+    fits = [(*brute_force_score([n for n in expected[i] if n[0] != i], *fitted.calibration), labels[i]) for i in labels]
+    fits += [(*brute_force_score([(0, side, 1)], *fitted.calibration), 0.1 + 0.8 * side) for side in (0, 1)]
+    assert [sum((truth - score) * share**n for share, score, truth in fits) for n in (0, 1)] == pytest.approx(
+        [0, 0], abs=1e-4
+    )
 
 
 def test_unseen_posts_are_judged_with_their_nearest_examples_as_evidence(spark, model):
     rows = [(number, post(number)) for number in range(200, 300)]
-    examples, size = [post(doc_id).encode() for doc_id in model.doc_ids], len(model.vocabulary.idf)
-    known = dense(model.vocabulary.vectors(examples), size)
-    assert sorted(model.doc_ids) == list(range(200)) and np.linalg.norm(known, axis=1) == pytest.approx(1)
+    assert indexed_ids(model) == list(range(200))
     for row in score_toxicity(docs_frame(spark, rows), model).collect():
-        cosines = known @ dense(model.vocabulary.vectors([post(row.doc_id).encode()]), size)[0]
-        assert [near.similarity for near in row.evidence] == pytest.approx(sorted(cosines)[:-4:-1])
         assert row.predicted == (row.score >= 0.5) == (row.doc_id % 4 == 0)
-        assert all(near.toxic == (near.doc_id % 4 == 0) for near in row.evidence)
+        assert len(row.evidence) == 3 and all(near.toxic == (near.doc_id % 4 == 0) for near in row.evidence)
+
+
+def test_examples_are_whole_texts_within_the_bound_on_bytes(spark):
+    docs = numbered([prose("long", 3000), *map(post, range(30))])
+    labels = frame(spark, [(doc_id, doc_id % 2) for doc_id, _ in docs], LABELS)
+    chosen = indexed_ids(fit_toxicity(docs_frame(spark, docs), labels, max_bytes=6000))
+    assert 0 not in chosen and 4500 < sum(len(docs[doc_id][1]) for doc_id in chosen) <= 6000
 
 
 def test_an_insult_is_learned_although_long_clean_texts_quote_it(spark):
@@ -74,14 +147,17 @@ def test_an_insult_is_learned_although_long_clean_texts_quote_it(spark):
 def test_odd_rows(spark, model):
     scored = score_toxicity(docs_frame(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score < 0.5 for row in scored)
-    assert {row.doc_id for row in scored if not row.evidence} == {1, 2, 3}
+    indexed = {term for number in range(200) for term in forms_of(post(number)) if term[-1] == " "}
+    strangers = [(doc_id,) for doc_id, text in odd_rows() if indexed.isdisjoint(forms_of(text))]
+    assert_same_rows([(row.doc_id,) for row in scored if not row.evidence], strangers)
+    assert {(1,), (2,), (3,)} < set(strangers)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(4, 0), (5, 0)], [(6, 1), (7, 0), (2, 0), (2**40, 1)]])
 def test_few_or_one_sided_labels_on_odd_rows(spark, labels):
     docs = docs_frame(spark, odd_rows())
     fitted = fit_toxicity(docs, frame(spark, labels, LABELS), max_examples=3)
-    assert len(fitted.doc_ids) <= 3
+    assert len(indexed_ids(fitted)) <= 3
     assert all(0 <= row.score <= 1 for row in score_toxicity(docs, fitted).collect())
 
 
@@ -96,3 +172,9 @@ def test_query_is_accurate_and_calibrated_on_held_out_documents(spark, medium_di
     scores, labels = np.array([(row.score, truth[row.doc_id]) for row in scored]).T
     assert np.mean((scores >= 0.5) == labels) > 0.95
     assert np.mean((scores - labels) ** 2) < 0.5 * labels.var()
+
+
+def test_held_out_labels_change_nothing(spark, small_dir, tmp_path):
+    flipped = with_flipped_labels(small_dir, tmp_path, "labels", "toxic", fold=0, folds=5)
+    scored = (queries.toxicity(spark, data_dir).drop("evidence") for data_dir in (small_dir, flipped))
+    assert_same_rows(*scored, tolerance=0)
