@@ -4,7 +4,7 @@ The rows are dealt to blocks, which cuts every posting list, and each list knows
 maxima bound what a query can score there, and a block whose bound is below the query's k-th best score is not read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,11 @@ from rxtally.llm.arrays import offsets_of, owners_of, ranges, run_sums
 _STEPS, _ROW_BITS = 1e10, 24
 _LAST_ROW = (1 << _ROW_BITS) - 1
 # Adding one posting to a score takes as long as this many steps of a matrix product.
-_POSTING_COST = 200
-_QUERIES_AT_ONCE = 512
+_POSTING_COST = 120
+# These bound the matrices in memory. Lists that are not unpacked are still read.
+_MOST_UNPACKED, _QUERIES_AT_ONCE = 1024, 128
+# Any price gives a valid bound; this one suits unit vectors whose nearest neighbours have cosines around 0.3.
+_LENGTH_PRICE = 0.15
 
 
 class SparseRows(NamedTuple):
@@ -42,7 +45,7 @@ class SparseRows(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The postings of some `rows`: for each of the sorted `terms`, its `places` among them and its `weights`."""
+    """Some `rows`, none longer than `longest`: for each of the sorted `terms`, its `places` in them and `weights`."""
 
     rows: np.ndarray
     terms: np.ndarray
@@ -50,6 +53,7 @@ class Block(NamedTuple):
     offsets: np.ndarray
     places: np.ndarray
     weights: np.ndarray
+    longest: float
 
     @classmethod
     def of(cls, rows: np.ndarray, vectors: SparseRows) -> "Block":
@@ -57,29 +61,43 @@ class Block(NamedTuple):
         by_term, (terms, lengths) = np.argsort(vectors.terms), np.unique(vectors.terms, return_counts=True)
         offsets, weights = offsets_of(lengths).astype(np.int32), vectors.weights[by_term]
         places = owners_of(vectors.offsets)[by_term].astype(np.min_scalar_type(len(rows)))
-        return cls(rows, terms.astype(np.int32), np.maximum.reduceat(weights, offsets[:-1]), offsets, places, weights)
+        maxima = np.maximum.reduceat(weights, offsets[:-1])
+        return cls(rows, terms.astype(np.int32), maxima, offsets, places, weights, vectors.norms().max())
 
-    def scores(self, queries: SparseRows) -> np.ndarray:
-        """The dot product of each query, whose terms are places in `terms`, with each row.
+    def bounds(self, queries: SparseRows, maxima: np.ndarray) -> np.ndarray:
+        """The most that each query can score, given the block's maximum for each of its entries.
+
+        No row has all those maxima at once, since it is no longer than `longest`. Charging a price for a row's squared
+        length, and refunding it for the longest, gives a second bound that is much tighter for long queries.
+        """
+        best = np.minimum(maxima, queries.weights / (2 * _LENGTH_PRICE))
+        priced = run_sums(best * (queries.weights - _LENGTH_PRICE * best), queries.offsets)
+        return np.minimum(run_sums(queries.weights * maxima, queries.offsets), priced + _LENGTH_PRICE * self.longest**2)
+
+    def scores(self, queries: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
+        """For a few queries at a time, whose terms are places in `terms`, their dot products with each row.
 
         Long lists that many queries ask for are unpacked and multiplied as matrices; the others go posting by posting.
         """
         n_queries, size, lengths = len(queries.offsets) - 1, len(self.rows), np.diff(self.offsets)
         work = np.bincount(queries.terms, minlength=len(lengths)) * lengths
-        is_common = work * _POSTING_COST > n_queries * size
-        rare, common = queries.where(~is_common[queries.terms]), queries.where(is_common[queries.terms])
-
-        lists = np.flatnonzero(is_common)
-        asked, unpacked = np.zeros((n_queries, len(lists))), np.zeros((len(lists), size))
-        asked[owners_of(common.offsets), (np.cumsum(is_common) - 1)[common.terms]] = common.weights
-        postings = SparseRows(self.offsets, self.places, self.weights)
-        long = postings.take(lists)
+        lists = np.flatnonzero(work * _POSTING_COST > n_queries * size)
+        lists = lists[np.argsort(-work[lists])[:_MOST_UNPACKED]]
+        long, unpacked = SparseRows(self.offsets, self.places, self.weights).take(lists), np.zeros((len(lists), size))
         unpacked[owners_of(long.offsets), long.terms] = long.weights
-
-        short, counts = postings.take(rare.terms), lengths[rare.terms]
-        cells = np.repeat(owners_of(rare.offsets) * size, counts) + short.terms
-        scattered = np.bincount(cells, np.repeat(rare.weights, counts) * short.weights, n_queries * size)
-        return asked @ unpacked + scattered.reshape(n_queries, size)
+        columns = np.full(len(lengths), len(lists))
+        columns[lists], lengths[lists] = np.arange(len(lists)), 0
+        for first in range(0, n_queries, _QUERIES_AT_ONCE):
+            offsets = queries.offsets[first : first + _QUERIES_AT_ONCE + 1]
+            terms, weights = (values[offsets[0] : offsets[-1]] for values in (queries.terms, queries.weights))
+            owners, asked = owners_of(offsets), np.zeros((len(offsets) - 1, len(lists) + 1))
+            asked[owners, columns[terms]] = weights
+            scores, counts = asked[:, :-1] @ unpacked, lengths[terms]
+            postings = ranges(self.offsets[terms], counts)
+            cells = np.repeat(owners * size, counts) + self.places[postings]
+            products = np.repeat(weights, counts) * self.weights[postings]
+            scores += np.bincount(cells, products, scores.size).reshape(scores.shape)
+            yield slice(first, first + len(scores)), scores
 
 
 class Hits(NamedTuple):
@@ -90,6 +108,19 @@ class Hits(NamedTuple):
     blocks_read: np.ndarray
 
 
+def alike_rows(sketches: np.ndarray, most_rows: int) -> Iterator[np.ndarray]:
+    """Groups of at most `most_rows` similar rows, by cutting their dense sketches across the main axis, repeatedly."""
+    waiting = [np.arange(len(sketches))] if len(sketches) else []
+    while waiting:
+        if len(rows := waiting.pop()) <= most_rows:
+            yield rows
+            continue
+        centred = sketches[rows] - sketches[rows].mean(axis=0)
+        positions = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+        cut = np.clip(np.count_nonzero(positions < 0), len(rows) // 8 + 1, len(rows) * 7 // 8)
+        waiting += np.split(rows[np.argsort(positions, kind="stable")], [cut])
+
+
 def search_blocks(blocks: Sequence[Block], queries: SparseRows, k: int) -> Hits:
     """The `k` rows with the largest positive dot product for each query; a tie goes to the lower row.
 
@@ -99,19 +130,17 @@ def search_blocks(blocks: Sequence[Block], queries: SparseRows, k: int) -> Hits:
     lists = [places_among(block.terms, wanted) for block in blocks]
     bounds = np.zeros((len(blocks), n_queries), np.int64)
     for bound, block, found in zip(bounds, blocks, lists):
-        most = run_sums(queries.weights * np.append(block.maxima, 0)[found][term_places], queries.offsets)
-        bound[:] = _keys(most, block.rows.min())
+        bound[:] = _keys(block.bounds(queries, np.append(block.maxima, 0)[found][term_places]), block.rows.min())
     best, read = np.full((n_queries, k), _LAST_ROW), np.zeros(n_queries, np.int64)
     waves = np.ceil(np.log2(np.argsort(np.argsort(-bounds, axis=0), axis=0) + 1) / 3)
     for wave in np.unique(waves):
         for block, found, bound, is_due in zip(blocks, lists, bounds, waves == wave):
             due = np.flatnonzero(is_due & (bound > best.min(axis=1)))
             read[due] += 1
-            for start in range(0, len(due), _QUERIES_AT_ONCE):
-                chosen = due[start : start + _QUERIES_AT_ONCE]
-                asking = queries._replace(terms=term_places).take(chosen)
-                asking = asking._replace(terms=found[asking.terms])
-                best[chosen] = _best_keys(best[chosen], block.scores(asking.where(asking.terms >= 0)), block.rows)
+            if len(due):
+                asking = queries._replace(terms=found[term_places]).take(due)
+                for some, scores in block.scores(asking.where(asking.terms >= 0)):
+                    best[due[some]] = _best_keys(best[due[some]], scores, block.rows)
     best = -np.sort(-best, axis=1)
     return Hits(_LAST_ROW - (best & _LAST_ROW), (best >> _ROW_BITS) / _STEPS, read)
 
@@ -130,4 +159,8 @@ def _keys(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _best_keys(best: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.partition(np.hstack((best, _keys(scores, rows))), len(rows), axis=1)[:, len(rows) :]
+    """Each query's best keys once new scores are in. Only the rows that some query may want are looked at."""
+    floors = ((best.min(axis=1, keepdims=True) >> _ROW_BITS) - 1) / _STEPS
+    wanted = np.flatnonzero((scores >= floors).any(axis=0))
+    keys = np.hstack((best, _keys(scores[:, wanted], rows[wanted])))
+    return np.partition(keys, len(wanted), axis=1)[:, len(wanted) :]

@@ -85,7 +85,9 @@ def _word_forms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Arra
 
 def _tally(offsets: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> SparseRows:
     """Count terms per text, given the term number (or -1) of each word form."""
-    texts = owners_of(offsets) << 32
-    found = (form[places] for form in numbers.reshape(len(_STEM_LENGTHS) + 1, -1))
-    keys, counts = np.unique(np.concatenate([(texts | terms)[terms >= 0] for terms in found]), return_counts=True)
+    texts, occurrences = owners_of(offsets) << 32, []
+    for terms in numbers.reshape(len(_STEM_LENGTHS) + 1, -1):
+        words = np.flatnonzero((terms >= 0)[places])
+        occurrences.append(texts[words] | terms[places[words]])
+    keys, counts = np.unique(np.concatenate(occurrences), return_counts=True)
     return SparseRows(np.searchsorted(keys >> 32, np.arange(len(offsets))), keys & 0xFFFFFFFF, counts)

@@ -9,7 +9,6 @@ The corpus's vocabulary has no bound, so only the examples' terms travel with th
 are. The other terms of a text only lengthen its vector, and get their frequencies by a join.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import offsets_of, sigmoid
+from rxtally.llm.arrays import offsets_of, owners_of, sigmoid
 from rxtally.llm.batches import ID, annotate, carrying_any_names, map_slices, texts_of
-from rxtally.llm.block_max import Block, SparseRows, places_among, search_blocks
+from rxtally.llm.block_max import Block, SparseRows, alike_rows, places_among, search_blocks
 from rxtally.llm.sampling import among_lowest
 from rxtally.llm.scratch import fan_out, finish_step
 from rxtally.llm.telling_terms import count_terms, hash_terms, telling_terms
@@ -33,10 +32,12 @@ from rxtally.operators.sizing import Sized, measure
 _NEAREST_DISTANCE = 0.05
 # The more texts are searched together, the fewer times a block's long posting lists are unpacked.
 _SLICE_BYTES = 4 << 20
-_BLOCK_ROWS = 1024
+# Examples share a block if they are alike in a hashed sketch of their counts, which their commonest words dominate.
+_BLOCK_ROWS, _SKETCH_WIDTH = 2048, 128
 _NEAREST = "array<struct<doc_id: long, toxic: int, similarity: double>>"
 _SEARCHED = f"nearest {_NEAREST}, indexed_norm double, other_terms array<long>, other_counts array<int>"
-_FREQUENCY_ROW_BYTES = 24
+# What a row of frequencies takes in the hash table of a broadcast.
+_FREQUENCY_ROW_BYTES = 256
 
 
 class ExampleIndex(NamedTuple):
@@ -135,31 +136,30 @@ def _idf(documents: int) -> Column:
 def _index_examples(examples: DataFrame, telling: pa.Array, idfs: DataFrame, emphasis: float) -> ExampleIndex:
     def vectorise(texts):
         hashes, counts = count_terms(texts, telling)
-        return [pa.ListArray.from_arrays(counts.offsets, flat) for flat in (hashes[counts.terms], counts.weights)]
+        cells = owners_of(counts.offsets) * _SKETCH_WIDTH + hashes[counts.terms] % _SKETCH_WIDTH
+        sketches = np.sqrt(np.bincount(cells, counts.unit().weights ** 2, len(texts) * _SKETCH_WIDTH))
+        lists = (pa.ListArray.from_arrays(counts.offsets, flat) for flat in (hashes[counts.terms], counts.weights))
+        return [*lists, list(sketches.astype(np.float32).reshape(len(texts), -1))]
 
-    layout = "terms array<long>, counts array<int>"
-    counted = finish_step(annotate(examples, vectorise, layout, ["key", "doc_id", "toxic"]))
+    layout, about = "terms array<long>, counts array<int>, sketch array<float>", ["key", "doc_id", "toxic"]
+    counted = finish_step(annotate(examples, vectorise, layout, about))
     used = counted.select(F.explode("terms").alias("term")).distinct()
-    vocabulary = idfs.join(measure(used).for_join(), "term", "semi").toArrow().sort_by("term")
+    vocabulary = finish_step(idfs.join(used.hint("merge"), "term", "semi")).toArrow().sort_by("term")
     terms = vocabulary["term"].to_numpy()
     weights = vocabulary["idf"].to_numpy() * np.where(np.isin(terms, hash_terms(telling)), emphasis, 1)
+    listed = counted.select(*about, "sketch").toArrow().sort_by([("doc_id", "ascending"), ("key", "ascending")])
 
-    # Texts with the same commonest word mostly share their language, and those of one length their scale of weights.
-    commonest = F.array_max(F.arrays_zip("counts", "terms"))["terms"]
-    outlines = counted.select("key", "doc_id", "toxic", commonest.alias("commonest"), F.size("terms").alias("length"))
-    rows = outlines.toArrow().sort_by([("doc_id", "ascending"), ("key", "ascending")])
-    alike = pc.sort_indices(rows, [("commonest", "ascending"), ("length", "ascending")]).to_numpy()
-    placed = pa.table({"key": rows["key"], "row": np.arange(len(rows)), "block": np.argsort(alike) // _BLOCK_ROWS})
-    members = counted.join(F.broadcast(examples.sparkSession.createDataFrame(placed)), "key")
-
-    def block(number: int) -> tuple:
-        some = members.where(F.col("block") == number).select("row", "terms", "counts").toArrow().sort_by("row")
+    def block(rows: np.ndarray) -> tuple:
+        """Only one block's vectors are fetched at a time."""
+        keys = listed["key"].take(rows)
+        some = counted.where(f"key IN ({', '.join(map(str, keys))})").select("key", "terms", "counts").toArrow()
+        some = some.take(pc.index_in(keys, some["key"]))
         hashes, counts = (pc.list_flatten(some[name]).to_numpy() for name in ("terms", "counts"))
         offsets, places = offsets_of(pc.list_value_length(some["terms"]).to_numpy()), np.searchsorted(terms, hashes)
-        return tuple(Block.of(some["row"].to_numpy(), SparseRows(offsets, places, counts * weights[places]).unit()))
+        return tuple(Block.of(rows, SparseRows(offsets, places, counts * weights[places]).unit()))
 
-    blocks = [block(number) for number in range(math.ceil(len(rows) / _BLOCK_ROWS))]
-    return ExampleIndex(terms, weights, blocks, *(rows[name].to_numpy() for name in ("key", "doc_id", "toxic")))
+    groups = alike_rows(pc.list_flatten(listed["sketch"]).to_numpy().reshape(-1, _SKETCH_WIDTH), _BLOCK_ROWS)
+    return ExampleIndex(terms, weights, list(map(block, groups)), *(listed[name].to_numpy() for name in about))
 
 
 def _nearest(docs: DataFrame, model: ToxicityModel, carry: Sequence[str], leave_out: Sequence[str] = ()) -> DataFrame:
