@@ -24,7 +24,9 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of several ranges, one after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    indices = np.repeat(starts - offsets[:-1], lengths)
+    indices += np.arange(offsets[-1])
+    return indices
 
 
 def places_in_runs(values: np.ndarray) -> np.ndarray:
@@ -32,16 +34,16 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - np.searchsorted(values, values)
 
 
-def pack_numbers(values: np.ndarray) -> bytes:
-    """Compress 32-bit numbers, all lowest bytes first and so on: the high bytes then shrink to almost nothing."""
-    planes = values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def pack_numbers(values: np.ndarray, kind: str = "<i4") -> bytes:
+    """Compress whole numbers, all lowest bytes first and so on: the high bytes then shrink to almost nothing."""
+    planes = values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpack_numbers(packed: bytes) -> np.ndarray:
+def unpack_numbers(packed: bytes, kind: str = "<i4") -> np.ndarray:
     """The inverse of `pack_numbers`."""
     planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<i4")
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
 
 
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rxtally.llm.arrays import offsets_of, owners_of, ranges, run_sums
+from rxtally.llm.arrays import offsets_of, owners_of, places_in_runs, ranges, run_sums
 
 # Scores are compared in these steps, so that equal vectors tie exactly. A key is the steps followed by the row's bits.
 _STEPS, _ROW_BITS = 1e10, 24
@@ -20,6 +20,8 @@ _POSTING_COST = 120
 _MOST_UNPACKED, _QUERIES_AT_ONCE = 1024, 128
 # Any price gives a valid bound; this one suits unit vectors whose nearest neighbours have cosines around 0.3.
 _LENGTH_PRICE = 0.15
+# A block is promising if its bound is this share of a query's highest.
+_PROMISING = 0.6
 
 
 class SparseRows(NamedTuple):
@@ -80,7 +82,7 @@ class Block(NamedTuple):
         Long lists that many queries ask for are unpacked and multiplied as matrices; the others go posting by posting.
         """
         n_queries, size, lengths = len(queries.offsets) - 1, len(self.rows), np.diff(self.offsets)
-        work = np.bincount(queries.terms, minlength=len(lengths)) * lengths
+        work = (np.bincount(queries.terms, minlength=len(lengths)) - 1) * lengths
         lists = np.flatnonzero(work * _POSTING_COST > n_queries * size)
         lists = lists[np.argsort(-work[lists])[:_MOST_UNPACKED]]
         long, unpacked = SparseRows(self.offsets, self.places, self.weights).take(lists), np.zeros((len(lists), size))
@@ -93,9 +95,10 @@ class Block(NamedTuple):
             owners, asked = owners_of(offsets), np.zeros((len(offsets) - 1, len(lists) + 1))
             asked[owners, columns[terms]] = weights
             scores, counts = asked[:, :-1] @ unpacked, lengths[terms]
-            postings = ranges(self.offsets[terms], counts)
-            cells = np.repeat(owners * size, counts) + self.places[postings]
-            products = np.repeat(weights, counts) * self.weights[postings]
+            postings, products = ranges(self.offsets[terms], counts), np.repeat(weights, counts)
+            cells = np.repeat(np.arange(0, scores.size, size), np.diff(offsets_of(counts)[offsets - offsets[0]]))
+            cells += self.places[postings]
+            products *= self.weights[postings]
             scores += np.bincount(cells, products, scores.size).reshape(scores.shape)
             yield slice(first, first + len(scores)), scores
 
@@ -124,21 +127,23 @@ def alike_rows(sketches: np.ndarray, most_rows: int) -> Iterator[np.ndarray]:
 def search_blocks(blocks: Sequence[Block], queries: SparseRows, k: int) -> Hits:
     """The `k` rows with the largest positive dot product for each query; a tie goes to the lower row.
 
-    A query takes its blocks in the order of their bounds, in waves of 1, 7, 56 and so on, shared with other queries.
+    A query first takes its most promising blocks, which set the score that the others have to reach.
     """
-    n_queries, (wanted, term_places) = len(queries.offsets) - 1, np.unique(queries.terms, return_inverse=True)
+    n_queries, is_wanted = len(queries.offsets) - 1, np.bincount(queries.terms) > 0
+    wanted, term_places = np.flatnonzero(is_wanted).astype(np.int32), offsets_of(is_wanted)[queries.terms]
     lists = [places_among(block.terms, wanted) for block in blocks]
     bounds = np.zeros((len(blocks), n_queries), np.int64)
     for bound, block, found in zip(bounds, blocks, lists):
         bound[:] = _keys(block.bounds(queries, np.append(block.maxima, 0)[found][term_places]), block.rows.min())
     best, read = np.full((n_queries, k), _LAST_ROW), np.zeros(n_queries, np.int64)
-    waves = np.ceil(np.log2(np.argsort(np.argsort(-bounds, axis=0), axis=0) + 1) / 3)
-    for wave in np.unique(waves):
-        for block, found, bound, is_due in zip(blocks, lists, bounds, waves == wave):
+    is_promising = bounds >= _PROMISING * bounds.max(axis=0, initial=0)
+    for wave in (is_promising, ~is_promising):
+        for block, found, bound, is_due in zip(blocks, lists, bounds, wave):
             due = np.flatnonzero(is_due & (bound > best.min(axis=1)))
             read[due] += 1
             if len(due):
-                asking = queries._replace(terms=found[term_places]).take(due)
+                asking = queries._replace(terms=term_places).take(due)
+                asking = asking._replace(terms=found[asking.terms])
                 for some, scores in block.scores(asking.where(asking.terms >= 0)):
                     best[due[some]] = _best_keys(best[due[some]], scores, block.rows)
     best = -np.sort(-best, axis=1)
@@ -159,8 +164,12 @@ def _keys(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _best_keys(best: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each query's best keys once new scores are in. Only the rows that some query may want are looked at."""
-    floors = ((best.min(axis=1, keepdims=True) >> _ROW_BITS) - 1) / _STEPS
-    wanted = np.flatnonzero((scores >= floors).any(axis=0))
-    keys = np.hstack((best, _keys(scores[:, wanted], rows[wanted])))
-    return np.partition(keys, len(wanted), axis=1)[:, len(wanted) :]
+    """Each query's best keys once new scores are in. Only the scores that may get in are made into keys."""
+    k, floors = best.shape[1], (best.min(axis=1) >> _ROW_BITS) / _STEPS
+    if len(rows) > k:
+        floors[floors == 0] = np.partition(scores[floors == 0], -k, axis=1)[:, -k]
+    queries, places = np.divmod(np.flatnonzero(scores > np.maximum(floors - 2 / _STEPS, 0)[:, None]), len(rows))
+    slots = places_in_runs(queries)
+    keys = np.zeros((len(best), slots.max(initial=0) + 1), np.int64)
+    keys[queries, slots] = _keys(scores[queries, places], rows[places])
+    return np.partition(np.hstack((best, keys)), -k, axis=1)[:, -k:]

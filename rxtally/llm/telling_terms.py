@@ -73,11 +73,12 @@ def telling_terms(examples: DataFrame) -> pa.Array:
 
 def _word_forms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The texts' word offsets, each word's place among the distinct ones, and all of those in each form in turn."""
-    words = split_words([text.decode(errors="replace").lower().encode() for text in texts], BY_PUNCTUATION)
+    words = split_words([text.decode(errors="replace").encode() for text in texts], BY_PUNCTUATION)
     places, vocabulary = words.encoded()
-    whole = vocabulary.cast(pa.string())
+    whole = pc.utf8_lower(vocabulary.cast(pa.string()))
+    letters = pc.utf8_length(whole)
     stems = [
-        pc.if_else(pc.greater_equal(pc.utf8_length(whole), length), pc.utf8_slice_codeunits(whole, 0, length), None)
+        pc.if_else(pc.greater_equal(letters, length), pc.utf8_slice_codeunits(whole, 0, length), None)
         for length in _STEM_LENGTHS
     ]
     return words.offsets, places, pa.concat_arrays([pc.binary_join_element_wise(whole, "", " "), *stems])

@@ -123,7 +123,7 @@ def _document_frequencies(docs: DataFrame, telling: pa.Array) -> Sized:
         hashes, counts = count_terms(texts_of(batch), telling)
         return [hashes, np.bincount(counts.terms)]
 
-    counted = map_slices(docs.select("text"), count, "term long, texts long", _SLICE_BYTES)
+    counted = map_slices(docs.select("text"), count, "term long, texts long", 2 * _SLICE_BYTES)
     frequencies = finish_step(counted.groupBy("term").agg(F.sum("texts").alias("texts")))
     terms = frequencies.count()
     return Sized(frequencies, terms, terms * _FREQUENCY_ROW_BYTES)
@@ -149,17 +149,19 @@ def _index_examples(examples: DataFrame, telling: pa.Array, idfs: DataFrame, emp
     weights = vocabulary["idf"].to_numpy() * np.where(np.isin(terms, hash_terms(telling)), emphasis, 1)
     listed = counted.select(*about, "sketch").toArrow().sort_by([("doc_id", "ascending"), ("key", "ascending")])
 
-    def block(rows: np.ndarray) -> tuple:
+    def block(rows: np.ndarray) -> Block:
         """Only one block's vectors are fetched at a time."""
         keys = listed["key"].take(rows)
         some = counted.where(f"key IN ({', '.join(map(str, keys))})").select("key", "terms", "counts").toArrow()
         some = some.take(pc.index_in(keys, some["key"]))
         hashes, counts = (pc.list_flatten(some[name]).to_numpy() for name in ("terms", "counts"))
         offsets, places = offsets_of(pc.list_value_length(some["terms"]).to_numpy()), np.searchsorted(terms, hashes)
-        return tuple(Block.of(rows, SparseRows(offsets, places, counts * weights[places]).unit()))
+        return Block.of(rows, SparseRows(offsets, places, counts * weights[places]).unit())
 
     groups = alike_rows(pc.list_flatten(listed["sketch"]).to_numpy().reshape(-1, _SKETCH_WIDTH), _BLOCK_ROWS)
-    return ExampleIndex(terms, weights, list(map(block, groups)), *(listed[name].to_numpy() for name in about))
+    # Long examples are near to more texts, so reading them first raises the bar soonest.
+    blocks = sorted(map(block, groups), key=lambda made: -len(made.places) / len(made.rows))
+    return ExampleIndex(terms, weights, list(map(tuple, blocks)), *(listed[name].to_numpy() for name in about))
 
 
 def _nearest(docs: DataFrame, model: ToxicityModel, carry: Sequence[str], leave_out: Sequence[str] = ()) -> DataFrame:
