@@ -117,18 +117,31 @@ def scan_metric(result, name):
 
 
 @contextmanager
-def shuffled_rows(spark):
-    """Gives a list that afterwards holds the number of rows that each stage of the block wrote to a shuffle."""
-    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+def stages_of(spark):
+    """Gives a set that afterwards holds the numbers of the stages that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, set()
     context.setJobGroup(group, "measured")
     try:
-        yield written
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    written.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker = context.statusTracker()
+    stages.update(stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+
+
+def rows_shuffled(spark, stages):
+    """How many rows the stages wrote to shuffles."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def most_rows_read(spark, stages):
+    """The most rows that one task of the stages read from shuffles."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = [store.taskList(stage, 0, 10_000) for stage in stages]
+    metrics = [tasks.apply(task).taskMetrics() for tasks in lists for task in range(tasks.size())]
+    return max(own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined())
 
 
 def assert_matches_sql(result, data_dir, statement):

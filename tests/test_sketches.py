@@ -13,7 +13,7 @@ from rxtally.operators.distinct import distinct_rows, split_by_filters, surplus_
 from rxtally.operators.heavy_hitters import heavy_hitters
 from rxtally.quality.profiling import describe_table
 from rxtally.session import BROADCAST_BYTES, PROBE_ROWS
-from tests.helpers import assert_same_rows, frame, plan_of, scan_metric, settings, shuffled_rows, values
+from tests.helpers import assert_same_rows, frame, plan_of, rows_shuffled, scan_metric, settings, stages_of, values
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +83,9 @@ def test_heavy_hitters_are_those_of_a_full_count(spark, monkeypatch, most, min_r
 
 def test_finding_heavy_hitters_shuffles_a_few_rows_per_task_instead_of_one_per_value(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS k")
-    with shuffled_rows(spark) as shuffled:
+    with stages_of(spark) as stages:
         found = heavy_hitters(rows, F.col("k"), 80)
-    assert values(found.frame) == [(-1, 100_000)] and 0 < sum(shuffled) < 100
+    assert values(found.frame) == [(-1, 100_000)] and 0 < rows_shuffled(spark, stages) < 100
     assert heavy_hitters(rows.limit(0), F.col("k"), 80).rows == 0
     assert heavy_hitters(rows.where("k < -1"), F.col("k"), 80).rows == 0
 
@@ -111,6 +111,6 @@ def test_bitmaps_count_like_sets(spark):
 def test_whole_numbers_and_dates_are_described_without_a_row_per_cell(spark):
     table = spark.range(64_000, numPartitions=2).selectExpr("id", "date_add(DATE '2021-01-01', int(id % 1826)) AS day")
     assert bitmap_words(table, [], "day").count() <= 30 and "Expand" not in plan_of(describe_table(table))
-    with shuffled_rows(spark) as shuffled:
+    with stages_of(spark) as stages:
         assert_same_rows(describe_table(table).select("distinct_values"), [(64_000,), (1826,)])
-    assert sum(shuffled) < 1100
+    assert rows_shuffled(spark, stages) < 1100
