@@ -1,7 +1,7 @@
 """Find the passages of benchmark items in a corpus, by multi-pattern search where the documents lie."""
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import merge_spans, offsets_of, ranges
-from rxtally.llm.batches import ID, annotate, carried, texts_of
+from rxtally.llm.batches import ID, annotate, bounded_parts, carrying_any_names, texts_of
 from rxtally.llm.words import BY_PUNCTUATION, split_words
 from rxtally.llm.wu_manber import PatternTables
+from rxtally.operators.joins import join_lookup
 from rxtally.operators.sizing import measure, store_columnar
 
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
+_HITS = ("hit_spans", "item_ids")
 _RESULTS = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
 
 
+@carrying_any_names
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -36,29 +39,25 @@ def find_contamination(
     are hits and they make up `hit_percent` of the words. A null text has no words. An item with a null id makes hits
     but is not listed.
 
-    The documents are never shuffled. The benchmark is measured and searched for in parts of about `part_bytes`, one
-    pass each, so only one part's tables are ever in memory.
+    The benchmark is measured and searched for in parts of about `part_bytes`, one pass each, so only one part's tables
+    are ever in memory. All passes but the last store just their hits, never a text, and the last one merges those.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    kept = carried(carry, _RESULTS)
-    items = measure(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
-    parts = max(1, math.ceil(items.size_bytes / part_bytes))
-
-    def search(found: DataFrame, part: int, columns: Sequence[str]) -> DataFrame:
-        chosen = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        windows = BenchmarkWindows(chosen.toArrow(), window_words)
-        return annotate(found, windows.search, _FINDINGS, columns, inputs=["hit_spans", "item_ids"])
-
-    found = docs.select(*dict.fromkeys([*kept, "text"])).withColumns(
-        {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for part in range(1, parts):
-        found = store_columnar(search(found, part, [*kept, "text"]))
+    parts, hits = bounded_parts(benchmark.select(F.col("item_id").cast("string"), "text"), part_bytes), []
+    texts = docs.select(*dict.fromkeys([*carry, "text"]), F.unhex(F.sha2("text", 256)).alias("digest"))
+    windows = BenchmarkWindows(next(parts), window_words)
+    for part in parts:
+        found = annotate(texts, windows.search, _FINDINGS, ["digest"])
+        hits.append(store_columnar(found.where(F.size("hit_spans") > 0).distinct()))
+        windows = BenchmarkWindows(part, window_words)
+    if hits:
+        lists = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+        texts = join_lookup(texts, measure(reduce(DataFrame.union, hits).groupBy("digest").agg(*lists)), ["digest"])
+    found = annotate(texts, windows.search, _FINDINGS, carry, inputs=_HITS if hits else ())
     hit_words = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * hit_percent)
-    found = search(found, 0, kept).withColumn("n_hit", hit_words).withColumn("contaminated", contaminated)
-    return found.select(*kept, *_RESULTS)
+    return found.withColumn("n_hit", hit_words).withColumn("contaminated", contaminated).select(*carry, *_RESULTS)
 
 
 class BenchmarkWindows:
@@ -81,13 +80,14 @@ class BenchmarkWindows:
             owners = np.repeat(chosen, counts)[np.argsort(pattern_of.ravel())]
             self.tables.append((PatternTables(patterns), owners, offsets_of(uses)))
 
-    def search(self, texts: Sequence[bytes], earlier_spans: pa.Array, earlier_items: pa.Array) -> list:
-        """The word count of each text, and its hit spans and items together with those found earlier."""
+    def search(self, texts: Sequence[bytes], *earlier: pa.Array) -> list:
+        """The word count of each text, and its hit spans and items together with any that were found `earlier`."""
         words = split_words(texts, BY_PUNCTUATION)
         places, vocabulary = words.encoded()
         stream = np.fromiter(map(self.numbers.get, vocabulary.to_numpy(False), repeat(0)), np.uint32)[places]
-        spans = [[(span["start"], span["end"]) for span in row] for row in earlier_spans.to_pylist()]
-        items = [set(row) for row in earlier_items.to_pylist()]
+        earlier_spans, earlier_items = earlier or [pa.nulls(len(texts))] * 2
+        spans = [[(span["start"], span["end"]) for span in row or ()] for row in earlier_spans.to_pylist()]
+        items = [set(row or ()) for row in earlier_items.to_pylist()]
         for tables, owners, owner_offsets in self.tables:
             starts, patterns = tables.search(stream)
             rows = np.searchsorted(words.offsets, starts, "right") - 1
