@@ -27,6 +27,12 @@ _DIGIT_NAMES = (
 )
 _DOT_WORDS, _AT_WORDS = "dot|point|punkt|punto", "at|arobase|arroba"
 _COMMON_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|ru|jp|cn"
+# Words that ordinarily stand before "at" and a site, and words that announce an address.
+_BEFORE_A_SITE = "look|looks|looked|looking|available|found|hosted|published|online|more|here|work|works|me|us|him|her"
+_BEFORE_AN_ADDRESS = "mail|contact|write|reach|address"
+_LAST_WORD = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]*+\Z")
+_PLAIN_SITE = re.compile(rf"(?:[A-Za-z0-9-]{{1,63}}+\.){{1,6}}(?i:{_COMMON_ENDINGS})\b")
+_CONTEXT_CHARACTERS = 64
 
 
 class Edit(NamedTuple):
@@ -114,15 +120,30 @@ def _spelled_numbers() -> tuple[Transducer, ...]:
 
 def _disguised_signs() -> tuple[Transducer, ...]:
     def bracketed(names: str) -> str:
-        return rf"[\[({{<] ?(?i:{names}) ?[\])}}>] ?"
+        return rf"[\[({{<] ?(?i:{names}) ?[\])}}>] *+"
 
     def disguised(sign: str, words: str, bare: str) -> str:
         inside = bracketed(f"{words}|{re.escape(sign)}")
-        return rf" {inside}|{inside}|_(?i:{words})_|-(?i:{words})-{bare}| (?i:{words}|{re.escape(sign)}) {bare}"
+        spaced = rf" (?<!  ) *+(?:{inside}|(?i:{words}|{re.escape(sign)}) ++{bare})"
+        return rf"{spaced}|{inside}|_(?i:{words})_|-(?i:{words})-{bare}"
 
     label, dot = r"[A-Za-z0-9]{1,63}(?:-[A-Za-z0-9]{1,63}){0,4}?", disguised(".", _DOT_WORDS, "")
     # A bare "at" is ordinary prose, unless a domain follows that has a marked dot or a common ending.
-    sure_dot = rf" ?{bracketed(_DOT_WORDS + '|[.]')}|[_-](?i:dot)[_-]| DOT "
+    sure_dot = rf" *+{bracketed(_DOT_WORDS + '|[.]')}|[_-](?i:dot)[_-]| DOT "
     ending = rf"(?:{sure_dot})[A-Za-z]{{2}}|(?:\.|{dot})(?i:{_COMMON_ENDINGS})(?![\w@])"
     at = disguised("@", _AT_WORDS, rf"(?={label}(?:(?:\.|{dot}){label}){{0,5}}?(?:{ending}))")
-    return Transducer(re.compile(at), lambda match: "@"), Transducer(re.compile(dot), lambda match: ".")
+    return Transducer(re.compile(at), _at_sign), Transducer(re.compile(dot), lambda match: ".")
+
+
+def _at_sign(match: re.Match) -> str:
+    """The sign, unless a bare "at" merely points to a site, as in "look at example.org".
+
+    If the site's dots are plain too, it takes a cue: a colon or an announcing word before, or a name that is no word.
+    """
+    if not match[0].strip().isalpha():
+        return "@"
+    before = match.string[max(match.start() - _CONTEXT_CHARACTERS, 0) : match.start()]
+    name = _LAST_WORD.search(before)
+    has_cue = not name[0].isalpha() or re.search(rf"(?i:{_BEFORE_AN_ADDRESS})|:\s*+\Z", before[: name.start()])
+    is_address = has_cue or not _PLAIN_SITE.match(match.string, match.end())
+    return "@" if is_address and not re.fullmatch(_BEFORE_A_SITE, name[0].lower()) else match[0]
