@@ -6,7 +6,7 @@ import pytest
 from rxtally.llm import queries
 from rxtally.llm.language import identify_language, learn_prototypes, letter_bits
 from tests.helpers import frame, values
-from tests.llm.corpus import SYLLABLES, docs_frame, numbered, odd_rows, prose, stored_rows
+from tests.llm.corpus import SYLLABLES, docs_frame, numbered, odd_rows, prose, stored_rows, with_flipped_labels
 
 LABELLED = "lang string, text string"
 TRAINING = [(lang, prose(seed, 200, lang)) for lang in SYLLABLES for seed in range(5)]
@@ -70,3 +70,8 @@ def test_query_is_accurate_on_held_out_documents(spark, medium_dir):
     found = queries.language_id(spark, medium_dir).collect()
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and 0.25 < len(right) / len(truth) < 0.4 and np.mean(right) > 0.98
+
+
+def test_held_out_labels_change_nothing(spark, small_dir, tmp_path):
+    flipped = with_flipped_labels(small_dir, tmp_path, "documents", "lang", fold=1, folds=3)
+    assert sorted(values(queries.language_id(spark, small_dir))) == sorted(values(queries.language_id(spark, flipped)))

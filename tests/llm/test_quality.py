@@ -1,7 +1,11 @@
 """The junk here is ordinary test prose, corrupted on purpose."""
 
+import math
+import string
+
 import numpy as np
 import pytest
+import xxhash
 
 from rxtally.llm import queries
 from rxtally.llm.quality import fit_quality, score_quality
@@ -28,6 +32,63 @@ def model(spark):
     return fit_quality(docs_frame(spark, numbered(map(document, range(400))) + odd_rows()), max_examples=250)
 
 
+def plain_posterior(votes, accuracies, prior=0.5):
+    """Bayes' rule, with every vote right or wrong independently of the others."""
+
+    def likelihood(truth):
+        return math.prod(right if vote == truth else 1 - right for vote, right in zip(votes, accuracies) if vote)
+
+    return prior * likelihood(1) / (prior * likelihood(1) + (1 - prior) * likelihood(-1))
+
+
+def plain_features(text, dimensions):
+    """For each word, the places of its four hashed features."""
+    classes = [string.ascii_lowercase, string.ascii_uppercase, bytes(range(128, 256)).decode("latin-1"), string.digits]
+    classes += [".,;:?'\"()-", "!"]
+
+    def class_of(byte):
+        return next((1 << bit for bit, members in enumerate(classes) if chr(byte) in members), 64)
+
+    def split_mix(value):
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    words, phrases = text.encode().split(), set()
+    for at, word in enumerate(words):
+        phrase = tuple(words[max(at - 2, 0) : at + 1])
+        features = [
+            xxhash.xxh3_64_intdigest(word),
+            sum(set(map(class_of, word))) + 128 * word.decode().isupper(),
+            class_of(word[-1]) + 256 * min(len(word) // 4, 4),
+            (at > 0 and word == words[at - 1]) + 2 * (phrase in phrases),
+        ]
+        phrases.add(phrase)
+        yield [split_mix(4 * value + kind) % dimensions for kind, value in enumerate(features)]
+
+
+def test_the_label_model_matches_em_in_plain_loops():
+    rows = np.random.default_rng(1).choice([1, 0, -1], (300, 4), p=[0.5, 0.3, 0.2])
+    accuracies = [0.8] * 4
+    for _ in range(20):
+        good = [plain_posterior(row, accuracies, 0.6) for row in rows]
+        right = [[p if vote == 1 else 1 - p for vote, p in zip(column, good) if vote] for column in rows.T]
+        accuracies = [(sum(own) + 4) / (len(own) + 5) for own in right]
+    fitted = fit_label_model(*np.unique(rows, axis=0, return_counts=True), prior=0.6, passes=20)
+    assert fitted.accuracies == pytest.approx(accuracies)
+
+
+def test_scores_and_weak_labels_match_plain_loops(spark, model):
+    texts = [*map(document, range(400, 480)), "a a a a b a a", "ÉÉ 12 x-y! <p>"]
+    for row in score_quality(docs_frame(spark, numbered(texts)), model).collect():
+        words = list(plain_features(texts[row.doc_id], len(model.weights)))
+        margin = model.bias + sum(model.weights[place] for word in words for place in word) / len(words)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-9)
+        (votes,) = votes_of(fired_labellers(word_traits([texts[row.doc_id].encode()])))
+        assert row.weak_label == pytest.approx(plain_posterior(votes, model.labels.accuracies), abs=1e-9)
+
+
 def test_accuracies_are_recovered_without_true_labels():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65, 0.5, 0.3])
     truth = np.where(draw.random((50_000, 1)) < 0.7, 1, -1)
