@@ -97,8 +97,8 @@ class Block(NamedTuple):
             scores, counts = asked[:, :-1] @ unpacked, lengths[terms]
             postings, products = ranges(self.offsets[terms], counts), np.repeat(weights, counts)
             cells = np.repeat(np.arange(0, scores.size, size), np.diff(offsets_of(counts)[offsets - offsets[0]]))
-            cells += self.places[postings]
-            products *= self.weights[postings]
+            cells += self.places.take(postings, mode="wrap")
+            products *= self.weights.take(postings, mode="wrap")
             scores += np.bincount(cells, products, scores.size).reshape(scores.shape)
             yield slice(first, first + len(scores)), scores
 

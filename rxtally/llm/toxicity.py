@@ -82,6 +82,7 @@ def fit_toxicity(
     index = _index_examples(examples, telling, frequencies.frame.select("term", _idf(documents)), emphasis)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
     model = ToxicityModel(telling, shared, documents, frequencies, neighbours)
+    # All terms of an example are indexed, so these cosines are already whole.
     votes = _nearest(examples, model, ["key", "toxic"], leave_out=["key"]).select("key", "toxic", _toxic_share())
     _, truths, shares = (column.to_numpy() for column in votes.toArrow().sort_by("key").columns)
     return model._replace(calibration=_calibrate(shares, truths))
@@ -97,7 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3, car
     slope, intercept = model.calibration
     score = 1 / (1 + F.exp(-(slope * _toxic_share() + intercept)))
     results = score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
-    return _nearest(docs, model, carry).select(*carry, *results, F.slice("nearest", 1, evidence).alias("evidence"))
+    nearest = _over_all_terms(_nearest(docs, model, carry), model)
+    return nearest.select(*carry, *results, F.slice("nearest", 1, evidence).alias("evidence"))
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
@@ -165,7 +167,7 @@ def _index_examples(examples: DataFrame, telling: pa.Array, idfs: DataFrame, emp
 
 
 def _nearest(docs: DataFrame, model: ToxicityModel, carry: Sequence[str], leave_out: Sequence[str] = ()) -> DataFrame:
-    """Add `nearest`, the closest examples with their cosines. `leave_out` may name a column of keys to pass over."""
+    """Add `nearest`, by cosine over the indexed terms. `leave_out` may name a column of keys to pass over."""
     shared, telling, k = model.index, model.telling, model.neighbours
 
     def search(texts, own_keys=None):
@@ -184,12 +186,16 @@ def _nearest(docs: DataFrame, model: ToxicityModel, carry: Sequence[str], leave_
         rest = (pa.ListArray.from_arrays(others.offsets, flat) for flat in (hashes[others.terms], others.weights))
         return [pa.ListArray.from_arrays(offsets_of(listed.sum(axis=1)), nearest), indexed.norms(), *rest]
 
-    searched = annotate(docs, search, _SEARCHED, carry, leave_out, _SLICE_BYTES)
-    return _over_all_terms(finish_step(searched.withColumn("row", F.monotonically_increasing_id())), model)
+    def search_copies_once(texts):
+        different = pa.array(texts, pa.large_binary()).dictionary_encode()
+        return [pc.take(column, different.indices) for column in search(different.dictionary.to_pylist())]
+
+    return annotate(docs, search if leave_out else search_copies_once, _SEARCHED, carry, leave_out, _SLICE_BYTES)
 
 
 def _over_all_terms(searched: DataFrame, model: ToxicityModel) -> DataFrame:
     """Turn cosines with the indexed part of each text's vector into cosines with the whole of it."""
+    searched = finish_step(searched.withColumn("row", F.monotonically_increasing_id()))
     others = searched.select("row", F.inline(F.arrays_zip("other_terms", "other_counts"))).toDF("row", "term", "count")
     # Whole numbers add up the same in any order, which keeps the results of equal texts equal.
     square = F.rint((F.col("count") * _idf(model.documents)) ** 2 * 2**24)
