@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.llm.arrays import owners_of, run_sums
-from rxtally.llm.batches import ID, carried
+from rxtally.llm.batches import ID, carrying_any_names
 from rxtally.llm.ngram_counts import Block, CountedCorpus, Totals, count_ngrams
 from rxtally.llm.scratch import releasing_shuffles
 
@@ -27,11 +27,13 @@ _OCTAVES = 64
 _STEPS_PER_OCTAVE, _ZERO_LEVEL = 2, 255
 
 
+@carrying_any_names
 def score_texts(
     docs: DataFrame,
     training: Column | None = None,
     order: int = 3,
     block_bytes: int = 4 << 20,
+    fan_bits: int = 8,
     carry: Sequence[str] = ID,
 ) -> DataFrame:
     """Learn a model of `order` 1 to 4 from the rows where `training` is true (by default all), and score every row.
@@ -40,16 +42,15 @@ def score_texts(
     only that. Adds `n_tokens`, `n_known` (those seen in training), `train_tokens`, `score`, the text's log10
     probability, and `base_score`, the same under add-one unigrams. All unseen words count as one symbol. Repeated rows
     count each time, and without training rows both scores are 0. `block_bytes` bounds the memory of a task, apart from
-    a single longer text, and does not affect the result.
+    a single longer text. Blocks pool their counts in teams of `2 ** fan_bits`. Neither affects the result.
     """
     if not 1 <= order <= 4:
         raise ValueError("order must be between 1 and 4")
-    kept = carried(carry, _RESULTS)
     trains = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    row = F.struct(*kept, F.lit(True).alias("_row"))
+    row = F.struct(*carry, F.lit(True).alias("_row"))
     texts = docs.select("text", trains.alias("training"), row.alias("row"))
     row_type = texts.schema["row"].dataType.toNullable()
-    corpus = count_ngrams(texts.withColumn("row", F.col("row").cast(row_type)), order, block_bytes)
+    corpus = count_ngrams(texts.withColumn("row", F.col("row").cast(row_type)), order, block_bytes, fan_bits)
     totals, weights = corpus.totals, learn_weights(*_held_out_tally(corpus))
 
     def score(block: Block, counts: np.ndarray, _) -> pa.Table:
@@ -68,7 +69,7 @@ def score_texts(
 
     layout = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double").add("row", row_type)
     scores = corpus.map_blocks(score, layout).withColumn("train_tokens", F.lit(totals.tokens).cast("long"))
-    return scores.select(*(F.col("row")[name].alias(name) for name in kept), *_RESULTS)
+    return scores.select(*(F.col("row")[name].alias(name) for name in carry), *_RESULTS)
 
 
 def learn_weights(buckets: np.ndarray, estimates: np.ndarray, tokens: np.ndarray, passes: int = 100) -> np.ndarray:

@@ -1,13 +1,11 @@
 """Count the n-grams of a corpus and bring each count back to where the n-gram stands, without a row per token.
 
 The corpus is stored as blocks of a few megabytes. A block sends each of its distinct n-grams once, with its local
-count, to the shard that owns its hash. The shard adds up and answers in the order asked. A frequent n-gram thus costs
-one entry per block, and blocks and shards are both bounded by construction. N-grams are known by 64-bit hashes.
+count, into a `count_exchange`, and gets the totals back in the order asked. N-grams are known by 64-bit hashes.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rxtally.llm.arrays import offsets_at, offsets_of, scramble
-from rxtally.llm.batches import map_slices, texts_of
+from rxtally.llm.arrays import pack_numbers, scramble, unpack_numbers
+from rxtally.llm.batches import map_slices, single_rows, texts_of
+from rxtally.llm.count_exchange import REQUESTS, cut_requests, exchange_counts, read_answers
 from rxtally.llm.scratch import finish_step
-from rxtally.llm.words import BY_WHITESPACE, binary_array, hash_words, split_words
+from rxtally.llm.words import BY_WHITESPACE, hash_words, split_words
 
 # The hash of the token that ends every text, and the context of a text's first token.
 _END, _START = np.uint64(0), np.uint64(1)
-# A shard gets about as many n-grams as a block of the same number of bytes has tokens.
-_BYTES_PER_TOKEN = 6
 
 
 class Totals(NamedTuple):
@@ -74,85 +71,49 @@ class CountedCorpus(NamedTuple):
         orders = range(1, self.order + 1)
 
         def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            block, answers = _unpack_block(stored), answers.sort_by("shard")
+            block = _unpack_block(stored)
             ngrams = np.stack([block.ngrams(n)[1].astype(np.int32) for n in orders])
-            replies = (_joined(answers["counts"].filter(answers["order"].to_numpy() == n), np.int64) for n in orders)
+            replies = (read_answers(answers.filter(answers["order"].to_numpy() == n)) for n in orders)
             return compute(block, np.stack([reply[places] for reply, places in zip(replies, ngrams)]), ngrams)
 
-        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(run, layout)
+        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("sender")).applyInArrow(run, layout)
 
 
-def count_ngrams(texts: DataFrame, order: int, block_bytes: int) -> CountedCorpus:
+def count_ngrams(texts: DataFrame, order: int, block_bytes: int, fan_bits: int) -> CountedCorpus:
     """Count the n-grams up to `order` in the `text` of the rows marked `training`. `row` is carried along."""
     layout = StructType.fromDDL(
-        "size long, train_texts long, train_tokens long, words binary, places binary, offsets binary, training binary"
+        "train_texts long, train_tokens long, words binary, places binary, offsets binary, training binary"
     ).add("rows", ArrayType(texts.schema["row"].dataType))
     packed = map_slices(texts, _pack_block, layout, block_bytes)
     blocks = finish_step(packed.withColumn("block", F.monotonically_increasing_id()))
-    size, *trained = blocks.agg(*(F.zeroifnull(F.sum(name)) for name in layout.names[:3])).first()
-    shards = max(2, math.ceil(size * _BYTES_PER_TOKEN / block_bytes))
-    # One order at a time, so that only one order's requests are ever on disk.
-    answers = [finish_step(_ask_shards(blocks, n, shards)) for n in range(1, order + 1)]
-    types = answers[0].select("shard", "types").distinct().agg(F.zeroifnull(F.sum("types"))).first()[0]
+    senders, *trained = blocks.agg(F.count("*"), *(F.zeroifnull(F.sum(name)) for name in layout.names[:2])).first()
+    # One order at a time, so that only one order's requests are ever in a shuffle.
+    requests = (blocks.mapInArrow(partial(_ask, n, fan_bits), REQUESTS) for n in range(1, order + 1))
+    exchanges = [exchange_counts(asked, senders, fan_bits, bits=fan_bits) for asked in requests]
+    types = exchanges[0].top.select("shard", "types").distinct().agg(F.zeroifnull(F.sum("types"))).first()[0]
+    answers = (done.answers.withColumn("order", F.lit(n)).drop("whole", "types") for n, done in enumerate(exchanges, 1))
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, Totals(*trained, types))
 
 
-def _ask_shards(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    def ask(batches):
-        for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            block = _unpack_block(stored)
-            hashes, places = block.ngrams(order)
-            counts = np.bincount(places[np.repeat(block.training, np.diff(block.offsets))], minlength=len(hashes))
-            owners = (hashes // np.uint64((1 << 64) // shards + 1)).astype(np.int64)
-            cuts = offsets_at(owners[1:] != owners[:-1])
-            yield pa.record_batch(
-                {
-                    "shard": owners[cuts[:-1]],
-                    "block": pa.repeat(stored["block"][0], len(cuts) - 1),
-                    "hashes": binary_array(hashes, cuts).cast(pa.binary()),
-                    "counts": binary_array(counts.astype(np.int32), cuts).cast(pa.binary()),
-                }
-            )
-
-    requests = blocks.mapInArrow(ask, "shard long, block long, hashes binary, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(_answer, "shard long, block long, counts binary, types long")
-    return answers.withColumn("order", F.lit(order))
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    _, places = np.unique(_joined(requests["hashes"], np.uint64), return_inverse=True)
-    totals = np.bincount(places, _joined(requests["counts"], np.int32)).astype(np.int64)
-    cuts = offsets_of([len(hashes) // 8 for hashes in requests["hashes"].to_numpy()])
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": binary_array(totals[places], cuts).cast(pa.binary()),
-            "types": np.full(len(requests), np.count_nonzero(totals)),
-        }
-    )
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy()), kind)
+def _ask(order: int, bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stored in single_rows(batches):
+        block = _unpack_block(stored)
+        hashes, places = block.ngrams(order)
+        counts = np.bincount(places[np.repeat(block.training, np.diff(block.offsets))], minlength=len(hashes))
+        yield cut_requests(stored["block"][0].as_py(), hashes, counts, 0, bits)
 
 
 def _pack_block(batch: pa.RecordBatch) -> Sequence:
     words, training = split_words(texts_of(batch), BY_WHITESPACE), batch["training"].to_numpy(False)
     places, vocabulary = words.encoded()
-    places = np.insert(places, words.offsets[1:], len(vocabulary)).astype("<u4")
+    places = np.insert(places, words.offsets[1:], len(vocabulary))
     offsets = words.offsets + np.arange(len(words.offsets))
-    # All lowest bytes first, then all second ones and so on: the high bytes compress to almost nothing.
-    planes = pa.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-    sizes = (len(places), training.sum(), np.diff(offsets)[training].sum())
-    contents = (np.append(hash_words(vocabulary), _END).tobytes(), planes, offsets.tobytes(), training.tobytes())
+    sizes, hashes = (training.sum(), np.diff(offsets)[training].sum()), np.append(hash_words(vocabulary), _END)
+    contents = (hashes.tobytes(), pack_numbers(places), offsets.tobytes(), training.tobytes())
     return [*([value] for value in (*sizes, *contents)), pa.ListArray.from_arrays([0, len(batch)], batch["row"])]
 
 
 def _unpack_block(stored: pa.Table | pa.RecordBatch) -> Block:
-    size, words, planes, offsets, training = (
-        stored[name][0].as_py() for name in ("size", "words", "places", "offsets", "training")
-    )
-    places = np.frombuffer(pa.decompress(planes, 4 * size, "zstd"), np.uint8).reshape(4, -1).T.ravel().view("<u4")
-    tokens = np.frombuffer(words, np.uint64)[places]
+    words, places, offsets, training = (stored[name][0].as_py() for name in ("words", "places", "offsets", "training"))
+    tokens = np.frombuffer(words, np.uint64)[unpack_numbers(places)]
     return Block(tokens, np.frombuffer(offsets, np.int64), np.frombuffer(training, bool), stored["rows"][0].values)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxtally.llm import queries
+from rxtally.llm import count_exchange, queries
 from rxtally.llm.language_model import learn_weights, score_texts
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows
@@ -25,6 +25,24 @@ def add_one(rows, trains):
         yield doc_id, len(own), sum(map(bool, own)), total, base
 
 
+def plain_em(held_out, components):
+    """Each bucket's weights by loops over the tokens. A bucket has one more token, split like all of its order."""
+    even = [[(part <= order) / (order + 1) for part in range(components)] for order in range(components)]
+    weights = [even[bucket // 64] for bucket in range(64 * components)]
+    for _ in range(100):
+        credit = [[0.0] * components for _ in weights]
+        for (bucket, row), tokens in held_out.items():
+            joint = [weight * estimate for weight, estimate in zip(weights[bucket], row)]
+            credit[bucket] = [own + tokens * share / sum(joint) for own, share in zip(credit[bucket], joint)]
+        for order in range(components):
+            buckets = range(64 * order, 64 * (order + 1))
+            pooled = [sum(credit[bucket][part] for bucket in buckets) + (part <= order) for part in range(components)]
+            for bucket in buckets:
+                smoothed = [own + share / sum(pooled) for own, share in zip(credit[bucket], pooled)]
+                weights[bucket] = [share / sum(smoothed) for share in smoothed]
+    return np.array(weights)
+
+
 def interpolated(texts, trained, order):
     """Scores by the definition, with dictionaries of n-grams. The first `trained` texts are the training part."""
 
@@ -46,19 +64,36 @@ def interpolated(texts, trained, order):
         rest = tables(texts[:deleted] + texts[deleted + 1 : trained])
         held_out += [estimate(event, *rest) for event in events(texts[deleted])]
     rounded = [[value and 2 ** (round(2 * math.log2(value)) / 2) for value in row] for _, row in held_out]
-    weights = learn_weights(np.array([bucket for bucket, _ in held_out]), np.array(rounded).T, np.ones(len(rounded)))
+    weights = plain_em(Counter((bucket, tuple(row)) for (bucket, _), row in zip(held_out, rounded)), order + 1)
     everything = tables(texts[:trained])
     for text in texts:
         yield sum(math.log10(weights[bucket] @ row) for bucket, row in (estimate(e, *everything) for e in events(text)))
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (3, 2000), (4, 1 << 20)])
-def test_scores_match_the_definition(spark, order, block_bytes):
+@pytest.mark.parametrize("order, block_bytes, fan_bits", [(1, 1 << 20, 8), (2, 500, 2), (3, 2000, 8), (4, 1 << 20, 3)])
+def test_scores_match_the_definition(spark, order, block_bytes, fan_bits):
     texts = [None, "", *(prose(seed % 17, 20 + seed) + " so it goes" for seed in range(28))]
-    scored = score_texts(docs_frame(spark, numbered(texts)), F.col("doc_id") < 24, order, block_bytes)
+    scored = score_texts(docs_frame(spark, numbered(texts)), F.col("doc_id") < 24, order, block_bytes, fan_bits)
     assert_same_rows(scored.select("doc_id", "score"), enumerate(interpolated(texts, 24, order)), 1e-9)
 
 
+def test_the_exchange_grows_in_step_with_the_corpus_and_its_groups_do_not(spark, monkeypatch):
+    levels, group = [], count_exchange._evenly_grouped
+
+    def recording(*arguments):
+        levels.append([size for _, size in group(*arguments).count().collect()])
+        return group(*arguments)
+
+    monkeypatch.setattr(count_exchange, "_evenly_grouped", recording)
+    for blocks in (20, 80):
+        levels.clear()
+        rows = numbered(prose(seed, 300) for seed in range(blocks))
+        scored = score_texts(docs_frame(spark, rows), order=1, block_bytes=1, fan_bits=4)
+        assert_same_rows(scored.drop("score"), add_one(rows, lambda _: True), 1e-9)
+        assert len(levels) == 2 and sum(levels[0]) == 16 * blocks and sum(levels[1]) <= 16 * blocks
+        assert max(map(max, levels)) < 2 * 16
+
+
 def test_odd_rows(spark):
     scored = score_texts(docs_frame(spark, odd_rows()), F.col("doc_id") != 7).collect()
     assert_same_rows([row[:5] for row in scored], add_one(odd_rows(), lambda doc_id: doc_id not in (7, None)), 1e-9)
