@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library depends on them.
 
-Every operator takes a frame with a `text` column and returns one row per input row, so repeated rows stay repeated and
-an empty frame gives an empty result. Its `carry` argument names the input columns that are passed through, `doc_id` by
-default. Other columns are never read, and a carried column that has the name of a result column is replaced by it.
+The operators that judge documents or pages return one row per input row, so repeated rows stay repeated and an empty
+frame gives an empty result. Their `carry` argument names the input columns that are passed through, the id by default.
+Those may have any names, but one that has the name of a result column is replaced by it. Other columns are never read.
 Ids may be null or repeated, and texts are always processed whole.
 """
 

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.batches import ID, carried
+from rxtally.llm.batches import ID, carrying_any_names
 from rxtally.llm.groups import elect
 from rxtally.operators.sizing import broadcast_if_small
 
@@ -24,6 +24,7 @@ _RULE_LOOSENS_AT = (2048, 3072, 4096, 6144)
 _RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
 
 
+@carrying_any_names
 def exact_duplicates(
     docs: DataFrame, carry: Sequence[str] = ID, digest: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
@@ -35,8 +36,7 @@ def exact_duplicates(
     does not depend on it, because chunks that share a digest are told apart by their bytes. `docs` is read twice, and
     should be a stored table.
     """
-    kept = carried(carry, _RESULTS)
-    columns = list(dict.fromkeys(["doc_id", *kept]))
+    columns = list(dict.fromkeys(["doc_id", *carry]))
     texts = docs.select(
         *columns, F.zeroifnull(F.char_length("text")).alias("_length"), without_whitespace(F.col("text")).alias("_body")
     ).withColumns({"_text": F.monotonically_increasing_id(), "text_sha256": F.sha2("_body", 256)})
@@ -46,7 +46,7 @@ def exact_duplicates(
     identified = chunks.join(broadcast_if_small(_colliding_chunks(chunks)), ["_digest", "_chunk"], "left")
     step = F.struct("_place", F.struct("_digest", F.zeroifnull("_variant").alias("_variant")).alias("identifier"))
     recipes = identified.groupBy(*text_columns).agg(F.sort_array(F.collect_list(step))["identifier"].alias("_recipe"))
-    return elect(recipes, "_recipe", -F.col("_length")).select(*kept, *_RESULTS)
+    return elect(recipes, "_recipe", -F.col("_length")).select(*carry, *_RESULTS)
 
 
 def without_whitespace(text: Column) -> Column:

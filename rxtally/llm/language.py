@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, owners_of, scramble
-from rxtally.llm.batches import ID, annotate, map_slices, texts_of
+from rxtally.llm.batches import ID, annotate, carrying_any_names, map_slices, texts_of
 
 UNDETERMINED = "und"
 # A trigram is its three code points side by side in one number; 0 stands for a gap between words.
@@ -66,6 +66,7 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = 2048, max_languages:
     return Prototypes([row.lang for row in rows], _unit_rows(vectors))
 
 
+@carrying_any_names
 def identify_language(docs: DataFrame, prototypes: Prototypes, carry: Sequence[str] = ID) -> DataFrame:
     """Add `lang_pred` and `score`, the cosine between the whole text's profile and that language's, at least 0.
 

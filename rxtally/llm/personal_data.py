@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rxtally.llm.batches import ID, annotate
+from rxtally.llm.batches import ID, annotate, carrying_any_names
 from rxtally.llm.transducers import Transducer, deobfuscation, source_span
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,6 +34,7 @@ class Span(NamedTuple):
     disguised: bool
 
 
+@carrying_any_names
 def find_personal_data(docs: DataFrame, carry: Sequence[str] = ID) -> DataFrame:
     """Add `spans`, ordered by kind as in `KINDS` and then by position. A null or empty text has none.
 
@@ -49,6 +50,7 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ID) -> DataFrame:
     return annotate(docs, describe, _SPANS, carry)
 
 
+@carrying_any_names
 def redact_personal_data(docs: DataFrame, carry: Sequence[str] = ID) -> DataFrame:
     """Return `spans`, and `text` with a tag such as `<EMAIL>` in place of each. Null becomes empty.
 

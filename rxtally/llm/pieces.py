@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, ranges, run_sums
-from rxtally.llm.batches import ID, annotate, carried
+from rxtally.llm.batches import ID, annotate, carrying_any_names
 from rxtally.llm.piece_lattice import Lattice, PieceTrie
 from rxtally.llm.piece_model import PieceModel
 from rxtally.llm.words import binary_array
@@ -28,6 +28,7 @@ _ENCODED = (
 _SLICE_BYTES, _DECODED_ROWS = 2 << 20, 256
 
 
+@carrying_any_names
 def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = 4, carry: Sequence[str] = ID) -> DataFrame:
     """Add the best segmentation of each whole text (`ids`, `n_tokens`, `score`) and the next best as `alternatives`.
 
@@ -35,12 +36,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = 4, carry: Se
     fewer than `n_best - 1` only if the text has no more. Among tied paths the best ends in the higher id. `round_trip`
     says whether the ids decode to the text, which fails only for invalid UTF-8, encoded as U+FFFD. A null or empty
     text has no ids and scores 0. Characters without a piece, and a literal space mark, are spelled in bytes.
+    A stretch in which no cut is certain, such as one letter repeated, is slow: about a minute per megabyte.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     return annotate(docs, Encoder(model, n_best), _ENCODED, carry, slice_bytes=_SLICE_BYTES)
 
 
+@carrying_any_names
 def segmentations(encoded: DataFrame, carry: Sequence[str] = ID) -> DataFrame:
     """One row for each segmentation from `encode_pieces`, with its `rank` from 1, its `score` and all of its `ids`."""
 
@@ -48,10 +51,9 @@ def segmentations(encoded: DataFrame, carry: Sequence[str] = ID) -> DataFrame:
         return F.concat(F.slice(ids, 1, edit.start), edit.ids, F.slice(ids, edit.end + 1, F.size(ids) - edit.end))
 
     best = F.struct("score", F.array().cast(_EDITS).alias("edits"))
-    kept = carried(carry, ["rank", "score", "ids"])
-    paths = encoded.select(*kept, "ids", F.posexplode(F.array_prepend("alternatives", best)).alias("_place", "_path"))
+    paths = encoded.select(*carry, "ids", F.posexplode(F.array_prepend("alternatives", best)).alias("_place", "_path"))
     ids = F.aggregate(F.reverse("_path.edits"), "ids", edited)
-    return paths.select(*kept, (F.col("_place") + 1).alias("rank"), "_path.score", ids.alias("ids"))
+    return paths.select(*carry, (F.col("_place") + 1).alias("rank"), "_path.score", ids.alias("ids"))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:

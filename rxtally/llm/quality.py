@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, owners_of, run_sums, scramble, sigmoid
-from rxtally.llm.batches import ID, annotate
+from rxtally.llm.batches import ID, annotate, carrying_any_names
 from rxtally.llm.sampling import among_lowest
 from rxtally.llm.weak_labels import LabelModel, WordTraits, fired_labellers, fit_label_model, votes_of, word_traits
 from rxtally.llm.words import hash_words
@@ -57,6 +57,7 @@ def fit_quality(docs: DataFrame, max_examples: int = 10_000, dimensions: int = 1
     return QualityModel(labels, *_train_scorer(sample, dimensions))
 
 
+@carrying_any_names
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5, carry: Sequence[str] = ID) -> DataFrame:
     """Add `score`, the scorer's probability that a text is good, `kept` (from `threshold` on) and `weak_label`.
 

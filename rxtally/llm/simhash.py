@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.batches import ID, annotate, carried
+from rxtally.llm.batches import ID, annotate, carrying_any_names
 from rxtally.llm.groups import connected_components, elect
 from rxtally.llm.scratch import fan_out
 from rxtally.operators.joins import join_lookup
@@ -24,6 +24,7 @@ SHINGLE_SEED = 42
 _RESULTS = ("fingerprint", "component_id", "group_size", "kept")
 
 
+@carrying_any_names
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_size: int = 32, carry: Sequence[str] = ID
 ) -> DataFrame:
@@ -36,15 +37,15 @@ def near_duplicates(
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be between 0 and 4")
-    kept = carried(carry, _RESULTS)
-    rows = store_columnar(fingerprints(docs, shingle_words, ["doc_id", *kept]))
+    rows = store_columnar(fingerprints(docs, shingle_words, ["doc_id", *carry]))
     distinct = checkpoint(fan_out(rows.select("fingerprint").distinct(), "fingerprint"))
     roots = connected_components(spanning_links(distinct, max_distance, bucket_size)).toDF("fingerprint", "_root")
     grouped = join_lookup(rows, measure(roots), ["fingerprint"]).withColumn("_root", F.coalesce("_root", "fingerprint"))
     elected = elect(grouped, "_root")
-    return elected.select(*kept, "fingerprint", F.col("keep_id").alias("component_id"), "group_size", "kept")
+    return elected.select(*carry, "fingerprint", F.col("keep_id").alias("component_id"), "group_size", "kept")
 
 
+@carrying_any_names
 def fingerprints(docs: DataFrame, shingle_words: int = 3, carry: Sequence[str] = ID) -> DataFrame:
     """Add `fingerprint`: the bits that are set in more than half of the XXH64 hashes of a text's word shingles.
 

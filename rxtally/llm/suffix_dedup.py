@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, owners_of
-from rxtally.llm.batches import ID, carried, slices, texts_of
+from rxtally.llm.batches import ID, carrying_any_names, slices, texts_of
 from rxtally.llm.minimisers import minimisers
 from rxtally.llm.prefix_doubling import OFFSET_BITS, repeated_suffixes, run_offsets
 from rxtally.llm.scratch import finish_step
@@ -40,6 +40,7 @@ _PLACE = "_text binary, start int, windows int, lead int"
 _RESULTS = ("n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
+@carrying_any_names
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, carry: Sequence[str] = ID) -> DataFrame:
     """Remove each byte that is covered by a string of `min_bytes` UTF-8 bytes which also starts somewhere else.
 
@@ -51,8 +52,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, carry: Sequence[str] =
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     flank_bytes = min(_FLANK_BYTES, min_bytes // 2)
-    kept, body = carried(carry, _RESULTS), F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(*kept, body.alias("_body"), F.substring(F.unhex(F.sha2(body, 256)), 1, 16).alias("_text"))
+    body = F.coalesce("text", F.lit("")).cast("binary")
+    rows = docs.select(*carry, body.alias("_body"), F.substring(F.unhex(F.sha2(body, 256)), 1, 16).alias("_text"))
     texts = rows.select("_text", F.col("_body").alias("text"))
     stretches = _bucket_stretches(texts, min_bytes, flank_bytes)
     copied = stretches.where("copies > 1").selectExpr("_text", "start", "start + windows - 1 AS last")
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, carry: Sequence[str] =
     # A stretch has fewer windows than a window has bytes, so its first and last repeated ones cover all between.
     repeated = copied.union(ranked.selectExpr("_text", "start + first", "start + last"))
     spans = repeated.select("_text", "start", (F.col("last") + min_bytes).alias("end"))
-    return _cut_out(join_lookup(rows, measure(_maximal_runs(spans)), ["_text"])).select(*kept, *_RESULTS)
+    return _cut_out(join_lookup(rows, measure(_maximal_runs(spans)), ["_text"])).select(*carry, *_RESULTS)
 
 
 def _bucket_stretches(texts: DataFrame, min_bytes: int, flank_bytes: int) -> DataFrame:
