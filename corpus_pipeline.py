@@ -2,6 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the dataset folder. It works on all that the stage
 before it kept, and all but the last return the surviving rows with their columns unchanged.
+
+In every stage, texts of any length are judged whole, ids may be null or repeated, further columns may have any names,
+and an empty table gives an empty one.
 """
 
 from functools import partial
@@ -43,7 +46,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document with its id, its piece ids and the next best segmentations. A null text has no pieces."""
+    """One row per document with its id, its piece ids and the next best segmentations. A null text has no pieces.
+
+    The ids always decode to the text. With a byte-pair model, about one word in a hundred is cut otherwise than by the
+    model's own encoder, so train and serve with the same one of the two.
+    """
     return encode_pieces(docs, load_piece_model(spark))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
+from rxtally.errors import MissingInputError
 from rxtally.llm.arrays import offsets_of, ranges
 from rxtally.llm.words import binary_array
 from rxtally.sources.files import escape_glob
@@ -46,6 +47,8 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
     The model must be lossless: with byte fallback and without normalisation. A unigram model keeps its log
     probabilities as scores, and the pieces of a byte-pair model are scored by the merges that build them.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise MissingInputError(f"give a model's path, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL_FILE}")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     if "://" in path:
         stored = spark.read.format("binaryFile").load(escape_glob(path)).first()

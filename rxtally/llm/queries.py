@@ -10,7 +10,7 @@ from rxtally.llm.language_model import score_texts
 from rxtally.llm.lexical_search import build_index, search_index
 from rxtally.llm.personal_data import KINDS, find_personal_data
 from rxtally.llm.piece_model import load_piece_model
-from rxtally.llm.pieces import encode_pieces
+from rxtally.llm.pieces import encode_pieces, segmentations
 from rxtally.llm.quality import fit_quality, score_quality
 from rxtally.llm.simhash import near_duplicates
 from rxtally.llm.suffix_dedup import remove_repeats
@@ -120,6 +120,11 @@ def sentencepiece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_pieces(read_corpus_table(spark, data_dir), load_piece_model(spark))
 
 
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each of every document's four best segmentations, with its rank, its score and all its piece ids."""
+    return segmentations(sentencepiece_encoding(spark, data_dir))
+
+
 def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every benchmark item, the twenty documents that match it best by BM25."""
     index = build_index(read_corpus_table(spark, data_dir))
