@@ -95,14 +95,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hang_on_smallest_neighbour(links: DataFrame) -> DataFrame:
-    parents = links.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    lifted = links.join(parents, "low", "left").select(
-        "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
+    """Most links of a large component share one end, so both joins are lookups that leave a hot key's rows in place."""
+    parents = measure(links.groupBy("high").agg(F.min("low")).toDF("low", "parent"))
+    lifted = checkpoint(
+        join_lookup(links, parents, ["low"]).select(
+            "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
+        )
     )
-    smallest = lifted.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = measure(lifted.groupBy("high").agg(F.min("low").alias("smallest")))
     rehung = F.col("low") != F.col("smallest")
     return (
-        lifted.join(smallest, "high")
+        join_lookup(lifted, smallest, ["high"])
         .groupBy(F.when(rehung, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("smallest").alias("low"))
         .agg(F.bool_or(F.col("moved") | rehung).alias("moved"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rxtally.llm import queries
 from rxtally.llm.groups import connected_components
 from rxtally.llm.simhash import fingerprints, near_duplicates, spanning_links
-from tests.helpers import assert_same_rows, frame, settings, values
+from rxtally.session import GROUP_ROWS
+from tests.helpers import assert_same_rows, frame, most_rows_read, settings, stages_of, values
 from tests.llm.corpus import docs_frame, numbered, odd_rows, prose, stored_rows
 
 
@@ -89,6 +90,14 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark, batch_rows):
     assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
+def test_no_task_gets_the_links_of_a_giant_component(spark, at_scale):
+    star = spark.range(1, 6001, numPartitions=8).selectExpr("0L AS low", "id AS high")
+    with settings(spark, {GROUP_ROWS.key: "750"}), stages_of(spark) as stages:
+        found = connected_components(star)
+    assert_same_rows(found, [(node, 0) for node in range(1, 6001)])
+    assert 0 < most_rows_read(spark, stages) < 2000
+
+
 def test_empty_table(spark):
     assert near_duplicates(docs_frame(spark, [])).collect() == []
 
