@@ -33,7 +33,10 @@ def repeated_suffixes(strings: DataFrame, depth: int, wanted_depth: int) -> Data
     `strings` has a unique number `string`, its bytes as `body`, and the number of `copies` that it stands for. Suffixes
     are compared only within a `bucket` and at the same offset plus `shift`. The first sort is by `depth` plain bytes.
     """
-    most_strings = GROUP_ROWS.of(strings.sparkSession) >> (OFFSET_BITS - 1)
+    spark = strings.sparkSession
+    # A bucket is crowded if it would overload a task, or give it more than the average one has in all.
+    per_task = strings.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_strings = min(GROUP_ROWS.of(spark) >> (OFFSET_BITS - 1), per_task)
     crowds = measure(strings.groupBy("bucket").count().where(F.col("count") > most_strings + 1))
     crowded = F.isnotnull("count")
     home = F.when(crowded, F.hash("string")).otherwise(F.hash("bucket"))
