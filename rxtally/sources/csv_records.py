@@ -9,7 +9,9 @@ several are shuffled.
 
 import csv
 import io
+import re
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from rxtally.errors import InvalidCsvError
 from rxtally.operators.ordered import count_within_partitions
 from rxtally.operators.sizing import measure, store_columnar
+from rxtally.sources import files
 
 # RFC 4180 quoting, with spaces kept as they are.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -24,22 +27,26 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 _PHASES = (0, 1)
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|[^",][^,]*+)?+,)*+{_OPEN_FIELD}\z'
+# A header of printable text that ends in CR alone, and how much of a file is searched for one.
+_HEADER_BEFORE_CR = re.compile(rb'(?:"[^"]*+"|[^"\x00-\x1f]++)*+\r(?:[^\n]|\Z)')
+_HEADER_BYTES = 1 << 16
 
 
 def count_records(spark: SparkSession, path: str) -> int:
-    """The number of records after the headers, from one scan that neither stores nor parses anything."""
-    per_file = _resolve_splits(_scan_lines(spark, path)).groupBy("origin").agg(F.sum("records").alias("records"))
+    """The number of records after the headers of LF or CRLF files, from one scan that stores and parses nothing."""
+    per_file = _resolve_splits(_scan_lines(spark, path, "\n")).groupBy("origin").agg(F.sum("records").alias("records"))
     return per_file.agg(F.zeroifnull(F.sum(F.greatest(F.col("records") - 1, F.lit(0))))).first()[0]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of each `record`, its `record_no` in its file (0 for the header), and its `origin`.
 
-    `origin` holds the file's `_path` and the values of any partition folders. Records end in LF or CRLF, in any mix.
-    A byte order mark and empty lines between records are dropped. The files are read once, into the scratch space, so
-    later passes depend neither on them nor on how Spark would split them then.
+    `origin` holds the file's `_path` and the values of any partition folders. Records end in LF or CRLF, in any mix,
+    or all in CR. A byte order mark and empty lines between records are dropped. The files are read once, into the
+    scratch space, so later passes depend neither on them nor on how Spark would split them then.
     """
-    lines = store_columnar(_scan_lines(spark, path))
+    separator = _line_separator(spark, path)
+    lines = store_columnar(_scan_lines(spark, path, separator))
     splits = measure(_resolve_splits(lines))
     line, phase = F.col("line"), F.col("toggles_before") % 2
     begins, ends = _is_outside(phase), _is_outside((phase + F.col("toggle")) % 2)
@@ -54,11 +61,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     stitched = (
         numbered.where(~(begins & ends))
         .groupBy("origin", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(piece))["line"], "\n").alias("line"))
+        .agg(F.array_join(F.sort_array(F.collect_list(piece))["line"], separator).alias("line"))
     )
     records = numbered.where(begins & ends).select(*stitched.columns).union(stitched)
     without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select("origin", "record_no", without_end.alias("record"))
+    record = F.when(line.startswith("\n"), _complaint("follows CRLF, but others end in CR")).otherwise(without_end)
+    return records.select("origin", "record_no", record.alias("record"))
 
 
 def read_fields(spark: SparkSession, path: str, reserved: Collection[str] = ()) -> DataFrame | None:
@@ -98,9 +106,16 @@ def _outside_sum(prefix: str) -> Column:
     return sum(F.when(_is_outside(phase), F.col(f"{prefix}_{phase}")).otherwise(0) for phase in _PHASES)
 
 
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def _line_separator(spark: SparkSession, path: str) -> str:
+    """CR if that alone ends the first file's header. Otherwise LF, which leaves the CR of a CRLF on its line."""
+    first = min(spark.read.text(path).inputFiles(), default=None)
+    start = files.read_start(spark, unquote(first), _HEADER_BYTES) if first else b""
+    return "\r" if _HEADER_BEFORE_CR.match(start) else "\n"
+
+
+def _scan_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Each `line` with `toggle`, the parity of its quotes, and its task's counts of toggles and of filled lines."""
-    scan = spark.read.text(path, lineSep="\n")
+    scan = spark.read.text(path, lineSep=separator)
     lines = scan.select(
         F.struct(F.col("_metadata.file_path").alias("_path"), *scan.columns[1:]).alias("origin"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -146,7 +161,7 @@ def _shared_header(records: DataFrame) -> list[str] | None:
     for text, path in records.where("record_no = 0").groupBy("record").agg(F.min("origin._path")).toLocalIterator():
         names, *further = csv.reader(io.StringIO(text, newline=""))
         if further:
-            raise InvalidCsvError(f"the lines of {path} end in neither LF nor CRLF")
+            raise InvalidCsvError(f"{path} differs from the others: either all lines end in CR alone or none")
         if header not in (None, names):
             raise InvalidCsvError(f"{path} has the header {names}, but another file has {header}")
         header = names

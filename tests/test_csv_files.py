@@ -51,13 +51,13 @@ def test_counts_within_partitions_equal_a_window_without_its_shuffle(spark, gene
         assert_same_rows(counted, expected)
 
 
-@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+@pytest.mark.parametrize("line_end", ["\r\n", "\n", "\r"])
 def test_one_large_file_with_quoted_breaks_is_read_by_many_tasks_like_python_does(spark, tmp_path, line_end):
     text, path = awkward_file(1, 800, line_end) + line_end, tmp_path / "large.csv"
     path.write_bytes(text.encode("utf-8-sig"))
     with settings(spark, SMALL_SPLITS):
         rows = read_csv(spark, str(path))
-        assert csv_records.count_records(spark, str(path)) == 800
+        assert line_end == "\r" or csv_records.count_records(spark, str(path)) == 800
     # Each task that read a part of the file has left one file of lines.
     assert len(rows.inputFiles()) > 20
     assert rows.columns == ["id", "two\r\nlines", "a.b"]
@@ -110,7 +110,7 @@ def test_loading_takes_names_from_the_header_and_types_from_all_records(spark, t
         ('k,x\n1,"open\n2,3\n', PySparkException, "bad.csv has a stray quote or ends inside"),
         ('k,x\n5" pipe,1\n6" pipe,2\n"a\nb",3', PySparkException, "record 1 of .*bad.csv has a stray quote"),
         ("x,k\n1,2\n", InvalidCsvError, "but another file has"),
-        ("k,x\r1,2\r", InvalidCsvError, "neither LF nor CRLF"),
+        ("k,x\r1,2\r", InvalidCsvError, "all lines end in CR alone or none"),
     ],
 )
 def test_a_faulty_file_is_named_and_leaves_the_old_table(tmp_path, warehouse, content, error, message):
@@ -123,6 +123,13 @@ def test_a_faulty_file_is_named_and_leaves_the_old_table(tmp_path, warehouse, co
     assert values(warehouse.table("t")) == [(0,)]
 
 
+def test_files_with_cr_and_with_crlf_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"k\r1\r")
+    (tmp_path / "b.csv").write_bytes(b"k\r\n2\r\n")
+    with pytest.raises(PySparkException, match="b.csv follows CRLF"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_quotes_inside_unquoted_fields_are_text_if_no_field_has_a_line_break(spark, tmp_path):
     text = 'k,x\r\n5" pipe,"a,b"\r\nplain,say "hi"\r\nsize 6",c\r\n7",d\r\n'
     (tmp_path / "inches.csv").write_bytes(text.encode())
@@ -140,6 +147,7 @@ def test_missing_empty_and_foreign_files(spark, tmp_path, warehouse):
     (tmp_path / "a.csv").write_text("k,y\n")
     with pytest.raises(InvalidCsvError, match="instead of"):
         read_csv(spark, str(tmp_path), declared)
+    assert load_csv(warehouse, "t", str(tmp_path / "a.csv")) == 0
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
