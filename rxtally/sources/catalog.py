@@ -72,7 +72,7 @@ class CatalogEntry:
         """Add the partitions of further loads, in one statement, to an entry that was created with several."""
         clauses = [clause for load in loads for clause in self._partitions(partition_by, load)]
         if clauses:
-            self.spark.sql(f"ALTER TABLE {self._loads} ADD {' '.join(clauses)}")
+            self.spark.sql(f"ALTER TABLE {self._loads} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def drop(self) -> None:
         """Remove the entry if there is one."""

@@ -237,9 +237,16 @@ class Warehouse:
         return written
 
     def _publish(self, name: str, receipt: Receipt) -> int:
-        """If this stops between the catalog and the receipt, the next `table` puts the catalog back."""
-        self._register(name, receipt)
-        files.write_text(self.spark, self._receipt_path(name, receipt.number), json.dumps(receipt._asdict()))
+        """A failure puts the catalog back at once. After a crash, the next session's `table` does."""
+        try:
+            self._register(name, receipt)
+            files.write_text(self.spark, self._receipt_path(name, receipt.number), json.dumps(receipt._asdict()))
+        except Exception:
+            self._in_catalog.pop(name, None)
+            self._entry(name).drop()
+            if standing := self.receipt(name):
+                self._register(name, standing)
+            raise
         log.info("table %s.%s holds %d rows", self.namespace, name, receipt.rows)
         return receipt.rows
 

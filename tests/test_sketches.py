@@ -22,7 +22,7 @@ def repeats(spark, tmp_path_factory):
     ids = spark.range(60_000).withColumn("x", F.lit(0))
     again = [ids.where("id % 60 = 1"), ids.where("id % 300 = 2").withColumn("x", F.lit(1))]
     rows = ids.union(again[0]).union(again[1]).union(spark.range(20_000).selectExpr("0L", "0"))
-    path = str(tmp_path_factory.mktemp("repeats") / "rows")
+    path = str(tmp_path_factory.mktemp("repeats") / "odd name 100%é")
     rows.selectExpr("nullif(string(id), '1') AS id", "x").repartition(40).write.parquet(path)
     return spark.read.parquet(path)
 

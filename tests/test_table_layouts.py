@@ -77,6 +77,7 @@ def test_an_insert_stopped_at_any_step_changes_nothing_and_can_be_retried(spark,
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(owner, step, stop)
             warehouse.insert("t", spark.range(number, number + 1))
+        assert owner is CatalogEntry or spark.table(warehouse.qualified("t")).count() == number
         for opened in (warehouse, later_session(warehouse)):
             assert_same_rows(opened.table("t"), spark.range(number))
         assert warehouse.insert("t", spark.range(number, number + 1)) == number + 1
