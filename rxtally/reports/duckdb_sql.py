@@ -52,6 +52,30 @@ TERRITORY_PRODUCTIVITY = f"""
         sum(sellers) OVER w * total_revenue / nullif({rupees("sum(amount) OVER w")}, 0) AS balanced_reps
     FROM {_per("year, region", "region IS NOT NULL AND rep_name IS NOT NULL")} WINDOW w AS (PARTITION BY year)"""
 
+MARKET_COVERAGE = f"""
+    WITH latest AS (SELECT max(year) AS year FROM fact_sales),
+    days AS (SELECT unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY)) AS day
+        FROM latest),
+    effort AS (
+        SELECT region, count(DISTINCT (rep_name, day)) AS rep_days
+        FROM rep_postings JOIN days ON day BETWEEN start_date AND coalesce(end_date, day) GROUP BY ALL),
+    markets AS (SELECT region, count(*) AS n, {total("potential_revenue")} AS size FROM market_potential GROUP BY ALL),
+    figures AS (
+        SELECT (FROM latest) AS year, region, coalesce(n, 0) AS accounts, {rupees("size")} AS market_potential,
+            coalesce({_REVENUE}, 0) AS total_revenue,
+            coalesce(rep_days, 0) / (SELECT nullif(count(*), 0) FROM days) AS rep_years
+        FROM {_per("region", "year = (FROM latest)")} FULL JOIN markets USING (region) FULL JOIN effort USING (region))
+    SELECT *, {percent("total_revenue", "market_potential")} AS penetration_pct,
+        market_potential / nullif(rep_years, 0) AS potential_per_rep
+    FROM figures WHERE region IS NOT NULL"""
+
+_POSTED = "FROM rep_postings p WHERE p.rep_name = s.rep_name AND p.region = s.region"
+SALES_OUTSIDE_POSTINGS = f"""
+    SELECT sale_id, date, rep_name, region, revenue,
+        EXISTS ({_POSTED} AND start_date <= coalesce(end_date, start_date)) AS posted_at_other_times
+    FROM fact_sales s WHERE rep_name IS NOT NULL AND region IS NOT NULL
+        AND NOT EXISTS ({_POSTED} AND s.date BETWEEN start_date AND coalesce(end_date, s.date))"""
+
 TOP_DRUGS = f"""
     SELECT region, (dense_rank() OVER (PARTITION BY region ORDER BY amount DESC))::INT AS rank, drug_name, drug_class,
         {_REVENUE} AS total_revenue, units AS total_units

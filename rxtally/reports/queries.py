@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.quality import cleaning
 from rxtally.quality.queries import clean_sales, deduplicate
-from rxtally.reports import dashboard, drugs, monitoring, periods, regions, reps
+from rxtally.reports import coverage, dashboard, drugs, monitoring, periods, regions, reps
 from rxtally.rules import volumes
 from rxtally.sources.datasets import read_sales, read_table
 from rxtally.sources.master_data import MasterData
@@ -41,6 +41,17 @@ def territory_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.territory_productivity(clean_sales(spark, data_dir, ["year", "region", "rep_name"]))
 
 
+def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's market was won in the latest year, and with how many reps."""
+    postings, accounts = (read_table(spark, data_dir, name) for name in ("rep_postings", "market_potential"))
+    return coverage.market_coverage(clean_sales(spark, data_dir, ["year", "region"]), postings, accounts)
+
+
+def sales_outside_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked sales whose rep was not posted to their region on that day."""
+    return coverage.sales_outside_postings(read_sales(spark, data_dir), read_table(spark, data_dir, "rep_postings"))
+
+
 def top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs in the top three revenue ranks of each region."""
     return drugs.top_drugs(clean_sales(spark, data_dir, ["region"]))

@@ -67,6 +67,18 @@ ROSTER = T.StructType().add("rep_name", "string").add("region", "string").add("l
 SEASON_FACTORS = T.StructType().add("drug_class", "string").add("month", "integer").add("factor", "double")
 GROWTH_FACTORS = T.StructType().add("year", "long").add("factor", "double")
 
+# When each rep was posted to which region; the end is null while a posting lasts.
+POSTINGS = (
+    T.StructType()
+    .add("posting_id", "long")
+    .add("rep_name", "string")
+    .add("region", "string")
+    .add("start_date", "date")
+    .add("end_date", "date")
+)
+# What each hospital or pharmacy spends in a year on such drugs from all makers.
+ACCOUNTS = T.StructType().add("account_id", "long").add("region", "string").add("potential_revenue", "double")
+
 TABLES = {
     "fact_sales": SALES,
     "sales_feed": FEED,
@@ -77,6 +89,8 @@ TABLES = {
     "roster": ROSTER,
     "season_factors": SEASON_FACTORS,
     "growth_factors": GROWTH_FACTORS,
+    "rep_postings": POSTINGS,
+    "market_potential": ACCOUNTS,
 }
 
 

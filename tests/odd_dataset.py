@@ -92,6 +92,9 @@ def tables(seed=7):
         (number, row["date"], row["drug_name"], row["region"], row["rep_name"], row["units_sold"], row["unit_price"])
         for number, row in zip(rng.sample(range(-50, 200_000), 200), sales)
     ]
+    days = sorted({row["date"] for row in sales})
+    spells = [(rng.choice(REPS[:4]), rng.choice(REGIONS), *rng.choices(days, k=2)) for _ in range(80)]
+    spells += [(*spell[:3], None) for spell in spells[:8]] + spells[:20]
     return {
         "fact_sales": sales,
         "sales_csv_lines": [(number, *line) for number, line in enumerate(archive)],
@@ -102,6 +105,8 @@ def tables(seed=7):
         "roster": [("r1", "N", 5), (" r2", "N", 9), ("o'r3", "N", -2), ("NA", "S", 4), ("é", "closed", 1)],
         "season_factors": [(kind, month, 0.7 + month / 20) for kind in "AB" for month in range(1, 12)],
         "growth_factors": [(2020, 1.0), (2021, 1.09), (2023, 1.28)],
+        "rep_postings": [(number, *spell) for number, spell in enumerate(spells)],
+        "market_potential": [(n, rng.choice([*REGIONS, "unserved"]), rng.choice(AMOUNTS)) for n in range(20)],
     }
 
 

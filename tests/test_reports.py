@@ -7,8 +7,9 @@ import pytest
 from rxtally.plans.analysis import REPORTS, sql_report
 from rxtally.plans.loading import CLEAN_TABLE
 from rxtally.quality.queries import clean_sales
-from rxtally.reports import drugs, periods, regions, reps
+from rxtally.reports import coverage, drugs, periods, regions, reps
 from rxtally.reports.prescriptions import prescription_metrics
+from rxtally.schema import ACCOUNTS, POSTINGS
 from tests.helpers import assert_same_rows, frame, sale, values
 
 # date, region, rep, drug, revenue and target of sales that are clean already.
@@ -117,3 +118,18 @@ def test_only_a_patients_first_prescription_of_a_drug_is_new(spark):
             ("B", "a", 2024, 1, 1, 1, 1, 0, 100.0),
         ],
     )
+
+
+def test_overlapping_postings_count_once_and_sales_in_their_gaps_are_found(spark):
+    def posting(rep, region, *days):
+        return 0, rep, region, *(day and dt.date.fromisoformat(day) for day in days)
+
+    rows = [posting("r1", "N", "2023-06-01", "2024-01-10"), posting("r1", "N", "2024-01-05", "2024-01-08")] * 2
+    rows += [posting("r1", "N", "2024-01-11", "2024-01-14"), posting("r1", "N", "2024-01-16", None)]
+    postings = frame(spark, [*rows, posting("r2", "N", "2024-02-01", "2024-01-01")], POSTINGS)
+    sales = frame(spark, [sale("in", "2024-01-14"), sale("gap"), sale("open", "2024-12-31"), sale("x", rep_name="r2")])
+    outside = coverage.sales_outside_postings(sales, postings)
+    assert_same_rows(outside.select("sale_id", "posted_at_other_times"), [("gap", True), ("x", False)])
+    accounts = frame(spark, [(1, "N", 365.0), (2, "N", None), (3, "S", 5.0), (4, None, 1.0)], ACCOUNTS)
+    expected = [(2024, "N", 2, 365.0, 40.0, 365 / 366, 4000 / 365, 366.0), (2024, "S", 1, 5.0, 0.0, 0.0, 0.0, None)]
+    assert_same_rows(coverage.market_coverage(sales, postings, accounts), expected)
