@@ -24,8 +24,11 @@ CLEAN_TABLE = "clean_sales"
 
 # Within a year, the columns that filters can skip on. The first two have the most values and are favoured equally.
 FILTER_COLUMNS = ("drug_name", "rep_name", "region", "quarter", "channel", "drug_class")
-# A row group is the least that a filter can skip. A table gets about this many, as long as they have a sensible size.
+# Filters skip row groups and their pages. A table gets about this many groups, as long as they have a sensible size.
 _ROW_GROUPS, _FEWEST_GROUP_ROWS, _MOST_GROUP_ROWS = 512, 2_048, 1_000_000
+_PAGES, _MOST_PAGE_ROWS = 16, 20_000
+# The curve gets finer as the table grows, but so slowly that one of its cells still fills several pages.
+_FEWEST_AXIS_BITS, _MOST_AXIS_BITS = 4, 6
 
 
 def lay_out(
@@ -38,16 +41,18 @@ def lay_out(
     """Copy stored sales to a table with one folder per year, clustered by the `favour` columns.
 
     The first two span a Z-order curve, so that a filter on either alone skips most row groups. The others order the
-    rows within a cell of that curve, which pays once a cell fills several row groups. Where a row group has too many
+    rows within a cell of that curve, so that a filter on the next can skip pages. Where a row group has too many
     names for a dictionary, a Bloom filter tells which it lacks. `export` is as for `Warehouse.save`.
 
     Returns the table's row count, and fails unless it is that of `sales`.
     """
     rows, axes = sales.count(), favour[:2]
-    order = [z_order_key(sales, axes, rows), *favour[2:], *axes] if axes else []
-    group_rows = str(min(max(rows // _ROW_GROUPS, _FEWEST_GROUP_ROWS), _MOST_GROUP_ROWS))
-    options = {"parquet.block.row.count.limit": group_rows}
-    options |= {f"parquet.bloom.filter.expected.ndv#{axis}": group_rows for axis in axes}
+    group_rows = min(max(rows // _ROW_GROUPS, _FEWEST_GROUP_ROWS), _MOST_GROUP_ROWS)
+    bits = min(max((rows // group_rows).bit_length() // 2 - 2, _FEWEST_AXIS_BITS), _MOST_AXIS_BITS)
+    order = [z_order_key(sales, axes, rows, bits), *favour[2:], *axes] if axes else []
+    sizes = {"block.row.count.limit": group_rows, "page.row.count.limit": min(group_rows // _PAGES, _MOST_PAGE_ROWS)}
+    sizes |= {f"bloom.filter.expected.ndv#{axis}": group_rows for axis in axes}
+    options = {f"parquet.{setting}": str(size) for setting, size in sizes.items()}
     # A row's place in its source breaks ties, so that even the copies of a single row are spread over several files.
     placed = sales.to(SALES).withColumn("_place", F.monotonically_increasing_id())
     clustered = placed.repartitionByRange("year", *map(F.expr, order), "_place").drop("_place")

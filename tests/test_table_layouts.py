@@ -145,6 +145,7 @@ def test_a_lookup_by_drug_alone_or_by_rep_alone_skips_most_row_groups(spark, war
         "2023 + int(id % 2) AS year",
         "concat('drug ', pmod(hash(id, 1), 200)) AS drug_name",
         "concat('rep ', pmod(hash(id, 2), 300)) AS rep_name",
+        "string(pmod(hash(id, 3), 10)) AS region",
     )
     sales = spark.range(300_000).selectExpr(*made_up).to(SALES)
     loading.lay_out(warehouse, loading.RAW_TABLE, sales)
@@ -159,6 +160,7 @@ def test_a_lookup_by_drug_alone_or_by_rep_alone_skips_most_row_groups(spark, war
         found = look_up(later_session(warehouse), frame(spark, [(column, value)], LOOKUPS))
         assert scan_metric(found, "numOutputRows") < 300_000 / 5
         assert_same_rows(found.drop("lookup_column"), sales.where(F.col(column) == value))
+    assert scan_metric(warehouse.table(loading.RAW_TABLE).where("region = '4'"), "numOutputRows") < 300_000 * 0.6
 
 
 def test_names_that_overflow_a_dictionary_get_a_bloom_filter(spark, warehouse):
