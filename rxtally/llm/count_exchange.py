@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_at, pack_numbers, unpack_numbers
 from rxtally.llm.batches import single_rows
-from rxtally.llm.scratch import finish_step
+from rxtally.llm.scratch import finish_step, passing_step
 
 # A request has a sender's hashes in one `shard`, which is a part of the `whole` range that the sender covers.
 REQUESTS = "sender long, whole long, shard long, hashes binary, counts binary"
 _ANSWERS = "sender long, whole long, shard long, counts binary, types long"
-_MERGED = "team long, shard long, hashes binary, counts binary, senders array<long>, sizes array<long>, places binary"
+_MERGED = (
+    "team long, shard long, whole long, hashes binary, counts binary, "
+    "places binary, senders array<long>, sizes array<long>"
+)
 _HASH, _COUNT = "<u8", "<i8"
 _GROUPS_PER_TASK = 4
 
@@ -64,13 +67,13 @@ def exchange_counts(requests: DataFrame, senders: int, fan_bits: int, bits: int)
     if teams <= 1:
         answers = finish_step(groups.applyInArrow(_answer, _ANSWERS))
         return Exchange(answers, answers)
-    merged = finish_step(groups.applyInArrow(_merge, f"{_MERGED}, whole long"))
     finer = bits + min(fan_bits, (teams - 1).bit_length())
-    asking = merged.select("team", "shard", "hashes", "counts").mapInArrow(partial(_ask_above, finer), REQUESTS)
-    above = exchange_counts(asking, teams, fan_bits, finer)
-    waiting = merged.drop("hashes", "counts").groupBy("team", "shard")
-    answers = waiting.cogroup(above.answers.groupBy("sender", "whole")).applyInArrow(_hand_down, _ANSWERS)
-    return Exchange(finish_step(answers), above.top)
+    with passing_step(groups.applyInArrow(_merge, _MERGED)) as merged:
+        asking = merged.select("team", "shard", "hashes", "counts").mapInArrow(partial(_ask_above, finer), REQUESTS)
+        above = exchange_counts(asking, teams, fan_bits, finer)
+        waiting = merged.drop("hashes", "counts").groupBy("team", "shard")
+        answers = waiting.cogroup(above.answers.groupBy("sender", "whole")).applyInArrow(_hand_down, _ANSWERS)
+        return Exchange(finish_step(answers), above.top)
 
 
 def _evenly_grouped(requests: DataFrame, teams: int, bits: int) -> GroupedData:

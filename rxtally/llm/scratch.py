@@ -24,11 +24,23 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def finish_step(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared scratch space, where it outlives any executor, and release the shuffles behind it."""
+    return _store(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def passing_step(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `finish_step`, for a large table that only the block needs. The folder made here is removed after it."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    with releasing_shuffles(spark):
+    yield _store(frame, path)
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(frame.sparkSession):
         frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def fan_out(frame: DataFrame, key: str) -> DataFrame:
