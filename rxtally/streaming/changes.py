@@ -2,52 +2,36 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
-_STATE = "sales array<string>, sent array<long>, messages array<long>, versions array<string>"
+from rxtally.plans.merging import VERSION_COLUMNS, deciding_messages
+
+# By default Spark refuses an aggregate over another one's updates: it would see a key once per micro-batch, and a
+# watermark could drop rows between the two. `signed_changes` relies on the former and has no watermark.
+CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def signed_changes(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `columns` of each version that comes into force with `sign` 1, and of the one that it replaces with -1.
 
-    The state store remembers each sale's deciding message, withdrawals included, so a late or repeated message gives no
-    row. Sales whose ids differ only in the last two characters share one entry, which spreads the cost of a call to
-    Python over about a hundred of them. Needs the update output mode.
+    Two aggregates share one shuffle. The first reports a sale's deciding message once in every micro-batch that has
+    any message for it. Those reports never get older, so the two greatest, which the second aggregate keeps, are the
+    sale after and before the batch. A late or repeated message leaves them equal and gives no row. A sale's state is
+    three versions however often it is edited. Needs the update output mode and the settings `CHAINED_AGGREGATES`.
     """
-
-    # Both functions are local, so that they travel with the tasks and executors need no copy of this package.
-    def drop_outdated(chunks):
-        """Thin out the messages of an often-edited sale before they are shuffled."""
-        for chunk in chunks:
-            yield chunk.sort_values(["sent", "message_id"]).drop_duplicates("sale_id", keep="last")
-
-    def supersede(_, chunks, state):
-        before = {sale: tuple(message) for sale, *message in zip(*state.get)} if state.exists else {}
-        after = dict(before)
-        for chunk in chunks:
-            fields = (chunk[name].tolist() for name in ("sent", "message_id", "version"))
-            for sale, message in zip(chunk["sale_id"].tolist(), zip(*fields)):
-                if sale not in after or message[:2] > after[sale][:2]:
-                    after[sale] = message
-        if changed := [sale for sale in after if after[sale] != before.get(sale)]:
-            state.update((list(after), *map(list, zip(*after.values()))))
-            entering = [(after[sale][2], 1) for sale in changed]
-            leaving = [(before[sale][2], -1) for sale in changed if sale in before]
-            yield pd.DataFrame(entering + leaving, columns=["version", "sign"])
-
-    messages = feed.select(
-        F.expr("left(sale_id, length(sale_id) - 2)").alias("entry"),
-        "sale_id",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)").alias("sent"),
-        "message_id",
-        F.when(~F.col("voided"), F.to_json(F.struct(*columns))).alias("version"),
-    )
+    reports = deciding_messages(feed.select(*VERSION_COLUMNS, F.struct(*columns).alias("sale")))
+    version = F.struct("sent_at", "message_id", "voided", "sale")
+    last_two = reports.groupBy("sale_id").agg(_two_greatest(version).alias("versions"))
     return (
-        messages.mapInPandas(drop_outdated, messages.schema)
-        .groupBy("entry")
-        .applyInPandasWithState(supersede, "version string, sign int", _STATE, "update", "NoTimeout")
-        .where(F.isnotnull("version"))
-        .select(F.inline(F.array(F.from_json("version", feed.select(*columns).schema))), "sign")
+        last_two.where(~F.get("versions", 0).eqNullSafe(F.get("versions", 1)))
+        .select(F.posexplode("versions").alias("age", "version"))
+        .where("NOT version.voided")
+        .select("version.sale.*", (1 - 2 * F.col("age")).alias("sign"))
     )
+
+
+def _two_greatest(value: Column) -> Column:
+    """Aggregate: the two greatest values, descending, repeats included. Spark 4.1 has no public name for this heap."""
+    return InternalFunction.collect_top_k(value, 2, False)

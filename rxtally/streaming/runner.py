@@ -1,6 +1,7 @@
 """What the streaming jobs share: their sources and how they are started."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -34,23 +35,38 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def start(
-    stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    write_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch's new or changed rows to `write_batch`.
 
     The query stops once it has caught up, unless `every` gives an interval such as '5 minutes'. State grows with the
-    history, so it is kept on disk in RocksDB if the session names no other store.
+    history, so it is kept on disk in RocksDB if the session names no other store. `settings` hold for this query alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ON_DISK)
-    try:
+    spark = stream.sparkSession
+    with _changed(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ON_DISK, **(settings or {})}):
         return writer.foreachBatch(write_batch).start()
+
+
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a block. A query copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

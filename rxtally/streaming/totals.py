@@ -13,7 +13,7 @@ from rxtally.operators.sizing import checkpoint
 from rxtally.schema import FEED, empty_frame
 from rxtally.sources.commit_table import CommitTable
 from rxtally.streaming import runner
-from rxtally.streaming.changes import signed_changes
+from rxtally.streaming.changes import CHAINED_AGGREGATES, signed_changes
 
 
 class Rollup(NamedTuple):
@@ -58,7 +58,7 @@ class RunningTotals:
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""
         changes = signed_changes(feed, [*self.rollup.keys, *self.rollup.amounts.values()])
-        return runner.start(changes, f"{self.folder}/checkpoint", self.apply_batch, every)
+        return runner.start(changes, f"{self.folder}/checkpoint", self.apply_batch, every, CHAINED_AGGREGATES)
 
     def read(self) -> DataFrame:
         """The current totals, with amounts as doubles."""

@@ -1,6 +1,7 @@
 """The streaming jobs end with the same tables however their input is batched, ordered or interrupted."""
 
 import random
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
 from rxtally.sources.datasets import read_sales, read_table
 from rxtally.streaming import duckdb_sql, queries, runner
+from rxtally.streaming.changes import CHAINED_AGGREGATES, signed_changes
 from rxtally.streaming.current_sales import CurrentSales
 from rxtally.streaming.ingest import CsvIngest
 from rxtally.streaming.quality import FeedCleaner, QualityMonitor
@@ -163,6 +165,51 @@ def test_a_batch_costs_the_same_after_a_long_history_a_compaction_and_a_restart(
         progress += query.recentProgress
     assert_same_rows(job.read(), [(2024, 1, "N", 1960, 1960.0), (2024, 2, "N", 40, 120.0)])
     assert [step.numInputRows for step in progress] == [51] * 40
-    assert [step.stateOperators[0].numRowsUpdated for step in progress] == [1] + [2] * 39
+    updated = [[state.numRowsUpdated for state in step.stateOperators] for step in progress]
+    assert updated == [[50, 50]] + [[51, 51]] * 39
     assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "totals"}
     assert job.totals.superseded_folders()
+
+
+def test_each_batch_gives_exactly_the_versions_that_enter_and_leave(spark, tmp_path, landing):
+    draw, feed = random.Random(7), []
+    for number in range(1800):
+        # One sale has a third of the messages, and the others are too many for an aggregate's hash table.
+        sale_id = "edited" if number % 3 == 0 else f"S{draw.randrange(500)}"
+        fields = {"region": draw.choice(["N", "S" * 300, None]), "revenue": draw.choice([None, float(number)])}
+        feed.append(message(number, f"2026-01-0{draw.randint(1, 9)}", sale_id, draw.random() < 0.2, **fields))
+    standing, expected, found = {}, [], []
+
+    def place(arrival):
+        return arrival["sent_at"], arrival["message_id"]
+
+    for batch in range(4):
+        arrivals, before = draw.choices(feed, k=900), dict(standing)
+        for arrival in arrivals:
+            standing[arrival["sale_id"]] = max(standing.get(arrival["sale_id"], arrival), arrival, key=place)
+        for sale_id in (key for key in standing if standing[key] != before.get(key)):
+            sides = (standing[sale_id], 1), (before.get(sale_id), -1)
+            counted = ((version, sign) for version, sign in sides if version and not version["voided"])
+            expected += [(batch, sale_id, version["region"], version["revenue"], sign) for version, sign in counted]
+        land(landing, batch, arrivals)
+        changes = signed_changes(runner.read_feed(spark, str(landing)), ["sale_id", "region", "revenue"])
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            runner.start(
+                changes,
+                str(tmp_path / "checkpoint"),
+                lambda rows, number: found.extend((number, *row) for row in rows.collect()),
+                settings=CHAINED_AGGREGATES,
+            ).awaitTermination()
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("rollup", [MONTHLY_REVENUE, REP_STATUS])
+def test_running_totals_take_one_shuffle_and_no_python_worker(spark, tmp_path, landing, capsys, rollup):
+    land(landing, "first", [message(1, "2026-01-01", "S")])
+    query = RunningTotals(spark, str(tmp_path / "job"), rollup).start(runner.read_feed(spark, str(landing)))
+    assert all(spark.conf.get(key, None) is None for key in CHAINED_AGGREGATES)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("StateStoreSave"), plan.count("Exchange")) == (2, 1)
+    assert not re.search("Python|Pandas|Arrow", plan)
