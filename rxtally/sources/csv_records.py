@@ -5,6 +5,10 @@ is inside quotes. Here every task reads the lines of its split at once and sorts
 the quotes that it has seen. One phase lies outside quotes and begins records. Which one it is follows from a running
 sum over one row per split, and so does the number of the split's first record. Only the lines of records that have
 several are shuffled.
+
+A quote within an unquoted field, as in `5" pipe`, is plain text and misleads that count. So each line also notes
+whether it would end inside quotes, had it begun outside or inside them. Where the count disagrees with those notes,
+the file's lines are shuffled by split and the notes are chained instead: within each split, and then across splits.
 """
 
 import csv
@@ -13,12 +17,12 @@ import re
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rxtally.errors import InvalidCsvError
 from rxtally.operators.ordered import count_within_partitions
-from rxtally.operators.sizing import measure, store_columnar
+from rxtally.operators.sizing import Sized, broadcast_if_small, measure, store_columnar
 from rxtally.sources import files
 
 # RFC 4180 quoting, with spaces kept as they are.
@@ -26,16 +30,21 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 
 _PHASES = (0, 1)
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|[^",][^,]*+)?+,)*+{_OPEN_FIELD}\z'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*+)?+'
+_WELL_FORMED = rf"\A(?:{_FIELD},)*+(?:{_OPEN_FIELD}|{_FIELD}\r?)\z"
+# This also passes over text after a closing quote, so that it has an answer for any line.
+_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:(?:{_OPEN_FIELD}"|[^",])[^,]*+)?+,)*+{_OPEN_FIELD}\z'
 # A header of printable text that ends in CR alone, and how much of a file is searched for one.
 _HEADER_BEFORE_CR = re.compile(rb'(?:"[^"]*+"|[^"\x00-\x1f]++)*+\r(?:[^\n]|\Z)')
 _HEADER_BYTES = 1 << 16
 
 
 def count_records(spark: SparkSession, path: str) -> int:
-    """The number of records after the headers of LF or CRLF files, from one scan that stores and parses nothing."""
-    per_file = _resolve_splits(_scan_lines(spark, path, "\n")).groupBy("origin").agg(F.sum("records").alias("records"))
-    return per_file.agg(F.zeroifnull(F.sum(F.greatest(F.col("records") - 1, F.lit(0))))).first()[0]
+    """The number of records after the headers of LF or CRLF files. Unless quotes mislead, that takes just one scan."""
+    splits = _resolve_splits(_scan_lines(spark, path, "\n"))
+    per_file = splits.groupBy("origin", "misled").agg(F.greatest(F.sum("records") - 1, F.lit(0)).alias("records"))
+    records, misled = per_file.agg(F.zeroifnull(F.sum("records")), F.bool_or("misled")).first()
+    return read_records(spark, path).where("record_no > 0").count() if misled else records
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -46,8 +55,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     scratch space, so later passes depend neither on them nor on how Spark would split them then.
     """
     separator = _line_separator(spark, path)
-    lines = store_columnar(_scan_lines(spark, path, separator))
-    splits = measure(_resolve_splits(lines))
+    lines, splits = _settle_quotes(store_columnar(_scan_lines(spark, path, separator)))
     line, phase = F.col("line"), F.col("toggles_before") % 2
     begins, ends = _is_outside(phase), _is_outside((phase + F.col("toggle")) % 2)
     numbered = (
@@ -55,8 +63,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .where(~(begins & _is_blank(line)))
         .withColumn("record_no", _outside_sum("filled") + F.col("shift"))
     )
-    # Checked line by line, so that a stray quote fails the job before it can gather half a file into one record.
-    in_order = ends | F.when(begins, line).otherwise(F.concat(F.lit('"'), line)).rlike(_ENDS_IN_OPEN_FIELD)
+    # Checked line by line, so that an unclosed quote fails the job before it can gather half a file into one record.
+    in_order = F.when(begins, line).otherwise(_continuing(line)).rlike(_WELL_FORMED)
     piece = F.struct("split", "place", F.when(in_order, line).otherwise(_complaint("has a stray quote")).alias("line"))
     stitched = (
         numbered.where(~(begins & ends))
@@ -97,6 +105,11 @@ def _is_blank(line: Column) -> Column:
     return line.isin("", "\r")
 
 
+def _continuing(line: Column) -> Column:
+    """A line that begins inside a quoted field, with the quote that it needs to be read alone."""
+    return F.concat(F.lit('"'), line)
+
+
 def _is_outside(phase: Column | int) -> Column:
     """Whether lines of a phase begin outside quotes. Both do in a file where no field goes on past a line's end."""
     return F.isnull("outside") | (F.col("outside") == phase)
@@ -114,14 +127,19 @@ def _line_separator(spark: SparkSession, path: str) -> str:
 
 
 def _scan_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Each `line` with `toggle`, the parity of its quotes, and its task's counts of toggles and of filled lines."""
-    scan = spark.read.text(path, lineSep=separator)
+    """Each `line` with `toggle`, the parity of its quotes, and its task's counts of toggles and of filled lines.
+
+    `opens` and `stays` are 1 if the line ends inside quotes, supposing that it begins outside and inside them.
+    """
+    scan, line = spark.read.text(path, lineSep=separator), F.col("value")
     lines = scan.select(
         F.struct(F.col("_metadata.file_path").alias("_path"), *scan.columns[1:]).alias("origin"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
         ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("toggle"),
+        (line.contains('"') & line.rlike(_ENDS_IN_OPEN_FIELD)).cast("int").alias("opens"),
+        (~line.contains('"') | _continuing(line).rlike(_ENDS_IN_OPEN_FIELD)).cast("int").alias("stays"),
     )
     lines = count_within_partitions(lines, {"toggles": F.col("toggle") == 1})
     lines = lines.withColumn("toggles_before", F.col("toggles") - F.col("toggle")).drop("toggles")
@@ -133,26 +151,76 @@ def _is_filled_in(phase: int) -> Column:
 
 
 def _resolve_splits(lines: DataFrame) -> DataFrame:
-    """Per split: the phase `outside` quotes, the `records` that it begins, and the `shift` from count to number."""
-    opens_field = (F.col("toggle") == 1) & F.col("line").rlike(_ENDS_IN_OPEN_FIELD)
+    """Per split: the phase `outside` quotes, the `records` that it begins, and the `shift` from count to number.
+
+    None of them holds in a file that is `misled`: one with a line that does not end as its toggle says.
+    """
+
+    def misleads(outside: int) -> Column:
+        change = F.when(F.col("toggles_before") % 2 == outside, F.col("opens")).otherwise(1 - F.col("stays"))
+        return change != F.col("toggle")
+
     splits = lines.groupBy("origin", "split").agg(
         F.sum("toggle").alias("toggles"),
         F.min("toggles_before").alias("toggles_before"),
-        F.bool_or(opens_field).alias("opens_field"),
+        F.max("opens").alias("opens"),
+        F.array(*(F.bool_or(misleads(phase)) for phase in _PHASES)).alias("misleads"),
         *(F.count_if(_is_filled_in(phase)).alias(f"own_{phase}") for phase in _PHASES),
         *(F.max(f"filled_{phase}").alias(f"filled_{phase}") for phase in _PHASES),
     )
     whole_file = Window.partitionBy("origin")
     so_far = whole_file.orderBy("split")
+    phase = (F.col("toggles_before") + F.sum("toggles").over(so_far) - F.col("toggles")) % 2
+    phased = splits.withColumn("outside", F.when(F.max("opens").over(whole_file) == 1, phase.cast("int")))
+    judged = phased.withColumn("misled", F.count_if(F.get("misleads", "outside")).over(whole_file) > 0)
+    is_unclosed = ~F.col("misled") & F.isnotnull("outside") & (F.sum("toggles").over(whole_file) % 2 == 1)
     unclosed = F.raise_error(F.format_string("%s has a stray quote or ends inside a quoted field", "origin._path"))
-    outside = (
-        F.when(~F.bool_or("opens_field").over(whole_file), None)
-        .when(F.sum("toggles").over(whole_file) % 2 == 1, unclosed)
-        .otherwise((F.col("toggles_before") + F.sum("toggles").over(so_far) - F.col("toggles")) % 2)
-    )
+    counted = judged.withColumn("records", F.when(is_unclosed, unclosed).otherwise(_outside_sum("own")))
     shift = F.sum("records").over(so_far) - _outside_sum("filled") - 1
-    counted = splits.withColumn("outside", outside).withColumn("records", _outside_sum("own"))
-    return counted.select("origin", "split", "outside", "records", shift.alias("shift"))
+    return counted.select("origin", "split", "outside", "records", "misled", shift.alias("shift"))
+
+
+def _settle_quotes(lines: DataFrame) -> tuple[DataFrame, Sized]:
+    """The stored lines and their splits, with the toggles of misled files put right. Other files are not shuffled."""
+    splits = measure(_resolve_splits(lines))
+    misled = splits.frame.where("misled").select("origin", "split")
+    if misled.isEmpty():
+        return lines, splits
+    misled = broadcast_if_small(misled)
+    sound, unsound = (lines.join(misled, misled.columns, side) for side in ("anti", "semi"))
+    lines = sound.unionByName(store_columnar(_with_true_toggles(unsound)))
+    return lines, measure(_resolve_splits(lines))
+
+
+def _with_true_toggles(lines: DataFrame) -> DataFrame:
+    """Make `toggle` 1 on just the lines that enter or leave a quoted field, and count again within each split."""
+    in_split = Window.partitionBy("origin", "split").orderBy("place")
+    in_file = Window.partitionBy("origin").orderBy("split")
+    chained = _chained(lines, in_split)
+    as_one_line = (F.max_by(f"{name}_so_far", "place").alias(name) for name in ("opens", "stays"))
+    splits = _chained(chained.groupBy("origin", "split").agg(*as_one_line), in_file)
+    entries = splits.select("origin", "split", F.lag("opens_so_far", 1, 0).over(in_file).alias("entry"))
+    inside = F.when(F.col("entry") == 1, F.col("stays_so_far")).otherwise(F.col("opens_so_far"))
+    return (
+        chained.join(broadcast_if_small(entries), ["origin", "split"])
+        .withColumn("toggle", (inside != F.coalesce(F.lag(inside).over(in_split), "entry")).cast("int"))
+        .withColumn("toggles_before", F.sum("toggle").over(in_split) - F.col("toggle"))
+        .withColumns({f"filled_{phase}": F.count_if(_is_filled_in(phase)).over(in_split) for phase in _PHASES})
+        .select(*lines.columns)
+    )
+
+
+def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add `opens_so_far` and `stays_so_far`, which treat all pieces of text up to each one as a single line.
+
+    A piece keeps the state, flips it, or ends the same way wherever it began. So only the flips since the last piece
+    of the third kind matter.
+    """
+    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
+    settled = F.last(F.when(opens == stays, opens + flips), ignorenulls=True).over(order)
+    starts = {"opens_so_far": 0, "stays_so_far": 1}
+    ends = {name: (F.coalesce(settled, F.lit(start)) + flips) % 2 for name, start in starts.items()}
+    return pieces.withColumn("flips", F.count_if(opens > stays).over(order)).withColumns(ends)
 
 
 def _shared_header(records: DataFrame) -> list[str] | None:

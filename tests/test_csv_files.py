@@ -17,7 +17,7 @@ from rxtally.operators.ordered import count_within_partitions
 from rxtally.plans.importing import load_csv
 from rxtally.sources import csv_records, files
 from rxtally.sources.csv_files import read_csv, write_csv
-from tests.helpers import Stop, assert_same_rows, frame, plan_of, settings, values
+from tests.helpers import Stop, assert_same_rows, frame, most_rows_read, plan_of, settings, stages_of, values
 
 PIECES = ["a", "é😀", " ", ",", '"', '""', "\r\n", "\n", "\n\n", "\r", "\\", "#", "x,y\r\n1,2"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"}
@@ -108,7 +108,8 @@ def test_loading_takes_names_from_the_header_and_types_from_all_records(spark, t
         ("k,x\n1,2\n3\n", PySparkException, "record 2 of .*bad.csv does not have 2 fields"),
         ("k,x\n1,2,3\n", PySparkException, "record 1 of .*bad.csv does not have 2 fields"),
         ('k,x\n1,"open\n2,3\n', PySparkException, "bad.csv has a stray quote or ends inside"),
-        ('k,x\n5" pipe,1\n6" pipe,2\n"a\nb",3', PySparkException, "record 1 of .*bad.csv has a stray quote"),
+        ('k,x\n5" pipe,1\n2,"open\n3,4\n', PySparkException, "bad.csv has a stray quote or ends inside"),
+        ('k,x\n"open,1\n2,3\n6" pipe,4\n', PySparkException, "record 1 of .*bad.csv has a stray quote"),
         ("x,k\n1,2\n", InvalidCsvError, "but another file has"),
         ("k,x\r1,2\r", InvalidCsvError, "all lines end in CR alone or none"),
     ],
@@ -136,6 +137,46 @@ def test_quotes_inside_unquoted_fields_are_text_if_no_field_has_a_line_break(spa
     assert_same_rows(read_csv(spark, str(tmp_path)), python_reads(text))
 
 
+def file_with_inches(seed, records, line_end):
+    """The text of a file that has both quotes inside unquoted fields and quoted fields of many lines."""
+    draw = random.Random(seed)
+
+    def field():
+        if draw.random() < 0.5:
+            return draw.choice(['5" pipe', 'size 6"', 'say "hi"', 'a""', "plain", ""])
+        text = "".join(draw.choices(PIECES, k=4)) + "no,quotes\n" * (300 if draw.random() < 0.01 else 0)
+        return '"' + text.replace('"', '""') + '"'
+
+    return line_end.join(["k,x", *(f"{field()},{field()}" for _ in range(records))])
+
+
+def test_quotes_inside_unquoted_fields_are_text_beside_fields_of_many_lines(spark, tmp_path, warehouse):
+    texts = {
+        "dos.csv": file_with_inches(1, 900, "\r\n") + "\r\n",
+        "unix.csv": file_with_inches(2, 300, "\n"),
+        "paired.csv": 'k,x\n5" pipe,1\n6" pipe,2\n\n"a\nb",3',
+        "same_line.csv": 'k,x\n5" pipe,"a\nb,c"\n',
+        "sound.csv": 'k,x\n1,"a\nb"\n2,3\n',
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    expected = [(name, n, *row) for name, text in texts.items() for n, row in enumerate(python_reads(text), 1)]
+    with settings(spark, SMALL_SPLITS):
+        load_csv(warehouse, "t", str(tmp_path / "in"))
+        assert csv_records.count_records(spark, str(tmp_path / "in")) == len(expected)
+    assert_same_rows(warehouse.table("t"), expected)
+
+
+def test_a_file_with_misleading_quotes_is_still_shared_between_tasks(spark, tmp_path, at_scale):
+    text = file_with_inches(3, 1500, "\n")
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    with settings(spark, SMALL_SPLITS), stages_of(spark) as stages:
+        records = csv_records.read_records(spark, str(tmp_path)).select("record_no", "record").collect()
+    assert "\n".join(record for _, record in sorted(records)) == text
+    assert most_rows_read(spark, stages) < text.count("\n") / 3
+
+
 def test_missing_empty_and_foreign_files(spark, tmp_path, warehouse):
     declared = StructType.fromDDL("k string, x int")
     with pytest.raises(MissingInputError):
