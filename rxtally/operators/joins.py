@@ -42,6 +42,17 @@ def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     return join_null_safe(split(frame, "anti"), lookup.for_join(), keys, how).unionByName(in_place)
 
 
+def key_filter(keys: Sized, name: str) -> Column | None:
+    """The condition that column `name` has one of its values in `keys`, null included. None if `keys` is too long."""
+    if not keys.is_small or keys.rows > FILTER_KEYS.of(keys.frame.sparkSession):
+        return None
+    key, kind = F.col(quoted(name)), keys.frame.schema[name].dataType
+    texts = dict.fromkeys(text for (text,) in keys.frame.select(key.cast("string")).collect())
+    listed = ", ".join(sql_literal(text, kind) for text in texts if text is not None)
+    is_listed = F.expr(f"{quoted(name)} IN ({listed or 'NULL'})")
+    return is_listed | key.isNull() if None in texts else is_listed
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame, bucketed: bool = False) -> DataFrame:
     """The rows of a stored table that have one of `keys`, a frame with one of its columns. Null matches nothing.
 
@@ -51,9 +62,8 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, bucketed: bool = False) ->
     (name,) = keys.columns
     key, kind = F.col(quoted(name)), table.schema[name].dataType
     wanted = measure(keys.select(key.try_cast(kind).alias(name)).where(key.isNotNull()).distinct())
-    if wanted.is_small and wanted.rows <= FILTER_KEYS.of(table.sparkSession):
-        listed = ", ".join(sql_literal(text, kind) for (text,) in wanted.frame.select(key.cast("string")).collect())
-        return table.where(f"{quoted(name)} IN ({listed or 'NULL'})")
+    if (listed := key_filter(wanted, name)) is not None:
+        return table.where(listed)
     if bucketed:
         return table.join(wanted.for_join().toDF("_key"), key == F.col("_key"), "semi")
     return join_lookup(table, wanted, [name], "semi")

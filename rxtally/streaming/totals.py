@@ -46,14 +46,14 @@ class RunningTotals:
 
     A streaming aggregate cannot take a row back, but a correction has to leave its old group. So the stream's state
     remembers what each sale last contributed, and a micro-batch adds its new versions and subtracts those they
-    replace. It touches only the state of its own sales, never the history.
+    replace. It touches only the state of its own sales and the pages of their totals, never the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rollup: Rollup):
         self.folder = folder
         self.rollup = rollup
         totals = self._net_change(empty_frame(spark, FEED).withColumn("sign", F.lit(1))).withColumns(rollup.derived())
-        self.totals = CommitTable(spark, f"{folder}/totals", totals.schema, key=rollup.keys)
+        self.totals = CommitTable(spark, f"{folder}/totals", totals.schema, key=rollup.keys, sorted_by_key=True)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""

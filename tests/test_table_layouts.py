@@ -20,6 +20,7 @@ from rxtally.session import FILTER_KEYS
 from rxtally.sources import files
 from rxtally.sources import warehouse as warehouse_module
 from rxtally.sources.catalog import Buckets, CatalogEntry
+from rxtally.sources.commit_table import CommitTable
 from rxtally.sources.datasets import read_sales
 from rxtally.sources.warehouse import Warehouse
 from tests.helpers import Stop, assert_same_rows, frame, message, plan_of, sale, scan_metric, settings, values
@@ -185,3 +186,19 @@ def test_lookups_equal_filters_and_follow_a_replaced_table(spark, odd_dir, wareh
     assert look_up(reader, frame(spark, [], LOOKUPS)).collect() == []
     with pytest.raises(InvalidQueryError, match="revenue"):
         look_up(reader, frame(spark, [("revenue", "1")], LOOKUPS))
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_few_keys_decode_little_of_a_sorted_commit_table(spark, tmp_path, compacted):
+    table = CommitTable(spark, str(tmp_path), PAIRS, key=["k"], sorted_by_key=True)
+    table.commit(spark.range(200_000, numPartitions=2).selectExpr("concat(id % 997, '/', id) AS k", "int(id) AS x"))
+    table.commit(frame(spark, [("5/5", -1), ("7/7", -2), (None, -3)], PAIRS), removed=F.col("x") == -2)
+    if compacted:
+        table.compact()
+    keys = frame(spark, zip(["5/5", "7/7", "300/300", "absent", None]), "k string")
+    expected = [("5/5", -1), ("300/300", 300), (None, -3)]
+    assert_same_rows(table.read(keys=keys), expected)
+    assert scan_metric(table.read(keys=keys), "numOutputRows") < 10_000
+    assert table.read(keys=keys.limit(0)).collect() == []
+    with settings(spark, {FILTER_KEYS.key: "2"}):
+        assert_same_rows(table.read(keys=keys), expected)
