@@ -79,6 +79,25 @@ def test_the_label_model_matches_em_in_plain_loops():
     assert fitted.accuracies == pytest.approx(accuracies)
 
 
+def test_the_scorer_matches_adagrad_in_plain_loops(spark):
+    texts, dimensions, examples = [document(number) for number in range(80)], 32, []
+    fitted = fit_quality(docs_frame(spark, numbered([*texts, texts[0], "", None])), dimensions=dimensions)
+    for text in sorted(set(texts), key=lambda text: xxhash.xxh64_intdigest(text.encode(), seed=42) ^ 1 << 63):
+        words = list(plain_features(text, dimensions))
+        shares = np.float32([sum(word.count(place) for word in words) / len(words) for place in range(dimensions)])
+        (votes,) = votes_of(fired_labellers(word_traits([text.encode()])))
+        examples.append(([*shares.tolist(), 1.0], plain_posterior(votes, fitted.labels.accuracies.tolist())))
+    weights, squares = [0.0] * (dimensions + 1), [1.0] * (dimensions + 1)
+    for batch in [examples[:64], examples[64:]] * 750:
+        margins = [sum(weight * value for weight, value in zip(weights, inputs)) for inputs, _ in batch]
+        errors = [1 / (1 + math.exp(-margin)) - label for margin, (_, label) in zip(margins, batch)]
+        for place in range(dimensions + 1):
+            slope = sum(error * inputs[place] for error, (inputs, _) in zip(errors, batch))
+            squares[place] += slope**2
+            weights[place] -= slope / math.sqrt(squares[place])
+    assert [*fitted.weights, fitted.bias] == pytest.approx(weights, abs=1e-6)
+
+
 def test_scores_and_weak_labels_match_plain_loops(spark, model):
     texts = [*map(document, range(400, 480)), "a a a a b a a", "ÉÉ 12 x-y! <p>"]
     for row in score_quality(docs_frame(spark, numbered(texts)), model).collect():
