@@ -218,3 +218,33 @@ def test_a_failed_export_leaves_the_old_one_and_an_export_can_replace_its_source
         write_csv(spark.range(8), folder)
     write_csv(read_csv(spark, folder, multi_line=False).selectExpr("id + 1 AS id"), folder)
     assert values(read_csv(spark, folder)) == [(2,)]
+
+
+def test_files_with_a_record_on_every_line_are_read_in_place(spark, tmp_path):
+    draw, text = random.Random(7), io.StringIO()
+    pieces = [piece for piece in PIECES if not {"\r", "\n"} & set(piece)]
+    rows = [["".join(draw.choices(pieces, k=draw.choice([0, 1, 1, 5]))) for _ in range(3)] for _ in range(600)]
+    csv.writer(text).writerows([["k", "", "K"], *rows[:300], [], ["k", "", "K"], *rows[300:]])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+    expected = python_reads(text.getvalue())
+    with settings(spark, SMALL_SPLITS):
+        found = read_csv(spark, str(tmp_path))
+        assert [name.rpartition("/")[2] for name in found.inputFiles()] == ["a.csv"]
+        assert found.columns == ["k", "_c1", "K_"]
+        assert_same_rows(found, expected)
+        assert_same_rows(found.select("K_"), [row[2:] for row in expected])
+
+
+@pytest.mark.parametrize("other", ["k,x\n1\n", "k,x\n1,2,3\n", "x,k\nk,x\n", 'k,x\n1,"a\nb"\n', 'k,x\n1,"a\rb"\n'])
+def test_one_irregular_file_keeps_a_folder_from_being_read_in_place(spark, tmp_path, other):
+    (tmp_path / "a.csv").write_text("k,x\n" + "1,2\n" * 10)
+    assert csv_records.plain_columns(spark, str(tmp_path)) == ["k", "x"]
+    (tmp_path / "b.csv").write_bytes(other.encode())
+    assert csv_records.plain_columns(spark, str(tmp_path)) is None
+
+
+def test_the_last_of_many_records_still_decides_the_types(spark, tmp_path):
+    last = "3000000000,0.5,one,2024-02-30,2024-01-02,\n"
+    (tmp_path / "a.csv").write_text("a,b,c,d,e,f\n" + "1,1,1,2024-01-02,,\n" * 3000 + last)
+    types = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
+    assert types == ["bigint", "double", "string", "string", "date", "string"]
