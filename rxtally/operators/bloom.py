@@ -4,12 +4,14 @@ A key sets one bit in each of the eight words of one block (Putze, Sanders and S
 lookup inside the scan's generated code.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.operators.sizing import checkpoint
+from rxtally.session import BROADCAST_BYTES
 
 _WORDS = 8
 # A block's size as a row: its number, its words and Spark's null flags.
@@ -33,6 +35,12 @@ class BloomFilter(NamedTuple):
         words = (F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in _bits(key_hash).items())
         return cls(checkpoint(frame.groupBy(F.pmod(key_hash, F.lit(size)).alias("_block")).agg(*words)), size)
 
+    @classmethod
+    def within_limit(cls, frame: DataFrame, key_hash: Column, keys: int) -> "BloomFilter | None":
+        """A filter for that many `keys` that is small enough to broadcast; None if they would clog it."""
+        size = min(math.ceil(keys / KEYS_PER_BLOCK), BROADCAST_BYTES.of(frame.sparkSession) // BLOCK_BYTES)
+        return cls.of(frame, key_hash, size) if keys < size * MOST_KEYS_PER_BLOCK else None
+
     def split(self, frame: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash is certainly not in the filter, and all the others. Neither is shuffled."""
         passes = [F.pmod(key_hash, F.lit(self.size)) == F.col("_block")]

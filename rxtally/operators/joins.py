@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.operators.bloom import BloomFilter
 from rxtally.operators.heavy_hitters import heavy_hitters
 from rxtally.operators.sizing import Sized, measure
 from rxtally.schema import quoted, sql_literal
@@ -42,6 +43,18 @@ def join_lookup(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     return join_null_safe(split(frame, "anti"), lookup.for_join(), keys, how).unionByName(in_place)
 
 
+def join_sparse(frame: DataFrame, lookup: Sized, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`join_lookup` where most rows of `frame` have no match, as when a table meets its changes.
+
+    A Bloom filter of a large lookup's keys lets those rows stay where they are, at the price of one more scan.
+    """
+    unmatched, possible = _sift(frame, lookup, keys)
+    joined = join_lookup(possible, lookup, keys, how)
+    if unmatched is None or how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def key_filter(keys: Sized, name: str) -> Column | None:
     """The condition that column `name` has one of its values in `keys`, null included. None if `keys` is too long."""
     if not keys.is_small or keys.rows > FILTER_KEYS.of(keys.frame.sparkSession):
@@ -65,8 +78,9 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, bucketed: bool = False) ->
     if (listed := key_filter(wanted, name)) is not None:
         return table.where(listed)
     if bucketed:
-        return table.join(wanted.for_join().toDF("_key"), key == F.col("_key"), "semi")
-    return join_lookup(table, wanted, [name], "semi")
+        _, possible = _sift(table, wanted, [name])
+        return possible.join(wanted.for_join().toDF("_key"), key == F.col("_key"), "semi")
+    return join_sparse(table, wanted, [name], "semi")
 
 
 def enrich(frame: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], strict: bool = False) -> DataFrame:
@@ -97,6 +111,15 @@ def global_stat(frame: DataFrame, stat: Column) -> Column:
     return frame.agg(stat).scalar()
 
 
+def _sift(frame: DataFrame, lookup: Sized, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The rows that certainly have no match, and the others. None and all rows where a filter would not help."""
+    if lookup.is_small:
+        return None, frame
+    key_hash = F.xxhash64(*(F.col(quoted(key)).try_cast(frame.schema[key].dataType) for key in keys))
+    sieve = BloomFilter.within_limit(lookup.frame, key_hash, lookup.rows)
+    return (None, frame) if sieve is None else sieve.split(frame, key_hash)
+
+
 def _hot_hashes(frame: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hash of every key that would overload its task, or None if there is none.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxtally.operators.joins import join_lookup
+from rxtally.operators.joins import join_lookup, join_sparse
 from rxtally.operators.sizing import checkpoint, measure
 from rxtally.schema import SALES, SALES_COLUMNS
 from rxtally.sources.catalog import Buckets
@@ -84,7 +84,7 @@ class SaleHistory:
 def _standing(stored: DataFrame) -> DataFrame:
     """The stored rows that no later revision replaces."""
     revised = measure(stored.where("revision > 0").groupBy(*_KEY).agg(F.max("revision").alias("latest")))
-    return join_lookup(stored, revised, _KEY).where("revision = zeroifnull(latest)").select(*_EVENTS.names)
+    return join_sparse(stored, revised, _KEY).where("revision = zeroifnull(latest)").select(*_EVENTS.names)
 
 
 def _versions(events: DataFrame) -> DataFrame:
