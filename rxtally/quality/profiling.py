@@ -40,7 +40,10 @@ def describe_table(frame: DataFrame) -> DataFrame:
             tallies.append(bitmap_words(frame, [], field.name).select(F.lit(field.name), F.bit_count("_bits")))
         else:
             by_type[field.dataType].append(field.name)
-    tallies += [cells(frame, names).distinct().select("column_name", F.lit(1)) for names in by_type.values()]
+    for alike in by_type.values():
+        # A column's place is cheaper to hash and to shuffle with each value than its name.
+        placed = frame.select(F.posexplode(F.array(*map(quoted, alike))).alias("place", "value"))
+        tallies.append(placed.where(F.isnotnull("value")).distinct().select(F.get(F.lit(alike), "place"), F.lit(1)))
     tallied = reduce(DataFrame.union, tallies).toDF("column_name", "values")
     counts = tallied.groupBy("column_name").agg(F.sum("values").alias("count"))
     names, types = zip(*frame.dtypes)
