@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.operators.joins import join_lookup
+from rxtally.operators.joins import join_sparse
 from rxtally.operators.sizing import measure, store_columnar
 from rxtally.plans.analysis import REPORTS, sql_report
 from rxtally.plans.loading import CLEAN_TABLE
@@ -29,7 +29,7 @@ def merge_sources(booked: DataFrame, delivered: DataFrame, feed: DataFrame) -> D
     # A line has no `sent_at`, and null sorts first, so any message beats it.
     newest = F.max_by(F.struct(*columns, "voided"), F.struct("sent_at", "message_id", "line_id"))
     deciding = store_columnar(updates.groupBy("sale_id").agg(newest.alias("update")).select("update.*"))
-    staying = join_lookup(booked, measure(deciding.select("sale_id")), ["sale_id"], "anti")
+    staying = join_sparse(booked, measure(deciding.select("sale_id")), ["sale_id"], "anti")
     anonymous = delivered.where(~has_id).select(*SALES_COLUMNS).subtract(booked.where(~has_id).select(*SALES_COLUMNS))
     return (
         staying.select(*SALES_COLUMNS, F.lit("booked").alias("source"))

@@ -1,9 +1,12 @@
 """Where the changes to a table are too many to broadcast, the rows that they leave alone are still not shuffled."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxtally.operators.joins import join_null_safe, join_sparse
 from rxtally.operators.sizing import measure
+from rxtally.plans import merging
+from rxtally.plans.consolidation import merge_sources
 from rxtally.plans.history import SaleHistory
 from rxtally.schema import FEED
 from rxtally.session import BROADCAST_BYTES
@@ -34,3 +37,21 @@ def test_reading_the_history_shuffles_only_the_revised_sales(spark, warehouse):
         versions = values(history.read(), "region", "ended_by")
     assert_same_rows(versions, [("N", None)] * 9800 + [("N", "correction"), ("W", None)] * 200)
     assert rows_shuffled(spark, stages) < len(BOOKED) / 4
+
+
+def test_merging_the_sources_shuffles_only_the_replaced_sales(spark):
+    delivered = frame(spark, [sale("S500", region="E")]).withColumn("line_id", F.lit(1))
+    with stages_of(spark) as stages:
+        merged = merge_sources(frame(spark, [*BOOKED, sale(None)]), delivered, frame(spark, CORRECTIONS, FEED))
+        found = values(merged, "region", "source")
+    assert_same_rows(found, [("N", "booked")] * 9800 + [("W", "feed")] * 200 + [("E", "delivery")])
+    assert rows_shuffled(spark, stages) < len(BOOKED) / 4
+
+
+def test_reading_an_upserted_table_shuffles_only_the_replaced_sales(spark, tmp_path):
+    table = merging.sales_table(spark, str(tmp_path), frame(spark, BOOKED))
+    merging.upsert_sales(table, frame(spark, CORRECTIONS, FEED))
+    with stages_of(spark) as stages:
+        found = values(table.read(), "region")
+    assert_same_rows(found, [("N",)] * 9800 + [("W",)] * 200)
+    assert rows_shuffled(spark, stages) < len(BOOKED) / 4
