@@ -11,13 +11,14 @@ from rxtally.errors import MissingInputError, VerificationError
 from rxtally.plans import analysis, appending, duckdb_sql, loading, merging, phases, queries, star_schema
 from rxtally.plans.releases import csv_folder
 from rxtally.schema import FEED, SALES
+from rxtally.session import PLAIN_CSV_ROWS
 from rxtally.sources import deliveries
 from rxtally.sources.commit_table import CommitTable
 from rxtally.sources.csv_files import read_csv
 from rxtally.sources.datasets import read_sales
 from rxtally.sources.warehouse import Warehouse
 from tests import odd_dataset
-from tests.helpers import Stop, assert_matches_sql, assert_same_rows, frame, message, plan_of, sale, values
+from tests.helpers import Stop, assert_matches_sql, assert_same_rows, frame, message, plan_of, sale, settings, values
 
 
 @pytest.fixture
@@ -204,3 +205,14 @@ def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
     (landing / "second [2] 100%.csv").write_text(line)
     assert appending.append_deliveries(table, str(landing), rejects) == 2
     assert_same_rows(appending.loaded_files(table), [("first.csv.gz",), ("second [2] 100%.csv",)])
+
+
+def test_a_large_run_packs_its_clean_table_and_both_csv_copies(spark, small_dir, warehouse):
+    with settings(spark, {PLAIN_CSV_ROWS.key: "10"}):
+        phases.run_phases(warehouse, small_dir, ["load", "clean"])
+    footers = [pq.ParquetFile(path).metadata for path in files_of(warehouse.table(loading.CLEAN_TABLE))]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    for name in (loading.RAW_TABLE, loading.CLEAN_TABLE):
+        folder = csv_folder(warehouse, name)
+        assert {path.suffix for path in Path(urlparse(folder).path).glob("part-*")} == {".gz"}
+        assert_same_rows(read_csv(spark, folder, SALES), warehouse.table(name))
