@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.labels import names_where
 from rxtally.functions.money import money_sum
+from rxtally.operators.sizing import store_columnar, task_count
 
 FILTERS = ("year", "region", "drug_class")
 
@@ -16,6 +17,7 @@ def dashboard_cube(sales: DataFrame, filters: Sequence[str] = FILTERS) -> DataFr
 
     Every row counts once per subset of the filters, so the sales are aggregated before they are copied. The copies
     are made with `explode` rather than `cube`: it keeps a rep's rows together, and the distinct count stays local.
+    Spark would size those tasks by the bytes that they read, so the reps are dealt out by the number of copies instead.
     """
     is_set = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(filters)}
 
@@ -31,8 +33,9 @@ def dashboard_cube(sales: DataFrame, filters: Sequence[str] = FILTERS) -> DataFr
     sums = sales.groupBy(*filters).agg(
         F.count("sale_id").alias("transactions"), *(total.alias(name) for name, total in amounts.items())
     )
-    sellers = sales.where(F.isnotnull("rep_name")).select("rep_name", *filters).distinct().repartition("rep_name")
-    reps = for_each_subset(sellers).distinct().groupBy("subset", *filters).agg(F.count("*").alias("active_reps"))
+    sellers = store_columnar(sales.where(F.isnotnull("rep_name")).select("rep_name", *filters).distinct())
+    by_rep = sellers.repartition(task_count(sales.sparkSession, sellers.count() * 2 ** len(filters)), "rep_name")
+    reps = for_each_subset(by_rep).distinct().groupBy("subset", *filters).agg(F.count("*").alias("active_reps"))
     sliced_by = F.when(F.col("subset") == 0, "all").otherwise(names_where(is_set)).alias("sliced_by")
     return (
         for_each_subset(sums)

@@ -8,7 +8,8 @@ from rxtally.plans import analysis, charts, loading
 from rxtally.quality import queries as quality
 from rxtally.reports import dashboard, drugs, queries, regions, reps
 from rxtally.rules import queries as rules
-from rxtally.session import GROUP_ROWS, PROBE_ROWS
+from rxtally.schema import SALES
+from rxtally.session import GROUP_ROWS, PROBE_ROWS, TASK_ROWS
 from rxtally.sources.datasets import read_sales
 from tests.helpers import plan_of, settings
 
@@ -45,6 +46,15 @@ def test_the_dashboard_never_shuffles_its_copies_of_the_reps(spark, small_dir):
     assert not any("rep_name" in keys and "subset" in keys for keys in shuffles)
 
 
+def test_the_dashboard_takes_more_tasks_for_more_reps(spark):
+    sales = spark.range(5000).selectExpr("string(id) AS rep_name", "2024 AS year").to(SALES)
+    with settings(spark, {TASK_ROWS.key: "1000"}):
+        cube = dashboard.dashboard_cube(sales)
+    (tasks,) = re.findall(r"hashpartitioning\(rep_name#\d+, (\d+)\)", plan_of(cube))
+    assert int(tasks) >= 5000 * 8 / 1000
+    assert [row.active_reps for row in cube.collect()] == [5000] * 8
+
+
 def test_ranks_of_reps_are_taken_within_blocks(spark, small_dir, monkeypatch):
     sales, plans = read_sales(spark, small_dir), []
     checkpoint = type(sales).checkpoint
