@@ -42,7 +42,16 @@ _HEADER_BYTES = 1 << 16
 
 
 def count_records(spark: SparkSession, path: str) -> int:
-    """The number of records after the headers of LF or CRLF files. Unless quotes mislead, that takes just one scan."""
+    """The number of records after the headers of LF or CRLF files.
+
+    One scan counts the lines. Only if a field goes on past the end of one does it take another to follow the quotes.
+    """
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").where(~_is_blank(line)).select("_metadata.file_path", line)
+    counts = lines.groupBy("file_path").agg(F.count("*").alias("lines"), F.bool_or(_opens_field(line)).alias("opens"))
+    records, opens = counts.agg(F.zeroifnull(F.sum(F.col("lines") - 1)), F.bool_or("opens")).first()
+    if not opens:
+        return records
     splits = _resolve_splits(_scan_lines(spark, path, "\n"))
     per_file = splits.groupBy("origin", "misled").agg(F.greatest(F.sum("records") - 1, F.lit(0)).alias("records"))
     records, misled = per_file.agg(F.zeroifnull(F.sum("records")), F.bool_or("misled")).first()
@@ -133,6 +142,11 @@ def _is_blank(line: Column) -> Column:
     return line.isin("", "\r")
 
 
+def _opens_field(line: Column) -> Column:
+    """Whether a line that begins outside quotes ends inside them."""
+    return line.contains('"') & line.rlike(_ENDS_IN_OPEN_FIELD)
+
+
 def _continuing(line: Column) -> Column:
     """A line that begins inside a quoted field, with the quote that it needs to be read alone."""
     return F.concat(F.lit('"'), line)
@@ -166,7 +180,7 @@ def _scan_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
         ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("toggle"),
-        (line.contains('"') & line.rlike(_ENDS_IN_OPEN_FIELD)).cast("int").alias("opens"),
+        _opens_field(line).cast("int").alias("opens"),
         (~line.contains('"') | _continuing(line).rlike(_ENDS_IN_OPEN_FIELD)).cast("int").alias("stays"),
     )
     lines = count_within_partitions(lines, {"toggles": F.col("toggle") == 1})

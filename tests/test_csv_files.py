@@ -248,3 +248,12 @@ def test_the_last_of_many_records_still_decides_the_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b,c,d,e,f\n" + "1,1,1,2024-01-02,,\n" * 3000 + last)
     types = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
     assert types == ["bigint", "double", "string", "string", "date", "string"]
+
+
+def test_one_line_records_are_counted_without_following_their_quotes(spark, tmp_path, monkeypatch):
+    texts = {"a.csv": "k,x\r\n" + '5" pipe,"a,""b"""\r\n\r\n' * 400, "b.csv": "\nk,x\n1,2", "c.csv": "k,x", "d.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    monkeypatch.setattr(csv_records, "_resolve_splits", lambda _: pytest.fail("the quotes were followed"))
+    with settings(spark, SMALL_SPLITS):
+        assert csv_records.count_records(spark, str(tmp_path)) == 401
