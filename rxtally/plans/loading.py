@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.money import money_sum
 from rxtally.operators.selection import preview
-from rxtally.operators.sizing import store_columnar
+from rxtally.operators.sizing import store_columnar, task_count
 from rxtally.operators.z_order import z_order_key
 from rxtally.plans.releases import publish_release
 from rxtally.quality import audits, profiling
@@ -55,7 +55,9 @@ def lay_out(
     options = {f"parquet.{setting}": str(size) for setting, size in sizes.items()}
     # A row's place in its source breaks ties, so that even the copies of a single row are spread over several files.
     placed = sales.to(SALES).withColumn("_place", F.monotonically_increasing_id())
-    clustered = placed.repartitionByRange("year", *map(F.expr, order), "_place").drop("_place")
+    # A sort costs more per row the more rows it holds, so a larger table gets more tasks, down to a row group each.
+    tasks = min(task_count(warehouse.spark, rows), max(rows // group_rows, 1))
+    clustered = placed.repartitionByRange(tasks, "year", *map(F.expr, order), "_place").drop("_place")
     return warehouse.save(name, clustered, ["year"], order, file_options=options, expected_rows=rows, export=export)
 
 

@@ -16,7 +16,7 @@ from rxtally.plans import loading
 from rxtally.plans.history import HISTORY_TABLE, SaleHistory
 from rxtally.plans.lookups import LOOKUP_COLUMNS, look_up
 from rxtally.schema import FEED, SALES
-from rxtally.session import FILTER_KEYS
+from rxtally.session import FILTER_KEYS, TASK_ROWS
 from rxtally.sources import files
 from rxtally.sources import warehouse as warehouse_module
 from rxtally.sources.catalog import Buckets, CatalogEntry
@@ -164,6 +164,14 @@ def test_a_lookup_by_drug_alone_or_by_rep_alone_skips_most_row_groups(spark, war
     assert scan_metric(warehouse.table(loading.RAW_TABLE).where("region = '4'"), "numOutputRows") < 300_000 * 0.6
 
 
+def test_a_larger_table_is_sorted_by_more_tasks_instead_of_larger_ones(spark, warehouse):
+    sales = spark.range(80_000).selectExpr("2024 AS year", "concat('rep ', id % 400) AS rep_name").to(SALES)
+    with settings(spark, {TASK_ROWS.key: "2500"}):
+        assert loading.lay_out(warehouse, loading.RAW_TABLE, sales) == 80_000
+    assert max(pq.ParquetFile(path).metadata.num_rows for path in paths_of(warehouse.table(loading.RAW_TABLE))) < 5000
+    assert look_up(warehouse, frame(spark, [("rep_name", "rep 7")], LOOKUPS)).count() == 200
+
+
 def test_names_that_overflow_a_dictionary_get_a_bloom_filter(spark, warehouse):
     sales = spark.range(20_000).selectExpr("2024 AS year", "md5(string(id)) AS rep_name").to(SALES)
     loading.lay_out(warehouse, loading.RAW_TABLE, sales)
