@@ -52,12 +52,31 @@ def distinct_rows(
     return singles.unionByName(store_columnar(different) if reused else different)
 
 
-def surplus_rows(frame: DataFrame, id_column: str) -> Column:
-    """The number of rows that `distinct_rows` would drop, as a scalar subquery."""
-    listed = _split_by_list(frame, id_column, frame.count())
+def count_copies(frame: DataFrame, id_column: str, rows: int | None = None) -> DataFrame:
+    """The id and the number of `_copies` of each different suspect row. Any id that is not listed occurs once.
+
+    Pass `rows` if the size of `frame` is known.
+    """
+    listed = _split_by_list(frame, id_column, frame.count() if rows is None else rows)
     suspect = _one_at_a_time([part.suspect for part in ([listed] if listed else split_by_filters(frame, id_column))])
-    copies = suspect.groupBy(*frame.columns).agg((F.count("*") - 1).alias("_surplus"))
-    return global_stat(copies, F.zeroifnull(F.sum("_surplus")))
+    return suspect.groupBy(*frame.columns).agg(F.count("*").alias("_copies")).select(id_column, "_copies")
+
+
+def surplus_rows(frame: DataFrame, id_column: str, copies: DataFrame | None = None) -> Column:
+    """The number of rows that `distinct_rows` would drop, as a scalar subquery. Pass `count_copies` if it is stored."""
+    copies = count_copies(frame, id_column) if copies is None else copies
+    return global_stat(copies, F.zeroifnull(F.sum(F.col("_copies") - 1)))
+
+
+def rows_per_id(copies: DataFrame, id_column: str) -> DataFrame:
+    """Each non-null id in `count_copies`, with the `count` of all its rows."""
+    return copies.where(F.isnotnull(id_column)).groupBy(id_column).agg(F.sum("_copies").alias("count"))
+
+
+def distinct_ids(frame: DataFrame, id_column: str, copies: DataFrame) -> Column:
+    """The exact number of different non-null ids, from the table's `count_copies` instead of a shuffle of all ids."""
+    repeats = global_stat(rows_per_id(copies, id_column), F.zeroifnull(F.sum(F.col("count") - 1)))
+    return global_stat(frame, F.count(id_column)) - repeats
 
 
 def split_by_filters(frame: DataFrame, id_column: str) -> list[Split]:

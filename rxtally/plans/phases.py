@@ -93,10 +93,11 @@ def report_quality(warehouse: Warehouse) -> DataFrame | None:
     is_cleaned = _is_finished(warehouse, CLEAN_TABLE, raw.version)
 
     def store(name: str) -> None:
-        sections = raw_sections(warehouse.table(RAW_TABLE))
+        loaded = warehouse.table(RAW_TABLE)
+        sections = raw_sections(loaded, raw.rows)
         if is_cleaned:
             fences = Fences(*clean.notes["unit_fences"])
-            sections |= clean_sections(warehouse.table(RAW_TABLE), warehouse.table(CLEAN_TABLE), fences)
+            sections |= clean_sections(loaded, warehouse.table(CLEAN_TABLE), fences, clean.rows)
         warehouse.save(name, quality_report(warehouse.spark, sections))
 
     _ensure(warehouse, [QUALITY_REPORT], (clean if is_cleaned else raw).version, lambda: store)

@@ -1,4 +1,8 @@
-"""The data quality record of a run: what was loaded, its profile before cleaning and the checks after it."""
+"""The data quality record of a run: what was loaded, its profile before cleaning and the checks after it.
+
+The report is one query, in which the table-wide figures of all sections come from one scan of each table. What else
+several sections need, the repeated ids and the different labels, is worked out once and stored.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
@@ -8,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from rxtally.operators.distinct import count_copies, distinct_ids
+from rxtally.operators.joins import global_stat
 from rxtally.operators.quantiles import Fences
+from rxtally.operators.sizing import store_columnar
 from rxtally.quality import audits, profiling
 from rxtally.reports import periods, regions
+from rxtally.schema import CATEGORY_COLUMNS
 from rxtally.session import concurrently
 
 QUALITY_REPORT = "quality_report"
+_LABEL_COLUMNS = ("quarter", *CATEGORY_COLUMNS)
 
 
 class Section(NamedTuple):
@@ -23,24 +32,37 @@ class Section(NamedTuple):
     key: str | None = None
 
 
-def raw_sections(raw: DataFrame) -> dict[str, Section]:
-    """The load summary and the profile of the raw table."""
+def raw_sections(raw: DataFrame, rows: int | None = None) -> dict[str, Section]:
+    """The load summary and the profile of the raw table. Pass `rows` if its size is known."""
+    copies, labels = concurrently(
+        raw.sparkSession,
+        lambda: store_columnar(count_copies(raw, "sale_id", rows)),
+        lambda: store_columnar(profiling.cells(raw, _LABEL_COLUMNS).distinct()),
+    )
+    known = {name: global_stat(labels, F.count_if(F.col("column_name") == name)) for name in _LABEL_COLUMNS}
+    known["sale_id"] = distinct_ids(raw, "sale_id", copies)
     return {
-        "load_raw_sales": Section(partial(profiling.dataset_summary, raw)),
-        "describe_table": Section(partial(profiling.describe_table, raw), "column_name"),
+        "load_raw_sales": Section(partial(profiling.dataset_summary, raw, labels)),
+        "describe_table": Section(partial(profiling.describe_table, raw, known), "column_name"),
         "null_profile": Section(partial(profiling.null_profile, raw), "column_name"),
-        "duplicate_count": Section(partial(profiling.duplicate_count, raw)),
+        "duplicate_count": Section(partial(profiling.duplicate_count, raw, copies)),
         "iqr_profile": Section(partial(profiling.iqr_profile, raw, ["units_sold", "revenue"]), "column_name"),
     }
 
 
-def clean_sections(raw: DataFrame, clean: DataFrame, unit_fences: Fences) -> dict[str, Section]:
-    """The validation of the clean table, its control figures, and the counts before and after cleaning."""
+def clean_sections(
+    raw: DataFrame, clean: DataFrame, unit_fences: Fences, rows: int | None = None
+) -> dict[str, Section]:
+    """The validation of the clean table, its control figures, and the counts before and after cleaning.
+
+    Pass `rows` if the size of the clean table is known.
+    """
+    copies = store_columnar(count_copies(clean, "sale_id", rows))
     return {
-        "validate_clean": Section(partial(audits.validate_clean, raw, clean)),
+        "validate_clean": Section(partial(audits.validate_clean, raw, clean, copies)),
         "transactions_by_year": Section(partial(periods.transactions_by_year, clean), "year"),
         "region_revenue_labels": Section(partial(regions.region_revenue_labels, clean), "region"),
-        "cleaning_audit": Section(partial(audits.cleaning_audit, raw, clean, unit_fences), "issue"),
+        "cleaning_audit": Section(partial(audits.cleaning_audit, raw, clean, unit_fences, copies), "issue"),
     }
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.functions.money import as_doubles, money_sum_as_double, money_sum_or_zero
-from rxtally.operators.distinct import surplus_rows
+from rxtally.operators.distinct import rows_per_id, surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.operators.quantiles import Fences
 from rxtally.quality.cleaning import Cleaning
-from rxtally.quality.profiling import null_profile, row_count
+from rxtally.quality.profiling import null_profile, row_count, table_figures
 from rxtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,15 @@ def report_remaining_nulls(clean: DataFrame, warehouse: Warehouse) -> None:
         log.warning("%s still has %d nulls (%.2f %%)", *column)
 
 
-def validate_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row on the clean table: its size, remaining nulls, repeated ids, totals and ranges."""
-    ids = clean.where(F.isnotnull("sale_id")).groupBy("sale_id").count()
+def validate_clean(raw: DataFrame, clean: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    """One row on the clean table: its size, remaining nulls, repeated ids, totals and ranges.
+
+    Pass the clean table's `count_copies` if it is stored; its ids then need no shuffle.
+    """
+    if copies is None:
+        ids = clean.where(F.isnotnull("sale_id")).groupBy("sale_id").count()
+    else:
+        ids = rows_per_id(copies, "sale_id")
     total = money_sum_as_double("revenue")
     gaps = {
         "missing_cells": _missing_cells(clean),
@@ -45,8 +51,7 @@ def validate_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
         "first_date": F.min("date"),
         "last_date": F.max("date"),
     }
-    figures = {"row_count": F.count("*")} | gaps | ranges
-    return clean.agg(*(figure.alias(name) for name, figure in figures.items())).select(
+    return table_figures(clean, {"row_count": F.count("*")} | gaps | ranges).select(
         "row_count",
         (row_count(raw) - F.col("row_count")).alias("rows_removed"),
         *gaps,
@@ -55,20 +60,24 @@ def validate_clean(raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame, unit_fences: Fences) -> DataFrame:
-    """Rows, missing cells, duplicates and unit outliers before and after cleaning, all of them measured."""
+def cleaning_audit(raw: DataFrame, clean: DataFrame, unit_fences: Fences, copies: DataFrame | None = None) -> DataFrame:
+    """Rows, missing cells, duplicates and unit outliers before and after cleaning, all of them measured.
+
+    Pass the clean table's `count_copies` if it is stored.
+    """
 
     def issues(sales: DataFrame, duplicates: Column, name: str) -> DataFrame:
-        counts = sales.agg(
-            F.count("*").alias("total_rows"),
-            _missing_cells(sales).alias("missing_values"),
-            F.count_if(unit_fences.excludes("units_sold")).alias("unit_outliers"),
-        ).withColumn("duplicate_rows", duplicates)
+        figures = {
+            "total_rows": F.count("*"),
+            "missing_values": _missing_cells(sales),
+            "unit_outliers": F.count_if(unit_fences.excludes("units_sold")),
+        }
+        counts = table_figures(sales, figures).withColumn("duplicate_rows", duplicates)
         return counts.unpivot([], counts.columns, "issue", name)
 
     # Cleaning keeps one row per different raw row. Its repairs can make such rows equal, so those are counted anew.
     before = issues(raw, F.col("total_rows") - row_count(clean), "before_count")
-    return before.join(issues(clean, surplus_rows(clean, "sale_id"), "after_count"), "issue")
+    return before.join(issues(clean, surplus_rows(clean, "sale_id", copies), "after_count"), "issue")
 
 
 def cleaning_impact(cleaning: Cleaning) -> DataFrame:

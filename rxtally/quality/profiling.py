@@ -1,11 +1,12 @@
 """Exact profiles of a table as it is stored: shape, nulls, duplicates, frequencies and outliers."""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from rxtally.functions.labels import join_values
 from rxtally.functions.money import as_doubles, money_mean, money_sum
@@ -15,7 +16,6 @@ from rxtally.operators.distinct import surplus_rows
 from rxtally.operators.joins import global_stat, join_null_safe
 from rxtally.operators.quantiles import Distribution, Fences, weight_where
 from rxtally.schema import quoted
-from rxtally.session import concurrently
 
 
 def row_count(frame: DataFrame) -> Column:
@@ -23,27 +23,46 @@ def row_count(frame: DataFrame) -> Column:
     return global_stat(frame, F.count("*"))
 
 
+def table_figures(frame: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+    """One row of named aggregates over all of `frame`.
+
+    They are a scalar subquery, because Spark answers all those that a query has on one table from a single scan.
+    """
+    row = global_stat(frame, F.struct(*(figure.alias(name) for name, figure in figures.items())))
+    return frame.sparkSession.range(1, numPartitions=1).select(row.alias("row")).select("row.*")
+
+
 def cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name` and `value` of every non-null cell in columns of one type."""
     return frame.unpivot([], list(map(quoted, columns)), "column_name", "value").where(F.isnotnull("value"))
 
 
-def describe_table(frame: DataFrame) -> DataFrame:
+def _placed(frame: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """`place` and `value` of every non-null cell. A column's place is cheaper to hash and to shuffle than its name."""
+    return frame.select(F.posexplode(F.array(*values)).alias("place", "value")).where(F.isnotnull("value"))
+
+
+def describe_table(frame: DataFrame, known: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per column: its position, type and exact number of different values, beside the table's shape.
 
-    Whole numbers and dates are counted in bitmaps, each from a scan of its own column. The other columns of one type
-    share a scan; counting them side by side would instead widen every row once per column.
+    Whole numbers and dates share a scan and are counted in bitmaps. The other columns of one type share a scan too;
+    counting them side by side would instead widen every row once per column. Columns whose number of different values
+    is `known`, as a scalar subquery, are not counted again.
     """
-    by_type, tallies = defaultdict(list), []
-    for field in frame.schema:
+    known, positions, by_type = known or {}, {}, defaultdict(list)
+    tallies = [frame.sparkSession.range(1, numPartitions=1).select(F.lit(name), known[name]) for name in known]
+    for field in frame.drop(*known).schema:
         if fits_bitmap(field.dataType):
-            tallies.append(bitmap_words(frame, [], field.name).select(F.lit(field.name), F.bit_count("_bits")))
+            value = F.col(quoted(field.name))
+            positions[field.name] = F.unix_date(value) if field.dataType == DateType() else value
         else:
             by_type[field.dataType].append(field.name)
+    if positions:
+        words = bitmap_words(_placed(frame, list(positions.values())), ["place"], "value")
+        tallies.append(words.select(F.get(F.lit(list(positions)), "place"), F.bit_count("_bits")))
     for alike in by_type.values():
-        # A column's place is cheaper to hash and to shuffle with each value than its name.
-        placed = frame.select(F.posexplode(F.array(*map(quoted, alike))).alias("place", "value"))
-        tallies.append(placed.where(F.isnotnull("value")).distinct().select(F.get(F.lit(alike), "place"), F.lit(1)))
+        different = _placed(frame, list(map(quoted, alike))).distinct()
+        tallies.append(different.select(F.get(F.lit(alike), "place"), F.lit(1)))
     tallied = reduce(DataFrame.union, tallies).toDF("column_name", "values")
     counts = tallied.groupBy("column_name").agg(F.sum("values").alias("count"))
     names, types = zip(*frame.dtypes)
@@ -61,7 +80,7 @@ def describe_table(frame: DataFrame) -> DataFrame:
 def null_profile(frame: DataFrame) -> DataFrame:
     """The columns that have nulls, with their number and their percentage to 2 places."""
     rows = F.count("*")
-    counts = frame.agg(rows.alias("_rows"), *((rows - F.count(name)).alias(name) for name in frame.columns))
+    counts = table_figures(frame, {"_rows": rows} | {name: rows - F.count(name) for name in frame.columns})
     share = round_half_even(F.try_divide("missing_count", "_rows") * 100, 2)
     return (
         counts.unpivot("_rows", frame.columns, "column_name", "missing_count")
@@ -70,9 +89,13 @@ def null_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_count(sales: DataFrame) -> DataFrame:
-    """One row: all rows, the different ones, and the surplus copies that would inflate revenue."""
-    counts = sales.agg(F.count("*").alias("total_rows")).withColumn("duplicate_rows", surplus_rows(sales, "sale_id"))
+def duplicate_count(sales: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    """One row: all rows, the different ones, and the surplus copies that would inflate revenue.
+
+    Pass the table's `count_copies` if it is stored.
+    """
+    surplus = surplus_rows(sales, "sale_id", copies)
+    counts = table_figures(sales, {"total_rows": F.count("*")}).withColumn("duplicate_rows", surplus)
     return counts.selectExpr("total_rows", "total_rows - duplicate_rows AS distinct_rows", "duplicate_rows")
 
 
@@ -88,18 +111,21 @@ def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def iqr_profile(frame: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Per column, its exact quartiles, its fences and the number of rows strictly outside them."""
-
-    def profile(column: str) -> DataFrame:
-        values = Distribution.scanning(frame, column)
-        figures = values.fences(k).select("q1", "q3", "iqr", "lower_fence", "upper_fence").first()
-        return values.counts.agg(
+    """Per column, its exact quartiles, its fences and the number of rows strictly outside them. All share the scans."""
+    names = ("q1", "q3", "iqr", "lower_fence", "upper_fence")
+    values = Distribution.scanning(_placed(frame, columns), "value", ["place"])
+    found = {row.place: row for row in values.fences(k).select("place", *names).collect()}
+
+    def profile(place: int, column: str) -> DataFrame:
+        figures = found.get(place, dict.fromkeys(names))
+        is_outlier = outside_range(F.col(column), figures["lower_fence"], figures["upper_fence"])
+        return table_figures(frame, {"outlier_rows": F.count_if(is_outlier)}).select(
             F.lit(column).alias("column_name"),
-            *(F.lit(figure).cast("double").alias(name) for name, figure in figures.asDict().items()),
-            weight_where(outside_range(F.col("value"), figures.lower_fence, figures.upper_fence)).alias("outlier_rows"),
+            *(F.lit(figures[name]).cast("double").alias(name) for name in names),
+            "outlier_rows",
         )
 
-    return reduce(DataFrame.union, concurrently(frame.sparkSession, *(partial(profile, name) for name in columns)))
+    return reduce(DataFrame.union, (profile(place, column) for place, column in enumerate(columns)))
 
 
 def outliers(frame: DataFrame, column: str, k: float = 1.5) -> DataFrame:
@@ -130,14 +156,19 @@ def drug_price_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def dataset_summary(sales: DataFrame) -> DataFrame:
-    """One row that describes a sales table. Revenue covers only the rows that have both units and price."""
+def dataset_summary(sales: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """One row that describes a sales table. Revenue covers only the rows that have both units and price.
+
+    Pass the different `cells` of its category columns as `labels` if they are stored.
+    """
+    if labels is None:
+        labels = cells(sales, ["region", "channel", "drug_class", "drug_name", "rep_name"]).distinct()
 
     def values_of(column: str) -> Column:
         return F.when(F.col("column_name") == column, F.col("value"))
 
     categories = global_stat(
-        cells(sales, ["region", "channel", "drug_class", "drug_name", "rep_name"]).distinct(),
+        labels,
         F.struct(
             join_values(values_of("region")).alias("regions"),
             join_values(values_of("channel")).alias("channels"),
@@ -160,7 +191,7 @@ def dataset_summary(sales: DataFrame) -> DataFrame:
         "avg_revenue": money_mean(revenue),
     }
     return (
-        sales.agg(*(figure.alias(name) for name, figure in (shape | amounts).items()))
+        table_figures(sales, shape | amounts)
         .withColumns({"categories": categories, **as_doubles("total_revenue", "avg_revenue")})
         .select(*shape, "categories.*", *amounts)
     )

@@ -136,6 +136,12 @@ def rows_shuffled(spark, stages):
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def rows_scanned(spark, stages):
+    """How many rows the stages read from files and checkpoints."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def most_rows_read(spark, stages):
     """The most rows that one task of the stages read from shuffles."""
     store = spark.sparkContext._jsc.sc().statusStore()
