@@ -1,15 +1,19 @@
 """Run the SQL reports against the stored clean table, and derive the headline figures from their results."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from importlib.resources import files
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.errors import MissingInputError
 from rxtally.functions.bands import MET_FROM, NEAR_FROM
+from rxtally.functions.money import MONEY
+from rxtally.operators.sizing import store_columnar
 from rxtally.plans.loading import CLEAN_TABLE
 from rxtally.reports import drugs, periods, regions, reps
 from rxtally.sources.sql_files import run_sql_file
@@ -20,11 +24,44 @@ log = logging.getLogger(__name__)
 REPORTS = ("region_sales", "top_drugs", "monthly_growth", "rep_performance", "quarterly_summary")
 REPORT_SETTINGS = {"top_ranks": 3, "met_from": MET_FROM, "near_from": NEAR_FROM}
 
-
-def sql_report(warehouse: Warehouse, name: str) -> DataFrame:
-    """The result of one of the `REPORTS`, from its SQL file."""
-    statement = files("rxtally.reports") / "sql" / f"{name}.sql"
-    return run_sql_file(warehouse.spark, statement, sales=warehouse.qualified(CLEAN_TABLE), **REPORT_SETTINGS)
+# The reports that follow from subtotals, with the keys of those. The quarterly summary is not among them: it needs a
+# group per rep and quarter, which would make the shared aggregate many times larger.
+_SUBTOTALS = {
+    "region_sales": ("drug_name", "drug_class", "region"),
+    "top_drugs": ("drug_name", "drug_class", "region"),
+    "monthly_growth": ("year", "month"),
+    "rep_performance": ("rep_name", "manager", "region"),
+}
+_MEASURES = ("identified", "priced", "units_sold", "revenue", "target_revenue")
+
+
+def sql_report(warehouse: Warehouse, name: str, subtotals: DataFrame | None = None) -> DataFrame:
+    """The result of one of the `REPORTS`, from its SQL file: over the clean table, or over `subtotals` of it."""
+    statement, view = files("rxtally.reports") / "sql" / f"{name}.sql", f"sales_{uuid.uuid4().hex}"
+    (_countable_sales(warehouse) if subtotals is None else subtotals).createTempView(view)
+    try:
+        return run_sql_file(warehouse.spark, statement, sales=view, **REPORT_SETTINGS)
+    finally:
+        warehouse.spark.catalog.dropTempView(view)
+
+
+def sql_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All `REPORTS`, from two scans of the clean table: one for the quarters and one that all others share."""
+    levels = list(dict.fromkeys(_SUBTOTALS.values()))
+    exact = {name: F.col(name).cast(MONEY) for name in ("revenue", "target_revenue")}
+    subtotals = store_columnar(
+        _countable_sales(warehouse)
+        .withColumns(exact)
+        .groupingSets(levels, *dict.fromkeys(chain(*levels)))
+        .agg(
+            *(F.sum(name).alias(name) for name in _MEASURES),
+            *(F.grouping(keys[0]).alias(f"across_{keys[0]}") for keys in levels),
+        )
+    )
+    sources = {
+        name: subtotals.where(f"across_{keys[0]} = 0").select(*keys, *_MEASURES) for name, keys in _SUBTOTALS.items()
+    }
+    return {name: sql_report(warehouse, name, sources.get(name)) for name in REPORTS}
 
 
 def run_sql_reports(warehouse: Warehouse) -> DataFrame:
@@ -44,6 +81,12 @@ def run_sql_reports(warehouse: Warehouse) -> DataFrame:
     return _headlines(warehouse)
 
 
+def _countable_sales(warehouse: Warehouse) -> DataFrame:
+    """The clean table with its counts as columns, so that a report adds up sales and subtotals in the same way."""
+    counts = {"identified": F.isnotnull("sale_id").cast("int"), "priced": F.isnotnull("revenue").cast("int")}
+    return warehouse.table(CLEAN_TABLE).withColumns(counts)
+
+
 def _headlines(warehouse: Warehouse) -> DataFrame:
     """Nine rows of `headline`, `subject` and `figure`, with nulls where a report has nothing to say."""
 

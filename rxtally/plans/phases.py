@@ -5,7 +5,7 @@ as finished while both versions stand, so a changed source or a redone phase mak
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxtally.errors import MissingInputError
 from rxtally.functions.money import money_sum
 from rxtally.operators.quantiles import Fences
-from rxtally.plans.analysis import REPORTS, sql_report
+from rxtally.plans.analysis import REPORTS, sql_reports
 from rxtally.plans.charts import CHARTS, chart_tables
 from rxtally.plans.loading import CLEAN_TABLE, RAW_TABLE, load_raw_sales, publish_clean_sales
 from rxtally.plans.quality_report import QUALITY_REPORT, clean_sections, quality_report, raw_sections
@@ -53,7 +53,8 @@ def _prepare_clean(warehouse: Warehouse, data_dir: str) -> Store:
 
 
 def _prepare_reports(warehouse: Warehouse, data_dir: str) -> Store:
-    return lambda name: warehouse.save(name, sql_report(warehouse, name))
+    reports = sql_reports(warehouse)
+    return lambda name: warehouse.save(name, reports[name])
 
 
 def _prepare_charts(warehouse: Warehouse, data_dir: str) -> Store:
@@ -76,10 +77,12 @@ def run_phases(warehouse: Warehouse, data_dir: str, phases: Sequence[str] = tupl
     """
     if unknown := set(phases) - PHASES.keys():
         raise ValueError(f"unknown phases: {sorted(unknown)}")
+    verified = set()
     for name, phase in PHASES.items():
         if name in phases:
-            version = _input_version(warehouse, data_dir, name)
+            version = _input_version(warehouse, data_dir, name, verified)
             _ensure(warehouse, phase.outputs, version, partial(phase.prepare, warehouse, data_dir), redo)
+            verified.update(phase.outputs)
 
 
 def report_quality(warehouse: Warehouse) -> DataFrame | None:
@@ -115,14 +118,15 @@ def output_summary(warehouse: Warehouse, phases: Sequence[str] = tuple(PHASES))
     return reduce(DataFrame.union, summaries)
 
 
-def _input_version(warehouse: Warehouse, data_dir: str, phase: str) -> str:
+def _input_version(warehouse: Warehouse, data_dir: str, phase: str, verified: Collection[str]) -> str:
+    """A table that an earlier phase of this run has `verified` is not counted again."""
     needed = PHASES[phase].reads
     if needed is None:
         source = table_path(data_dir, RAW_TABLE)
         if not files.exists(warehouse.spark, source):
             raise MissingInputError(f"phase '{phase}' needs {source}")
         return files.fingerprint(warehouse.spark, source)
-    receipt = warehouse.reopen(needed)
+    receipt = warehouse.receipt(needed) if needed in verified else warehouse.reopen(needed)
     if receipt is None:
         raise MissingInputError(f"phase '{phase}' needs the finished table '{needed}' in {warehouse.root}")
     return receipt.version

@@ -1,7 +1,10 @@
 -- Revenue per month and its growth on the last month that had sales.
--- :sales names the clean table.
+-- :sales names the clean sales or their subtotals; `identified` counts those with an id.
 FROM IDENTIFIER(:sales)
-|> AGGREGATE sum(revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS amount, count(sale_id) AS transactions GROUP BY year, month
+|> AGGREGATE
+    sum(revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS amount,
+    sum(identified) AS transactions
+    GROUP BY year, month
 |> EXTEND lag(amount) OVER (ORDER BY year, month) AS earlier
 |> SELECT
     year,

@@ -1,9 +1,10 @@
 -- Which regions drive revenue.
--- :sales names the clean table. Money is added as decimals, so that totals and halves are exact.
+-- :sales names the clean sales or their subtotals; `identified` and `priced` count those with an id and with revenue.
+-- Money is added as decimals, so that totals and halves are exact.
 FROM IDENTIFIER(:sales)
 |> AGGREGATE
-    count(sale_id) AS identified,
-    count(revenue) AS priced,
+    sum(identified) AS identified,
+    sum(priced) AS priced,
     sum(units_sold) AS units,
     sum(revenue::DECIMAL(21, 2))::DECIMAL(21, 2) AS amount
     GROUP BY region

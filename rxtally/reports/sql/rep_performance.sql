@@ -1,5 +1,6 @@
 -- Each rep's revenue against target, with a status and a revenue rank within the region.
--- :sales names the clean table; :met_from and :near_from are the achievements at which the two better statuses begin.
+-- :sales names the clean sales or their subtotals.
+-- :met_from and :near_from are the achievements at which the two better statuses begin.
 --
 -- A rank() window would sort all reps of a region in one task. Instead, revenue is cut into narrow bands, and a rank
 -- is 1 plus the reps in higher bands plus those who are higher within the rep's own band. Every step keeps both

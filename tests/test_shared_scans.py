@@ -1,11 +1,28 @@
 """Whole jobs read their tables only a few times, and steps that share a scan give what they give on their own."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from rxtally.plans import duckdb_sql, phases, queries
+from rxtally.errors import MissingInputError
+from rxtally.plans import analysis, duckdb_sql, loading, phases, queries
+from rxtally.plans.releases import csv_folder, publish_release
 from rxtally.quality import profiling
+from rxtally.reports import drugs, periods, regions, reps
+from rxtally.schema import SALES
+from rxtally.sources.csv_files import read_csv
 from tests import odd_dataset
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_scanned, rows_shuffled, sale, stages_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_scanned,
+    rows_shuffled,
+    sale,
+    stages_of,
+    values,
+)
 
 ROWS = 10_000
 MANY = [sale(f"S{number}", units_sold=float(number % 7), rep_name=f"r{number % 3}") for number in range(ROWS)]
@@ -50,3 +67,47 @@ def test_a_column_without_values_keeps_its_row_in_the_outlier_profile(spark):
     table = frame(spark, [(None, number) for number in (1, 2, 3, 4, 50)], "blank double, whole int")
     expected = [("blank", None, None, None, None, None, 0), ("whole", 2.0, 4.0, 2.0, -1.0, 7.0, 1)]
     assert_same_rows(profiling.iqr_profile(table, ["blank", "whole"]), expected)
+
+
+def test_a_run_of_all_phases_does_not_repeat_its_passes(spark, tmp_path, warehouse):
+    with stages_of(spark) as stages:
+        phases.run_phases(warehouse, odd_dataset.write(tmp_path, {"fact_sales": MANY}))
+    assert rows_scanned(spark, stages) // ROWS <= 20
+
+
+def test_a_release_computes_its_rows_once(spark, warehouse):
+    different_each_time = spark.range(100).selectExpr("id", "reflect('java.util.UUID', 'randomUUID') AS label")
+    publish_release(warehouse, "t", different_each_time)
+    stored = warehouse.table("t")
+    assert_same_rows(read_csv(spark, csv_folder(warehouse, "t"), stored.schema), stored)
+
+
+def test_a_phase_still_refuses_an_input_that_lost_a_file_since_an_earlier_run(spark, tmp_path, warehouse):
+    folder = odd_dataset.write(tmp_path, {"fact_sales": [sale()]})
+    phases.run_phases(warehouse, folder, ["load"])
+    for uri in warehouse.table(loading.RAW_TABLE).inputFiles():
+        Path(urlparse(uri).path).unlink()
+    with pytest.raises(MissingInputError, match="clean"):
+        phases.run_phases(warehouse, folder, ["clean"])
+
+
+@pytest.mark.parametrize("case", ODD)
+def test_the_csv_copy_of_the_raw_table_keeps_every_row_and_the_order_of_the_columns(spark, warehouse, case):
+    sales = frame(spark, ODD[case])
+    loading.load_raw_sales(warehouse, sales)
+    folder = csv_folder(warehouse, loading.RAW_TABLE)
+    assert read_csv(spark, folder).columns == SALES.names
+    assert_same_rows(read_csv(spark, folder, SALES), sales.replace("", None))
+
+
+@pytest.mark.parametrize("case", ODD)
+def test_reports_from_subtotals_keep_null_keys_and_repeated_ids(spark, warehouse, case):
+    sales = frame(spark, ODD[case])
+    warehouse.save(loading.CLEAN_TABLE, sales)
+    shared, views = analysis.sql_reports(warehouse), spark.sql("SHOW VIEWS LIKE 'sales_*'")
+    functions = (regions.region_sales, drugs.top_drugs, periods.monthly_growth, reps.rep_performance)
+    for name, report in zip(analysis.REPORTS, (*functions, periods.quarterly_summary), strict=True):
+        expected = report(sales)
+        assert shared[name].dtypes == expected.dtypes
+        assert values(shared[name]) == values(expected)
+    assert views.isEmpty()
