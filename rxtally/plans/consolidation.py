Share one scan between four reports of consolidate_sales

Symptom: consolidate_sales scanned its new clean table once for each of its five reports.
Evidence: In the event log on 3.8M merged sales the reports read 19.1M rows and took 64 of 289 s of executor CPU, each casting every amount to a decimal again.
Fix: The region, drug, month and rep reports add up subtotals from one scan. The quarterly report keeps its own, since its many groups would enlarge the shared aggregate. The README and the notes describe the shared scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2134 -> 1932 s, shuffle 2.62 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 10.34 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10566 -> 7890 s, shuffle 17.62 -> 18.40 GB, spill 0.00 -> 0.00 GB, read 68.38 -> 62.83 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2197 -> 2437 s, shuffle 2.58 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 10.10 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxtally.operators.joins import join_sparse
 from rxtally.operators.sizing import measure, store_columnar
-from rxtally.plans.analysis import REPORTS, sql_report
+from rxtally.plans.analysis import sql_reports
 from rxtally.plans.loading import CLEAN_TABLE
 from rxtally.quality.cleaning import clean_sales
 from rxtally.schema import SALES_COLUMNS
@@ -53,5 +53,5 @@ def consolidate(warehouse: Warehouse, booked: DataFrame, lines: DataFrame, feed:
         lambda: warehouse.save(MERGED_TABLE, merge_sources(booked, delivered, feed)),
     )
     warehouse.save(CLEAN_TABLE, clean_sales(warehouse.table(MERGED_TABLE)))
-    warehouse.save_all({name: sql_report(warehouse, name) for name in REPORTS})
+    warehouse.save_all(sql_reports(warehouse))
     return warehouse.table(CLEAN_TABLE)

@@ -111,3 +111,15 @@ def test_reports_from_subtotals_keep_null_keys_and_repeated_ids(spark, warehouse
         assert shared[name].dtypes == expected.dtypes
         assert values(shared[name]) == values(expected)
     assert views.isEmpty()
+
+
+def test_consolidating_shares_a_scan_between_its_reports(spark, tmp_path, warehouse):
+    with stages_of(spark) as stages:
+        queries.consolidate_sales(spark, odd_dataset.write(tmp_path, {"fact_sales": MANY}), warehouse)
+    assert rows_scanned(spark, stages) // ROWS <= 11
+
+
+def test_consolidating_odd_rows_stores_the_reports_of_its_clean_table(spark, odd_dir, warehouse):
+    queries.consolidate_sales(spark, odd_dir, warehouse)
+    for name in analysis.REPORTS:
+        assert_same_rows(warehouse.table(name), analysis.sql_report(warehouse, name))
